@@ -81,13 +81,13 @@ def estimate_unpriced_quotes(
     """Typical amounts, each with a `_low` and `_high` end, for the questions that match no price.
 
     `claims` are usable claims, those of listed procedures included. The procedure sets the size
-    of an amount, and the three-digit area, the neighbourhood on the map and the ZIP itself adjust
+    of an amount, and the neighbourhood on the map, the three-digit area and the ZIP itself adjust
     it. The range is meant to hold the share `coverage` of real claims. `basis` says what the
     estimate rests on: the `procedure`, `similar_procedures` only, or `none`, which gives nulls.
     """
     training = materialize(_with_factors(with_logarithms(claims, AMOUNTS).select(*QUESTION, *AMOUNTS), gazetteer))
     cells = sum_into_cells(training, AMOUNTS, [*QUESTION, "family", "area", "neighbourhood"])
-    model = fit_effects(cells, mean_logarithms(cells, AMOUNTS), [_FAMILY, _CODE, _AREA, _NEIGHBOURHOOD, _ZIP, _CODE])
+    model = fit_effects(cells, mean_logarithms(cells, AMOUNTS), [_FAMILY, _CODE, _NEIGHBOURHOOD, _AREA, _ZIP, _CODE])
     spreads = _residual_quantiles(model, training, [(1 - coverage) / 2, (1 + coverage) / 2])
 
     unpriced = (

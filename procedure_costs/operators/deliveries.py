@@ -58,10 +58,14 @@ def touched_groups(before: DataFrame, arrivals: DataFrame) -> DataFrame:
     return materialize(replaced.select(*PRICE_KEY).union(arrivals.select(*PRICE_KEY)).dropna().distinct())
 
 
-def price_groups(stored: DataFrame, groups: DataFrame, code_list: DataFrame) -> DataFrame:
-    """The price rows of just these groups. Delivered claims count as coming after all others."""
-    claims = balanced_join(clean_claims(stored, code_list), groups, PRICE_KEY, "left_semi")
-    return aggregate_prices(claims, order=F.struct(is_delivered(), ORDER))
+def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The claims or prices with one of these streets and codes."""
+    return balanced_join(rows, groups, PRICE_KEY, "left_semi")
+
+
+def price_stored_claims(stored: DataFrame, code_list: DataFrame) -> DataFrame:
+    """The price rows of stored claims. Delivered claims count as coming after all others."""
+    return aggregate_prices(clean_claims(stored, code_list), order=F.struct(is_delivered(), ORDER))
 
 
 def price_edits(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def preview_price_changes(before: DataFrame, delivered: DataFrame, code_list: Da
     arrivals = materialize(winning_rows(before, delivered))
     groups = touched_groups(before, arrivals)
     after = balanced_join(before, _keys(arrivals), CLAIM_KEY, "left_anti").unionByName(arrivals)
-    return price_changes(price_groups(before, groups, code_list), price_groups(after, groups, code_list))
+    return price_changes(*(price_stored_claims(in_groups(rows, groups), code_list) for rows in (before, after)))
 
 
 def _keys(claims: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def refresh_prices(out: Warehouse, code_list: DataFrame) -> JobResult:
 
     The edits are published together with the version of the claims that they reflect, so no
     delivery is missed or counted twice. A price table without that note is checked against all
-    deliveries.
+    deliveries, and if the claims were rewritten as a whole, every group is checked.
     """
     claims, prices = out.table(outputs.CLAIMS), out.table(outputs.PRICES)
     priced, current = prices.notes().get("claims_version", claims.versions()[0]), claims.version()
@@ -65,11 +65,15 @@ def refresh_prices(out: Warehouse, code_list: DataFrame) -> JobResult:
     if priced == current:
         return finished("refresh_prices", stored, **dict.fromkeys(_EDITS, 0))
 
-    groups = deliveries.touched_groups(claims.read(priced), claims.upserts_between(priced, current))
-    new = deliveries.price_groups(claims.read(current), groups, code_list)
+    old, affected = stored, claims.read(current)
+    arrivals = claims.upserts_between(priced, current)
+    if arrivals is not None:
+        groups = deliveries.touched_groups(claims.read(priced), arrivals)
+        old, affected = (deliveries.in_groups(rows, groups) for rows in (old, affected))
+    new = deliveries.price_stored_claims(affected, code_list)
     if PRICE_DESCRIPTION in stored.columns:
         new = update_descriptions(new, out.table(outputs.MERGED).read())
-    edits = materialize(deliveries.price_edits(stored.join(groups, list(PRICE_KEY), "left_semi"), new))
+    edits = materialize(deliveries.price_edits(old, new))
     changes = edits.withColumn(DELETED, F.col("edit") == "deleted").drop("edit")
     prices.upsert(changes, PRICE_KEY, {"claims_version": current})
     return finished("refresh_prices", prices.read(), **count_each(edits, "edit", _EDITS))

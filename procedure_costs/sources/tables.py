@@ -129,14 +129,14 @@ class Table(Output):
             return base.unionByName(self._scan(schema, *later))
         return _apply_upserts(base, [self._scan(schema, folder) for folder in later], marker["key"])
 
-    def upserts_between(self, earlier: int, later: int) -> DataFrame:
-        """All rows upserted after version `earlier` up to `later`, superseded ones included."""
+    def upserts_between(self, earlier: int, later: int) -> DataFrame | None:
+        """All rows upserted after version `earlier` up to `later`; None if they are not all that changed."""
         markers = {number: self._marker(number) for number in self.versions() if earlier < number <= later}
         changes = {number: marker for number, marker in markers.items() if not marker.get("compacts")}
         if not all("key" in marker for marker in changes.values()):
-            raise ValueError(f"{self.path} was not only upserted since version {earlier}")
+            return None
         if not changes:
-            return self.read(later).withColumn(DELETED, F.lit(False)).limit(0)
+            return self.read(later).limit(0)
         return self._scan(StructType.fromJson(changes[max(changes)]["schema"]), *map(self.folder, changes))
 
     def _base(self, key: list[str] | None) -> int | None:
