@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from procedure_costs.plans import deliveries, descriptions, dictionary, locations, outputs, prices, refresh, serving
-from procedure_costs.queries import find_query
+from procedure_costs.queries import all_queries
 from procedure_costs.schemas import InputError
 from procedure_costs.session import build_session
 from procedure_costs.sources.database import SETTINGS_PREFIX, configured_database
@@ -152,8 +152,9 @@ def _stream_replies(out: Warehouse, args: argparse.Namespace) -> None:
 
 def _query(out: Warehouse, args: argparse.Namespace) -> dict:
     """Run any query over a folder of input tables and publish its result under its name."""
-    table = out.table(args.name.__name__)
-    return {"rows": table.replace(args.name(out.spark, args.data)).count(), "folder": table.folder()}
+    table = out.table(args.name)
+    rows = table.replace(all_queries()[args.name](out.spark, args.data))
+    return {"rows": rows.count(), "folder": table.folder()}
 
 
 def _read(out: Warehouse, args: argparse.Namespace, kind: str) -> DataFrame:
@@ -226,6 +227,6 @@ def _parser() -> argparse.ArgumentParser:
     add_stream(_stream_replies, "description_replies")
 
     command = add(_query)
-    command.add_argument("name", type=find_query, help="a function of procedure_costs.queries")
+    command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="a function of procedure_costs.queries")
     command.add_argument("--data", required=True, metavar="PATH", help="folder with one <kind>.parquet per input")
     return parser

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from procedure_costs import filesystem
 from procedure_costs.session import is_single_process
 
+# Without dictionaries a table is quicker to write, and its size on disk is closer to that in memory.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -58,5 +61,5 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,6 +8,8 @@ they are read as text and split here.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from procedure_costs.functions.evaluation import let
+
 # Field values that stand for a missing value in CSV files and spreadsheets.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -25,10 +27,9 @@ _NUMBER_FORMS = {
 
 def split_fields(line: Column) -> Column:
     """A line's fields, still in their quotes, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted_fields
-    )
+    until_broken = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    if_whole = let(until_broken, lambda fields: F.when(F.array_join(fields, ",") == line, fields))
+    return F.when(line.contains('"'), if_whole).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:

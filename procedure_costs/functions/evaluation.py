@@ -1,9 +1,16 @@
 """Control over how often a costly expression runs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def computed_once(**columns: Column) -> Column:
     """Named columns, for a `select`, that later filters use instead of recomputing them.
 

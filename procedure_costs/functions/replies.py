@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from procedure_costs.functions.evaluation import let
 from procedure_costs.functions.text import strip_white_space
 
 _STRICT_JSON = {
@@ -37,8 +38,7 @@ def object_entries(text: Column) -> Column:
         intact = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), guard)
         return F.when(intact, F.map_entries(F.get(objects, 0)))
 
-    # Passing the parsed value through a lambda evaluates it once rather than once per use.
-    return F.transform(F.array(parsed), only_object)[0]
+    return let(parsed, only_object)
 
 
 def values_are_strings(text: Column) -> Column:

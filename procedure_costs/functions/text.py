@@ -20,6 +20,12 @@ def strip_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def stripped(name: str) -> Column:
+    """`strip_white_space` for a column that seldom has any, which a look at its two ends shows sooner."""
+    first, last = (F.substring(name, end, 1).between("!", "~") for end in (1, -1))
+    return F.when(first & last, F.col(name)).otherwise(strip_white_space(name))
+
+
 def lower_ascii(text: Column | str) -> Column:
     """Lower A to Z and leave every other character alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

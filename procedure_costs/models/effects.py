@@ -66,7 +66,7 @@ def from_log(logarithm: Column) -> Column:
     return F.exp(F.greatest(F.least(logarithm, F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT)))
 
 
-def with_logarithms(claims: DataFrame, amounts: Sequence[str]) -> DataFrame:
+def positive_claims(claims: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """The claims whose `amounts` are all finite and above zero."""
     return claims.where(reduce(and_, ((F.col(amount) > 0) & (F.col(amount) < math.inf) for amount in amounts)))
 

@@ -5,13 +5,16 @@ A provider's profile has the same weight for each of its codes and length 1. Pro
 aggregates, and neither the number of codes nor one provider's share of them is limited by memory.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CODE, NPI
 from procedure_costs.distributed.joins import balanced_join
 from procedure_costs.distributed.scratch import materialize
 
+# Distances that differ by less than this are equal but for rounding.
+_TIE = 1e-12
+
 
 def cluster_providers(clean: DataFrame, groups: int = 12, unsettled_share: float = 0.02) -> DataFrame:
     """Each provider's `code_count` and `peer_group`, one of at most `groups` numbered from 0.
@@ -19,14 +22,22 @@ def cluster_providers(clean: DataFrame, groups: int = 12, unsettled_share: float
     Passes go on until at most `unsettled_share` of the providers are nearer to another group's
     centre than to their own. Every pass lowers the total distance, so this ends.
     """
-    profiles = materialize(clean.select(NPI, CODE).distinct())
+    # Sorted once, so that every pass finds a provider's rows together and combines them before its shuffle.
+    profiles = materialize(clean.select(NPI, CODE).distinct().orderBy(NPI, CODE))
     members = materialize(_group_by_commonest_code(profiles, groups))
-    while sizes := dict(members.groupBy("peer_group").count().collect()):
+    sizes, _ = _tally(members, groups)
+    while True:
         proposal = materialize(_nearest_groups(profiles, members, sizes))
-        if proposal.where("moved").count() <= unsettled_share * sum(sizes.values()):
-            break
-        members = proposal.drop("moved")
-    return members
+        proposed_sizes, moved = _tally(proposal, groups)
+        if moved <= unsettled_share * sum(sizes):
+            return members.drop("moved")
+        members, sizes = proposal, proposed_sizes
+
+
+def _tally(members: DataFrame, groups: int) -> tuple[list[int], int]:
+    """The size of each group, and the number of providers that have moved."""
+    sizes = F.array(*(F.count_if(F.col("peer_group") == group) for group in range(groups)))
+    return members.agg(sizes, F.count_if("moved")).first()
 
 
 def _group_by_commonest_code(profiles: DataFrame, groups: int) -> DataFrame:
@@ -34,33 +45,30 @@ def _group_by_commonest_code(profiles: DataFrame, groups: int) -> DataFrame:
     commonest = profiles.groupBy(CODE).count().orderBy(F.desc("count"), CODE).take(groups - 1)
     place = F.array_position(F.lit([row[CODE] for row in commonest]).cast("array<string>"), F.col(CODE))
     group = F.when(place > 0, place - 1).otherwise(groups - 1)
-    return profiles.groupBy(NPI).agg(F.count("*").alias("code_count"), F.min(group).alias("peer_group"))
+    members = profiles.groupBy(NPI).agg(F.count("*").alias("code_count"), F.min(group).alias("peer_group"))
+    return members.withColumn("moved", F.lit(False))
 
 
-def _nearest_groups(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+def _nearest_groups(profiles: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
     """Every provider in the group with the nearest centre; it has `moved` only if that is strictly nearer."""
-    weight = 1 / F.sqrt("code_count")
-    centre = {group: f"centre_{group}" for group in sizes}
-    centres = materialize(
-        balanced_join(profiles, members, NPI)
-        .groupBy(CODE)
-        .agg(
-            *(
-                (F.sum(F.when(F.col("peer_group") == group, weight).otherwise(0.0)) / size).alias(centre[group])
-                for group, size in sizes.items()
-            )
-        )
+    names = [f"group_{group}" for group in range(len(sizes))]
+    weights = (F.expr(f"IF(peer_group = {group}, 1 / sqrt(code_count), 0)") for group in range(len(sizes)))
+    totals = materialize(
+        balanced_join(profiles, members, NPI).groupBy(CODE).agg(*map(F.sum, weights)).toDF(CODE, *names)
     )
-    squared_lengths = centres.agg(*(F.sum(F.col(name) ** 2).alias(name) for name in centre.values())).first()
+    squared_totals = totals.agg(F.array(*(F.sum(F.col(name) * F.col(name)) for name in names))).first()[0]
+
+    def distance(overlap: Column, group: Column) -> Column:
+        """The squared distance to a centre, less the profile's own squared length; null for an empty group."""
+        size = F.nullif(F.lit(sizes)[group], F.lit(0))
+        return (F.lit(squared_totals)[group] / size - 2 * overlap / F.sqrt("code_count")) / size
 
-    # The squared distance to a centre, less the profile's own squared length of 1.
-    distances = F.array(*(squared_lengths[name] - 2 * F.sum(name) / F.sqrt(F.count("*")) for name in centre.values()))
-    scored = balanced_join(profiles, centres, CODE).groupBy(NPI).agg(distances.alias("distances"))
-    numbers = F.lit(list(sizes)).cast("array<bigint>")
+    overlaps = balanced_join(profiles, totals, CODE).groupBy(NPI).agg(F.array(*map(F.sum, names)).alias("overlaps"))
     least = F.array_min("distances")
-    nearest = numbers[F.array_position("distances", least) - 1]
-    own = F.col("distances")[F.array_position(numbers, F.col("peer_group")) - 1]
-    moved = least < own - 1e-12
-    return members.join(scored, NPI).select(
-        NPI, "code_count", F.when(moved, nearest).otherwise(F.col("peer_group")).alias("peer_group"), moved.alias("moved")
+    moved = least < F.col("distances")[F.col("peer_group")] - _TIE
+    group = F.when(moved, F.array_position("distances", least) - 1).otherwise(F.col("peer_group"))
+    return (
+        members.join(overlaps, NPI)
+        .withColumn("distances", F.transform("overlaps", distance))
+        .select(NPI, "code_count", group.alias("peer_group"), moved.alias("moved"))
     )

@@ -1,6 +1,7 @@
 """Price levels of places, and expected prices where no claim gives one."""
 
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from procedure_costs.columns import ALLOWED, AMOUNTS, CITY, CODE, NPI, ORDER, PAID, QUESTION, SHARE, STATE, ZIP
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions import geo
-from procedure_costs.functions.text import pad_zip, strip_white_space, upper_ascii, zip_area
+from procedure_costs.functions.text import pad_zip, stripped, upper_ascii, zip_area
 from procedure_costs.models.effects import (
     Effects,
     Factor,
@@ -16,7 +17,7 @@ from procedure_costs.models.effects import (
     from_log,
     mean_logarithms,
     sum_into_cells,
-    with_logarithms,
+    positive_claims,
 )
 from procedure_costs.operators.geocoding import with_zip_centre
 from procedure_costs.operators.lookup import complete_requests
@@ -33,6 +34,7 @@ _NEIGHBOURHOOD = Factor("neighbourhood", ("neighbourhood",), prior_claims=10)
 # Codes that start with the same this many characters are taken to be similar procedures.
 _FAMILY_LENGTH = 3
 _NEIGHBOURHOOD_KM = 30.0
+_RESIDUAL_BIN = 0.005
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Evaluation:
 
 def zip_price_levels(clean: DataFrame, sweeps: int = 10) -> DataFrame:
     """How dear each ZIP is once its mix of procedures is allowed for; 1 is the usual level."""
-    cells = sum_into_cells(with_logarithms(clean, [ALLOWED]), [ALLOWED], QUESTION)
+    cells = sum_into_cells(positive_claims(clean, [ALLOWED]), [ALLOWED], QUESTION)
     model = fit_effects(cells, {ALLOWED: 0.0}, [_CODE, _PLAIN_ZIP] * sweeps)
     return model.tables[_PLAIN_ZIP].select(
         ZIP, _PLAIN_ZIP.claims().alias("claim_count"), F.exp(_PLAIN_ZIP.effect(ALLOWED)).alias("price_level")
@@ -61,7 +63,7 @@ def predict_allowed_amount(clean: DataFrame, hold_out_one_in: int = 5) -> Evalua
     """
     place = (CODE, STATE, CITY, ZIP)
     held_out = (F.col(NPI) % hold_out_one_in == 0).alias("held_out")
-    claims = materialize(with_logarithms(clean, [ALLOWED]).select(ORDER, held_out, ALLOWED, *place))
+    claims = materialize(positive_claims(clean, [ALLOWED]).select(ORDER, held_out, ALLOWED, *place))
     cells = sum_into_cells(claims.where(~F.col("held_out")), [ALLOWED], place)
     base = mean_logarithms(cells, [ALLOWED])
     model = fit_effects(cells, base, [_CODE, _STATE, _CITY, _ZIP, _CODE, _ZIP])
@@ -85,7 +87,7 @@ def estimate_unpriced_quotes(
     it. The range is meant to hold the share `coverage` of real claims. `basis` says what the
     estimate rests on: the `procedure`, `similar_procedures` only, or `none`, which gives nulls.
     """
-    training = materialize(_with_factors(with_logarithms(claims, AMOUNTS).select(*QUESTION, *AMOUNTS), gazetteer))
+    training = materialize(_with_factors(positive_claims(claims, AMOUNTS).select(*QUESTION, *AMOUNTS), gazetteer))
     cells = sum_into_cells(training, AMOUNTS, [*QUESTION, "family", "area", "neighbourhood"])
     model = fit_effects(cells, mean_logarithms(cells, AMOUNTS), [_FAMILY, _CODE, _NEIGHBOURHOOD, _AREA, _ZIP, _CODE])
     spreads = _residual_quantiles(model, training, [(1 - coverage) / 2, (1 + coverage) / 2])
@@ -117,7 +119,7 @@ def estimate_unpriced_quotes(
 
 def _with_factors(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Tidy ZIP and code, and add the groups of similar procedures and places that they belong to."""
-    tidy = rows.withColumns({ZIP: pad_zip(strip_white_space(ZIP)), CODE: upper_ascii(strip_white_space(CODE))})
+    tidy = rows.withColumns({ZIP: pad_zip(stripped(ZIP)), CODE: upper_ascii(stripped(CODE))})
     return with_zip_centre(tidy, ZIP, gazetteer, "left").select(
         *rows.columns,
         F.substring(CODE, 1, _FAMILY_LENGTH).alias("family"),
@@ -126,21 +128,28 @@ def _with_factors(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def _residual_quantiles(model: Effects, training: DataFrame, fractions: list[float]) -> dict[str, list[list[float]]]:
+def _residual_quantiles(model: Effects, training: DataFrame, fractions: list[float]) -> dict[str, tuple]:
     """Per amount, how far logarithms fall below and above the estimate: with the code's effect, and without.
 
     A claim pulls its own code's effect towards itself, so its residual is widened to what it would
-    be had the claim been left out.
+    be had the claim been left out. Residuals are counted in narrow bins, whose number the range of
+    a logarithm bounds.
     """
 
-    def quantiles(amount: str) -> Column:
+    def residuals(amount: str) -> list[Column]:
         residual = F.log(amount) - model.log_estimate(amount)
         left_out = residual * F.try_divide(_CODE.claims(), _CODE.claims() - 1)
-        without_code = residual + _CODE.effect(amount) + _FAMILY.effect(amount)
-        return F.array(*(F.percentile_approx(values, fractions, 1_000) for values in (left_out, without_code)))
-
-    found = model.attach(training).agg(*map(quantiles, AMOUNTS)).first()
-    return {
-        amount: [[min(0.0, *ends), max(0.0, *ends)] if ends else [0.0, 0.0] for ends in both]
-        for amount, both in zip(AMOUNTS, found)
-    }
+        return [left_out, residual + _CODE.effect(amount) + _FAMILY.effect(amount)]
+
+    all_series = F.array(*(series for amount in AMOUNTS for series in residuals(amount)))
+    found = dict(
+        model.attach(training)
+        .select(F.posexplode(all_series).alias("series", "residual"))
+        .groupBy("series", F.rint(F.col("residual") / _RESIDUAL_BIN).alias("bin"))
+        .count()
+        .groupBy("series")
+        .agg(F.percentile(F.col("bin") * _RESIDUAL_BIN, fractions, F.col("count")))
+        .collect()
+    )
+    ends = [[0.0, *(found.get(series) or [])] for series in range(2 * len(AMOUNTS))]
+    return dict(zip(AMOUNTS, batched(([min(values), max(values)] for values in ends), 2)))

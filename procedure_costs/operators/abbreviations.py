@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from procedure_costs.columns import ORDER
 from procedure_costs.distributed.joins import balanced_join
 from procedure_costs.distributed.scratch import materialize
-from procedure_costs.functions.evaluation import computed_once
+from procedure_costs.functions.evaluation import computed_once, let
 from procedure_costs.functions.text import lower_ascii, split_words
 
 # A dictionary of up to this many entries becomes a literal in the plan; a larger one is joined.
@@ -43,29 +43,35 @@ def expand_abbreviations(
     entries = effective_entries(abbreviations, ignore_case)
     probes = split_words(lower_ascii(text) if ignore_case else text)
     if abbreviations.limit(inline_entries + 1).count() <= inline_entries:
-        looked_up = rows.select("*", computed_once(_expansions=_look_up_inline(probes, dict(entries.collect()))))
+        matched = rows.select("*", computed_once(_matches=_match_inline(probes, dict(entries.collect()))))
     else:
-        looked_up = _look_up_by_join(rows, key, probes, materialize(entries))
+        matched = _match_by_join(rows, key, probes, materialize(entries))
 
-    spelled_out = F.array_join(F.zip_with("_expansions", split_words(text), lambda new, old: F.coalesce(new, old)), " ")
+    spelled_out = let(split_words(text), lambda words: _splice(words, F.col("_matches")))
     expanded = F.trim(spelled_out) if trim else F.concat(F.lit(" "), spelled_out)
-    replaced = F.coalesce(F.array_size(F.array_compact("_expansions")), F.lit(0))
-    return looked_up.select(*rows.columns, expanded.alias("expanded"), replaced.cast("bigint").alias("replaced_words"))
+    replaced = F.coalesce(F.array_size("_matches"), F.lit(0)).cast("bigint")
+    return matched.select(*rows.columns, expanded.alias("expanded"), replaced.alias("replaced_words"))
 
 
-def _look_up_inline(words: Column, dictionary: dict[str, str]) -> Column:
-    """Each word's expansion or null. `isin` is a hash probe that spares most words the map's linear one."""
+def _match_inline(words: Column, dictionary: dict[str, str]) -> Column:
+    """The (place, expansion) of each word that has one. `isin` spares most words the map's linear search."""
     tokens, expansions = (F.lit(list(part)).cast("array<string>") for part in (dictionary, dictionary.values()))
     lookup = F.map_from_arrays(tokens, expansions)
-    return F.transform(words, lambda word: F.when(word.isin(*dictionary), lookup[word]))
 
+    def match(word: Column, place: Column) -> Column:
+        return F.when(word.isin(*dictionary), F.struct(place.alias("place"), lookup[word].alias("expansion")))
 
-def _look_up_by_join(rows: DataFrame, key: str, words: Column, entries: DataFrame) -> DataFrame:
-    """Add `_expansions`: each word's expansion or null, up to the last word that has one.
+    return F.array_compact(F.transform(words, match))
+
+
+def _match_by_join(rows: DataFrame, key: str, words: Column, entries: DataFrame) -> DataFrame:
+    """Add `_matches`: the (place, expansion) of each word that has one.
 
     Words that are shorter or longer than every token never reach the join, and only the words
-    that match are gathered back to their text.
+    that match are gathered back to their text. Texts are shuffled by `key` up front, so that if
+    the dictionary can be broadcast, their words never move.
     """
+    rows = rows.repartition(key)
     shortest, longest = entries.agg(F.min(F.length("token")), F.max(F.length("token"))).first()
     candidates = rows.select(key, F.posexplode(words).alias("place", "token")).where(
         F.length("token").between(shortest, longest)
@@ -75,11 +81,18 @@ def _look_up_by_join(rows: DataFrame, key: str, words: Column, entries: DataFram
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("place", "expansion"))).alias("_matches"))
     )
+    return rows.join(matches, key, "left")
+
+
+def _splice(words: Column, matches: Column) -> Column:
+    """The words separated by spaces, with each match's expansion at its place, in linear time."""
+
+    def words_after(match: Column, end: Column) -> Column:
+        start = F.coalesce(match["place"] + 1, F.lit(0))
+        return F.slice(words, start + 1, end - start)
 
-    def after_gap(match: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get("_matches", index - 1)["place"], F.lit(-1))
-        gap = F.array_repeat(F.lit(None).cast("string"), match["place"] - previous - 1)
-        return F.array_append(gap, match["expansion"])
+    def run_up_to(match: Column, index: Column) -> Column:
+        return F.concat_ws(" ", words_after(F.get(matches, index - 1), match["place"]), match["expansion"])
 
-    expansions = F.coalesce(F.flatten(F.transform("_matches", after_gap)), F.array())
-    return rows.join(matches, key, "left").select("*", computed_once(_expansions=expansions))
+    runs, rest = F.transform(matches, run_up_to), words_after(F.try_element_at(matches, F.lit(-1)), F.size(words))
+    return F.when(words.isNotNull(), F.concat_ws(" ", runs, rest))

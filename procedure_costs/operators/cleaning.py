@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from procedure_costs.columns import ALLOWED, CODE, ORDER, PAID, SHARE, SOURCE_COLUMNS, ZIP
 from procedure_costs.distributed.joins import balanced_join
-from procedure_costs.functions.text import pad_zip, strip_white_space
+from procedure_costs.functions.text import pad_zip, stripped
 from procedure_costs.schemas import require_columns
 
 # ZIPs that mean "unknown". They are tested before padding, and the second has six zeros.
@@ -43,7 +43,7 @@ def usable_claims(claims: DataFrame, strict_zip: bool = False) -> DataFrame:
     require_columns(claims, SOURCE_COLUMNS, "claims")
     usable = (
         claims.where(~_is_incomplete() & ~_has_placeholder_zip())
-        .withColumn(ZIP, strip_white_space(ZIP))
+        .withColumn(ZIP, stripped(ZIP))
         .withColumns({ZIP: pad_zip(F.col(ZIP)), SHARE: F.col(ALLOWED) - F.col(PAID)})
     )
     return usable.where(F.col(ZIP) != ALL_ZERO_ZIP) if strict_zip else usable
@@ -82,4 +82,4 @@ def _is_incomplete() -> Column:
 
 
 def _has_placeholder_zip() -> Column:
-    return strip_white_space(ZIP).isin(*PLACEHOLDER_ZIPS)
+    return stripped(ZIP).isin(*PLACEHOLDER_ZIPS)

@@ -65,7 +65,7 @@ def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def price_stored_claims(stored: DataFrame, code_list: DataFrame) -> DataFrame:
     """The price rows of stored claims. Delivered claims count as coming after all others."""
-    return aggregate_prices(clean_claims(stored, code_list), order=F.struct(is_delivered(), ORDER))
+    return aggregate_prices(clean_claims(stored, code_list), order=(is_delivered(), ORDER))
 
 
 def price_edits(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def unify_street_spellings(clean: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("claim_count"), F.min(ORDER).alias("street_id"))
         .withColumn("plain", _plain_form(F.col(STREET)))
         .withColumn("first_word", F.substring_index("plain", " ", 1))
+        .withColumn("tail", F.substr("plain", F.length("first_word") + 1))
     )
     block = [ZIP, "first_word"]
     shared_blocks = streets.groupBy(block).count().where(F.col("count") > 1).select(block)
@@ -54,7 +55,7 @@ def unify_street_spellings(clean: DataFrame) -> DataFrame:
     filed = materialize(blanked.select(*block, "place", "rest", "street_id"))
     links = star_edges(filed, [*block, "place", "rest"], "street_id")
 
-    members = materialize(with_component(streets.drop("plain", "first_word"), "street_id", links))
+    members = materialize(with_component(streets.drop("plain", "first_word", "tail"), "street_id", links))
     families = members.groupBy("component").agg(
         F.min_by(STREET, F.struct(-F.col("claim_count"), STREET)).alias("main_street"),
         F.count("*").alias("spelling_count"),
@@ -68,10 +69,9 @@ def _plain_form(street: Column) -> Column:
 
 
 def _blanked_forms(streets: DataFrame) -> DataFrame:
-    """A row for each `place` where a blank can cover a character or sit between two, with the `rest`."""
-    placed = streets.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("plain")))).withColumn(
-        "covered", F.explode(F.lit([0, 1]))
-    )
-    rest = F.concat(F.left("plain", "place"), F.substr("plain", F.col("place") + F.col("covered") + 1))
+    """A row for each `place` of the `tail` where a blank can cover a character or sit between two."""
+    places = F.sequence(F.lit(0), F.length("tail"))
+    placed = streets.withColumn("place", F.explode(places)).withColumn("covered", F.explode(F.lit([0, 1])))
+    rest = F.overlay("tail", F.lit(""), F.col("place") + 1, F.col("covered"))
     # A long text stands in by its digest, so that the shuffle stays linear in a street's length.
     return placed.withColumn("rest", F.when(F.length(rest) < _DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256)))

@@ -1,10 +1,11 @@
 """Average prices over cleaned claims.
 
-Providers are counted with `count_distinct`, which Spark plans as an aggregate per group and
-provider followed by one per group, each combined before its shuffle. So a hot group is
+Providers are counted by an aggregate per group and provider followed by one per group, each
+combined before its shuffle; that is also how Spark plans `count_distinct`. So a hot group is
 spread by provider, and no task ever holds a group's providers in memory.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,15 +49,34 @@ def provider_count() -> Column:
     return F.count_distinct(NPI).alias(PROVIDERS)
 
 
-def aggregate_prices(clean: DataFrame, grain: Grain = "street", order: Column | str = ORDER) -> DataFrame:
+def aggregate_prices(clean: DataFrame, grain: Grain = "street", order: Sequence[Column | str] = (ORDER,)) -> DataFrame:
     """The price table: one row per street, or per ZIP, and code.
 
     The rest of the address and the name are those of the group's first claim in `order`, which
     must have no ties. A street line that occurs in several towns is one group.
     """
     place = _GRAIN_COLUMNS[grain]
-    first_claim = (F.min_by(name, order).alias(name) for name in PLACE_COLUMNS if name != place)
-    return clean.groupBy(place, CODE).agg(*mean_amounts(), provider_count(), *first_claim)
+    details = [name for name in PLACE_COLUMNS if name != place]
+    # The provider leads the key because this aggregate sorts, and claim files come in provider order.
+    per_provider = clean.groupBy(NPI, place, CODE).agg(
+        F.count("*").alias("claims"),
+        *(F.sum(amount).alias(amount) for amount in AMOUNTS),
+        F.min(F.struct(*order, *details)).alias("first"),
+    )
+    return per_provider.groupBy(place, CODE).agg(
+        *((F.sum(amount) / F.sum("claims")).alias(amount) for amount in AMOUNTS),
+        F.count("*").alias(PROVIDERS),
+        *(F.min("first")[name].alias(name) for name in details),
+    )
+
+
+def street_prices(clean: DataFrame, *more: Column) -> DataFrame:
+    """The price table with the aggregates `more` in place of the provider count.
+
+    This takes one shuffle instead of two, and Spark computes only the columns that are then used.
+    """
+    first_claim = (F.min_by(name, ORDER).alias(name) for name in PLACE_COLUMNS if name != STREET)
+    return clean.groupBy(*PRICE_KEY).agg(*mean_amounts(), *more, *first_claim)
 
 
 def multi_provider_prices(prices: DataFrame, at_least: int = WELL_BACKED) -> DataFrame:

@@ -66,24 +66,27 @@ def area_average_prices(requests: DataFrame, clean: DataFrame, gazetteer: DataFr
     """For each question, average prices over the claims of all ZIPs within `radius_km` of its own.
 
     Claims are summed per ZIP before any ZIP meets its neighbours. Providers who bill a code from a
-    single ZIP cannot be counted twice in an area, so only the others keep their identity.
+    single ZIP cannot be counted twice in an area, so only the others get a row of their own.
     """
     per_provider = clean.groupBy(NPI, *QUESTION).agg(
         F.count("*").alias("claims"), *(F.sum(amount).alias(amount) for amount in AMOUNTS)
     )
     in_several_zips = F.count("*").over(Window.partitionBy(NPI, CODE)) > 1
+    is_total = F.grouping("roaming_npi")
     totals = (
-        per_provider.withColumn("roaming_npi", F.when(in_several_zips, F.col(NPI)))
-        .groupBy(F.col(ZIP).alias("claim_zip"), CODE, "roaming_npi")
+        per_provider.withColumns({"claim_zip": F.col(ZIP), "roaming_npi": F.when(in_several_zips, F.col(NPI))})
+        .withColumn("local_providers", F.col("roaming_npi").isNull().cast("int"))
+        .groupingSets([["claim_zip", CODE], ["claim_zip", CODE, "roaming_npi"]], "claim_zip", CODE, "roaming_npi")
         .agg(
-            F.count_if(F.col("roaming_npi").isNull()).alias("local_providers"),
-            *(F.sum(name).alias(name) for name in ("claims", *AMOUNTS)),
+            is_total.alias("zips"),
+            *(F.when(is_total == 1, F.sum(name)).alias(name) for name in ("local_providers", "claims", *AMOUNTS)),
         )
+        .where((F.col("zips") == 1) | F.col("roaming_npi").isNotNull())
     )
     edge = _search_edge(radius_km)
     totals = materialize(
         with_zip_centre(totals, "claim_zip", gazetteer)
-        .select(*totals.columns, geo.point().alias("point"))
+        .select(*totals.drop("claim_zip").columns, geo.point().alias("point"))
         .withColumn("cell", geo.grid_cell(F.col("point"), edge))
     )
     questions = _positioned_questions(requests, gazetteer)
@@ -93,7 +96,7 @@ def area_average_prices(requests: DataFrame, clean: DataFrame, gazetteer: DataFr
         .agg(
             F.sum("claims").alias("claim_count"),
             (F.sum("local_providers") + F.count_distinct("roaming_npi")).alias(PROVIDERS),
-            F.count_distinct("claim_zip").alias("zip_count"),
+            F.sum("zips").alias("zip_count"),
             *((F.sum(amount) / F.sum("claims")).alias(amount) for amount in AMOUNTS),
         )
     )

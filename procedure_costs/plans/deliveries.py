@@ -43,8 +43,8 @@ def apply_deliveries(out: Warehouse, lines: DataFrame) -> JobResult:
     new_files = materialize(lines.select("file_name").distinct())
     file_count = new_files.count()
     if file_count:
-        parsed = parse_claim_lines(lines)
-        delivered = materialize(loaded_claims(parsed))
+        parsed = materialize(parse_claim_lines(lines))
+        delivered = loaded_claims(parsed)
         out.table(outputs.REJECTED_DELIVERY_LINES).upsert(rejected_lines(parsed), ["file_name"])
         out.table(outputs.KEYLESS_DELIVERIES).upsert(delivered.where(deliveries.lacks_key()), ["file_name"])
         claims.upsert(deliveries.winning_rows(claims.read(), delivered), CLAIM_KEY)

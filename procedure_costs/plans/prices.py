@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import PROVIDERS, QUESTION
+from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import cleaning, pricing
 from procedure_costs.plans import outputs
 from procedure_costs.plans.outputs import JobResult, finished
@@ -13,7 +14,7 @@ from procedure_costs.sources.tables import Warehouse
 
 def load_claim_files(out: Warehouse, lines: DataFrame) -> JobResult:
     """Publish the typed claims of CSV files, their bad lines, and both counts per file."""
-    parsed = claim_files.parse_claim_lines(lines)
+    parsed = materialize(claim_files.parse_claim_lines(lines))
     rejected = out.table(outputs.REJECTED_LINES).replace(claim_files.rejected_lines(parsed))
     loaded = out.table(outputs.LOADED_CLAIMS).replace(claim_files.loaded_claims(parsed))
     counts = out.table(outputs.CLAIM_FILE_COUNTS).replace(claim_files.counts_per_file(lines, loaded, rejected))

@@ -5,6 +5,7 @@ publishes tables or files does so in a fresh scratch warehouse. Only the two dat
 reach beyond that, and only if the session names a database.
 """
 
+import inspect
 from collections.abc import Callable
 from importlib import import_module
 
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 TOPICS = ("claims", "prices", "lookups", "descriptions", "dictionary", "places", "analysis", "streams")
 
 
-def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The query of this name, from whichever topic's module defines it."""
-    for topic in TOPICS:
-        module = import_module(f"{__name__}.{topic}")
-        query = getattr(module, name, None)
-        if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_"):
-            return query
-    raise ValueError(f"There is no query named {name}")
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every topic's module, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -9,7 +9,7 @@ from procedure_costs.distributed.scratch import scratch_path
 from procedure_costs.operators.catalog import merge_descriptions
 from procedure_costs.operators.cleaning import clean_claims
 from procedure_costs.operators.dictionary import build_code_dictionary
-from procedure_costs.operators.pricing import aggregate_prices
+from procedure_costs.operators.pricing import aggregate_prices, street_prices
 from procedure_costs.operators.replies import generated_descriptions
 from procedure_costs.plans.prices import build_price_table
 from procedure_costs.sources.inputs import read_input, stream_input
@@ -66,9 +66,14 @@ class Dataset:
         return clean_claims(self.claims, self.code_list)
 
     @cached_property
-    def prices(self) -> DataFrame:
+    def price_table(self) -> DataFrame:
         return aggregate_prices(self.clean)
 
+    @cached_property
+    def prices(self) -> DataFrame:
+        """The price table without provider counts, which most queries do not need."""
+        return street_prices(self.clean)
+
     @cached_property
     def merged(self) -> DataFrame:
         return merge_descriptions(self.catalog, generated_descriptions(self.replies))

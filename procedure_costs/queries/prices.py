@@ -36,13 +36,13 @@ def listed_procedure_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_provider_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that rest on three or more providers."""
-    return pricing.multi_provider_prices(Dataset(spark, data_dir).prices)
+    return pricing.multi_provider_prices(Dataset(spark, data_dir).price_table)
 
 
 def number_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table with gapless ids in order of street and procedure."""
     data = Dataset(spark, data_dir)
-    return prices.number_price_table(data.out, data.prices).rows
+    return prices.number_price_table(data.out, data.price_table).rows
 
 
 def service_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +90,11 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_prices_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after a trip to the serving database and back."""
     with serving_database(spark) as database:
-        return serving.publish_prices(database, Dataset(spark, data_dir).prices).rows.drop("id")
+        return serving.publish_prices(database, Dataset(spark, data_dir).price_table).rows.drop("id")
 
 
 def query_database_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct priced and catalogued codes, as the serving database lists them."""
     data = Dataset(spark, data_dir)
     with serving_database(spark) as database:
-        return serving.database_codes(database, data.prices, data.catalog).rows
+        return serving.database_codes(database, data.price_table, data.catalog).rows

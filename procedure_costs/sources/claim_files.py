@@ -35,7 +35,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 
 def parse_claim_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty data line with its typed source columns and, if it is bad, the `reason`.
+    """Every non-empty data line with its typed source columns or, if it is bad, a `reason` and its text.
 
     Each line is joined to its file's layout and parsed where it lies, so one huge file is
     spread over as many tasks as it has splits.
@@ -56,9 +56,9 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
         .when(reduce(or_, (texts[name].isNotNull() & F.col(name).isNull() for name in numbers)), "bad_number")
     )
     values = (F.col(name) if name in numbers else text.alias(name) for name, text in texts.items())
-    return split.select("*", computed_once(**numbers)).select(
-        ORDER, "file_name", *values, reason.alias("reason"), "line_text"
-    )
+    judged = split.select("*", computed_once(**numbers)).withColumn("reason", reason)
+    bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
+    return judged.select(ORDER, "file_name", *values, "reason", bad_text)
 
 
 def loaded_claims(parsed: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from procedure_costs.columns import NPI, ORDER, PRICE_KEY, PROVIDERS, STREET
+from procedure_costs.columns import NPI, PRICE_KEY, PROVIDERS
 from procedure_costs.operators.cleaning import clean_claims
-from procedure_costs.operators.pricing import PLACE_COLUMNS, mean_amounts
+from procedure_costs.operators.pricing import street_prices
 from procedure_costs.plans import outputs
 from procedure_costs.sources.tables import Warehouse
 from procedure_costs.streaming.sinks import start_stream, upsert_by
@@ -23,13 +23,6 @@ def maintain_price_table(
     """
     clean = clean_claims(claims, code_list)
     sightings = clean.select(*PRICE_KEY, F.col(NPI).alias("new_provider")).dropDuplicates()
-    prices = (
-        clean.unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*PRICE_KEY)
-        .agg(
-            *mean_amounts(),
-            F.count("new_provider").alias(PROVIDERS),
-            *(F.min_by(name, ORDER).alias(name) for name in PLACE_COLUMNS if name != STREET),
-        )
-    )
+    both = clean.unionByName(sightings, allowMissingColumns=True)
+    prices = street_prices(both, F.count("new_provider").alias(PROVIDERS))
     return start_stream(prices, "update", out, outputs.PRICES, upsert_by(PRICE_KEY), interval)
