@@ -72,7 +72,7 @@ def _prices(out: Warehouse, args: argparse.Namespace) -> dict:
 
 def _deliveries(out: Warehouse, args: argparse.Namespace) -> dict:
     """Apply new claim files to the stored claims and refresh the prices that they touch."""
-    lines, code_list = _read(out, args, "claim_csv_lines"), _read(out, args, "code_list")
+    lines, code_list = deliveries.read_new_deliveries(out, args.claim_csv_lines), _read(out, args, "code_list")
     deliveries.start_claims_table(out, args.claims)
     return deliveries.apply_deliveries(out, lines).report | deliveries.refresh_prices(out, code_list).report
 
@@ -227,6 +227,6 @@ def _parser() -> argparse.ArgumentParser:
     add_stream(_stream_replies, "description_replies")
 
     command = add(_query)
-    command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="a function of procedure_costs.queries")
+    command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
     command.add_argument("--data", required=True, metavar="PATH", help="folder with one <kind>.parquet per input")
     return parser

@@ -73,6 +73,12 @@ def balanced_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def with_group_totals(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's non-null `group`, as a window would, but never in one task."""
+    per_group = rows.groupBy(group).agg(*(total.alias(name) for name, total in totals.items()))
+    return balanced_join(rows, measured(per_group), group)
+
+
 def _piece_count(rows: DataFrame, keys: list[str]) -> Column | None:
     """The number of pieces for a row's key, or None if a sample shows no hot key.
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procedure_costs.distributed.joins import balanced_join, measured
+from procedure_costs.distributed.joins import balanced_join, measured, with_group_totals
 from procedure_costs.distributed.scratch import materialize
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
@@ -35,8 +35,7 @@ def rank_descending(rows: DataFrame, group: str, score: str, row_id: str, name:
         .agg(F.min("_position").alias("_tie_start"), F.count("*").alias("_tied"))
         .where(F.col("_tied") > 1)
     )
-    groups = numbered.groupBy(group).agg(F.min("_position").alias("_group_start"))
-    placed = balanced_join(numbered, measured(groups), group)
+    placed = with_group_totals(numbered, group, _group_start=F.min("_position"))
     placed = balanced_join(placed, measured(ties), [group, score], "left")
     rank = F.coalesce("_tie_start", "_position") - F.col("_group_start") + 1
     return placed.select(*rows.columns, rank.alias(name))

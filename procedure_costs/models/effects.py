@@ -8,7 +8,7 @@ aggregate, and its result is a table of its own, so no number of codes or places
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -85,18 +85,17 @@ def mean_logarithms(cells: DataFrame, amounts: Sequence[str]) -> dict[str, float
 
 def fit_effects(cells: DataFrame, base: dict[str, float], steps: Sequence[Factor]) -> Effects:
     """Fit the factors in the order of `steps`; a factor that comes again is refitted."""
-    model = Effects(base, {})
+    tables = {}
     for factor in steps:
-        others = replace(model, tables={other: table for other, table in model.tables.items() if other != factor})
-        claims = F.sum("claims")
-        effects = (
-            (F.sum(F.col(amount) - F.col("claims") * others.log_estimate(amount)) / (claims + factor.prior_claims)).alias(amount)
-            for amount in base
-        )
-        table = (
-            others.attach(cells)
-            .groupBy(*factor.columns)
-            .agg(F.struct(claims.alias("claims"), *effects).alias(f"{factor.name}_effect"))
-        )
-        model = replace(others, tables={**others.tables, factor: materialize(table)})
-    return model
+        tables.pop(factor, None)
+        tables[factor] = materialize(_fit_factor(cells, factor, others=Effects(base, tables)))
+    return Effects(base, tables)
+
+
+def _fit_factor(cells: DataFrame, factor: Factor, others: Effects) -> DataFrame:
+    def effect(amount: str) -> Column:
+        unexplained = F.sum(F.col(amount) - F.col("claims") * others.log_estimate(amount))
+        return (unexplained / (F.sum("claims") + factor.prior_claims)).alias(amount)
+
+    effects = F.struct(F.sum("claims").alias("claims"), *map(effect, others.base))
+    return others.attach(cells).groupBy(*factor.columns).agg(effects.alias(f"{factor.name}_effect"))

@@ -1,40 +1,28 @@
-"""Price levels of places, and expected prices where no claim gives one."""
+"""Price levels of places, and the allowed amount to expect for a procedure there."""
 
 from dataclasses import dataclass
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import ALLOWED, AMOUNTS, CITY, CODE, NPI, ORDER, PAID, QUESTION, SHARE, STATE, ZIP
+from procedure_costs.columns import ALLOWED, CITY, CODE, NPI, ORDER, QUESTION, STATE, ZIP
+from procedure_costs.distributed.concurrency import together
 from procedure_costs.distributed.scratch import materialize
-from procedure_costs.functions import geo
-from procedure_costs.functions.text import pad_zip, stripped, upper_ascii, zip_area
 from procedure_costs.models.effects import (
     Effects,
     Factor,
     fit_effects,
     from_log,
     mean_logarithms,
-    sum_into_cells,
     positive_claims,
+    sum_into_cells,
 )
-from procedure_costs.operators.geocoding import with_zip_centre
-from procedure_costs.operators.lookup import complete_requests
 
 _CODE = Factor("code", (CODE,))
 _PLAIN_ZIP = Factor("zip", (ZIP,))
 _STATE = Factor("state", (STATE,), prior_claims=2)
 _CITY = Factor("city", (STATE, CITY), prior_claims=2)
 _ZIP = Factor("zip", (ZIP,), prior_claims=2)
-_FAMILY = Factor("family", ("family",), prior_claims=20)
-_AREA = Factor("area", ("area",), prior_claims=10)
-_NEIGHBOURHOOD = Factor("neighbourhood", ("neighbourhood",), prior_claims=10)
-
-# Codes that start with the same this many characters are taken to be similar procedures.
-_FAMILY_LENGTH = 3
-_NEIGHBOURHOOD_KM = 30.0
-_RESIDUAL_BIN = 0.005
 
 
 @dataclass(frozen=True)
@@ -66,90 +54,16 @@ def predict_allowed_amount(clean: DataFrame, hold_out_one_in: int = 5) -> Evalua
     claims = materialize(positive_claims(clean, [ALLOWED]).select(ORDER, held_out, ALLOWED, *place))
     cells = sum_into_cells(claims.where(~F.col("held_out")), [ALLOWED], place)
     base = mean_logarithms(cells, [ALLOWED])
-    model = fit_effects(cells, base, [_CODE, _STATE, _CITY, _ZIP, _CODE, _ZIP])
-    baseline = fit_effects(cells, base, [_CODE, _PLAIN_ZIP])
 
-    def error(fitted: Effects) -> float | None:
+    def fit_and_test(*steps: Factor) -> tuple[Effects, float | None]:
+        fitted = fit_effects(cells, base, steps)
         tested = fitted.attach(claims.where("held_out")).where(_CODE.claims().isNotNull())
-        return tested.agg(F.sqrt(F.avg((fitted.log_estimate(ALLOWED) - F.log(ALLOWED)) ** 2))).first()[0]
-
-    predicted = from_log(model.log_estimate(ALLOWED)).alias("predicted_allowed")
-    return Evaluation(model.attach(claims).select(ORDER, "held_out", ALLOWED, predicted), error(model), error(baseline))
-
-
-def estimate_unpriced_quotes(
-    requests: DataFrame, prices: DataFrame, claims: DataFrame, gazetteer: DataFrame, coverage: float = 0.8
-) -> DataFrame:
-    """Typical amounts, each with a `_low` and `_high` end, for the questions that match no price.
-
-    `claims` are usable claims, those of listed procedures included. The procedure sets the size
-    of an amount, and the neighbourhood on the map, the three-digit area and the ZIP itself adjust
-    it. The range is meant to hold the share `coverage` of real claims. `basis` says what the
-    estimate rests on: the `procedure`, `similar_procedures` only, or `none`, which gives nulls.
-    """
-    training = materialize(_with_factors(positive_claims(claims, AMOUNTS).select(*QUESTION, *AMOUNTS), gazetteer))
-    cells = sum_into_cells(training, AMOUNTS, [*QUESTION, "family", "area", "neighbourhood"])
-    model = fit_effects(cells, mean_logarithms(cells, AMOUNTS), [_FAMILY, _CODE, _NEIGHBOURHOOD, _AREA, _ZIP, _CODE])
-    spreads = _residual_quantiles(model, training, [(1 - coverage) / 2, (1 + coverage) / 2])
-
-    unpriced = (
-        complete_requests(requests)
-        .select(*QUESTION)
-        .distinct()
-        .join(prices.select(*QUESTION).distinct(), list(QUESTION), "left_anti")
-    )
-    questions = _with_factors(materialize(unpriced.withColumn("as_typed", F.struct(*QUESTION))), gazetteer)
-    basis = F.when(_CODE.claims().isNotNull(), "procedure").when(_FAMILY.claims().isNotNull(), "similar_procedures")
-    typical = {amount: F.when(basis.isNotNull(), from_log(model.log_estimate(amount))) for amount in AMOUNTS}
-    # Payment and share are fitted apart, then scaled so that they add up to the allowed amount.
-    balanced = {part: F.col(part) / (F.col(PAID) + F.col(SHARE)) * F.col(ALLOWED) for part in (PAID, SHARE)}
-
-    def with_range(amount: str) -> list[Column]:
-        spread = F.when(F.col("basis") == "procedure", F.lit(spreads[amount][0])).otherwise(F.lit(spreads[amount][1]))
-        ends = ((F.col(amount) * F.exp(spread[index])).alias(f"{amount}_{end}") for index, end in enumerate(("low", "high")))
-        return [F.col(amount), *ends]
+        return fitted, tested.agg(F.sqrt(F.avg((fitted.log_estimate(ALLOWED) - F.log(ALLOWED)) ** 2))).first()[0]
 
-    return (
-        model.attach(questions)
-        .withColumns({"basis": basis.otherwise("none"), "claim_count": F.coalesce(_CODE.claims(), F.lit(0)), **typical})
-        .withColumns(balanced)
-        .select("as_typed.*", "basis", "claim_count", *(column for amount in AMOUNTS for column in with_range(amount)))
+    (model, error), (_, baseline_error) = together(
+        clean.sparkSession,
+        lambda: fit_and_test(_CODE, _STATE, _CITY, _ZIP, _CODE, _ZIP),
+        lambda: fit_and_test(_CODE, _PLAIN_ZIP),
     )
-
-
-def _with_factors(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Tidy ZIP and code, and add the groups of similar procedures and places that they belong to."""
-    tidy = rows.withColumns({ZIP: pad_zip(stripped(ZIP)), CODE: upper_ascii(stripped(CODE))})
-    return with_zip_centre(tidy, ZIP, gazetteer, "left").select(
-        *rows.columns,
-        F.substring(CODE, 1, _FAMILY_LENGTH).alias("family"),
-        zip_area(ZIP).alias("area"),
-        F.when(F.col("latitude").isNotNull(), geo.grid_cell(geo.point(), _NEIGHBOURHOOD_KM)).alias("neighbourhood"),
-    )
-
-
-def _residual_quantiles(model: Effects, training: DataFrame, fractions: list[float]) -> dict[str, tuple]:
-    """Per amount, how far logarithms fall below and above the estimate: with the code's effect, and without.
-
-    A claim pulls its own code's effect towards itself, so its residual is widened to what it would
-    be had the claim been left out. Residuals are counted in narrow bins, whose number the range of
-    a logarithm bounds.
-    """
-
-    def residuals(amount: str) -> list[Column]:
-        residual = F.log(amount) - model.log_estimate(amount)
-        left_out = residual * F.try_divide(_CODE.claims(), _CODE.claims() - 1)
-        return [left_out, residual + _CODE.effect(amount) + _FAMILY.effect(amount)]
-
-    all_series = F.array(*(series for amount in AMOUNTS for series in residuals(amount)))
-    found = dict(
-        model.attach(training)
-        .select(F.posexplode(all_series).alias("series", "residual"))
-        .groupBy("series", F.rint(F.col("residual") / _RESIDUAL_BIN).alias("bin"))
-        .count()
-        .groupBy("series")
-        .agg(F.percentile(F.col("bin") * _RESIDUAL_BIN, fractions, F.col("count")))
-        .collect()
-    )
-    ends = [[0.0, *(found.get(series) or [])] for series in range(2 * len(AMOUNTS))]
-    return dict(zip(AMOUNTS, batched(([min(values), max(values)] for values in ends), 2)))
+    predicted = from_log(model.log_estimate(ALLOWED)).alias("predicted_allowed")
+    return Evaluation(model.attach(claims).select(ORDER, "held_out", ALLOWED, predicted), error, baseline_error)

@@ -71,17 +71,18 @@ def _match_by_join(rows: DataFrame, key: str, words: Column, entries: DataFrame)
     that match are gathered back to their text. Texts are shuffled by `key` up front, so that if
     the dictionary can be broadcast, their words never move.
     """
-    rows = rows.repartition(key)
+    # As a struct the key is never null, so both uses of `rows` get the same plan and share one shuffle.
+    rows = rows.withColumn("_key", F.struct(key)).repartition("_key")
     shortest, longest = entries.agg(F.min(F.length("token")), F.max(F.length("token"))).first()
-    candidates = rows.select(key, F.posexplode(words).alias("place", "token")).where(
+    candidates = rows.select("_key", F.posexplode(words).alias("place", "token")).where(
         F.length("token").between(shortest, longest)
     )
     matches = (
         balanced_join(candidates, entries, "token")
-        .groupBy(key)
+        .groupBy("_key")
         .agg(F.sort_array(F.collect_list(F.struct("place", "expansion"))).alias("_matches"))
     )
-    return rows.join(matches, key, "left")
+    return rows.join(matches, "_key", "left")
 
 
 def _splice(words: Column, matches: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from procedure_costs.columns import CODE, PRICE_DESCRIPTION
 from procedure_costs.distributed.joins import balanced_join, measured
 from procedure_costs.distributed.ordering import number_rows
-from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators.replies import WORD_LIMIT
 
 BATCH_SIZE = 100
@@ -63,8 +62,8 @@ def merge_descriptions_by_edition(editions: DataFrame, generated: DataFrame) ->
     """
     files = editions.groupBy("file_name").agg(F.bool_or(F.col("hcpc").isNull()).alias("has_blank"))
     files = number_rows(files, ["file_name"], "edition_no")
-    each_edition = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(max(files.count(), 1))))
-    offers = balanced_join(generated.select(CODE, "short_description", each_edition.alias("edition_no")), files, "edition_no")
+    each_edition = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(max(files.count(), 1)))).alias("edition_no")
+    offers = balanced_join(generated.select(CODE, "short_description", each_edition), files, "edition_no")
     wordings = (
         editions.where(F.col("hcpc").isNotNull())
         .select("file_name", F.col("hcpc").alias(CODE), _wording().alias("wording"), F.lit(True).alias("catalogued"))

@@ -63,9 +63,9 @@ def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return balanced_join(rows, groups, PRICE_KEY, "left_semi")
 
 
-def price_stored_claims(stored: DataFrame, code_list: DataFrame) -> DataFrame:
+def price_stored_claims(stored: DataFrame, code_list: DataFrame, **cleaning) -> DataFrame:
     """The price rows of stored claims. Delivered claims count as coming after all others."""
-    return aggregate_prices(clean_claims(stored, code_list), order=(is_delivered(), ORDER))
+    return aggregate_prices(clean_claims(stored, code_list, **cleaning), order=(is_delivered(), ORDER))
 
 
 def price_edits(old: DataFrame, new: DataFrame) -> DataFrame:

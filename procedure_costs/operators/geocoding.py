@@ -20,17 +20,22 @@ def usable_places(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.where(usable).select("place", "latitude", "longitude")
 
 
+def with_coordinates(rows: DataFrame, text_column: str, gazetteer: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the `latitude` and `longitude` of the place that each row's `text_column` names."""
+    return balanced_join(rows, usable_places(gazetteer).withColumnRenamed("place", text_column), text_column, how)
+
+
 def with_zip_centre(rows: DataFrame, zip_column: str, gazetteer: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the `latitude` and `longitude` of each row's ZIP.
+    """`with_coordinates` for ZIPs.
 
     A large gazetteer is first cut down to the ZIPs in use, which are few, so that `rows` need
     not be shuffled.
     """
-    centres = usable_places(gazetteer).withColumnRenamed("place", zip_column)
-    if not fits_broadcast(centres):
+    if not fits_broadcast(usable_places(gazetteer)):
         rows = materialize(rows)
-        centres = materialize(centres.join(materialize(rows.select(zip_column).distinct()), zip_column, "left_semi"))
-    return balanced_join(rows, centres, zip_column, how)
+        in_use = materialize(rows.select(F.col(zip_column).alias("place")).distinct())
+        gazetteer = materialize(gazetteer.join(in_use, "place", "left_semi"))
+    return with_coordinates(rows, zip_column, gazetteer, how)
 
 
 def locate(rows: DataFrame, parts: tuple[str, ...], gazetteer: DataFrame) -> DataFrame:
@@ -38,20 +43,17 @@ def locate(rows: DataFrame, parts: tuple[str, ...], gazetteer: DataFrame) -> Dat
 
     An address that the gazetteer lacks gets the centre of its ZIP, or failing that nulls.
     """
-    coordinates = F.struct("latitude", "longitude")
-    with_fallback = with_zip_centre(rows, parts[-1], gazetteer, "left").select(
-        *rows.columns,
-        format_address(*parts).alias("address"),
-        F.when(F.col("latitude").isNotNull(), coordinates).alias("_centre"),
+    with_centre = (
+        with_zip_centre(rows, parts[-1], gazetteer, "left")
+        .withColumnsRenamed({"latitude": "_zip_latitude", "longitude": "_zip_longitude"})
+        .withColumn("address", format_address(*parts))
     )
-    known = usable_places(gazetteer).select(F.col("place").alias("address"), coordinates.alias("_exact"))
-    found = F.coalesce("_exact", "_centre")
-    matched_by = F.when(F.col("_exact").isNotNull(), "address").when(F.col("_centre").isNotNull(), "zip")
-    return balanced_join(with_fallback, known, "address", "left").select(
+    matched_by = F.when(F.col("latitude").isNotNull(), "address").when(F.col("_zip_latitude").isNotNull(), "zip")
+    return with_coordinates(with_centre, "address", gazetteer, "left").select(
         *rows.columns,
         "address",
-        found["latitude"].alias("latitude"),
-        found["longitude"].alias("longitude"),
+        F.coalesce("latitude", "_zip_latitude").alias("latitude"),
+        F.coalesce("longitude", "_zip_longitude").alias("longitude"),
         matched_by.otherwise("none").alias("matched_by"),
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from procedure_costs.columns import NPI, ORDER, STREET, ZIP
 from procedure_costs.distributed.components import star_edges, with_component
-from procedure_costs.distributed.joins import balanced_join, measured
+from procedure_costs.distributed.joins import balanced_join, measured, with_group_totals
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions.text import upper_ascii
 
@@ -26,13 +26,12 @@ def practice_networks(addresses: DataFrame) -> DataFrame:
         .agg(F.min("address_id").alias("site_id"))
     )
     # A row without a usable address is a site of its own, which nobody shares.
-    practices = materialize(
-        balanced_join(rows, measured(sites), site, "left").select(NPI, F.coalesce("site_id", "address_id").alias("site_id"))
-    )
+    site_id = F.coalesce("site_id", "address_id").alias("site_id")
+    practices = materialize(balanced_join(rows, measured(sites), site, "left").select(NPI, site_id))
     providers = practices.groupBy(NPI).agg(F.min("site_id").alias("site_id"))
     members = materialize(with_component(providers, "site_id", star_edges(practices, [NPI], "site_id")))
-    networks = members.groupBy("component").agg(F.min(NPI).alias("network_id"), F.count("*").alias("network_size"))
-    return balanced_join(members, measured(networks), "component").select(NPI, "network_id", "network_size")
+    networks = with_group_totals(members, "component", network_id=F.min(NPI), network_size=F.count("*"))
+    return networks.select(NPI, "network_id", "network_size")
 
 
 def unify_street_spellings(clean: DataFrame) -> DataFrame:
@@ -56,11 +55,8 @@ def unify_street_spellings(clean: DataFrame) -> DataFrame:
     links = star_edges(filed, [*block, "place", "rest"], "street_id")
 
     members = materialize(with_component(streets.drop("plain", "first_word", "tail"), "street_id", links))
-    families = members.groupBy("component").agg(
-        F.min_by(STREET, F.struct(-F.col("claim_count"), STREET)).alias("main_street"),
-        F.count("*").alias("spelling_count"),
-    )
-    unified = balanced_join(members, measured(families), "component")
+    most_used = F.min_by(STREET, F.struct(-F.col("claim_count"), STREET))
+    unified = with_group_totals(members, "component", main_street=most_used, spelling_count=F.count("*"))
     return unified.select(ZIP, STREET, "claim_count", "main_street", "spelling_count")
 
 

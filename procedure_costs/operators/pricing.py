@@ -138,10 +138,8 @@ def street_collisions(clean: DataFrame) -> DataFrame:
 
 def price_changes(old: DataFrame, new: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """The price rows that appear, disappear, or move the patient's share by more than `tolerance`."""
-
-    def side(prices: DataFrame, name: str) -> DataFrame:
-        return prices.select(*PRICE_KEY, F.col(SHARE).alias(f"{name}_share"), F.col(PROVIDERS).alias(f"{name}_providers"))
-
+    before = old.select(*PRICE_KEY, F.col(SHARE).alias("old_share"), F.col(PROVIDERS).alias("old_providers"))
+    after = new.select(*PRICE_KEY, F.col(SHARE).alias("new_share"), F.col(PROVIDERS).alias("new_providers"))
     rise = F.nanvl(F.col("new_share") - F.col("old_share"), F.lit(0.0))
     kind = (
         F.when(F.col("old_providers").isNull(), "added")
@@ -150,8 +148,7 @@ def price_changes(old: DataFrame, new: DataFrame, tolerance: float = 0.001) -> D
         .when(rise < -tolerance, "cheaper")
     )
     return (
-        side(old, "old")
-        .join(side(new, "new"), list(PRICE_KEY), "full")
+        before.join(after, list(PRICE_KEY), "full")
         .select(*PRICE_KEY, kind.alias("change_kind"), "old_share", "new_share", "old_providers", "new_providers")
         .where(F.col("change_kind").isNotNull())
     )

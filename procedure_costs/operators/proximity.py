@@ -1,34 +1,17 @@
-"""Prices and practices by distance.
-
-Searches start on a coarse grid and compare the bounding boxes of its cells rather than the
-points in them. Cells that the boxes do not settle are split and compared again, until so few
-pairs of points are left that the work is linear in the input. Only those pairs are measured.
-A dense campus therefore costs a few more passes instead of a quadratic join, and nothing is
-approximated.
-"""
-
-import math
-from functools import reduce
+"""Prices and practices by distance."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import AMOUNTS, CODE, NPI, PROVIDERS, QUESTION, SHARE, STREET, ZIP
+from procedure_costs.distributed import spatial
 from procedure_costs.distributed.components import with_component
-from procedure_costs.distributed.joins import balanced_join, measured
+from procedure_costs.distributed.joins import with_group_totals
 from procedure_costs.distributed.ordering import top_rows
 from procedure_costs.distributed.scratch import materialize
-from procedure_costs.functions import geo
-from procedure_costs.operators.geocoding import ADDRESS_PARTS, usable_places, with_zip_centre
-from procedure_costs.operators.lookup import complete_requests
-
-# Splitting stops once at most this many pairs are left per input point, or the cells are a
-# millimetre wide. Neither limit changes the result.
-PAIRS_PER_POINT = 32
-_FINEST_EDGE_KM = 1e-6
-_SPLIT = 4
-
-_CELL_INDEX_BITS = 21
+from procedure_costs.functions.geo import format_address, point
+from procedure_costs.operators.geocoding import ADDRESS_PARTS, with_coordinates, with_zip_centre
+from procedure_costs.operators.lookup import distinct_questions
 
 
 def nearest_offers(
@@ -37,61 +20,28 @@ def nearest_offers(
     gazetteer: DataFrame,
     radius_km: float = 25.0,
     count: int = 3,
-    pairs_per_point: float = PAIRS_PER_POINT,
+    pairs_per_point: float = spatial.PAIRS_PER_POINT,
 ) -> DataFrame:
     """For each question, the nearest offers of its code within `radius_km` of the centre of its ZIP."""
-    placed = located_prices.where(F.col("latitude").isNotNull())
+    placed = located_prices.where(F.col("latitude").isNotNull()).withColumnRenamed(ZIP, "offer_zip")
     # Ties go to the smaller street, so no more than `count` offers at one point can ever win.
     contenders = top_rows(placed, ["latitude", "longitude", CODE], [STREET], count, "place")
-    offers = materialize(contenders.select(CODE, STREET, F.col(ZIP).alias("offer_zip"), SHARE, geo.point().alias("point")))
+    offers = materialize(contenders.select(CODE, STREET, "offer_zip", SHARE, point().alias("point")))
     questions = _positioned_questions(requests, gazetteer)
-    budget = pairs_per_point * (questions.count() + offers.count())
-
-    edge = _search_edge(radius_km)
-    searched = _cells_to_search(questions, edge)
-    while True:
-        boxes = balanced_join(searched, _split_cells(offers, edge, CODE), [CODE, "cell"])
-        kept = materialize(_boxes_in_contention(boxes, radius_km, count))
-        searched, edge = kept.drop("points"), edge / _SPLIT
-        if _total(kept, "points") <= budget or edge < _FINEST_EDGE_KM:
-            break
-
-    offers = offers.withColumn("cell", geo.grid_cell(F.col("point"), edge))
-    in_reach = _measure_pairs(offers, searched, radius_km)
-    nearest = top_rows(in_reach, QUESTION, ["distance_km", STREET], count, "offer_rank")
+    candidates = spatial.nearest_candidates(questions, QUESTION, offers, CODE, radius_km, count, pairs_per_point)
+    nearest = top_rows(candidates, QUESTION, ["distance_km", STREET], count, "offer_rank")
     return nearest.select(*QUESTION, "offer_rank", STREET, "offer_zip", "distance_km", SHARE)
 
 
-def area_average_prices(requests: DataFrame, clean: DataFrame, gazetteer: DataFrame, radius_km: float = 15.0) -> DataFrame:
-    """For each question, average prices over the claims of all ZIPs within `radius_km` of its own.
-
-    Claims are summed per ZIP before any ZIP meets its neighbours. Providers who bill a code from a
-    single ZIP cannot be counted twice in an area, so only the others get a row of their own.
-    """
-    per_provider = clean.groupBy(NPI, *QUESTION).agg(
-        F.count("*").alias("claims"), *(F.sum(amount).alias(amount) for amount in AMOUNTS)
-    )
-    in_several_zips = F.count("*").over(Window.partitionBy(NPI, CODE)) > 1
-    is_total = F.grouping("roaming_npi")
-    totals = (
-        per_provider.withColumns({"claim_zip": F.col(ZIP), "roaming_npi": F.when(in_several_zips, F.col(NPI))})
-        .withColumn("local_providers", F.col("roaming_npi").isNull().cast("int"))
-        .groupingSets([["claim_zip", CODE], ["claim_zip", CODE, "roaming_npi"]], "claim_zip", CODE, "roaming_npi")
-        .agg(
-            is_total.alias("zips"),
-            *(F.when(is_total == 1, F.sum(name)).alias(name) for name in ("local_providers", "claims", *AMOUNTS)),
-        )
-        .where((F.col("zips") == 1) | F.col("roaming_npi").isNotNull())
-    )
-    edge = _search_edge(radius_km)
-    totals = materialize(
-        with_zip_centre(totals, "claim_zip", gazetteer)
-        .select(*totals.drop("claim_zip").columns, geo.point().alias("point"))
-        .withColumn("cell", geo.grid_cell(F.col("point"), edge))
-    )
+def area_average_prices(
+    requests: DataFrame, clean: DataFrame, gazetteer: DataFrame, radius_km: float = 15.0
+) -> DataFrame:
+    """For each question, average prices over the claims of all ZIPs within `radius_km` of its own."""
+    located = with_zip_centre(_zip_totals(clean), ZIP, gazetteer).withColumn("point", point())
+    totals = materialize(located.drop(ZIP, "latitude", "longitude"))
     questions = _positioned_questions(requests, gazetteer)
     areas = (
-        _measure_pairs(totals, _cells_to_search(questions, edge), radius_km)
+        spatial.within_radius(questions, totals, CODE, radius_km)
         .groupBy(*QUESTION)
         .agg(
             F.sum("claims").alias("claim_count"),
@@ -109,138 +59,74 @@ def price_map_cells(located_prices: DataFrame, zoom_levels: tuple[int, ...] = (0
 
     Offers are aggregated once, on the finest grid, and the coarser grids merge those cells.
     """
-    finest = max(zoom_levels)
-    fine = (
+    finest = 2 ** max(zoom_levels)
+    scale = F.col("cells_per_degree") / finest
+    return (
         located_prices.where(F.col("latitude").isNotNull())
-        .groupBy(F.floor(F.col("latitude") * 2**finest).alias("row"), F.floor(F.col("longitude") * 2**finest).alias("col"), CODE)
-        .agg(F.count("*").alias("offers"), F.min(SHARE).alias("low"), F.sum(SHARE).alias("total"), F.max(SHARE).alias("high"))
+        .withColumns({"row": F.floor(F.col("latitude") * finest), "col": F.floor(F.col("longitude") * finest)})
+        .groupBy("row", "col", CODE)
+        .agg(
+            F.count("*").alias("offers"),
+            F.min(SHARE).alias("lowest"),
+            F.sum(SHARE).alias("total"),
+            F.max(SHARE).alias("highest"),
+        )
         .withColumn("cells_per_degree", F.explode(F.lit([2**level for level in zoom_levels]).cast("array<bigint>")))
-    )
-    scale = F.col("cells_per_degree") / 2**finest
-    return fine.groupBy(
-        "cells_per_degree", F.floor(F.col("row") * scale).alias("cell_row"), F.floor(F.col("col") * scale).alias("cell_col"), CODE
-    ).agg(
-        F.sum("offers").alias("offer_count"),
-        F.min("low").alias("lowest_share"),
-        (F.sum("total") / F.sum("offers")).alias("mean_share"),
-        F.max("high").alias("highest_share"),
+        .withColumns({"cell_row": F.floor(F.col("row") * scale), "cell_col": F.floor(F.col("col") * scale)})
+        .groupBy("cells_per_degree", "cell_row", "cell_col", CODE)
+        .agg(
+            F.sum("offers").alias("offer_count"),
+            F.min("lowest").alias("lowest_share"),
+            (F.sum("total") / F.sum("offers")).alias("mean_share"),
+            F.max("highest").alias("highest_share"),
+        )
     )
 
 
 def care_hubs(
-    addresses: DataFrame, gazetteer: DataFrame, link_km: float = 1.0, pairs_per_point: float = PAIRS_PER_POINT
+    addresses: DataFrame, gazetteer: DataFrame, link_km: float = 1.0, pairs_per_point: float = spatial.PAIRS_PER_POINT
 ) -> DataFrame:
     """Group exactly located practices into hubs: chains of steps of at most `link_km`.
 
     A grid cell's diagonal is just under `link_km`, so all its practices are linked without any
     comparison, and the hubs are the connected components of cells.
     """
-    edge = (geo.chord_km(link_km) - geo.SLACK_KM) / math.sqrt(3)
-    if edge * 2 ** (_CELL_INDEX_BITS - 2) < geo.EARTH_RADIUS_KM:
-        raise ValueError(f"A link of {link_km} km is too short for the grid's cell numbers")
-    cell = geo.grid_cell(geo.point(), edge)
-    node = sum(cell[axis] * (1 << place * _CELL_INDEX_BITS) for place, axis in enumerate("xyz"))
-    named = addresses.select("address_id", NPI, geo.format_address(*ADDRESS_PARTS).alias("place"))
-    practices = materialize(balanced_join(named, usable_places(gazetteer), "place").drop("place").withColumn("node", node))
-    points = materialize(practices.select("node", "latitude", "longitude").distinct().select("node", geo.point().alias("point")))
-
-    links = _linked_cells(points, edge, link_km, pairs_per_point * points.count())
-    members = materialize(with_component(practices.select("address_id", NPI, "node"), "node", links).drop("node"))
-    hubs = members.groupBy("component").agg(
-        F.min("address_id").alias("hub_id"), F.count("*").alias("hub_rows"), F.count_distinct(NPI).alias("hub_providers")
-    )
-    return balanced_join(members, measured(hubs), "component").select("address_id", "hub_id", "hub_rows", "hub_providers")
-
-
-def _search_edge(radius_km: float) -> float:
-    return 2 * (geo.chord_km(radius_km) + geo.SLACK_KM)
-
-
-def _total(rows: DataFrame, column: str) -> float:
-    return rows.agg(F.sum(column)).first()[0] or 0
+    named = addresses.select("address_id", NPI, format_address(*ADDRESS_PARTS).alias("address"))
+    practices = materialize(with_coordinates(named, "address", gazetteer).drop("address"))
+    points = materialize(practices.select("latitude", "longitude").distinct().select(point().alias("point")))
+    links = spatial.linked_cells(points, link_km, pairs_per_point)
+    in_cells = practices.select("address_id", NPI, spatial.link_cell(point(), link_km).alias("cell"))
+    return with_group_totals(
+        materialize(with_component(in_cells, "cell", links)),
+        "component",
+        hub_id=F.min("address_id"),
+        hub_rows=F.count("*"),
+        hub_providers=F.count_distinct(NPI),
+    ).select("address_id", "hub_id", "hub_rows", "hub_providers")
 
 
 def _positioned_questions(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    questions = complete_requests(requests).select(*QUESTION).distinct()
-    return materialize(with_zip_centre(questions, ZIP, gazetteer).select(*QUESTION, geo.point().alias("origin")))
-
-
-def _cells_to_search(questions: DataFrame, edge: float) -> DataFrame:
-    """Each question with the cells around it. Written out, since the planner does not see rows multiply."""
-    return materialize(questions.withColumn("cell", F.explode(geo.cells_around(F.col("origin"), edge))))
-
-
-def _measure_pairs(points: DataFrame, searched: DataFrame, radius_km: float) -> DataFrame:
-    return (
-        balanced_join(points, searched, [CODE, "cell"], many_to_many=True)
-        .withColumn("distance_km", geo.distance_km(F.col("origin"), F.col("point")))
-        .where(F.col("distance_km") <= radius_km)
-    )
+    positioned = with_zip_centre(distinct_questions(requests), ZIP, gazetteer)
+    return materialize(positioned.select(*QUESTION, point().alias("origin")))
 
 
-def _split_cells(points: DataFrame, edge: float, *group: str) -> DataFrame:
-    """The occupied parts of each cell, each with its number of `points` and their bounding `box`."""
-    point = F.col("point")
-    cell, part = geo.grid_cell(point, edge).alias("cell"), geo.grid_cell(point, edge / _SPLIT).alias("part")
-    return points.groupBy(*group, cell, part).agg(F.count("*").alias("points"), geo.bounding_box(point).alias("box"))
+def _zip_totals(clean: DataFrame) -> DataFrame:
+    """Claims summed per ZIP and code in a form that can be added up over any set of ZIPs.
 
-
-def _boxes_in_contention(boxes: DataFrame, radius_km: float, count: int) -> DataFrame:
-    """Drop each question's boxes that lie out of reach or wholly behind `count` other offers."""
-    origin, box = geo.point_box(F.col("origin")), F.col("box")
-    question = Window.partitionBy(*QUESTION)
-    surely_within = F.sum("points").over(question.orderBy("farthest"))
+    Providers who bill a code from a single ZIP cannot be counted twice, so they are just a number.
+    Each of the others gets a row of its own beside the totals, with nothing but its `roaming_npi`.
+    """
+    roams = F.count("*").over(Window.partitionBy(NPI, CODE)) > 1
+    is_total = F.grouping("roaming_npi")
     return (
-        boxes.withColumns({"nearest": geo.least_chord(origin, box), "farthest": geo.greatest_chord(origin, box)})
-        .where(F.col("nearest") <= geo.chord_km(radius_km))
-        .withColumn("enough_at", F.when(surely_within >= count, F.col("farthest")).otherwise(math.inf))
-        .withColumn("horizon", F.min("enough_at").over(question))
-        .where(F.col("nearest") <= F.col("horizon"))
-        .select(*QUESTION, "origin", F.col("part").alias("cell"), "points")
-    )
-
-
-def _linked_cells(points: DataFrame, edge: float, link_km: float, budget: float) -> DataFrame:
-    """The pairs of nodes that have two points within `link_km` of each other."""
-    reach, nodes = geo.chord_km(link_km), ["node_a", "node_b"]
-    cells = points.groupBy("node", geo.grid_cell(F.col("point"), edge).alias("part")).agg(
-        F.count("*").alias("points"), geo.bounding_box(F.col("point")).alias("box")
-    )
-    # A block has room for a few hundred cells at most, so this join has no hot key.
-    block_edge, corner = 2 * (reach + edge + geo.SLACK_KM), F.col("box.low")
-    around = materialize(cells.withColumn("block", F.explode(geo.cells_around(corner, block_edge))))
-    inside = cells.withColumn("block", geo.grid_cell(corner, block_edge))
-    pairs = _side(around, "a").join(
-        _side(inside, "b"), (F.col("block_a") == F.col("block_b")) & (F.col("node_a") < F.col("node_b"))
-    )
-
-    links = []
-    while True:
-        judged = materialize(
-            pairs.where(geo.least_chord(F.col("box_a"), F.col("box_b")) <= reach).select(
-                *nodes,
-                F.col("part_a").alias("cell_a"),
-                F.col("part_b").alias("cell_b"),
-                (F.col("points_a").cast("double") * F.col("points_b")).alias("pairs"),
-                (geo.greatest_chord(F.col("box_a"), F.col("box_b")) <= reach).alias("linked"),
-            )
+        clean.groupBy(NPI, *QUESTION)
+        .agg(F.count("*").alias("claims"), *(F.sum(amount).alias(amount) for amount in AMOUNTS))
+        .withColumn("roaming_npi", F.when(roams, F.col(NPI)))
+        .withColumn("local_providers", F.col("roaming_npi").isNull().cast("int"))
+        .groupingSets([[*QUESTION], [*QUESTION, "roaming_npi"]], *QUESTION, "roaming_npi")
+        .agg(
+            is_total.alias("zips"),
+            *(F.when(is_total == 1, F.sum(name)).alias(name) for name in ("local_providers", "claims", *AMOUNTS)),
         )
-        links.append(judged.where("linked").select(nodes).distinct())
-        undecided = judged.where(~F.col("linked")).join(links[-1], nodes, "left_anti")
-        if _total(undecided, "pairs") <= budget or edge < _FINEST_EDGE_KM:
-            break
-        pairs = _contents_of_both(undecided, materialize(_split_cells(points, edge)))
-        edge /= _SPLIT
-
-    pairs = _contents_of_both(undecided, points.select(geo.grid_cell(F.col("point"), edge).alias("cell"), "point"))
-    links.append(pairs.where(geo.distance_km(F.col("point_a"), F.col("point_b")) <= link_km).select(nodes))
-    return reduce(DataFrame.union, links)
-
-
-def _contents_of_both(cell_pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    first = balanced_join(cell_pairs, _side(contents, "a"), "cell_a", many_to_many=True)
-    return balanced_join(first, _side(contents, "b"), "cell_b", many_to_many=True)
-
-
-def _side(rows: DataFrame, suffix: str) -> DataFrame:
-    return rows.toDF(*(f"{name}_{suffix}" for name in rows.columns))
+        .where((F.col("zips") == 1) | F.col("roaming_npi").isNotNull())
+    )

@@ -92,9 +92,10 @@ def repeated_claim_keys(claims: DataFrame) -> DataFrame:
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
     """The first `count` rows in source order, numbered by `sort_position`. Nothing is sorted in full."""
-    first = rows.orderBy(ORDER).limit(count).select(F.struct(ORDER, F.struct(*rows.columns).alias("row")).alias("keyed"))
-    numbered = first.agg(F.sort_array(F.collect_list("keyed")).alias("rows")).select(F.posexplode("rows"))
-    return numbered.select((F.col("pos") + 1).cast("bigint").alias("sort_position"), "col.row.*")
+    keyed = F.struct(ORDER, F.struct(*rows.columns).alias("row"))
+    first = rows.orderBy(ORDER).limit(count).agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
+    position = (F.col("pos") + 1).cast("bigint").alias("sort_position")
+    return first.select(F.posexplode("rows")).select(position, "col.row.*")
 
 
 def repeatable_sample(rows: DataFrame, count: int = 200, seed: int = 0) -> DataFrame:

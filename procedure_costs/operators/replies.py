@@ -84,7 +84,8 @@ def outcomes_per_code(replies: DataFrame) -> DataFrame:
 
 def _last_entry_per_key(parsed: DataFrame) -> DataFrame:
     """Keep only the last of a reply's entries with one key, by sorting within the row."""
-    by_key = F.array_sort(F.transform("entries", lambda entry, place: F.struct(entry["key"].alias("key"), place.alias("place"))))
+    placed = F.transform("entries.key", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
+    by_key = F.sort_array(placed)
     last = F.filter("by_key", lambda item, index: ~item["key"].eqNullSafe(F.get("by_key", index + 1)["key"]))
     entries = F.transform(last, lambda item: F.col("entries")[item["place"]])
     others = [name for name in parsed.columns if name != "entries"]

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import CLAIM_KEY, PRICE_DESCRIPTION, PRICE_KEY
+from procedure_costs.columns import CLAIM_KEY, ORDER, PRICE_DESCRIPTION, PRICE_KEY
+from procedure_costs.distributed.concurrency import together
 from procedure_costs.distributed.joins import balanced_join
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import deliveries
@@ -13,6 +14,7 @@ from procedure_costs.plans.outputs import JobResult, count_each, finished
 from procedure_costs.sources.claim_files import loaded_claims, parse_claim_lines, rejected_lines
 from procedure_costs.sources.inputs import read_input
 from procedure_costs.sources.tables import DELETED, Table, Warehouse
+from procedure_costs.sources.text_files import read_lines
 
 _EDITS = ("inserted", "updated", "deleted")
 
@@ -31,6 +33,18 @@ def start_claims_table(out: Warehouse, claims_path: str) -> Table:
     return table
 
 
+def read_new_deliveries(out: Warehouse, folder: str) -> DataFrame:
+    """The lines of the CSV files in `folder` that are not applied yet, numbered on from those that are.
+
+    Applied files are not opened, and it makes no difference whether they are still in the folder.
+    """
+    applied = out.table(outputs.APPLIED_DELIVERIES)
+    if not applied.exists():
+        return read_lines(out.spark, folder)
+    last = applied.read().agg(F.max("last_src_order")).first()[0]
+    return read_lines(out.spark, folder, except_files=applied.read()).withColumn(ORDER, F.col(ORDER) + last)
+
+
 def apply_deliveries(out: Warehouse, lines: DataFrame) -> JobResult:
     """Upsert the claims of all files not applied yet, by provider and code, in a single write.
 
@@ -40,14 +54,18 @@ def apply_deliveries(out: Warehouse, lines: DataFrame) -> JobResult:
     claims, applied = out.table(outputs.CLAIMS), out.table(outputs.APPLIED_DELIVERIES)
     if applied.exists():
         lines = balanced_join(lines, applied.read().select("file_name"), "file_name", "left_anti")
-    new_files = materialize(lines.select("file_name").distinct())
+    new_files = materialize(lines.groupBy("file_name").agg(F.max(ORDER).alias("last_src_order")))
     file_count = new_files.count()
     if file_count:
         parsed = materialize(parse_claim_lines(lines))
         delivered = loaded_claims(parsed)
-        out.table(outputs.REJECTED_DELIVERY_LINES).upsert(rejected_lines(parsed), ["file_name"])
-        out.table(outputs.KEYLESS_DELIVERIES).upsert(delivered.where(deliveries.lacks_key()), ["file_name"])
-        claims.upsert(deliveries.winning_rows(claims.read(), delivered), CLAIM_KEY)
+        keyless = delivered.where(deliveries.lacks_key())
+        together(
+            out.spark,
+            lambda: out.table(outputs.REJECTED_DELIVERY_LINES).upsert(rejected_lines(parsed), ["file_name"]),
+            lambda: out.table(outputs.KEYLESS_DELIVERIES).upsert(keyless, ["file_name"]),
+            lambda: claims.upsert(deliveries.winning_rows(claims.read(), delivered), CLAIM_KEY),
+        )
         applied.append(new_files.withColumn("claims_version", F.lit(claims.version())))
     return finished("apply_deliveries", claims.read(), applied_files=file_count)
 
@@ -60,8 +78,8 @@ def refresh_prices(out: Warehouse, code_list: DataFrame) -> JobResult:
     deliveries, and if the claims were rewritten as a whole, every group is checked.
     """
     claims, prices = out.table(outputs.CLAIMS), out.table(outputs.PRICES)
-    priced, current = prices.notes().get("claims_version", claims.versions()[0]), claims.version()
-    stored = prices.read()
+    notes, stored = prices.notes(), prices.read()
+    priced, current = notes.get("claims_version", 1), claims.version()
     if priced == current:
         return finished("refresh_prices", stored, **dict.fromkeys(_EDITS, 0))
 
@@ -70,10 +88,10 @@ def refresh_prices(out: Warehouse, code_list: DataFrame) -> JobResult:
     if arrivals is not None:
         groups = deliveries.touched_groups(claims.read(priced), arrivals)
         old, affected = (deliveries.in_groups(rows, groups) for rows in (old, affected))
-    new = deliveries.price_stored_claims(affected, code_list)
+    new = deliveries.price_stored_claims(affected, code_list, **notes.get("cleaning", {}))
     if PRICE_DESCRIPTION in stored.columns:
         new = update_descriptions(new, out.table(outputs.MERGED).read())
     edits = materialize(deliveries.price_edits(old, new))
     changes = edits.withColumn(DELETED, F.col("edit") == "deleted").drop("edit")
-    prices.upsert(changes, PRICE_KEY, {"claims_version": current})
+    prices.upsert(changes, PRICE_KEY, notes | {"claims_version": current})
     return finished("refresh_prices", prices.read(), **count_each(edits, "edit", _EDITS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CODE, PRICE_DESCRIPTION
+from procedure_costs.distributed.concurrency import together
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import catalog as catalog_ops
 from procedure_costs.operators import replies as reply_ops
@@ -95,15 +96,25 @@ def reconcile_descriptions(
     prices = out.table(outputs.PRICES)
     priced = prices.read()
     catalog = out.table(outputs.CATALOG).replace(catalog)
-    coverage = check_coverage(out, priced, catalog)
-    batches = _list_batches(out, coverage.rows)
-    if not isinstance(replies, DataFrame):
-        replies = collect_replies(out, batches, replies, **limits)
-    rejected = quarantine_replies(out, replies)
-    generated = store_generated(out, replies)
-    merged = store_merged(out, catalog, generated.rows, replace=True, ignore_null_codes=ignore_null_codes)
+
+    def compare() -> JobResult:
+        coverage = check_coverage(out, priced, catalog)
+        return JobResult(_list_batches(out, coverage.rows), coverage.report)
+
+    def merge(received: DataFrame) -> JobResult:
+        rejected, generated = together(
+            out.spark, lambda: quarantine_replies(out, received), lambda: store_generated(out, received)
+        )
+        stored = store_merged(out, catalog, generated.rows, replace=True, ignore_null_codes=ignore_null_codes)
+        return JobResult(stored.rows, rejected.report | generated.report)
+
+    if isinstance(replies, DataFrame):
+        batches, merged = together(out.spark, compare, lambda: merge(replies))
+    else:
+        batches = compare()
+        merged = merge(collect_replies(out, batches.rows, replies, **limits))
     described = update_stored_descriptions(prices, merged.rows)
-    return finished("reconcile_descriptions", described.rows, **coverage.report, **rejected.report, **generated.report)
+    return finished("reconcile_descriptions", described.rows, **batches.report, **merged.report)
 
 
 def load_catalog_editions(out: Warehouse, files: DataFrame) -> JobResult:

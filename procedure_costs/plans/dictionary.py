@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CODE, ORDER
+from procedure_costs.distributed.concurrency import together
 from procedure_costs.distributed.ordering import number_rows
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import dictionary as dictionary_ops
@@ -17,14 +18,21 @@ from procedure_costs.sources.text_files import write_lines
 def export_corpus(out: Warehouse, lines: DataFrame) -> JobResult:
     """Publish every description as a line of text, in input order, and return them with their `line_no`."""
     descriptions = dictionary_ops.split_code_lines(lines).drop(CODE)
-    return finished("export_corpus", number_rows(descriptions, [ORDER], "line_no"), corpus=_write_corpus(out, lines))
+    numbered, corpus = together(
+        out.spark, lambda: number_rows(descriptions, [ORDER], "line_no"), lambda: _write_corpus(out, lines)
+    )
+    return finished("export_corpus", numbered, corpus=corpus)
 
 
 def build_code_dictionary(out: Warehouse, lines: DataFrame, abbreviations: DataFrame) -> JobResult:
     """Publish the unexpanded corpus, and the spelled-out dictionary as a table and as one JSON object."""
-    dictionary = out.table(outputs.DICTIONARY).replace(dictionary_ops.build_code_dictionary(lines, abbreviations))
+    dictionary, corpus = together(
+        out.spark,
+        lambda: out.table(outputs.DICTIONARY).replace(dictionary_ops.build_code_dictionary(lines, abbreviations)),
+        lambda: _write_corpus(out, lines),
+    )
     folder = write_json_object(dictionary, CODE, "description", out.files(outputs.DICTIONARY_JSON))
-    return finished("build_code_dictionary", dictionary, dictionary_json=folder, corpus=_write_corpus(out, lines))
+    return finished("build_code_dictionary", dictionary, dictionary_json=folder, corpus=corpus)
 
 
 def prune_code_dictionary(out: Warehouse, dictionary: DataFrame, prices: DataFrame) -> JobResult:

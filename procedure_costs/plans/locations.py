@@ -32,7 +32,8 @@ class Geocoder:
     @classmethod
     def from_gazetteer(cls, gazetteer: DataFrame) -> "Geocoder":
         """A table of any size with one row per known place."""
-        return cls(lambda places: places.join(gazetteer, "place", "left").withColumn("error", F.lit(None).cast("string")))
+        no_error = F.lit(None).cast("string")
+        return cls(lambda places: places.join(gazetteer, "place", "left").withColumn("error", no_error))
 
 
 def geocode_providers(out: Warehouse, addresses: DataFrame, gazetteer: DataFrame) -> JobResult:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import PROVIDERS, QUESTION
+from procedure_costs.distributed.concurrency import together
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import cleaning, pricing
 from procedure_costs.plans import outputs
@@ -15,11 +16,20 @@ from procedure_costs.sources.tables import Warehouse
 def load_claim_files(out: Warehouse, lines: DataFrame) -> JobResult:
     """Publish the typed claims of CSV files, their bad lines, and both counts per file."""
     parsed = materialize(claim_files.parse_claim_lines(lines))
-    rejected = out.table(outputs.REJECTED_LINES).replace(claim_files.rejected_lines(parsed))
-    loaded = out.table(outputs.LOADED_CLAIMS).replace(claim_files.loaded_claims(parsed))
-    counts = out.table(outputs.CLAIM_FILE_COUNTS).replace(claim_files.counts_per_file(lines, loaded, rejected))
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("loaded_lines", "rejected_lines"))
-    return finished("load_claim_files", loaded, **counts.agg(F.count("*").alias("files"), *totals).first().asDict())
+    loaded, rejected = claim_files.loaded_claims(parsed), claim_files.rejected_lines(parsed)
+
+    def publish_counts() -> dict:
+        counts = out.table(outputs.CLAIM_FILE_COUNTS).replace(claim_files.counts_per_file(lines, loaded, rejected))
+        totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("loaded_lines", "rejected_lines"))
+        return counts.agg(F.count("*").alias("files"), *totals).first().asDict()
+
+    stored, _, report = together(
+        out.spark,
+        lambda: out.table(outputs.LOADED_CLAIMS).replace(loaded),
+        lambda: out.table(outputs.REJECTED_LINES).replace(rejected),
+        publish_counts,
+    )
+    return finished("load_claim_files", stored, **report)
 
 
 def build_price_table(
@@ -34,11 +44,13 @@ def build_price_table(
 
     Each file is sorted by ZIP and code, so that a lookup skips all but a page or two of it.
     """
-    prices = pricing.aggregate_prices(cleaning.clean_claims(claims, code_list, code_filter, strict_zip), grain)
+    rules = {"code_filter": code_filter, "strict_zip": strict_zip}
+    clean = cleaning.clean_claims(claims, code_list, **rules)
+    prices = pricing.aggregate_prices(clean, grain).sortWithinPartitions(*QUESTION)
     table = out.table(outputs.PRICES if grain == "street" else outputs.PRICES_BY_ZIP)
-    stored = table.replace(prices.sortWithinPartitions(*QUESTION))
-    groups, well_backed = stored.agg(F.count("*"), F.count_if(F.col(PROVIDERS) >= pricing.WELL_BACKED)).first()
-    return finished("build_price_table", stored, input_rows=claims.count(), groups=groups, multi_provider_groups=well_backed)
+    stored, input_rows = together(out.spark, lambda: table.replace(prices, {"cleaning": rules}), claims.count)
+    groups, backed = stored.agg(F.count("*"), F.count_if(F.col(PROVIDERS) >= pricing.WELL_BACKED)).first()
+    return finished("build_price_table", stored, input_rows=input_rows, groups=groups, multi_provider_groups=backed)
 
 
 def build_price_table_from_files(out: Warehouse, lines: DataFrame, code_list: DataFrame, **options) -> JobResult:

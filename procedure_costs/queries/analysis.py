@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procedure_costs.models import peers, prices
+from procedure_costs.models import peers, prices, quotes
 from procedure_costs.operators import statistics
 from procedure_costs.operators.cleaning import usable_claims
 from procedure_costs.plans.outputs import finished
@@ -49,7 +49,7 @@ def predict_allowed_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_unpriced_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated amounts, each with a likely range, for the questions that have no price."""
     data = Dataset(spark, data_dir)
-    return prices.estimate_unpriced_quotes(data.requests, data.prices, usable_claims(data.claims), data.gazetteer)
+    return quotes.estimate_unpriced_quotes(data.requests, data.prices, usable_claims(data.claims), data.gazetteer)
 
 
 def cluster_providers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def upsert_claim_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     deliveries.start_claims_table(data.out, data.path("claims"))
     stored = deliveries.apply_deliveries(data.out, data.read("claim_csv_lines")).rows
-    return stored.select(is_delivered().alias("delivered"), ORDER, F.col(DELIVERY_FILE).alias("file_name"), *SOURCE_COLUMNS)
+    file_name = F.col(DELIVERY_FILE).alias("file_name")
+    return stored.select(is_delivered().alias("delivered"), ORDER, file_name, *SOURCE_COLUMNS)
 
 
 def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,14 @@ FROM (
                CASE WHEN hcpcs_cd IS NULL THEN 'hcpcs_cd' END,
                CASE WHEN hcpcs_desc IS NULL THEN 'hcpcs_desc' END,
                CASE WHEN tot_benes IS NULL THEN 'tot_benes' END,
-               CASE WHEN tot_srvcs IS NULL OR tot_srvcs::VARCHAR LIKE '%nan' THEN 'tot_srvcs' END,
-               CASE WHEN avg_sbmtd_chrg IS NULL OR avg_sbmtd_chrg::VARCHAR LIKE '%nan' THEN 'avg_sbmtd_chrg' END,
-               CASE WHEN avg_mdcr_alowd_amt IS NULL OR avg_mdcr_alowd_amt::VARCHAR LIKE '%nan' THEN 'avg_mdcr_alowd_amt' END,
-               CASE WHEN avg_mdcr_pymt_amt IS NULL OR avg_mdcr_pymt_amt::VARCHAR LIKE '%nan' THEN 'avg_mdcr_pymt_amt' END
+               CASE WHEN tot_srvcs IS NULL OR tot_srvcs::VARCHAR LIKE '%nan'
+                    THEN 'tot_srvcs' END,
+               CASE WHEN avg_sbmtd_chrg IS NULL OR avg_sbmtd_chrg::VARCHAR LIKE '%nan'
+                    THEN 'avg_sbmtd_chrg' END,
+               CASE WHEN avg_mdcr_alowd_amt IS NULL OR avg_mdcr_alowd_amt::VARCHAR LIKE '%nan'
+                    THEN 'avg_mdcr_alowd_amt' END,
+               CASE WHEN avg_mdcr_pymt_amt IS NULL OR avg_mdcr_pymt_amt::VARCHAR LIKE '%nan'
+                    THEN 'avg_mdcr_pymt_amt' END
            ) AS missing_columns
     FROM source_claims
 )

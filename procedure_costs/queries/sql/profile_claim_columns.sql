@@ -4,7 +4,8 @@ WITH cells AS (
     FROM (SELECT src_order, COLUMNS(* EXCLUDE (src_order))::VARCHAR FROM claims)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (src_order))))
 )
-SELECT column_name, count(*) FILTER (value IS NULL) AS missing_rows,
+SELECT column_name, count(src_order) FILTER (value IS NULL) AS missing_rows,
        count(*) FILTER (value IS NULL AND filled = 12) AS sole_cause_rows, count(DISTINCT value) AS distinct_values
-FROM (SELECT *, count(value) OVER (PARTITION BY src_order) AS filled FROM cells)
+FROM (SELECT column_name FROM (DESCRIBE claims) WHERE column_name <> 'src_order')
+LEFT JOIN (SELECT *, count(value) OVER (PARTITION BY src_order) AS filled FROM cells) USING (column_name)
 GROUP BY 1

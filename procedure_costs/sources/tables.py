@@ -64,6 +64,11 @@ class Output:
         """The notes published with the current version; empty if there is none."""
         return self._marker().get("notes", {}) if self.exists() else {}
 
+    def superseded_folders(self) -> list[str]:
+        """The versions that the current one does not build on, for a retention job to clear away."""
+        oldest_needed = self._marker().get("base") or self.version()
+        return [self.folder(version) for version in self.versions() if version < oldest_needed]
+
     def publish(self, write: Callable[[str], object], marker: dict | None = None) -> str:
         """Let `write` fill a new folder, then make that the current version and return it."""
         taken = filesystem.find(self.spark, self.path, _VERSION_PATTERN)
@@ -100,14 +105,14 @@ class Table(Output):
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Add `rows`, creating the table if need be."""
-        self._write(rows, notes, base=self._base(key=None))
+        self._write(rows, notes, base=self._base(rows, key=None))
 
     def upsert(self, changes: DataFrame, key: Sequence[str], notes: dict | None = None) -> None:
         """Replace all stored rows of each non-null key in `changes`, writing only `changes`."""
         key = list(key)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        base = self._base(key)
+        base = self._base(changes, key)
         if base is None:
             self._write(_surviving(changes), notes)
             return
@@ -133,22 +138,24 @@ class Table(Output):
         """All rows upserted after version `earlier` up to `later`; None if they are not all that changed."""
         markers = {number: self._marker(number) for number in self.versions() if earlier < number <= later}
         changes = {number: marker for number, marker in markers.items() if not marker.get("compacts")}
-        if not all("key" in marker for marker in changes.values()):
+        if earlier not in self.versions() or not all("key" in marker for marker in changes.values()):
             return None
         if not changes:
             return self.read(later).limit(0)
         return self._scan(StructType.fromJson(changes[max(changes)]["schema"]), *map(self.folder, changes))
 
-    def _base(self, key: list[str] | None) -> int | None:
-        """The full version that an upsert by `key`, or without one an append, builds on."""
+    def _base(self, rows: DataFrame, key: list[str] | None) -> int | None:
+        """The full version that an upsert of `rows` by `key`, or without one an append, builds on."""
         if not self.exists():
             return None
-        marker = self._marker()
-        if marker.get("base") is None:
-            return self.version()
-        if marker.get("key") != key:
+        version = self.version()
+        marker = self._marker(version)
+        differing = (set(StructType.fromJson(marker["schema"]).names) ^ set(rows.columns)) - {DELETED}
+        if differing:
+            raise ValueError(f"{self.path} and the new rows differ in the columns {', '.join(sorted(differing))}")
+        if marker.get("base") and marker.get("key") != key:
             raise ValueError(f"{self.path} takes either appends or upserts by one key, not a mix")
-        return marker["base"]
+        return marker.get("base") or version
 
     def _write(self, rows: DataFrame, notes: dict | None, **links: object) -> str:
         return self.publish(rows.write.parquet, {"schema": rows.schema.jsonValue(), "notes": notes or {}, **links})
@@ -180,7 +187,8 @@ def _apply_upserts(base: DataFrame, upserts: list[DataFrame], key: list[str]) ->
     changes = upserts[0]
     changed_keys = changes.select(key).distinct()
     if len(upserts) > 1:
-        stacked = reduce(DataFrame.unionByName, (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(upserts)))
+        steps = (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(upserts))
+        stacked = reduce(DataFrame.unionByName, steps)
         newest = stacked.groupBy(key).agg(F.max("_step").alias("_step"))
         changes = balanced_join(stacked, newest, [*key, "_step"], "left_semi").drop("_step")
         changed_keys = newest.select(key)

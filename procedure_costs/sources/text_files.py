@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from procedure_costs.columns import ORDER
 from procedure_costs.distributed.joins import balanced_join, measured
 from procedure_costs.distributed.scratch import materialize
+from procedure_costs.filesystem import escape_glob
 from procedure_costs.sources.tables import Output
 
 _SPLIT = ("file_name", "file_path", "file_block_start")
 
 
+def file_name() -> Column:
+    """The name of the file that a row of a scan comes from. Spark's own column has it URL-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def in_file_order(scan: DataFrame, *columns: Column | str) -> DataFrame:
     """`columns` of a file scan, with `file_name` and `src_order`, the row's number over all files.
 
@@ -18,7 +24,7 @@ def in_file_order(scan: DataFrame, *columns: Column | str) -> DataFrame:
     rows only within a split; each split's start is the number of rows in the splits before it.
     The rows themselves are not shuffled, and the running total is over one row per split.
     """
-    content = scan.select(*(f"_metadata.{field}" for field in _SPLIT), *columns)
+    content = scan.select(file_name(), "_metadata.file_path", "_metadata.file_block_start", *columns)
     rows = materialize(content.withColumn("_id", F.monotonically_increasing_id()))
     splits = rows.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     rows_so_far = F.sum("_rows").over(Window.orderBy(*_SPLIT))
@@ -28,9 +34,18 @@ def in_file_order(scan: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the UTF-8 files at `path`, as (src_order, file_name, line_text)."""
-    return in_file_order(spark.read.text(path), F.col("value").alias("line_text"))
+def read_lines(spark: SparkSession, path: str, except_files: DataFrame | None = None) -> DataFrame:
+    """Every line of the UTF-8 files at `path`, as (src_order, file_name, line_text).
+
+    Files whose `file_name` is in `except_files` are not opened.
+    """
+    paths = [path]
+    if except_files is not None:
+        listing = spark.read.format("binaryFile").load(path).select("path", file_name())
+        paths = [escape_glob(file.path) for file in listing.join(except_files, "file_name", "left_anti").collect()]
+    if not paths:
+        return spark.createDataFrame([], f"{ORDER} bigint, file_name string, line_text string")
+    return in_file_order(spark.read.text(paths), F.col("value").alias("line_text"))
 
 
 def write_lines(rows: DataFrame, order: str, line: Column | str, output: Output, files: int | None = None) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procedure_costs.functions.csv import null_if_missing
+from procedure_costs.sources.text_files import file_name
 
 # The sheet's headings and the columns they become.
 HEADINGS = {
@@ -24,7 +25,8 @@ HEADINGS = {
     "SHORT DESCRIPTION": "short_description",
 }
 
-_PARSED = {"file_name": "string", "problem": "string", "sheet_row": "bigint", **dict.fromkeys(HEADINGS.values(), "string")}
+_PARSED = {"file_name": "string", "problem": "string", "sheet_row": "bigint"}
+_PARSED |= dict.fromkeys(HEADINGS.values(), "string")
 
 # What a cut or damaged archive, or malformed XML inside one, raises.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
@@ -33,7 +35,7 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, Loo
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The XLSX files at `path`, as (file_name, workbook)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
-    return files.select("_metadata.file_name", F.col("content").alias("workbook"))
+    return files.select(file_name(), F.col("content").alias("workbook"))
 
 
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -56,12 +58,12 @@ def workbook_problems(parsed: DataFrame) -> DataFrame:
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({name: pa.int64() if type_ == "bigint" else pa.string() for name, type_ in _PARSED.items()})
     for batch in batches:
-        for file_name, workbook in zip(*batch.columns):
+        for name, workbook in zip(*batch.columns):
             try:
                 rows = _catalog_of(workbook.as_py())
             except _DAMAGE as error:
                 rows = [{"problem": f"unreadable: {error!r}"}]
-            yield pa.RecordBatch.from_pylist([{"file_name": file_name.as_py(), **row} for row in rows], schema)
+            yield pa.RecordBatch.from_pylist([{"file_name": name.as_py(), **row} for row in rows], schema)
 
 
 def _catalog_of(workbook: bytes) -> list[dict]:

@@ -32,14 +32,17 @@ def start_stream(
     """Pass each micro-batch of `rows` to `write`, with the table `name` and the notes to publish.
 
     The notes hold the batch's number. After a stop Spark repeats the last batch, which is skipped
-    if the table has it already.
+    if the table has it already. A table that anything else has filled is refused.
     """
     table = out.table(name)
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         notes = {"stream": stream_id, "batch": batch_id}
-        if table.notes() == notes:
+        last = table.notes()
+        if table.exists() and last.get("stream") != stream_id:
+            raise FileExistsError(f"{table.path} holds rows that this stream's state knows nothing of")
+        if last == notes:
             # Spark commits a batch's state only if its rows are computed.
             batch.count()
         else:

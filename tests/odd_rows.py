@@ -73,7 +73,7 @@ ODD_ROWS = {
         *(claim(next(_ids), npi=number, street=f"{number} Zip St", zip_code=text) for number, text in enumerate(ZIPS)),
         *(claim(next(_ids), street=street) for street in STREETS),
         *(claim(next(_ids), code=code) for code in CODES),
-        *(claim(next(_ids), npi=npi, street="3 Far St", zip_code=text) for npi in (-5, 21, 22) for text in ("EAST1", "WEST1")),
+        *(claim(next(_ids), npi, street="3 Far St", zip_code=z) for npi in (-5, 21, 22) for z in ("EAST1", "WEST1")),
         *(claim(next(_ids), npi=31, paid=paid) for paid in (0.0, -0.0, math.nan, math.nan, None, 1e12, -7.0)),
         claim(next(_ids), npi=11, street="2 Left St"),
         claim(next(_ids), npi=14, street="4 Gone St"),

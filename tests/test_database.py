@@ -19,7 +19,8 @@ def test_rows_come_back_exactly_and_a_second_load_replaces_the_first(spark, data
     rows = [(n, code, 0.1 * n / 3, "x" * 40_000 * (n == 1), None if n % 2 else code) for n, code in enumerate(CODES)]
     assert not database.has_table("prices")
     database.replace("prices", spark.range(3))
-    database.replace("prices", spark.createDataFrame(rows, "id long, code string, amount double, long string, gaps string"))
+    schema = "id long, code string, amount double, long_text string, with_gaps string"
+    database.replace("prices", spark.createDataFrame(rows, schema))
     assert_same_rows(database.read("prices", split_by="id"), rows)
     assert not database.has_table("prices_loading")
 

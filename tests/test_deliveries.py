@@ -3,7 +3,7 @@
 import pytest
 
 from procedure_costs.plans import outputs
-from procedure_costs.plans.deliveries import apply_deliveries, refresh_prices, start_claims_table
+from procedure_costs.plans.deliveries import apply_deliveries, read_new_deliveries, refresh_prices, start_claims_table
 from procedure_costs.plans.descriptions import update_stored_descriptions
 from procedure_costs.plans.prices import build_price_table
 from tests.support import CLAIM_HEADER, assert_same_rows, claim, claim_line, stopping_before, table
@@ -61,11 +61,27 @@ def test_only_touched_groups_are_written_and_a_replay_changes_nothing(spark, out
 
 
 @pytest.mark.parametrize("arrival", [("1.csv", "2.csv"), ("2.csv", "1.csv")])
-def test_files_may_come_one_at_a_time_in_any_order(out, lines, code_list, arrival):
+def test_files_may_land_one_at_a_time_in_any_order(out, tmp_path, code_list, arrival):
+    landing, numbers = tmp_path / "landing", []
+    landing.mkdir()
     for name in arrival:
-        apply_deliveries(out, lines(name))
+        (landing / f"batch [x] {name}").write_text("\n".join([CLAIM_HEADER, *FILES[name]]))
+        new_lines = read_new_deliveries(out, str(landing))
+        numbers += sorted(line.src_order for line in new_lines.collect())
+        apply_deliveries(out, new_lines)
         prices = refresh_prices(out, code_list).rows
     assert_final(prices)
+    assert numbers == list(range(1, 9))
+    assert read_new_deliveries(out, str(landing)).isEmpty()
+    applied = out.table(outputs.APPLIED_DELIVERIES).read().select("file_name")
+    assert_same_rows(applied, [(f"batch [x] {name}",) for name in FILES])
+
+
+def test_a_refresh_cleans_by_the_rules_that_the_table_was_built_with(spark, out, lines):
+    listed = table(spark, "code_list", [(1, "X1", None)])
+    build_price_table(out, out.table(outputs.CLAIMS).read(), listed, code_filter="keep")
+    apply_deliveries(out, lines(*FILES))
+    assert_final(refresh_prices(out, listed).rows)
 
 
 def test_a_stop_at_any_write_loses_and_repeats_nothing(out, lines, code_list):

@@ -68,7 +68,8 @@ def test_an_update_overwrites_matches_even_with_null_and_can_be_repeated(spark):
 def test_expansion_is_the_same_inline_and_by_join(spark, inline_entries, lenient):
     texts = table(spark, "code_lines", [(number, case[0]) for number, case in enumerate(EXPANSIONS)])
     options = {"ignore_case": lenient, "trim": lenient, "inline_entries": inline_entries}
-    expanded = expand_abbreviations(texts, "line_text", "src_order", table(spark, "abbreviations", ABBREVIATIONS), **options)
+    entries = table(spark, "abbreviations", ABBREVIATIONS)
+    expanded = expand_abbreviations(texts, "line_text", "src_order", entries, **options)
     assert_same_rows(expanded.drop("src_order"), [(text, *results[lenient]) for text, *results in EXPANSIONS])
 
 

@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import ALLOWED, AMOUNTS, CODE, NPI, PAID, SHARE, SUBMITTED, ZIP
+from procedure_costs.columns import ALLOWED, AMOUNTS, CODE, NPI, PAID, SHARE, STATE, SUBMITTED, ZIP
 from procedure_costs.models.peers import cluster_providers
-from procedure_costs.models.prices import estimate_unpriced_quotes, predict_allowed_amount
+from procedure_costs.models.prices import predict_allowed_amount
+from procedure_costs.models.quotes import estimate_unpriced_quotes
 from procedure_costs.operators.cleaning import usable_claims
 from procedure_costs.operators.quality import repeatable_sample
 from procedure_costs.operators.statistics import approx_charge_quantiles, approx_provider_counts
@@ -30,7 +31,7 @@ def root_mean_square(errors):
 
 def test_provider_estimates_are_close_and_unmoved_by_repeats(spark):
     claims = spark.range(90_003).selectExpr(
-        f"IF(id < 3, 'rare', 'hot') AS {CODE}", f"id % 60000 AS {NPI}", "IF(id < 50000, 'A', '') rndrng_prvdr_state_abrvtn"
+        f"IF(id < 3, 'rare', 'hot') AS {CODE}", f"id % 60000 AS {NPI}", f"IF(id < 50000, 'A', '') AS {STATE}"
     )
     found = {row[:2]: row[2:] for row in approx_provider_counts(claims).collect()}
     assert found == {
@@ -46,7 +47,9 @@ def test_provider_estimates_are_close_and_unmoved_by_repeats(spark):
 
 def test_estimated_quantiles_are_own_charges_near_their_positions(spark):
     size = 50_021
-    claims = spark.range(-1, size).selectExpr(f"IF(id < 0, 'one', 'many') {CODE}", f"id * 7919 % {size} + 0D {SUBMITTED}")
+    claims = spark.range(-1, size).selectExpr(
+        f"IF(id < 0, 'one', 'many') AS {CODE}", f"DOUBLE(id * 7919 % {size}) AS {SUBMITTED}"
+    )
     many, one = sorted(approx_charge_quantiles(claims).collect())
     assert one == ("one", 1, -7919, -7919, -7919)
     assert many[1:] == (size, *(pytest.approx(fraction * size, abs=0.002 * size) for fraction in (0.5, 0.9, 0.99)))
@@ -121,6 +124,13 @@ def test_estimates_for_withheld_pairs_are_accurate_and_their_ranges_hold(spark):
         assert 0.7 < tested[f"{amount}_actual"].between(tested[f"{amount}_low"], tested[f"{amount}_high"]).mean() < 0.9
 
 
+def test_a_fully_covered_procedure_is_estimated_to_cost_the_patient_nothing(spark):
+    claims = usable_claims(table(spark, "claims", [claim(1, code="FREE", paid=60.0), claim(2), claim(3)]))
+    asked = table(spark, "price_requests", [(1, datetime(2025, 3, 3), None, "20002", "FREE")])
+    [quote] = estimate_unpriced_quotes(asked, claims, claims, table(spark, "gazetteer", [])).collect()
+    assert (quote.basis, quote[PAID], quote[SHARE]) == ("procedure", pytest.approx(60), pytest.approx(0, abs=1e-9))
+
+
 def test_peer_groups_are_settled_and_tighter_than_grouping_by_commonest_code(data):
     groups = cluster_providers(data.clean).toPandas().set_index(NPI).sort_index()
     claims = data.clean.toPandas()

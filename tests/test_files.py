@@ -15,7 +15,7 @@ ENTRIES = {"": " empty", 'q"\\': "line\nbreak}", "{é": None, **{f"k{number}": "
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
-    files = {"a.csv": ["short", "", "é"], "b.csv": [f"line {number}" for number in range(500)], "c.csv": ["last"]}
+    files = {"a.csv": ["short", "", "é"], "b.csv": [f"line {number}" for number in range(500)], "c +é%.csv": ["z"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8-sig")
     with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):

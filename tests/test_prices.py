@@ -73,7 +73,10 @@ def test_an_absent_source_column_fails_before_anything_is_written(out, claims, c
 
 
 def test_dropped_claims_are_quarantined_whole(out, claims, code_list):
-    expected = [(*claim(0, npi=13, patients=None), "incomplete", "tot_benes"), (*claim(4, 14, code="L1"), "listed_code", "")]
+    expected = [
+        (*claim(0, npi=13, patients=None), "incomplete", "tot_benes"),
+        (*claim(4, npi=14, code="L1"), "listed_code", ""),
+    ]
     assert_same_rows(quarantine_dropped_claims(out, claims, code_list).rows, expected)
 
 

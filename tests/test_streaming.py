@@ -86,3 +86,14 @@ def test_the_highest_batch_wins_and_each_rejected_reply_is_quarantined_once(data
     run_roughly(data, tmp_path, "description_replies", lambda rows: replies.maintain_generated_descriptions(out, rows))
     assert_same_rows(out.table(outputs.GENERATED).read(), expected(data, "stream_generated_descriptions"))
     assert_same_rows(out.table(outputs.REJECTED_REPLIES).read(), expected(data, "rejected_replies"))
+
+
+def test_state_is_kept_off_the_heap_and_another_jobs_table_is_refused(spark, data, out):
+    query = requests.track_latest_requests(out, data.stream("price_requests"))
+    wait_for(query)
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+    build_price_table(out, data.claims, data.code_list)
+    with pytest.raises(StreamingQueryException, match="state knows nothing of"):
+        wait_for(claims.maintain_price_table(out, data.stream("claims"), data.code_list))

@@ -40,8 +40,11 @@ def test_upserts_replace_whole_keys_and_write_only_the_changes(spark, out, rows)
     assert_same_rows(stored.read(2), [(1, "e"), (2, "c"), (3, "d"), (4, "f"), (4, "f")])
     assert spark.read.parquet(stored.folder()).count() == 2
     assert stored.notes() == {"step": 2}
-    with pytest.raises(ValueError):
+    assert stored.superseded_folders() == []
+    with pytest.raises(ValueError, match="not a mix"):
         stored.append(rows((5, "h")))
+    with pytest.raises(ValueError, match="differ in the columns value"):
+        stored.upsert(rows((5, "h")).drop("value"), ["key"])
 
 
 def test_many_upserts_are_folded_into_a_full_version(spark, out, rows, monkeypatch):
@@ -52,6 +55,7 @@ def test_many_upserts_are_folded_into_a_full_version(spark, out, rows, monkeypat
     assert_same_rows(spark.read.parquet(stored.folder()), [(-1, "v2"), (0, "new"), (1, "new"), (2, "new")])
     assert stored.notes() == {"step": 2}
     assert stored.upserts_between(1, stored.version()).count() == 4
+    assert stored.superseded_folders() == [stored.folder(version) for version in (1, 2, 3)]
 
 
 def test_appends_accumulate_and_may_be_empty(out, rows):
