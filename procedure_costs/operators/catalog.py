@@ -29,10 +29,21 @@ def code_coverage(prices: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def missing_code_batches(coverage: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """The sorted missing codes in runs of `size`, each with the prompt that asks for descriptions."""
-    missing = number_rows(coverage.where(F.col("status") == "missing").select(CODE), [CODE], "position")
+    """`code_batches` of the priced codes that the catalog lacks."""
+    return code_batches(coverage.where(F.col("status") == "missing"), size)
+
+
+def undescribed_code_batches(prices: DataFrame, merged: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """`code_batches` of the priced codes that neither the catalog nor any reply so far describes."""
+    described = merged.where(F.col("descr").isNotNull())
+    return code_batches(prices.select(CODE).distinct().join(described, CODE, "left_anti"), size)
+
+
+def code_batches(codes: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Distinct codes, sorted, in runs of `size`, each with the prompt that asks for their descriptions."""
     return (
-        missing.groupBy(F.floor((F.col("position") - 1) / size).alias("batch_no"))
+        number_rows(codes.select(CODE), [CODE], "position")
+        .groupBy(F.floor((F.col("position") - 1) / size).alias("batch_no"))
         .agg(F.count("*").alias("code_count"), F.sort_array(F.collect_list(CODE)).alias("requested_codes"))
         .withColumn("codes", F.array_join("requested_codes", ", "))
         .withColumn("prompt", F.concat(F.lit(PROMPT), "codes"))

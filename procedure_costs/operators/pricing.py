@@ -26,7 +26,7 @@ from procedure_costs.columns import (
     STREET,
     ZIP,
 )
-from procedure_costs.distributed.joins import balanced_join
+from procedure_costs.distributed.joins import balanced_join, measured
 from procedure_costs.distributed.ordering import number_rows
 from procedure_costs.operators.cleaning import clean_claims, listed_codes
 
@@ -79,6 +79,19 @@ def street_prices(clean: DataFrame, *more: Column) -> DataFrame:
     return clean.groupBy(*PRICE_KEY).agg(*mean_amounts(), *more, *first_claim)
 
 
+def prices_by_address(clean: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Prices per ZIP, main spelling of the street, and code; `spellings` is from `unify_street_spellings`.
+
+    Unlike the price table, this neither splits an address by its spellings nor merges towns that
+    share a street line.
+    """
+    return (
+        balanced_join(clean.select(ORDER, NPI, ZIP, *PRICE_KEY, *AMOUNTS), measured(spellings), [ZIP, STREET])
+        .groupBy(ZIP, "main_street", CODE)
+        .agg(*mean_amounts(), provider_count())
+    )
+
+
 def multi_provider_prices(prices: DataFrame, at_least: int = WELL_BACKED) -> DataFrame:
     """The prices that rest on several providers."""
     return prices.where(F.col(PROVIDERS) >= at_least)

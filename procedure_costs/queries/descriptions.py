@@ -30,6 +30,14 @@ def missing_code_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.missing_code_batches(catalog.code_coverage(data.prices, data.catalog)).drop("requested_codes")
 
 
+def undescribed_code_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The follow-up requests: priced codes that failed, skipped and null replies have left without a description."""
+    data = Dataset(spark, data_dir)
+    generated = replies.generated_descriptions(data.replies)
+    known = catalog.merge_descriptions(data.catalog, generated, ignore_null_codes=True)
+    return catalog.undescribed_code_batches(data.prices, known).drop("requested_codes")
+
+
 def parse_description_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One generated description per code, from the service's raw replies."""
     data = Dataset(spark, data_dir)

@@ -65,6 +65,12 @@ def unify_street_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.unify_street_spellings(Dataset(spark, data_dir).clean)
 
 
+def price_table_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices per real address: all spellings of a street together, and equal street lines of different ZIPs apart."""
+    clean = Dataset(spark, data_dir).clean
+    return pricing.prices_by_address(clean, networks.unify_street_spellings(clean))
+
+
 def refresh_prices_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price table after the deliveries, with only the touched groups rewritten."""
     data = Dataset(spark, data_dir)

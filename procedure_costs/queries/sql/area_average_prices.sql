@@ -1,11 +1,12 @@
 WITH clean AS {{clean_claims}},
-neighbours AS (
+asked_zips AS MATERIALIZED (FROM {{parts/places}} WHERE place IN (SELECT rndrng_prvdr_zip5 FROM price_requests)),
+billed_zips AS MATERIALIZED (FROM {{parts/places}} WHERE place IN (SELECT rndrng_prvdr_zip5 FROM clean)),
+neighbours AS MATERIALIZED (
     SELECT a.place AS asked, b.place AS near
-    FROM {{parts/places}} a JOIN {{parts/places}} b
+    FROM asked_zips a JOIN billed_zips b
       ON 2 * 6371 * asin(sqrt(least(1, sin(radians(b.latitude - a.latitude) / 2) ** 2
           + cos(radians(a.latitude)) * cos(radians(b.latitude))
           * sin(radians(b.longitude - a.longitude) / 2) ** 2))) <= 15
-    WHERE a.place IN (SELECT rndrng_prvdr_zip5 FROM price_requests) AND b.place IN (SELECT rndrng_prvdr_zip5 FROM clean)
 )
 SELECT q.rndrng_prvdr_zip5, q.hcpcs_cd, count(near) AS claim_count, count(DISTINCT rndrng_npi) AS provider_count,
        count(DISTINCT near) AS zip_count,

@@ -37,7 +37,7 @@ def track_hourly_demand(out: Warehouse, requests: DataFrame, interval: str | Non
     totals = [F.sum(name).alias(name) for name in ("request_count", "unanswered_count")]
 
     def add_counts(table: Table, batch: DataFrame, notes: dict) -> None:
-        with materialized(lookup.hourly_demand(batch, offered)) as counts:
+        with materialized(batch) as new, materialized(lookup.hourly_demand(new, offered)) as counts:
             if table.exists():
                 counts = counts.unionByName(table.read().join(counts, key, "left_semi")).groupBy(key).agg(*totals)
             table.upsert(counts, key, notes)
