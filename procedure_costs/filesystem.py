@@ -34,10 +34,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Sorted paths below `folder` that match the glob `pattern`."""
+def find_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Paths below `folder` that match the glob `pattern`, from the last name down, fetched as they are needed."""
     system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return (status.getPath().toString() for status in reversed(system.globStatus(location) or []))
 
 
 def create_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -63,7 +63,7 @@ def read_input(spark: SparkSession, kind: str, path: str) -> DataFrame:
     published = Table(spark, path)
     if published.exists():
         rows = published.read()
-    elif kind not in _RAW_READERS or path.endswith(".parquet") or filesystem.find(spark, path, "*.parquet"):
+    elif kind not in _RAW_READERS or _holds_parquet(spark, path):
         rows = spark.read.parquet(path)
     else:
         rows = _RAW_READERS[kind](spark, path)
@@ -83,6 +83,10 @@ def stream_input(spark: SparkSession, kind: str, path: str, files_per_batch: int
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    return path.endswith(".parquet") or any(filesystem.find_descending(spark, path, "*.parquet"))
+
+
 def _require_path(spark: SparkSession, kind: str, path: str) -> None:
     if not filesystem.exists(spark, path):
         raise InputError(f"The {kind} input {path} does not exist")

@@ -8,12 +8,12 @@ marker file, written last, publishes it:
     zip_stats_df/v00000001/_published.json
     zip_stats_df/v00000002/part-*.parquet      stopped half way: no marker, never read
 
-Nothing is renamed or deleted, so running readers keep working. Each output takes one
+No data is renamed or deleted, so running readers keep working. Each output takes one
 writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,18 +43,18 @@ class Output:
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
-        markers = filesystem.find(self.spark, self.path, f"{_VERSION_PATTERN}/{_MARKER}")
-        return [int(marker.split("/")[-2][1:]) for marker in markers]
+        markers = filesystem.find_descending(self.spark, self.path, f"{_VERSION_PATTERN}/{_MARKER}")
+        return sorted(int(marker.split("/")[-2][1:]) for marker in markers)
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self._current() is not None
 
     def version(self) -> int:
         """The current version."""
-        versions = self.versions()
-        if not versions:
+        current = self._current()
+        if current is None:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        return versions[-1]
+        return current
 
     def folder(self, version: int | None = None) -> str:
         """The folder with the files of a version, by default the current one."""
@@ -71,12 +71,21 @@ class Output:
 
     def publish(self, write: Callable[[str], object], marker: dict | None = None) -> str:
         """Let `write` fill a new folder, then make that the current version and return it."""
-        taken = filesystem.find(self.spark, self.path, _VERSION_PATTERN)
-        folder = self.folder(int(taken[-1][-8:]) + 1 if taken else 1)
+        folder = self.folder(next(self._started(), 0) + 1)
         write(folder)
         filesystem.write_marker(self.spark, f"{folder}/{_MARKER}", json.dumps(marker or {}))
         return folder
 
+    def _started(self) -> Iterator[int]:
+        """The versions that have a folder, published or not, newest first. This takes a single listing."""
+        return (int(folder[-8:]) for folder in filesystem.find_descending(self.spark, self.path, _VERSION_PATTERN))
+
+    def _current(self) -> int | None:
+        for version in self._started():
+            if filesystem.exists(self.spark, f"{self.folder(version)}/{_MARKER}"):
+                return version
+        return None
+
     def _marker(self, version: int | None = None) -> dict:
         return json.loads(filesystem.read_marker(self.spark, f"{self.folder(version)}/{_MARKER}"))
 
@@ -117,7 +126,7 @@ class Table(Output):
             self._write(_surviving(changes), notes)
             return
         self._write(changes, notes, base=base, key=key)
-        if sum(version > base for version in self.versions()) > MAX_PENDING_UPSERTS:
+        if self.version() - base > MAX_PENDING_UPSERTS:
             self._write(self.read(), notes, compacts=True)
 
     def read(self, version: int | None = None) -> DataFrame:

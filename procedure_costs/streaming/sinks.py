@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from procedure_costs.plans import outputs
+from procedure_costs.session import is_single_process
 from procedure_costs.sources.tables import Table, Warehouse
 
 # State that never expires must not live on the heap. These apply unless the session has chosen.
@@ -50,7 +51,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
-    with _default_settings(out.spark, _STATE_SETTINGS):
+    with _state_defaults(out.spark):
         return writer.option("checkpointLocation", f"{out.path}/{outputs.STREAM_CHECKPOINTS}/{name}").start()
 
 
@@ -65,8 +66,12 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A query copies them when it starts."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_process(spark):
+        # State partitions are never merged, and Spark's default of 200 stores is too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -23,6 +23,14 @@ def test_a_stopped_write_leaves_the_previous_table_whole(out, rows):
     assert_same_rows(earlier_reader, [(1, "old")])
 
 
+def test_the_newest_of_many_versions_is_current(out):
+    files = out.files("f")
+    for step in range(1, 31):
+        files.publish(lambda folder: None, {"notes": {"step": step}})
+        assert (files.version(), files.notes()) == (step, {"step": step})
+    assert files.versions() == list(range(1, 31))
+
+
 def test_reading_an_absent_table_and_creating_a_present_one_fail(out, rows):
     with pytest.raises(FileNotFoundError):
         out.table("t").read()
