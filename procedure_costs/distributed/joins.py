@@ -1,20 +1,51 @@
 """An equi-join that stays balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.distributed.scratch import materialize
 
-_SAMPLE_FRACTION = 0.01
-_ROWS_PER_PIECE = 2_000
+SAMPLE_FRACTION = 0.01
+
+# A hot key is cut into pieces of a quarter of a shuffle partition, but none so small that
+# the sample cannot tell its size.
 _PIECES_PER_PARTITION = 4
+_LEAST_SAMPLED_PER_PIECE = 5
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The number of pieces to cut each hot key into, by the key's hash.
+
+    This decides only how evenly a join's work is spread, never its result.
+    """
+
+    pieces: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """The hot keys of `rows`, from one pass over them."""
+        return cls.of_sample(rows.select(*keys).sample(SAMPLE_FRACTION, seed=0), keys)
 
-# Only this many keys are split. Any other key holds under a thousandth of the rows and is
-# joined as it is.
-_HOTTEST_KEYS = 1_000
+    @classmethod
+    def of_sample(cls, sample: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Every key that fills more than one piece. There are fewer of them than pieces, whatever the data."""
+        all_pieces = _PIECES_PER_PARTITION * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = sample.select(F.xxhash64(*keys).alias("digest")).rollup("digest").count()
+        frequent = counts.where(F.col("count") > _LEAST_SAMPLED_PER_PIECE).orderBy(F.desc("count"))
+        sampled = dict(frequent.limit(all_pieces + 1).collect())
+        per_piece = max(sampled.pop(None, 0) / all_pieces, _LEAST_SAMPLED_PER_PIECE)
+        return cls({digest: math.ceil(count / per_piece) for digest, count in sampled.items() if count > per_piece})
+
+    def piece_count(self, keys: Sequence[str]) -> Column:
+        digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        listed = ", ".join(f"{key}L" for key in self.pieces)
+        lookup = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
+        return F.expr(f"IF({digest} IN ({listed}), map({lookup})[{digest}], 1)")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,6 +70,7 @@ def balanced_join(
     how: str = "inner",
     *,
     many_to_many: bool = False,
+    hot_keys: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """The rows of `left.join(right, on, how)`, without sending a hot key to a single task.
 
@@ -46,6 +78,9 @@ def balanced_join(
     is salted into pieces and its rows of `right` are copied to every piece. Pass
     `many_to_many` if a key can be hot in `right` too, which splits both sides.
 
+    Finding the hot keys takes a pass over `left`. Where that is dear, or the same keys are
+    joined again and again, pass `hot_keys`, which is called only if no side is broadcast.
+
     Adaptive execution alone is not enough: it does not split a join that reads straight
     from an aggregate, nor one whose inputs are even and whose output is not.
     """
@@ -61,15 +96,15 @@ def balanced_join(
     if how == "inner" and fits_broadcast(left):
         return F.broadcast(left).join(right, keys)
 
-    left_pieces = _piece_count(left, keys)
-    right_pieces = _piece_count(right, keys) if many_to_many else None
+    hot_left = hot_keys() if hot_keys else HotKeys.of(left, keys)
+    hot_right = HotKeys.of(right, keys) if many_to_many else HotKeys({})
     salts = []
-    if left_pieces is not None:
+    if hot_left.pieces:
         salts.append("_left_piece")
-        left, right = _split(left, right, left_pieces, salts[-1])
-    if right_pieces is not None:
+        left, right = _split(left, right, hot_left.piece_count(keys), salts[-1])
+    if hot_right.pieces:
         salts.append("_right_piece")
-        right, left = _split(right, left, right_pieces, salts[-1])
+        right, left = _split(right, left, hot_right.piece_count(keys), salts[-1])
     return left.join(right, keys + salts, how).drop(*salts)
 
 
@@ -79,37 +114,14 @@ def with_group_totals(rows: DataFrame, group: str, **totals: Column) -> DataFram
     return balanced_join(rows, measured(per_group), group)
 
 
-def _piece_count(rows: DataFrame, keys: list[str]) -> Column | None:
-    """The number of pieces for a row's key, or None if a sample shows no hot key.
-
-    The sample decides only how evenly the work is spread, never the result.
-    """
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sampled_per_piece = _ROWS_PER_PIECE * _SAMPLE_FRACTION
-    hottest = (
-        rows.selectExpr(f"{digest} AS digest")
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("digest")
-        .count()
-        .where(F.col("count") > sampled_per_piece)
-        .orderBy(F.desc("count"))
-        .limit(_HOTTEST_KEYS)
-        .collect()
-    )
-    if not hottest:
-        return None
-    most = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = {f"{key}L": min(math.ceil(count / sampled_per_piece), most) for key, count in hottest}
-    lookup = ", ".join(f"{key}, {count}" for key, count in pieces.items())
-    return F.expr(f"IF({digest} IN ({', '.join(pieces)}), map({lookup})[{digest}], 1)")
-
-
 def _split(spread: DataFrame, copied: DataFrame, pieces: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of `spread` into pieces and give each piece all its rows of `copied`.
 
-    A row's piece follows from its values, so a recomputed task deals it the same way.
+    A row's piece follows from its place in its partition, which parts equal rows too. The hot
+    rows are sorted by their values first, so a recomputed task deals them the same way.
     """
+    settled = spread.sortWithinPartitions(F.when(pieces > 1, F.xxhash64(*spread.columns)))
     return (
-        spread.withColumn(salt, F.pmod(F.hash(*spread.columns), pieces)),
+        settled.withColumn(salt, F.pmod(F.hash(F.monotonically_increasing_id()), pieces)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )

@@ -19,12 +19,30 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     `order` must have no ties. The rows are sorted into ranges and numbered within each.
     Only the size of each range is collected, to tell where its numbers start.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    range_no = F.shiftright("_id", _PLACE_BITS).cast("int")
-    sizes = dict(ranged.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[range_no]
-    return ranged.select((start + F.col("_id") % (1 << _PLACE_BITS)).alias(name), *rows.columns)
+    ranged = _sorted_into_ranges(rows, order)
+    return ranged.select(_position(ranged).alias(name), *rows.columns)
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, position: str, total: str) -> DataFrame:
+    """Add each row's `position` in `order`, from 1, and the `total` of the whole numbers in `amount` up to it.
+
+    Tied rows take their places in any order. Each range is summed by a task of its own.
+    """
+    ranged = _sorted_into_ranges(rows, order)
+    so_far = Window.partitionBy(_range_no()).orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = _before_range(ranged, F.sum(amount)) + F.sum(amount).over(so_far)
+    return ranged.select(*rows.columns, _position(ranged).alias(position), running.alias(total))
+
+
+def count_below(bounds: Sequence[int], value: Column) -> Column:
+    """How many of the ascending `bounds` are less than `value`, by binary search."""
+    listed = _bigints(bounds)
+    strides = _bigints([1 << bit for bit in reversed(range(len(bounds).bit_length()))]).cast("array<int>")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def rank_descending(rows: DataFrame, group: str, score: str, row_id: str, name: str) -> DataFrame:
@@ -79,3 +97,26 @@ def top_rows(
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count).withColumn(name, F.col(name).cast("bigint"))
+
+
+def _sorted_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+
+
+def _range_no() -> Column:
+    return F.shiftright("_id", _PLACE_BITS).cast("int")
+
+
+def _position(ranged: DataFrame) -> Column:
+    return _before_range(ranged, F.count("*")) + F.col("_id") % (1 << _PLACE_BITS) + 1
+
+
+def _before_range(ranged: DataFrame, aggregate: Column) -> Column:
+    """The sum of `aggregate` over all ranges before the row's own."""
+    sums = dict(ranged.groupBy(_range_no()).agg(aggregate).collect())
+    before = accumulate((sums.get(number) or 0 for number in range(max(sums, default=0))), initial=0)
+    return _bigints(list(before))[_range_no()]
+
+
+def _bigints(values: Sequence[int]) -> Column:
+    return F.expr(f"CAST(array({', '.join(f'{value}L' for value in values)}) AS array<bigint>)")

@@ -16,18 +16,18 @@ from procedure_costs.session import is_single_process
 # Without dictionaries a table is quicker to write, and its size on disk is closer to that in memory.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="procedure_costs-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -60,6 +60,21 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, f"{folder}/rows")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    They otherwise stay until a garbage collection, so a job that writes its steps one after
+    another would hold the disk space of all its shuffles at once.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

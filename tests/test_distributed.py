@@ -1,6 +1,7 @@
 """The building blocks give what the plain Spark call gives, and spread hot keys."""
 
 import random
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,9 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from procedure_costs.distributed.components import with_component
-from procedure_costs.distributed.joins import balanced_join
-from procedure_costs.distributed.ordering import exact_quantiles, number_rows, rank_descending, top_rows
-from procedure_costs.distributed.scratch import materialize, materialized
+from procedure_costs.distributed.joins import HotKeys, balanced_join
+from procedure_costs.distributed.ordering import (
+    count_below,
+    exact_quantiles,
+    number_rows,
+    rank_descending,
+    running_total,
+    top_rows,
+)
+from procedure_costs.distributed.scratch import materialize, materialized, releasing_shuffles
 from tests.support import assert_same_rows, groups_by_hand, plan_of
 
 
@@ -44,6 +52,22 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, nothing_fits_broadcast,
     assert largest_share(balanced_join(rows, spark.range(10).toDF("key"), "key", "left")) < 0.3
 
 
+def test_equal_rows_are_spread_over_tasks(spark, nothing_fits_broadcast, many_partitions):
+    equal = materialize(spark.range(300_000).selectExpr("0L AS key", "'same' AS value"))
+    assert largest_share(balanced_join(equal, spark.range(10).toDF("key"), "key")) < 0.3
+
+
+def test_keys_are_hot_only_against_the_size_of_a_partition(spark):
+    even = spark.range(1_000_000).selectExpr("id % 100 AS key")
+    assert HotKeys.of(even, ["key"]).pieces == {}
+
+
+def test_known_hot_keys_spare_the_pass_over_the_left_side(spark, skewed, nothing_fits_broadcast):
+    failing = skewed.where(F.raise_error("evaluated").isNull())
+    joined = balanced_join(failing, spark.range(5).toDF("key"), "key", hot_keys=lambda: HotKeys.of(skewed, ["key"]))
+    assert "_left_piece" in plan_of(joined)
+
+
 def test_a_key_hot_on_both_sides_is_split_both_ways(spark, nothing_fits_broadcast, many_partitions):
     left, right = (spark.range(7_000).selectExpr("id DIV 6500 AS key", f"id AS {name}") for name in "ab")
     joined = balanced_join(left, right, "key", many_to_many=True)
@@ -69,6 +93,18 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark, many_partitions):
     assert number_rows(rows.where("value < 0"), ["value"], "place").collect() == []
 
 
+def test_running_totals_carry_over_ranges(spark, many_partitions):
+    rows = spark.range(1_000).selectExpr("id * 37 % 1000 AS value")
+    expected = [(value, value + 1, value * (value + 1) // 2) for value in range(1_000)]
+    assert_same_rows(running_total(rows, ["value"], "value", "place", "total"), expected)
+
+
+@pytest.mark.parametrize("bounds", [[], [3], [-(2**63), 2, 2, 5, 2**63 - 1]])
+def test_binary_search_counts_the_bounds_below(spark, bounds):
+    found = spark.range(8).select("id", count_below(bounds, F.col("id")))
+    assert_same_rows(found, [(value, sum(bound < value for bound in bounds)) for value in range(8)])
+
+
 def test_ranks_equal_sql_ranks_when_ties_span_ranges(scores, many_partitions):
     expected = scores.withColumn("rank", F.rank().over(Window.partitionBy("team").orderBy(F.desc("score"))))
     assert_same_rows(rank_descending(scores, "team", "score", "id", "rank"), expected)
@@ -100,3 +136,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_block_ones_are_removed(spar
         file = Path(urlparse(rows.inputFiles()[0]).path)
         assert file.exists()
     assert not file.exists()
+
+
+def test_shuffle_files_are_freed_once_a_step_is_written(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    with releasing_shuffles(spark):
+        materialize(spark.range(1_000).repartition(4))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
