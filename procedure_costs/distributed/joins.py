@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from procedure_costs.distributed.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
+MOST_PUSHED_VALUES = 1_000
 
 # A hot key is cut into pieces of a quarter of a shuffle partition, but none so small that
 # the sample cannot tell its size.
@@ -108,6 +109,16 @@ def balanced_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """At least those `rows` whose non-null `column` occurs in `wanted`, for a join to finish the selection.
+
+    A few values become a filter that reaches the scan, so a table sorted by `column` is mostly
+    skipped. Many would match most of its pages anyway, and leave `rows` as they are.
+    """
+    values = [value for (value,) in wanted.select(column).dropna().distinct().take(MOST_PUSHED_VALUES + 1)]
+    return rows if len(values) > MOST_PUSHED_VALUES else rows.where(F.col(column).isin(values))
+
+
 def with_group_totals(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
     """Add aggregates over each row's non-null `group`, as a window would, but never in one task."""
     per_group = rows.groupBy(group).agg(*(total.alias(name) for name, total in totals.items()))

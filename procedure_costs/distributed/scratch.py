@@ -43,13 +43,14 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, now, and continue from the written result.
 
     This cuts the lineage as `checkpoint()` does. In addition, later steps read only the
-    columns they need, and the planner learns the true size of the result.
+    columns they need, and the planner learns the true size of the result. A filter on
+    the column `partition_by` opens only the files of its own rows.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession))
+    return _write_and_read(rows, scratch_path(rows.sparkSession), partition_by)
 
 
 @contextmanager
@@ -75,6 +76,6 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

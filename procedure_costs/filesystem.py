@@ -2,9 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def for_workers(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a `qualified` path, for Python tasks that write files of their own format."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified_path), safe=":/@"))
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly `path`."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
@@ -61,6 +68,21 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Create the file `path` from the bytes of `parts`, streamed through a small buffer."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as target:
+        for part in parts:
+            with closing(system.open(_locate(spark, part)[1])) as source:
+                source.transferTo(target)
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

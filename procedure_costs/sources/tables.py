@@ -14,7 +14,7 @@ writer at a time.
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +27,24 @@ from procedure_costs.distributed.joins import balanced_join
 # A true value in this optional column of an upsert removes the row's key from the table.
 DELETED = "_deleted"
 
-# After this many upserts the next one rewrites the table, so that reading stays cheap.
-MAX_PENDING_UPSERTS = 16
+# Beyond this many pending appends or upserts some are merged, so that reading stays cheap.
+MAX_PENDING_CHANGES = 16
+
+# The whole table is rewritten only once its pending changes have this share of its bytes.
+REWRITE_SHARE = 0.25
 
 _MARKER = "_published.json"
 _VERSION_PATTERN = "v" + "[0-9]" * 8
 
 
-@dataclass(frozen=True)
+@dataclass
 class Output:
     """A folder of numbered versions of some files."""
 
     spark: SparkSession
     path: str
+    # The version that this object published last, which spares a long-running writer any listing.
+    _own: int | None = field(default=None, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
@@ -66,25 +71,34 @@ class Output:
 
     def superseded_folders(self) -> list[str]:
         """The versions that the current one does not build on, for a retention job to clear away."""
-        oldest_needed = self._marker().get("base") or self.version()
-        return [self.folder(version) for version in self.versions() if version < oldest_needed]
+        current = self.version()
+        needed = _layers(self._marker(current), current)
+        return [self.folder(version) for version in self.versions() if version not in needed]
 
     def publish(self, write: Callable[[str], object], marker: dict | None = None) -> str:
         """Let `write` fill a new folder, then make that the current version and return it."""
-        folder = self.folder(next(self._started(), 0) + 1)
+        version = next(self._started(), 0) + 1
+        folder = self.folder(version)
         write(folder)
         filesystem.write_marker(self.spark, f"{folder}/{_MARKER}", json.dumps(marker or {}))
+        self._own = version
         return folder
 
+    def note(self, notes: dict) -> None:
+        """Publish a version that holds nothing but `notes`."""
+        self.publish(lambda folder: None, {"notes": notes})
+
     def _started(self) -> Iterator[int]:
-        """The versions that have a folder, published or not, newest first. This takes a single listing."""
+        """The versions that have a folder, published or not, newest first, at least down to the current one."""
+        if self._own and not filesystem.exists(self.spark, self.folder(self._own + 1)):
+            return iter([self._own])
         return (int(folder[-8:]) for folder in filesystem.find_descending(self.spark, self.path, _VERSION_PATTERN))
 
+    def _is_published(self, version: int) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder(version)}/{_MARKER}")
+
     def _current(self) -> int | None:
-        for version in self._started():
-            if filesystem.exists(self.spark, f"{self.folder(version)}/{_MARKER}"):
-                return version
-        return None
+        return next(filter(self._is_published, self._started()), None)
 
     def _marker(self, version: int | None = None) -> dict:
         return json.loads(filesystem.read_marker(self.spark, f"{self.folder(version)}/{_MARKER}"))
@@ -97,9 +111,17 @@ class Table(Output):
     their progress there, so that no stop can separate the two.
     """
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
-        """Make `rows` the table's content and return them as read back."""
-        return self._scan(rows.schema, self._write(rows, notes))
+    def replace(self, rows: DataFrame, notes: dict | None = None, sorted_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the table's content and return them as read back.
+
+        With `sorted_by`, each file holds one range of those columns, so a filter on them skips the rest.
+        """
+        laid_out = rows.orderBy(*sorted_by) if sorted_by else rows
+        return self._scan(rows.schema, self._write(laid_out, notes, sorted_by=list(sorted_by)))
+
+    def sorted_by(self) -> list[str]:
+        """The columns that the table's last full version is laid out by."""
+        return self._marker(self._marker().get("base")).get("sorted_by", [])
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Like `replace`, but fail if the table exists."""
@@ -114,57 +136,91 @@ class Table(Output):
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Add `rows`, creating the table if need be."""
-        self._write(rows, notes, base=self._base(rows, key=None))
+        self._add(rows, None, notes)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], notes: dict | None = None) -> None:
         """Replace all stored rows of each non-null key in `changes`, writing only `changes`."""
-        key = list(key)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        base = self._base(changes, key)
-        if base is None:
-            self._write(_surviving(changes), notes)
-            return
-        self._write(changes, notes, base=base, key=key)
-        if self.version() - base > MAX_PENDING_UPSERTS:
-            self._write(self.read(), notes, compacts=True)
+        self._add(changes, list(key), notes)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows as of `version`, by default the current one."""
         version = version or self.version()
         marker = self._marker(version)
-        schema = StructType.fromJson(marker["schema"])
-        if marker.get("base") is None:
-            return self._scan(schema, marker.get("location") or self.folder(version))
-
-        base = self.read(marker["base"])
-        later = [self.folder(number) for number in self.versions() if marker["base"] < number <= version]
-        if "key" not in marker:
-            return base.unionByName(self._scan(schema, *later))
-        return _apply_upserts(base, [self._scan(schema, folder) for folder in later], marker["key"])
+        base, *pending = _layers(marker, version)
+        if not pending:
+            return self._scan(StructType.fromJson(marker["schema"]), marker.get("location") or self.folder(version))
+        rows, changes = self.read(base), self._merged(marker, pending)
+        if not marker["key"]:
+            return rows.unionByName(changes)
+        # Both sides are plain scans, so adaptive execution can split a hot key and filters reach the files.
+        changed_keys = self._stacked(marker, pending).select(marker["key"])
+        return rows.join(changed_keys, marker["key"], "left_anti").unionByName(_surviving(changes)).select(rows.columns)
 
     def upserts_between(self, earlier: int, later: int) -> DataFrame | None:
-        """All rows upserted after version `earlier` up to `later`; None if they are not all that changed."""
-        markers = {number: self._marker(number) for number in self.versions() if earlier < number <= later}
-        changes = {number: marker for number, marker in markers.items() if not marker.get("compacts")}
-        if earlier not in self.versions() or not all("key" in marker for marker in changes.values()):
+        """All rows upserted after version `earlier` up to `later`; None if they are not all that changed, or gone."""
+        version, upserts = later, []
+        while version > earlier and self._is_published(version):
+            marker = self._marker(version)
+            if not marker.get("compacts"):
+                if not marker.get("key"):
+                    return None
+                upserts.append(version)
+            version = marker["previous"]
+        if version != earlier or not self._is_published(earlier):
             return None
-        if not changes:
-            return self.read(later).limit(0)
-        return self._scan(StructType.fromJson(changes[max(changes)]["schema"]), *map(self.folder, changes))
+        return self._stacked(self._marker(upserts[0]), upserts) if upserts else self.read(later).limit(0)
 
-    def _base(self, rows: DataFrame, key: list[str] | None) -> int | None:
-        """The full version that an upsert of `rows` by `key`, or without one an append, builds on."""
-        if not self.exists():
-            return None
-        version = self.version()
-        marker = self._marker(version)
+    def _add(self, rows: DataFrame, key: list[str] | None, notes: dict | None) -> None:
+        """Publish `rows` on top of the current version: as an upsert by `key`, or without one as an append."""
+        previous = self._current()
+        if previous is None:
+            self._write(_surviving(rows) if key else rows, notes)
+            return
+        marker = self._marker(previous)
         differing = (set(StructType.fromJson(marker["schema"]).names) ^ set(rows.columns)) - {DELETED}
         if differing:
             raise ValueError(f"{self.path} and the new rows differ in the columns {', '.join(sorted(differing))}")
-        if marker.get("base") and marker.get("key") != key:
+        base, *pending = _layers(marker, previous)
+        if pending and marker["key"] != key:
             raise ValueError(f"{self.path} takes either appends or upserts by one key, not a mix")
-        return marker.get("base") or version
+        self._write(rows, notes, previous=previous, base=base, pending=pending, key=key)
+        if len(pending) >= MAX_PENDING_CHANGES:
+            self._compact()
+
+    def _compact(self) -> None:
+        """Merge the newer pending changes with each other, or all of them with the base if they have grown large.
+
+        A change is merged only with newer ones that together outweigh it, so a row is rewritten
+        a logarithmic number of times however long the table lives.
+        """
+        version = self.version()
+        marker = self._marker(version)
+        base, *pending = _layers(marker, version)
+        sizes = [filesystem.size_of(self.spark, self.folder(number)) for number in pending]
+        base_size = filesystem.size_of(self.spark, self._marker(base).get("location") or self.folder(base))
+        links = {"previous": version, "compacts": True}
+        if sum(sizes) >= REWRITE_SHARE * base_size:
+            rows, order = self.read(), self.sorted_by()
+            self._write(rows.orderBy(*order) if order else rows, marker["notes"], sorted_by=order, **links)
+            return
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        merged = self._merged(marker, pending[first:]).hint("rebalance")
+        self._write(merged, marker["notes"], base=base, pending=pending[:first], key=marker["key"], **links)
+
+    def _stacked(self, marker: dict, versions: list[int]) -> DataFrame:
+        return self._scan(StructType.fromJson(marker["schema"]), *map(self.folder, versions))
+
+    def _merged(self, marker: dict, versions: list[int]) -> DataFrame:
+        """One change with the effect of those of `versions`, oldest first."""
+        key = marker["key"]
+        if not key or len(versions) == 1:
+            return self._stacked(marker, versions)
+        steps = (self._stacked(marker, [version]).withColumn("_step", F.lit(version)) for version in versions)
+        stacked = reduce(DataFrame.unionByName, steps)
+        newest = stacked.groupBy(key).agg(F.max("_step").alias("_step"))
+        return balanced_join(stacked, newest, [*key, "_step"], "left_semi").drop("_step")
 
     def _write(self, rows: DataFrame, notes: dict | None, **links: object) -> str:
         return self.publish(rows.write.parquet, {"schema": rows.schema.jsonValue(), "notes": notes or {}, **links})
@@ -191,15 +247,6 @@ def _surviving(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(DELETED)).drop(DELETED)
 
 
-def _apply_upserts(base: DataFrame, upserts: list[DataFrame], key: list[str]) -> DataFrame:
-    """`base` after all `upserts`, oldest first, with a single pass over `base`."""
-    changes = upserts[0]
-    changed_keys = changes.select(key).distinct()
-    if len(upserts) > 1:
-        steps = (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(upserts))
-        stacked = reduce(DataFrame.unionByName, steps)
-        newest = stacked.groupBy(key).agg(F.max("_step").alias("_step"))
-        changes = balanced_join(stacked, newest, [*key, "_step"], "left_semi").drop("_step")
-        changed_keys = newest.select(key)
-    untouched = balanced_join(base, changed_keys, key, "left_anti")
-    return untouched.unionByName(_surviving(changes)).select(base.columns)
+def _layers(marker: dict, version: int) -> list[int]:
+    """The versions whose files make up `version`: a full one, then the changes on top of it."""
+    return [marker["base"], *marker["pending"], version] if "base" in marker else [version]

@@ -1,12 +1,15 @@
 """Builders of small inputs, and comparisons of results. All names and amounts are made up for the tests."""
 
+import json
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from procedure_costs import filesystem
 from procedure_costs.columns import SOURCE_COLUMNS
@@ -94,10 +97,42 @@ def text_in(folder: str) -> str:
     return "".join(file.read_text(encoding="utf-8") for file in part_files(folder))
 
 
+def json_in(path: str):
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Gathers the plan of every table and text output that the block writes."""
+    plans, write = [], ClassicDataFrame.write
+
+    def planned(rows):
+        plans.append(plan_of(rows))
+        return write.fget(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(planned))
+        yield plans
+
+
+def rows_read(spark, action) -> int:
+    """How many rows the Spark jobs of `action` take from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def setting(spark, key: str, value: str):
     spark.conf.set(key, value)

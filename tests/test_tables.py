@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from procedure_costs import filesystem
 from procedure_costs.sources import tables
 from tests.support import assert_same_rows, part_files, stopping_before
 
@@ -56,7 +57,7 @@ def test_upserts_replace_whole_keys_and_write_only_the_changes(spark, out, rows)
 
 
 def test_many_upserts_are_folded_into_a_full_version(spark, out, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 1)
     stored = out.table("t")
     for step in range(3):
         stored.upsert(rows((-1, f"v{step}"), (step, "new")), ["key"], {"step": step})
@@ -66,6 +67,36 @@ def test_many_upserts_are_folded_into_a_full_version(spark, out, rows, monkeypat
     assert stored.superseded_folders() == [stored.folder(version) for version in (1, 2, 3)]
 
 
+@pytest.fixture
+def large(spark):
+    return spark.range(100_000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+
+
+def test_small_upserts_are_merged_with_each_other_and_never_rewrite_a_large_base(out, rows, large, monkeypatch):
+    stored = out.table("t")
+    stored.replace(large)
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "find_descending")
+        for step in range(40):
+            change = rows((step, "new"), (step + 1, "gone")).withColumn(tables.DELETED, F.col("value") == "gone")
+            stored.upsert(change, ["key"])
+    assert_same_rows(stored.read().where("key <= 40"), [(step, "new") for step in range(40)])
+    assert stored.read().count() == 99_999 and stored.upserts_between(1, stored.version()).count() == 80
+    superseded = stored.superseded_folders()
+    assert stored.folder(1) not in superseded
+    assert len(stored.versions()) - len(superseded) <= tables.MAX_PENDING_CHANGES + 1
+
+
+def test_small_appends_are_merged_too(out, rows, large, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
+    stored = out.table("t")
+    stored.replace(large)
+    for _ in range(7):
+        stored.append(rows((-1, "again")))
+    assert stored.read().where("key = -1").count() == 7
+    assert len(stored.versions()) - len(stored.superseded_folders()) <= 3
+
+
 def test_appends_accumulate_and_may_be_empty(out, rows):
     stored = out.table("t")
     for batch in (rows((1, "a")).limit(0), rows((1, "a")), rows((1, "a")).limit(0), rows((1, "a"))):
