@@ -31,16 +31,16 @@ def build_code_dictionary(out: Warehouse, lines: DataFrame, abbreviations: DataF
         lambda: out.table(outputs.DICTIONARY).replace(dictionary_ops.build_code_dictionary(lines, abbreviations)),
         lambda: _write_corpus(out, lines),
     )
-    folder = write_json_object(dictionary, CODE, "description", out.files(outputs.DICTIONARY_JSON))
-    return finished("build_code_dictionary", dictionary, dictionary_json=folder, corpus=corpus)
+    document = write_json_object(dictionary, CODE, "description", out.files(outputs.DICTIONARY_JSON))
+    return finished("build_code_dictionary", dictionary, dictionary_json=document, corpus=corpus)
 
 
 def prune_code_dictionary(out: Warehouse, dictionary: DataFrame, prices: DataFrame) -> JobResult:
     """Publish the entries of priced codes as one JSON object, and return what to do about every code."""
     actions = materialize(dictionary_ops.prune_dictionary(dictionary, prices))
     kept = actions.where(F.col("action") == "keep")
-    folder = write_json_object(kept, CODE, "description", out.files(outputs.PRUNED_DICTIONARY_JSON))
-    return finished("prune_code_dictionary", actions, dictionary_json=folder)
+    document = write_json_object(kept, CODE, "description", out.files(outputs.PRUNED_DICTIONARY_JSON))
+    return finished("prune_code_dictionary", actions, dictionary_json=document)
 
 
 def _write_corpus(out: Warehouse, lines: DataFrame) -> str:

@@ -1,8 +1,9 @@
 """Every job and report as a function of `(spark, data_dir)`, for notebooks and trials.
 
-`data_dir` holds one `<kind>.parquet` for each kind of input in `schemas.INPUTS`. A query that
-publishes tables or files does so in a fresh scratch warehouse. Only the two database queries
-reach beyond that, and only if the session names a database.
+`data_dir` holds each kind of input in `schemas.INPUTS` as `<kind>.parquet`, or in its raw form
+as a file or folder named after the kind. A query that publishes tables or files does so in a
+fresh scratch warehouse. Only the database queries reach beyond that, and only if the session
+names a database.
 """
 
 import inspect

@@ -12,7 +12,7 @@ from procedure_costs.operators.dictionary import build_code_dictionary
 from procedure_costs.operators.pricing import aggregate_prices, street_prices
 from procedure_costs.operators.replies import generated_descriptions
 from procedure_costs.plans.prices import build_price_table
-from procedure_costs.sources.inputs import read_input, stream_input
+from procedure_costs.sources.inputs import find_input, read_input, stream_input
 from procedure_costs.sources.tables import Warehouse
 
 
@@ -24,7 +24,7 @@ class Dataset:
     folder: str
 
     def path(self, kind: str) -> str:
-        return f"{self.folder}/{kind}.parquet"
+        return find_input(self.spark, self.folder, kind)
 
     def read(self, kind: str) -> DataFrame:
         return read_input(self.spark, kind, self.path(kind))

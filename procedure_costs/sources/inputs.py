@@ -12,7 +12,7 @@ from procedure_costs.schemas import InputError, conform, require_columns, schema
 from procedure_costs.sources import workbooks
 from procedure_costs.sources.json_files import read_json_object
 from procedure_costs.sources.tables import Table
-from procedure_costs.sources.text_files import in_file_order, read_lines
+from procedure_costs.sources.text_files import in_file_order, raw_reader, read_lines
 
 # The code list's CSV headings and the columns they become.
 CODE_LIST_HEADINGS = {"HCPCS Code": "hcpcs_code", "Description": "description"}
@@ -20,10 +20,10 @@ CODE_LIST_HEADINGS = {"HCPCS Code": "hcpcs_code", "Description": "description"}
 
 def read_code_list_csv(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept list of common procedures, with every field read as text."""
-    scan = spark.read.csv(path, header=True, escape='"', multiLine=True, encoding="UTF-8")
+    scan = raw_reader(spark).csv(path, header=True, escape='"', multiLine=True, encoding="UTF-8")
     require_columns(scan, CODE_LIST_HEADINGS, path)
     return in_file_order(
-        scan, *(null_if_missing(F.col(heading)).alias(name) for heading, name in CODE_LIST_HEADINGS.items())
+        scan, path, *(null_if_missing(F.col(heading)).alias(name) for heading, name in CODE_LIST_HEADINGS.items())
     )
 
 
@@ -53,6 +53,17 @@ _RAW_READERS = {
 }
 
 
+def find_input(spark: SparkSession, folder: str, kind: str) -> str:
+    """Where a folder of inputs keeps one kind: `<kind>.parquet`, or else `<kind>` with any ending or none."""
+    table = f"{folder}/{kind}.parquet"
+    if filesystem.exists(spark, table):
+        return table
+    found = list(filesystem.find_descending(spark, folder, f"{{{kind},{kind}.*}}"))
+    if len(found) > 1:
+        raise InputError(f"The {kind} input could be any of {', '.join(found)}")
+    return found[0] if found else table
+
+
 def read_input(spark: SparkSession, kind: str, path: str) -> DataFrame:
     """The input of a kind in `schemas.INPUTS`, checked for its columns.
 
@@ -84,7 +95,8 @@ def stream_input(spark: SparkSession, kind: str, path: str, files_per_batch: int
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    return path.endswith(".parquet") or any(filesystem.find_descending(spark, path, "*.parquet"))
+    parquet_files = raw_reader(spark).format("binaryFile").option("pathGlobFilter", "*.parquet")
+    return path.endswith(".parquet") or bool(parquet_files.load(path).inputFiles())
 
 
 def _require_path(spark: SparkSession, kind: str, path: str) -> None:

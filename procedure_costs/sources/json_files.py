@@ -1,47 +1,52 @@
 """Whole JSON documents, as opposed to Spark's one record per line."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procedure_costs import filesystem
 from procedure_costs.sources.tables import Output
-from procedure_costs.sources.text_files import in_file_order, write_lines
+from procedure_costs.sources.text_files import in_file_order, raw_reader, sorted_lines
 
-ITEMS_PER_FILE = 1_000_000
+DOCUMENT_NAME = "document.json"
 
 
 def read_json_object(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """The entries of a JSON object, one row each, with their order and repeated keys kept."""
     entries = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
-    return in_file_order(spark.read.text(path, wholetext=True), F.explode(entries).alias(key, value))
+    return in_file_order(raw_reader(spark).text(path, wholetext=True), path, F.explode(entries).alias(key, value))
 
 
-def write_json_object(
-    rows: DataFrame, key: str, value: str, output: Output, items_per_file: int = ITEMS_PER_FILE
-) -> str:
-    """Publish one JSON object from each unique `key` to its `value`."""
+def write_json_object(rows: DataFrame, key: str, value: str, output: Output) -> str:
+    """Publish one file with a JSON object from each unique `key` to its `value`, and return its path."""
     entry = F.regexp_replace(F.to_json(F.create_map(key, value)), r"\A\{|\}\z", "")
-    return _write_document(rows, key, entry, "{}", output, items_per_file)
+    return _write_document(rows, key, entry, "{}", output)
 
 
-def write_json_records(rows: DataFrame, key: str, output: Output, items_per_file: int = ITEMS_PER_FILE) -> str:
-    """Publish one JSON array with an object per row, nulls included, ordered by the unique `key`."""
+def write_json_records(rows: DataFrame, key: str, output: Output) -> str:
+    """Publish one file with a JSON array of the rows, nulls included, by their unique `key`, and return its path."""
     record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    return _write_document(rows, key, record, "[]", output, items_per_file)
-
-
-def _write_document(
-    rows: DataFrame, key: str, item: Column, brackets: str, output: Output, items_per_file: int
-) -> str:
-    """Write one item per line, so that the document is never held in memory.
-
-    Up to `items_per_file` items make a single file. A longer document is written in parallel,
-    as parts that give the document when put together in name order.
-    """
-    count, first, last = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-    if count == 0:
-        return output.publish(rows.sparkSession.range(1, numPartitions=1).select(F.lit(brackets)).write.text)
-    opening = F.when(F.col(key) == first, brackets[0]).otherwise("")
-    closing = F.when(F.col(key) == last, brackets[1]).otherwise(",")
-    return write_lines(rows, key, F.concat(opening, item, closing), output, math.ceil(count / items_per_file))
+    return _write_document(rows, key, record, "[]", output)
+
+
+def _write_document(rows: DataFrame, key: str, item: Column, brackets: str, output: Output) -> str:
+    """Sort and render one item per line in parallel, then join the parts' bytes. Nothing holds the whole document."""
+    spark = rows.sparkSession
+    first, last = rows.agg(F.min(key), F.max(key)).first()
+    if first is None:
+        lines = spark.range(1).select(F.lit(brackets))
+    else:
+        opening = F.when(F.col(key) == first, brackets[0]).otherwise("")
+        closing = F.when(F.col(key) == last, brackets[1]).otherwise(",")
+        lines = sorted_lines(rows, key, F.concat(opening, item, closing))
+
+    def write(folder: str) -> None:
+        with filesystem.temporary_folder(spark, folder) as draft:
+            lines.write.text(f"{draft}/parts")
+            parts = sorted(filesystem.find_descending(spark, draft, "parts/part-*"), key=_part_number)
+            filesystem.concatenate(spark, parts, f"{folder}/{DOCUMENT_NAME}")
+
+    return f"{output.publish(write)}/{DOCUMENT_NAME}"
+
+
+def _part_number(path: str) -> int:
+    return int(path.rpartition("/")[2].split("-")[1])

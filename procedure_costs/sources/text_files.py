@@ -1,30 +1,41 @@
 """Text files, read and written in order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procedure_costs import filesystem
 from procedure_costs.columns import ORDER
 from procedure_costs.distributed.joins import balanced_join, measured
 from procedure_costs.distributed.scratch import materialize
-from procedure_costs.filesystem import escape_glob
 from procedure_costs.sources.tables import Output
 
-_SPLIT = ("file_name", "file_path", "file_block_start")
+_SPLIT = ("file_name", "file_block_start")
+_SCHEME_AND_HOST = "^[^/:]+:(//[^/]*)?"
+
+
+def raw_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes the files of all subfolders too. Names that start with . or _ are hidden, as ever."""
+    return spark.read.option("recursiveFileLookup", "true")
 
 
-def file_name() -> Column:
-    """The name of the file that a row of a scan comes from. Spark's own column has it URL-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+def file_name(spark: SparkSession, root: str) -> Column:
+    """For a scan of `root`: the path of a row's file below that folder, which tells files of one name apart."""
+    folder_path = re.sub(_SCHEME_AND_HOST, "", filesystem.qualified(spark, root)).rstrip("/")
+    depth = folder_path.count("/") - filesystem.is_file(spark, root)
+    encoded = F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def in_file_order(scan: DataFrame, *columns: Column | str) -> DataFrame:
-    """`columns` of a file scan, with `file_name` and `src_order`, the row's number over all files.
+def in_file_order(scan: DataFrame, root: str, *columns: Column | str) -> DataFrame:
+    """`columns` of a scan of `root`, with `file_name` and `src_order`, the row's number over all files.
 
     Files count in name order. Spark packs file splits into tasks by size, so a row id orders
     rows only within a split; each split's start is the number of rows in the splits before it.
     The rows themselves are not shuffled, and the running total is over one row per split.
     """
-    content = scan.select(file_name(), "_metadata.file_path", "_metadata.file_block_start", *columns)
+    content = scan.select(file_name(scan.sparkSession, root), "_metadata.file_block_start", *columns)
     rows = materialize(content.withColumn("_id", F.monotonically_increasing_id()))
     splits = rows.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     rows_so_far = F.sum("_rows").over(Window.orderBy(*_SPLIT))
@@ -35,20 +46,25 @@ def in_file_order(scan: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, except_files: DataFrame | None = None) -> DataFrame:
-    """Every line of the UTF-8 files at `path`, as (src_order, file_name, line_text).
+    """Every line of the UTF-8 files at or below `path`, as (src_order, file_name, line_text).
 
     Files whose `file_name` is in `except_files` are not opened.
     """
     paths = [path]
     if except_files is not None:
-        listing = spark.read.format("binaryFile").load(path).select("path", file_name())
-        paths = [escape_glob(file.path) for file in listing.join(except_files, "file_name", "left_anti").collect()]
+        listing = raw_reader(spark).format("binaryFile").load(path).select("path", file_name(spark, path))
+        new_files = listing.join(except_files, "file_name", "left_anti")
+        paths = [filesystem.escape_glob(file.path) for file in new_files.collect()]
     if not paths:
         return spark.createDataFrame([], f"{ORDER} bigint, file_name string, line_text string")
-    return in_file_order(spark.read.text(paths), F.col("value").alias("line_text"))
+    return in_file_order(raw_reader(spark).text(paths), path, F.col("value").alias("line_text"))
+
+
+def sorted_lines(rows: DataFrame, order: str, line: Column | str) -> DataFrame:
+    """Each row's `line`, in `order` within and across partitions."""
+    return rows.repartitionByRange(order).sortWithinPartitions(order).select(line)
 
 
-def write_lines(rows: DataFrame, order: str, line: Column | str, output: Output, files: int | None = None) -> str:
+def write_lines(rows: DataFrame, order: str, line: Column | str, output: Output) -> str:
     """Publish UTF-8 files that, read in name order, give each row's `line` in `order`."""
-    ranges = rows.repartitionByRange(order) if files is None else rows.repartitionByRange(files, order)
-    return output.publish(ranges.sortWithinPartitions(order).select(line).write.text)
+    return output.publish(sorted_lines(rows, order, line).write.text)

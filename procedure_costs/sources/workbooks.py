@@ -7,7 +7,6 @@ format limits a sheet to 1,048,576 rows, which bounds what a task holds at a tim
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procedure_costs.functions.csv import null_if_missing
-from procedure_costs.sources.text_files import file_name
+from procedure_costs.sources.text_files import file_name, raw_reader
 
 # The sheet's headings and the columns they become.
 HEADINGS = {
@@ -28,14 +27,11 @@ HEADINGS = {
 _PARSED = {"file_name": "string", "problem": "string", "sheet_row": "bigint"}
 _PARSED |= dict.fromkeys(HEADINGS.values(), "string")
 
-# What a cut or damaged archive, or malformed XML inside one, raises.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
-
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The XLSX files at `path`, as (file_name, workbook)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
-    return files.select(file_name(), F.col("content").alias("workbook"))
+    """The XLSX files at or below `path`, as (file_name, workbook)."""
+    files = raw_reader(spark).format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
+    return files.select(file_name(spark, path), F.col("content").alias("workbook"))
 
 
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -61,7 +57,10 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for name, workbook in zip(*batch.columns):
             try:
                 rows = _catalog_of(workbook.as_py())
-            except _DAMAGE as error:
+            except MemoryError:
+                raise
+            except Exception as error:
+                # The bytes are in memory, so whatever a decompressor or parser raises is about the file.
                 rows = [{"problem": f"unreadable: {error!r}"}]
             yield pa.RecordBatch.from_pylist([{"file_name": name.as_py(), **row} for row in rows], schema)
 

@@ -77,6 +77,15 @@ def test_cells_are_read_as_the_sheet_shows_them_and_bad_files_are_set_aside(spar
     assert result.report == {"unusable_files": 4}
 
 
+def test_no_damaged_byte_ends_the_run(spark, out):
+    # The damage is made up for the test: each byte in turn becomes 12, which names another compression method.
+    whole = catalog_workbook([("A1", "Long", "Short")])
+    files = [(f"{at}.xlsx", whole[:at] + bytes([12]) + whole[at + 1 :]) for at in range(len(whole))]
+    result = load_catalog_editions(out, table(spark, "catalog_workbooks", files))
+    assert result.report["unusable_files"] + result.rows.count() == len(files)
+    assert not out.table(outputs.UNUSABLE_WORKBOOKS).read().where("problem LIKE '%OSError%'").isEmpty()
+
+
 def test_an_unusable_current_catalog_is_an_error(spark, tmp_path):
     (tmp_path / "catalog.xlsx").write_bytes(b"not a workbook")
     with pytest.raises(InputError, match="catalog.xlsx cannot be used"):

@@ -1,6 +1,6 @@
 """Raw text, CSV and JSON files: order and content survive reading and writing."""
 
-import json
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +9,7 @@ from procedure_costs.schemas import InputError
 from procedure_costs.sources.inputs import read_input
 from procedure_costs.sources.json_files import write_json_object, write_json_records
 from procedure_costs.sources.text_files import read_lines
-from tests.support import assert_same_rows, part_files, setting, table, text_in
+from tests.support import assert_same_rows, json_in, part_files, setting, table, text_in
 
 ENTRIES = {"": " empty", 'q"\\': "line\nbreak}", "{é": None, **{f"k{number}": "text" for number in range(40)}}
 
@@ -24,6 +24,15 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     assert_same_rows(found, [(number, *line) for number, line in enumerate(in_order, 1)])
 
 
+def test_files_in_subfolders_are_named_by_their_path(spark, tmp_path):
+    root, names = tmp_path / "raw é+", ["a.csv", "day=1/a.csv", "day=2/late one/a.csv"]
+    for name in names:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(name)
+    assert_same_rows(read_lines(spark, f"{root}/"), [(number, name, name) for number, name in enumerate(names, 1)])
+    assert_same_rows(read_lines(spark, str(root / "day=1" / "a.csv")), [(1, "a.csv", "day=1/a.csv")])
+
+
 def test_the_code_list_keeps_quoted_commas_unicode_and_leading_zeros(spark, tmp_path):
     file = tmp_path / "codes.csv"
     file.write_text('HCPCS Code,Description\n00100,"Visit, ""new"", 20–35 min \\"\nG0008,\n', encoding="utf-8")
@@ -56,11 +65,16 @@ def test_the_corpus_reads_in_line_order_and_a_rerun_replaces_it(spark, out, many
     assert text_in(folder).splitlines() == expected == [row.description for row in sorted(result.rows.collect())]
 
 
-@pytest.mark.parametrize(("entries", "items_per_file", "files"), [(ENTRIES, 100, 1), (ENTRIES, 15, 3), ({}, 100, 1)])
-def test_json_documents_parse_back_to_their_rows(spark, out, entries, items_per_file, files):
+@pytest.mark.parametrize("entries", [ENTRIES, {}])
+def test_json_documents_parse_back_to_their_rows(spark, out, many_partitions, entries):
     rows = spark.createDataFrame(list(entries.items()), "code string, text string")
-    as_object = write_json_object(rows, "code", "text", out.files("object"), items_per_file)
-    as_records = write_json_records(rows, "code", out.files("records"), items_per_file)
-    assert json.loads(text_in(as_object)) == entries
-    assert json.loads(text_in(as_records)) == [{"code": code, "text": entries[code]} for code in sorted(entries)]
-    assert len(part_files(as_object)) == files
+    assert json_in(write_json_object(rows, "code", "text", out.files("object"))) == entries
+    records = [{"code": code, "text": entries[code]} for code in sorted(entries)]
+    assert json_in(write_json_records(rows, "code", out.files("records"))) == records
+
+
+def test_a_document_of_over_a_million_entries_is_one_file(spark, out, many_partitions):
+    rows = spark.range(1_000_001).selectExpr("string(id) AS code", "'text' AS text")
+    document = Path(write_json_object(rows, "code", "text", out.files("object")))
+    assert len(json_in(document)) == 1_000_001
+    assert list(document.parent.glob("[!._]*")) == [document]
