@@ -13,6 +13,13 @@ _STRICT_JSON = {
 }
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_STRING_OR_NUMERAL = rf"{_JSON_STRING}|[-0-9][-+.0-9eE]*+"
+_INDEX = r'"?([0-9]++)"?'
+_HAS_NUMERAL = rf'\A(?:[^"0-9]++|{_JSON_STRING})*+[0-9]'
+
+# Spark's JSON parser refuses a key of more bytes than this, and has no setting for it.
+_LONGEST_KEY = 50_000
 
 
 def repair_reply(reply: Column | str) -> Column:
@@ -25,6 +32,21 @@ def object_entries(text: Column) -> Column:
     """The (key, value) entries of a text that is exactly one strict JSON object, else null.
 
     Entries keep their order and repeats, and values other than strings come as compact JSON.
+    Keys, strings and numbers may have any length, and a number keeps the digits it was written with.
+    """
+    beyond_parser = (F.octet_length(text) > _LONGEST_KEY) | text.rlike(_HAS_NUMERAL)
+    return F.when(beyond_parser, _entries_by_outline(text)).otherwise(_parsed_entries(text))
+
+
+def values_are_strings(text: Column) -> Column:
+    """For each of `object_entries(text)`, whether its value is a JSON string."""
+    emptied = F.regexp_replace(F.regexp_replace(text, _JSON_STRING, '""'), "[0-9]++", "0")
+    return F.transform(_parsed_entries(emptied), lambda entry: entry["value"].eqNullSafe(""))
+
+
+def _parsed_entries(text: Column) -> Column:
+    """`object_entries` by Spark's parser, which rounds numbers and limits their length and that of keys.
+
     `from_json` ignores whatever follows the first value. So the text is parsed inside an
     array that ends in a guard object, which is read as the second and last element only if
     the text held nothing else. The guard is keyed by the text's digest, which the text
@@ -41,7 +63,31 @@ def object_entries(text: Column) -> Column:
     return let(parsed, only_object)
 
 
-def values_are_strings(text: Column) -> Column:
-    """For each of `object_entries(text)`, whether its value is a JSON string."""
-    emptied = F.regexp_replace(text, _JSON_STRING, '""')
-    return F.transform(object_entries(emptied), lambda entry: entry["value"].eqNullSafe(""))
+def _entries_by_outline(text: Column) -> Column:
+    """`object_entries` with each string and number replaced by its index for the parser, and put back after."""
+
+    def interleaved(whole: Column, pattern: str, fillers: Column) -> Column:
+        return F.concat_ws("", F.zip_with(F.split(whole, pattern, -1), fillers, lambda a, b: F.concat_ws("", a, b)))
+
+    def decoded(string: Column) -> Column:
+        return F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", _STRICT_JSON)[0]
+
+    def stand_in(scalar: Column, index: Column) -> Column:
+        return (
+            F.when(scalar.startswith('"') & decoded(scalar).isNotNull(), F.format_string('"%d"', index))
+            .when(scalar.rlike(_JSON_NUMBER), index.cast("string"))
+            .otherwise("invalid")
+        )
+
+    def entries(scalars: Column) -> Column:
+        def restored(outline: Column) -> Column:
+            indexes = F.regexp_extract_all(outline, F.lit(_INDEX), 1)
+            source = interleaved(outline, _INDEX, F.transform(indexes, lambda index: scalars[index.cast("int")]))
+            value = let(source, lambda json: F.when(json.startswith('"'), decoded(json)).otherwise(json))
+            return F.when(outline.isNotNull(), value)
+
+        outlined = _parsed_entries(interleaved(text, _STRING_OR_NUMERAL, F.transform(scalars, stand_in)))
+        pairs = F.transform(outlined, lambda entry: F.transform(F.array(entry["key"], entry["value"]), restored))
+        return F.transform(pairs, lambda pair: F.struct(pair[0].alias("key"), pair[1].alias("value")))
+
+    return let(F.regexp_extract_all(text, F.lit(_STRING_OR_NUMERAL), 0), entries)

@@ -87,6 +87,23 @@ def test_only_exactly_one_json_object_is_accepted(spark, insides):
     assert evaluate(spark, object_entries, texts) == [entries_by_hand(text) for text in texts]
 
 
+@few_large_examples
+@given(texts_of(',"a":', ',"\\u00e9 1":"2"', ',"b":null', '"\\x"', "0", "12", "-", ".", "e", "true", '"', " ", "}"))
+def test_replies_with_numbers_are_judged_as_strictly(spark, insides):
+    texts = [f'{{"n":1{inside}}}' for inside in insides + [inside[:3] for inside in insides]]
+    keys = evaluate(spark, lambda text: object_entries(text)["key"], texts)
+    assert keys == [(entries := entries_by_hand(text)) and [key for key, _ in entries] for text in texts]
+
+
+def test_numbers_keep_their_digits_and_nothing_is_too_long(spark):
+    key, number = "k" * 60_000, "9" * 1_200
+    texts = [f'{{"{key}": "long", "b": null}}', f'{{"a": 1e999, "b": {number}, "a": [0.10, {{"c 1": true}}], "d": "\\n5"}}']
+    assert evaluate(spark, object_entries, texts) == [
+        [(key, "long"), ("b", None)],
+        [("a", "1e999"), ("b", number), ("a", '[0.10,{"c 1":true}]'), ("d", "\n5")],
+    ]
+
+
 @few_large_examples
 @given(texts_of("```json", "```", "`", "[", "]", "{", "x", " ", "\n", "\N{NO-BREAK SPACE}"))
 def test_repair_touches_only_the_ends_of_a_reply(spark, replies):
