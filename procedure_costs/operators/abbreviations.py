@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import ORDER
-from procedure_costs.distributed.joins import balanced_join
+from procedure_costs.distributed.joins import SAMPLE_FRACTION, HotKeys, balanced_join
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions.evaluation import computed_once, let
 from procedure_costs.functions.text import lower_ascii, split_words
@@ -38,14 +38,14 @@ def expand_abbreviations(
     Words are the pieces between single spaces, so attached punctuation blocks a match, and an
     expansion is not expanded again. Every word comes out preceded by one space, which keeps the
     spacing and adds a leading space; `trim` removes the spaces at both ends. `key` is a column
-    that identifies a row.
+    that spreads equal texts over tasks; it may repeat or be null.
     """
     entries = effective_entries(abbreviations, ignore_case)
     probes = split_words(lower_ascii(text) if ignore_case else text)
     if abbreviations.limit(inline_entries + 1).count() <= inline_entries:
         matched = rows.select("*", computed_once(_matches=_match_inline(probes, dict(entries.collect()))))
     else:
-        matched = _match_by_join(rows, key, probes, materialize(entries))
+        matched = _match_by_join(rows, F.struct(key, F.xxhash64(text)), probes, materialize(entries))
 
     spelled_out = let(split_words(text), lambda words: _splice(words, F.col("_matches")))
     expanded = F.trim(spelled_out) if trim else F.concat(F.lit(" "), spelled_out)
@@ -64,25 +64,31 @@ def _match_inline(words: Column, dictionary: dict[str, str]) -> Column:
     return F.array_compact(F.transform(words, match))
 
 
-def _match_by_join(rows: DataFrame, key: str, words: Column, entries: DataFrame) -> DataFrame:
-    """Add `_matches`: the (place, expansion) of each word that has one.
+def _match_by_join(rows: DataFrame, identity: Column, words: Column, entries: DataFrame) -> DataFrame:
+    """Add `_matches`: the (place, expansion) of each word that has one. Rows of one `identity` have one text.
 
     Words that are shorter or longer than every token never reach the join, and only the words
-    that match are gathered back to their text. Texts are shuffled by `key` up front, so that if
-    the dictionary can be broadcast, their words never move.
+    that match are gathered back to their text. Texts are shuffled by `identity` up front, so that
+    if the dictionary can be broadcast, their words never move.
     """
-    # As a struct the key is never null, so both uses of `rows` get the same plan and share one shuffle.
-    rows = rows.withColumn("_key", F.struct(key)).repartition("_key")
     shortest, longest = entries.agg(F.min(F.length("token")), F.max(F.length("token"))).first()
-    candidates = rows.select("_key", F.posexplode(words).alias("place", "token")).where(
-        F.length("token").between(shortest, longest)
-    )
+
+    def candidates(texts: DataFrame) -> DataFrame:
+        placed = texts.select("_key", F.posexplode(words).alias("place", "token"))
+        return placed.where(F.length("token").between(shortest, longest))
+
+    def common_words() -> HotKeys:
+        return HotKeys.of_sample(candidates(keyed.sample(SAMPLE_FRACTION, seed=0)), ["token"])
+
+    # A struct is never null, so both uses of `shuffled` get the same plan and share one shuffle.
+    keyed = rows.withColumn("_key", identity)
+    shuffled = keyed.repartition("_key")
     matches = (
-        balanced_join(candidates, entries, "token")
+        balanced_join(candidates(shuffled), entries, "token", hot_keys=common_words)
         .groupBy("_key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "expansion"))).alias("_matches"))
+        .agg(F.sort_array(F.collect_set(F.struct("place", "expansion"))).alias("_matches"))
     )
-    return rows.join(matches, "_key", "left")
+    return shuffled.join(matches, "_key", "left")
 
 
 def _splice(words: Column, matches: Column) -> Column:

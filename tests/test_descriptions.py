@@ -78,3 +78,13 @@ def test_a_dictionary_without_expansions_changes_no_word(spark, inline_entries):
     texts, entries = table(spark, "code_lines", [(1, "a b")]), table(spark, "abbreviations", [(1, "a", None)])
     expanded = expand_abbreviations(texts, "line_text", "src_order", entries, inline_entries=inline_entries)
     assert_same_rows(expanded, [(1, "a b", " a b", 0)])
+
+
+@pytest.mark.parametrize("entries", [500, 501])
+def test_repeated_and_null_keys_do_not_mix_their_texts(spark, nothing_fits_broadcast, entries):
+    rows = [(1, "a x y"), (1, "p q b"), (1, "p q b"), (None, "b"), (None, "a")]
+    dictionary = [(0, "a", "AA"), (1, "b", "BB"), *((n, f"t{n}", "unused") for n in range(2, entries))]
+    expanded = expand_abbreviations(
+        table(spark, "code_lines", rows), "line_text", "src_order", table(spark, "abbreviations", dictionary)
+    )
+    assert sorted(row.expanded for row in expanded.collect()) == [" AA", " AA x y", " BB", " p q BB", " p q BB"]
