@@ -7,15 +7,15 @@ aggregate, and its result is a table of its own, so no number of codes or places
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procedure_costs.distributed.joins import balanced_join
+from procedure_costs.distributed.joins import HotKeys, balanced_join
 from procedure_costs.distributed.scratch import materialize
 
 # Exponentials of logarithms within this size are finite and above zero.
@@ -50,10 +50,14 @@ class Effects:
     base: dict[str, float]
     tables: dict[Factor, DataFrame]
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Join every factor's effects to `rows`."""
+    def attach(self, rows: DataFrame, hot_keys: Callable[[Sequence[str]], HotKeys] | None = None) -> DataFrame:
+        """Join every factor's effects to `rows`.
+
+        No join changes which keys are hot, so they are found in `rows` itself, unless `hot_keys` knows them.
+        """
+        hot_keys = hot_keys or partial(HotKeys.of, rows)
         for factor, table in self.tables.items():
-            rows = balanced_join(rows, table, factor.columns, "left")
+            rows = balanced_join(rows, table, factor.columns, "left", hot_keys=partial(hot_keys, factor.columns))
         return rows
 
     def log_estimate(self, amount: str) -> Column:
@@ -85,10 +89,11 @@ def mean_logarithms(cells: DataFrame, amounts: Sequence[str]) -> dict[str, float
 
 def fit_effects(cells: DataFrame, base: dict[str, float], steps: Sequence[Factor]) -> Effects:
     """Fit the factors in the order of `steps`; a factor that comes again is refitted."""
-    tables = {}
+    tables, hot_keys = {}, cache(partial(HotKeys.of, cells))
     for factor in steps:
         tables.pop(factor, None)
-        tables[factor] = materialize(_fit_factor(cells, factor, others=Effects(base, tables)))
+        others = Effects(base, tables)
+        tables[factor] = materialize(_fit_factor(others.attach(cells, hot_keys), factor, others))
     return Effects(base, tables)
 
 
@@ -98,4 +103,4 @@ def _fit_factor(cells: DataFrame, factor: Factor, others: Effects) -> DataFrame:
         return (unexplained / (F.sum("claims") + factor.prior_claims)).alias(amount)
 
     effects = F.struct(F.sum("claims").alias("claims"), *map(effect, others.base))
-    return others.attach(cells).groupBy(*factor.columns).agg(effects.alias(f"{factor.name}_effect"))
+    return cells.groupBy(*factor.columns).agg(effects.alias(f"{factor.name}_effect"))

@@ -5,12 +5,15 @@ A provider's profile has the same weight for each of its codes and length 1. Pro
 aggregates, and neither the number of codes nor one provider's share of them is limited by memory.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import CODE, NPI
-from procedure_costs.distributed.joins import balanced_join
+from procedure_costs.columns import CODE, NPI, SUBMITTED
+from procedure_costs.distributed.joins import HotKeys, balanced_join
 from procedure_costs.distributed.scratch import materialize
+from procedure_costs.models.effects import positive_claims
 
 # Distances that differ by less than this are equal but for rounding.
 _TIE = 1e-12
@@ -34,6 +37,37 @@ def cluster_providers(clean: DataFrame, groups: int = 12, unsettled_share: float
         members, sizes = proposal, proposed_sizes
 
 
+def compare_with_peers(clean: DataFrame, members: DataFrame) -> DataFrame:
+    """Each of the `members` with its mean charge, and that of the rest of its group, over the codes that both bill.
+
+    The peers' charge is the group's total less the provider's own, so no two providers meet. The
+    highest charge is summed apart, or taking it off again would lose all the others to rounding.
+    """
+    group, charge = ["peer_group", CODE], F.col("charge")
+    per_code = positive_claims(clean, [SUBMITTED]).groupBy(NPI, CODE).agg(F.avg(SUBMITTED).alias("charge"))
+    charges = materialize(balanced_join(materialize(per_code), members.select(NPI, "peer_group"), NPI))
+    hot_keys = cache(lambda: HotKeys.of(charges, group))
+    highest = charges.groupBy(group).agg(F.max(F.struct(charge, NPI)).alias("top"))
+    is_top = F.col(NPI) == F.col("top")[NPI]
+    totals = (
+        balanced_join(charges, materialize(highest), group, hot_keys=hot_keys)
+        .where(~is_top)
+        .groupBy(*group, "top")
+        .agg(F.sum(charge).alias("rest"), F.count("*").alias("peers"))
+    )
+    others = F.when(is_top, F.col("rest")).otherwise(F.col("rest") - charge + F.col("top.charge")) / F.col("peers")
+    compared = (
+        balanced_join(charges, materialize(totals), group, hot_keys=hot_keys)
+        .groupBy(NPI)
+        .agg(F.count("*").alias("compared_codes"), F.avg(charge).alias("own_charge"), F.avg(others).alias("peer_charge"))
+    )
+    return (
+        members.join(compared, NPI, "left")
+        .fillna({"compared_codes": 0})
+        .withColumn("charge_ratio", F.try_divide("own_charge", "peer_charge"))
+    )
+
+
 def _tally(members: DataFrame, groups: int) -> tuple[list[int], int]:
     """The size of each group, and the number of providers that have moved."""
     sizes = F.array(*(F.count_if(F.col("peer_group") == group) for group in range(groups)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from procedure_costs.columns import ALLOWED, AMOUNTS, CODE, PAID, QUESTION, SHARE, SUBMITTED, ZIP
 from procedure_costs.distributed.concurrency import together
+from procedure_costs.distributed.joins import HotKeys, balanced_join
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions import geo
 from procedure_costs.functions.text import pad_zip, stripped, upper_ascii, zip_area
@@ -24,10 +25,12 @@ _PLACE = (_NEIGHBOURHOOD, _AREA, _ZIP)
 _FAMILY_LENGTH = 3
 _NEIGHBOURHOOD_KM = 30.0
 
-# The patient's share is zero for fully covered procedures, so it has no logarithm to fit. It follows
-# from the other amounts, and its errors are measured against the allowed amount.
-_FITTED = (SUBMITTED, ALLOWED, PAID)
-_YARDSTICK = {SUBMITTED: SUBMITTED, ALLOWED: ALLOWED, PAID: PAID, SHARE: ALLOWED}
+# Either the payment or the patient's share may be zero, so neither has a logarithm to fit. Both follow
+# from the fraction of the allowed amount that is paid, and their errors are measured against that amount.
+# Effects add up in logarithms, so the fraction is fitted through a column that holds its exponential.
+_EXP_PAID_FRACTION = "exp_paid_fraction"
+_FITTED = (SUBMITTED, ALLOWED, _EXP_PAID_FRACTION)
+_YARDSTICK = {SUBMITTED: SUBMITTED, ALLOWED: ALLOWED, PAID: ALLOWED, SHARE: ALLOWED}
 
 _ERROR_BIN = 0.002
 
@@ -43,16 +46,23 @@ def estimate_unpriced_quotes(
     of an amount, and the neighbourhood on the map, the three-digit area and the ZIP itself adjust
     it. The range is meant to hold the share `coverage` of real claims. `basis` says what the
     estimate rests on: the `procedure`, `similar_procedures` only, or `none`, which gives nulls.
+
+    Every claim with a positive, finite charge and allowed amount counts, whatever was paid. Where
+    a procedure is sometimes paid for and sometimes not, the ranges reach to both cases.
     """
     unpriced = distinct_questions(requests).join(prices.select(*QUESTION).distinct(), list(QUESTION), "left_anti")
-    (model, spreads), questions = together(
+    (model, spreads, paid_fractions), questions = together(
         claims.sparkSession,
         lambda: _learn(claims, gazetteer, coverage),
         lambda: _with_factors(materialize(unpriced.withColumn("as_typed", F.struct(*QUESTION))), gazetteer),
     )
     basis = F.when(_CODE.claims().isNotNull(), "procedure").when(_FAMILY.claims().isNotNull(), "similar_procedures")
-    estimated = model.attach(questions).select(
+    with_fractions = balanced_join(
+        model.attach(questions), paid_fractions, CODE, "left", hot_keys=lambda: HotKeys.of(questions, [CODE])
+    )
+    estimated = with_fractions.select(
         "as_typed.*",
+        "paid_fractions",
         basis.otherwise("none").alias("basis"),
         F.coalesce(_CODE.claims(), F.lit(0)).alias("claim_count"),
         F.when(basis.isNotNull(), _typical_amounts(model)).alias("typical"),
@@ -61,12 +71,20 @@ def estimate_unpriced_quotes(
     return estimated.select(*QUESTION, "basis", "claim_count", *ranges)
 
 
-def _learn(claims: DataFrame, gazetteer: DataFrame, coverage: float) -> tuple[Effects, Spreads]:
-    usable = effects.positive_claims(claims, _FITTED).select(*QUESTION, *AMOUNTS)
-    training = materialize(_with_factors(usable, gazetteer))
+def _learn(claims: DataFrame, gazetteer: DataFrame, coverage: float) -> tuple[Effects, Spreads, DataFrame]:
+    """The model, its errors, and per code the low and high `paid_fractions` of the allowed amount."""
+    paid_fraction = _between_0_and_1(F.col(PAID) / F.col(ALLOWED))
+    usable = effects.positive_claims(claims, [SUBMITTED, ALLOWED]).select(*QUESTION, *AMOUNTS)
+    training = materialize(_with_factors(usable, gazetteer)).withColumn(_EXP_PAID_FRACTION, F.exp(paid_fraction))
     cells = effects.sum_into_cells(training, _FITTED, [*QUESTION, "family", "area", "neighbourhood"])
     model = effects.fit_effects(cells, effects.mean_logarithms(cells, _FITTED), [_FAMILY, _CODE, *_PLACE, _CODE])
-    return model, _error_quantiles(model, training, [(1 - coverage) / 2, (1 + coverage) / 2])
+    ends = [(1 - coverage) / 2, (1 + coverage) / 2]
+    per_code = training.groupBy(CODE).agg(F.percentile(F.round(paid_fraction, 2), ends).alias("paid_fractions"))
+    return model, _error_quantiles(model, training, ends), materialize(per_code)
+
+
+def _between_0_and_1(fraction: Column) -> Column:
+    return F.least(F.greatest(fraction, F.lit(0.0)), F.lit(1.0))
 
 
 def _with_factors(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -81,8 +99,8 @@ def _with_factors(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def _typical_amounts(model: Effects) -> Column:
-    submitted, allowed, paid = (effects.from_log(model.log_estimate(amount)) for amount in _FITTED)
-    paid = F.least(paid, allowed)
+    submitted, allowed = (effects.from_log(model.log_estimate(amount)) for amount in (SUBMITTED, ALLOWED))
+    paid = allowed * _between_0_and_1(model.log_estimate(_EXP_PAID_FRACTION))
     return F.struct(submitted.alias(SUBMITTED), allowed.alias(ALLOWED), paid.alias(PAID), (allowed - paid).alias(SHARE))
 
 
@@ -120,8 +138,10 @@ def _with_range(amount: str, spreads: Spreads) -> list[Column]:
     estimate, yardstick = F.col("typical")[amount], F.col("typical")[_YARDSTICK[amount]]
     below = F.least(F.greatest(-spread[0], F.lit(0.0)) * yardstick, estimate)
     above = F.greatest(spread[1], F.lit(0.0)) * yardstick
+    paid = [F.col("typical")[ALLOWED] * F.col("paid_fractions")[end] for end in (0, 1)]
+    cases = [estimate, *{PAID: paid, SHARE: [F.col("typical")[ALLOWED] - part for part in paid]}.get(amount, [])]
     return [
         estimate.alias(amount),
-        (estimate - below).alias(f"{amount}_low"),
-        (estimate + above).alias(f"{amount}_high"),
+        F.least(estimate - below, *cases).alias(f"{amount}_low"),
+        F.greatest(estimate + above, *cases).alias(f"{amount}_high"),
     ]

@@ -131,6 +131,18 @@ def test_a_fully_covered_procedure_is_estimated_to_cost_the_patient_nothing(spar
     assert (quote.basis, quote[PAID], quote[SHARE]) == ("procedure", pytest.approx(60), pytest.approx(0, abs=1e-9))
 
 
+def test_claims_that_the_insurer_does_not_pay_count(spark):
+    paid = {"PAID": [80.0] * 200, "NEVER": [0.0] * 20, "HALF": [0.0, 80.0] * 10}
+    rows = [claim(0, code=code, allowed=100.0, paid=amount) for code, amounts in paid.items() for amount in amounts]
+    claims = usable_claims(table(spark, "claims", rows))
+    asked = table(spark, "price_requests", [(1, datetime(2025, 3, 3), None, "20002", code) for code in paid])
+    estimates = estimate_unpriced_quotes(asked, claims, claims, table(spark, "gazetteer", []))
+    half, never, _ = estimates.orderBy(CODE).collect()
+    assert (never.claim_count, never[SHARE]) == (20, pytest.approx(100))
+    assert (half.claim_count, half[SHARE]) == (20, pytest.approx(60))
+    assert half[f"{SHARE}_low"] <= 20.01 and half[f"{SHARE}_high"] >= 99.99
+
+
 def test_peer_groups_are_settled_and_tighter_than_grouping_by_commonest_code(data):
     groups = cluster_providers(data.clean).toPandas().set_index(NPI).sort_index()
     claims = data.clean.toPandas()
