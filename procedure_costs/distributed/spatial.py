@@ -30,10 +30,27 @@ _BITS_PER_AXIS = 21
 _NODE_PAIR = ["node_a", "node_b"]
 
 
-def within_radius(origins: DataFrame, points: DataFrame, on: str, radius_km: float) -> DataFrame:
-    """Each origin with every point within `radius_km` that has the same value in `on`, and `distance_km`."""
+def cover_radius(
+    origins: DataFrame, points: DataFrame, on: str, radius_km: float, pairs_per_point: float = PAIRS_PER_POINT
+) -> tuple[dict[float, DataFrame], DataFrame]:
+    """Everything within `radius_km` of each origin that has the same value in `on`, each point exactly once.
+
+    First, by the edge of their grid, origins with each `cell` whose points are all within reach.
+    Second, origins with each of the remaining points, which lie near the border.
+    """
+    budget, reach = pairs_per_point * (origins.count() + points.count()), geo.chord_km(radius_km)
+    origin, box = geo.point_box(F.col("origin")), F.col("box")
     edge = _search_edge(radius_km)
-    return _measure(_cells_to_search(origins, edge), points, on, edge, radius_km)
+    searched, whole = _cells_to_search(origins, edge), {}
+    while True:
+        boxes = balanced_join(searched, _split_cells(points, edge, on), [on, "cell"])
+        inside = (geo.greatest_chord(origin, box) <= reach).alias("inside")
+        reached = boxes.where(geo.least_chord(origin, box) <= reach)
+        reached = materialize(reached.select(*origins.columns, F.col("part").alias("cell"), "points", inside))
+        edge /= _PARTS_PER_EDGE
+        if _total(reached, "points") <= budget or edge < _FINEST_EDGE_KM:
+            return whole, _measure(reached.drop("points", "inside"), points, on, edge, radius_km)
+        whole[edge], searched = (reached.where(F.col("inside") == is_in).drop("points", "inside") for is_in in (True, False))
 
 
 def nearest_candidates(
@@ -45,7 +62,7 @@ def nearest_candidates(
     count: int,
     pairs_per_point: float = PAIRS_PER_POINT,
 ) -> DataFrame:
-    """A small part of `within_radius` that is sure to hold the `count` nearest points, and their ties.
+    """Origins with a few points within `radius_km` that are sure to include the `count` nearest, and their ties.
 
     `key` identifies an origin.
     """

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import NPI, ORDER, STREET, ZIP
-from procedure_costs.distributed.components import star_edges, with_component
+from procedure_costs.distributed.components import FINAL_EDGES, star_edges, with_component
 from procedure_costs.distributed.joins import balanced_join, measured, with_group_totals
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions.text import upper_ascii
@@ -12,7 +12,7 @@ from procedure_costs.functions.text import upper_ascii
 _DIGEST_LENGTH = 64
 
 
-def practice_networks(addresses: DataFrame) -> DataFrame:
+def practice_networks(addresses: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
     """Each provider's network: everyone reachable through a shared street and ZIP.
 
     The graph is one of sites, linked by the providers who practise at several, which is far
@@ -29,12 +29,12 @@ def practice_networks(addresses: DataFrame) -> DataFrame:
     site_id = F.coalesce("site_id", "address_id").alias("site_id")
     practices = materialize(balanced_join(rows, measured(sites), site, "left").select(NPI, site_id))
     providers = practices.groupBy(NPI).agg(F.min("site_id").alias("site_id"))
-    members = materialize(with_component(providers, "site_id", star_edges(practices, [NPI], "site_id")))
+    members = materialize(with_component(providers, "site_id", star_edges(practices, [NPI], "site_id"), final_edges))
     networks = with_group_totals(members, "component", network_id=F.min(NPI), network_size=F.count("*"))
     return networks.select(NPI, "network_id", "network_size")
 
 
-def unify_street_spellings(clean: DataFrame) -> DataFrame:
+def unify_street_spellings(clean: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
     """Map each spelling of a street in a ZIP to the most used spelling of its family.
 
     Spellings are linked if their plain forms share the first word, usually the house number, and
@@ -54,7 +54,7 @@ def unify_street_spellings(clean: DataFrame) -> DataFrame:
     filed = materialize(blanked.select(*block, "place", "rest", "street_id"))
     links = star_edges(filed, [*block, "place", "rest"], "street_id")
 
-    members = materialize(with_component(streets.drop("plain", "first_word", "tail"), "street_id", links))
+    members = materialize(with_component(streets.drop("plain", "first_word", "tail"), "street_id", links, final_edges))
     most_used = F.min_by(STREET, F.struct(-F.col("claim_count"), STREET))
     unified = with_group_totals(members, "component", main_street=most_used, spelling_count=F.count("*"))
     return unified.select(ZIP, STREET, "claim_count", "main_street", "spelling_count")

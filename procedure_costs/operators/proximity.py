@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from procedure_costs.columns import AMOUNTS, CODE, NPI, PROVIDERS, QUESTION, SHARE, STREET, ZIP
 from procedure_costs.distributed import spatial
-from procedure_costs.distributed.components import with_component
-from procedure_costs.distributed.joins import with_group_totals
+from procedure_costs.distributed.components import FINAL_EDGES, with_component
+from procedure_costs.distributed.joins import balanced_join, with_group_totals
 from procedure_costs.distributed.ordering import top_rows
 from procedure_costs.distributed.scratch import materialize
-from procedure_costs.functions.geo import format_address, point
+from procedure_costs.functions.geo import format_address, grid_cell, point
 from procedure_costs.operators.geocoding import ADDRESS_PARTS, with_coordinates, with_zip_centre
 from procedure_costs.operators.lookup import distinct_questions
 
@@ -34,21 +34,32 @@ def nearest_offers(
 
 
 def area_average_prices(
-    requests: DataFrame, clean: DataFrame, gazetteer: DataFrame, radius_km: float = 15.0
+    requests: DataFrame,
+    clean: DataFrame,
+    gazetteer: DataFrame,
+    radius_km: float = 15.0,
+    pairs_per_point: float = spatial.PAIRS_PER_POINT,
 ) -> DataFrame:
-    """For each question, average prices over the claims of all ZIPs within `radius_km` of its own."""
-    located = with_zip_centre(_zip_totals(clean), ZIP, gazetteer).withColumn("point", point())
-    totals = materialize(located.drop(ZIP, "latitude", "longitude"))
+    """For each question, average prices over the claims of all ZIPs within `radius_km` of its own.
+
+    Where ZIPs lie densely, a grid cell that is wholly within the radius is added as one total.
+    """
+    sums = (F.sum(amount).alias(amount) for amount in AMOUNTS)
+    billed = clean.groupBy(NPI, *QUESTION).agg(F.count("*").alias("claims"), *sums)
+    located = with_zip_centre(billed, ZIP, gazetteer).withColumn("point", point()).drop("latitude", "longitude")
+    practices = materialize(located.withColumn("all_zips", F.count("*").over(Window.partitionBy(NPI, CODE))))
+    at_points = materialize(_totals(practices, "point"))
     questions = _positioned_questions(requests, gazetteer)
-    areas = (
-        spatial.within_radius(questions, totals, CODE, radius_km)
-        .groupBy(*QUESTION)
-        .agg(
-            F.sum("claims").alias("claim_count"),
-            (F.sum("local_providers") + F.count_distinct("roaming_npi")).alias(PROVIDERS),
-            F.sum("zips").alias("zip_count"),
-            *((F.sum(amount) / F.sum("claims")).alias(amount) for amount in AMOUNTS),
-        )
+    cells, nearby = spatial.cover_radius(questions, at_points, CODE, radius_km, pairs_per_point)
+    for edge, inside in cells.items():
+        in_cells = _totals(practices.withColumn("cell", grid_cell(F.col("point"), edge)), "cell")
+        whole = balanced_join(inside, materialize(in_cells), [CODE, "cell"], many_to_many=True)
+        nearby = nearby.unionByName(whole, allowMissingColumns=True)
+    areas = nearby.groupBy(*QUESTION).agg(
+        F.sum("claims").alias("claim_count"),
+        (F.sum("local_providers") + F.count_distinct("roaming_npi")).alias(PROVIDERS),
+        F.sum("zips").alias("zip_count"),
+        *((F.sum(amount) / F.sum("claims")).alias(amount) for amount in AMOUNTS),
     )
     answered = questions.select(*QUESTION).join(areas, list(QUESTION), "left")
     return answered.fillna(0, ["claim_count", PROVIDERS, "zip_count"])
@@ -84,7 +95,11 @@ def price_map_cells(located_prices: DataFrame, zoom_levels: tuple[int, ...] = (0
 
 
 def care_hubs(
-    addresses: DataFrame, gazetteer: DataFrame, link_km: float = 1.0, pairs_per_point: float = spatial.PAIRS_PER_POINT
+    addresses: DataFrame,
+    gazetteer: DataFrame,
+    link_km: float = 1.0,
+    pairs_per_point: float = spatial.PAIRS_PER_POINT,
+    final_edges: int = FINAL_EDGES,
 ) -> DataFrame:
     """Group exactly located practices into hubs: chains of steps of at most `link_km`.
 
@@ -97,7 +112,7 @@ def care_hubs(
     links = spatial.linked_cells(points, link_km, pairs_per_point)
     in_cells = practices.select("address_id", NPI, spatial.link_cell(point(), link_km).alias("cell"))
     return with_group_totals(
-        materialize(with_component(in_cells, "cell", links)),
+        materialize(with_component(in_cells, "cell", links, final_edges)),
         "component",
         hub_id=F.min("address_id"),
         hub_rows=F.count("*"),
@@ -110,23 +125,16 @@ def _positioned_questions(requests: DataFrame, gazetteer: DataFrame) -> DataFram
     return materialize(positioned.select(*QUESTION, point().alias("origin")))
 
 
-def _zip_totals(clean: DataFrame) -> DataFrame:
-    """Claims summed per ZIP and code in a form that can be added up over any set of ZIPs.
+def _totals(practices: DataFrame, place: str) -> DataFrame:
+    """Claims summed per `place` and code in a form that can be added up over any places that do not overlap.
 
-    Providers who bill a code from a single ZIP cannot be counted twice, so they are just a number.
+    Providers who bill a code from a single place cannot be counted twice, so they are just a number.
     Each of the others gets a row of its own beside the totals, with nothing but its `roaming_npi`.
     """
-    roams = F.count("*").over(Window.partitionBy(NPI, CODE)) > 1
-    is_total = F.grouping("roaming_npi")
-    return (
-        clean.groupBy(NPI, *QUESTION)
-        .agg(F.count("*").alias("claims"), *(F.sum(amount).alias(amount) for amount in AMOUNTS))
-        .withColumn("roaming_npi", F.when(roams, F.col(NPI)))
-        .withColumn("local_providers", F.col("roaming_npi").isNull().cast("int"))
-        .groupingSets([[*QUESTION], [*QUESTION, "roaming_npi"]], *QUESTION, "roaming_npi")
-        .agg(
-            is_total.alias("zips"),
-            *(F.when(is_total == 1, F.sum(name)).alias(name) for name in ("local_providers", "claims", *AMOUNTS)),
-        )
-        .where((F.col("zips") == 1) | F.col("roaming_npi").isNotNull())
+    providers = practices.groupBy(place, CODE, NPI).agg((F.count("*") < F.max("all_zips")).alias("roams"))
+    counted = providers.groupBy(place, CODE, F.when(F.col("roams"), F.col(NPI)).alias("roaming_npi")).agg(
+        F.count_if(~F.col("roams")).alias("local_providers")
     )
+    sums = [F.sum(name).alias(name) for name in ("local_providers", "claims", *AMOUNTS)]
+    both = counted.unionByName(practices.select(place, CODE, ZIP, "claims", *AMOUNTS), allowMissingColumns=True)
+    return both.groupBy(place, CODE, "roaming_npi").agg(F.count_distinct(ZIP).alias("zips"), *sums)

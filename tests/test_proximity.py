@@ -6,8 +6,12 @@ from itertools import combinations
 
 import pytest
 
-from procedure_costs.operators.proximity import care_hubs, nearest_offers
-from tests.support import assert_same_rows, groups_by_hand, table
+from procedure_costs.distributed.scratch import materialize
+from procedure_costs.distributed.spatial import cover_radius
+from procedure_costs.functions import geo
+from procedure_costs.operators.cleaning import usable_claims
+from procedure_costs.operators.proximity import area_average_prices, care_hubs, nearest_offers
+from tests.support import assert_same_rows, claim, groups_by_hand, table
 
 OFFERS = (
     "rndrng_prvdr_st1 string, hcpcs_cd string, rndrng_prvdr_zip5 string, estimated_average_payment double, "
@@ -55,8 +59,42 @@ def test_nearest_offers(spark, pairs_per_point):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("pairs_per_point", [1_000, 0])
-def test_care_hubs(spark, pairs_per_point):
+@pytest.mark.parametrize("pairs_per_point", [1_000, 0.2])
+def test_area_averages(spark, pairs_per_point):
+    chance = random.Random(6)
+    spots = scatter(chance, 25, 0.25)
+    centres = {f"Z{number:04d}": point for number, point in enumerate(spots + spots[:2])}
+    billed = [(chance.randrange(150), chance.choice(list(centres)), float(paid)) for paid in range(300)]
+
+    expected = []
+    for zip_code, centre in centres.items():
+        near = [row for row in billed if distance(centre, centres[row[1]]) <= 15]
+        npis, zips, paid = zip(*near) if near else ((), (), ())
+        expected.append((zip_code, len(near), len(set(npis)), len(set(zips)), sum(paid) / len(near) if near else None))
+
+    claims = [claim(order, npi=npi, zip_code=zip_code, paid=paid) for order, (npi, zip_code, paid) in enumerate(billed)]
+    found = area_average_prices(
+        spark.createDataFrame([(zip_code, "X1") for zip_code in centres], "rndrng_prvdr_zip5 string, hcpcs_cd string"),
+        usable_claims(table(spark, "claims", [*claims, claim(-1, zip_code="Z0000", code="X2"), claim(-2)])),
+        table(spark, "gazetteer", [(zip_code, *point) for zip_code, point in centres.items()]),
+        pairs_per_point=pairs_per_point,
+    )
+    columns = "rndrng_prvdr_zip5", "claim_count", "provider_count", "zip_count", "avg_mdcr_pymt_amt"
+    assert_same_rows(found.select(*columns), expected)
+
+
+def test_a_dense_town_is_covered_by_cells_rather_than_pairs(spark):
+    def rows_per_origin(size):
+        town = spark.range(size).selectExpr("id", "'A' code", "45 + rand(1) / 20 latitude", "rand(2) / 20 longitude")
+        points = materialize(town.select("code", geo.point().alias("point")))
+        cells, pairs = cover_radius(points.withColumnRenamed("point", "origin"), points, "code", 15.0)
+        return sum(rows.count() for rows in [*cells.values(), pairs]) / size
+
+    assert rows_per_origin(300) == rows_per_origin(3_000) <= 8
+
+
+@pytest.mark.parametrize(("pairs_per_point", "final_edges"), [(1_000, 10_000), (0, 50)])
+def test_care_hubs(spark, pairs_per_point, final_edges):
     chance = random.Random(5)
     one_km = math.degrees(1 / 6371)
     points = scatter(chance, 80, 0.05) + [(10 + step * one_km * 0.999, 10.0) for step in range(40)] * 2
@@ -77,5 +115,6 @@ def test_care_hubs(spark, pairs_per_point):
         table(spark, "provider_addresses", [*addresses, (-1, 1, "Placed by ZIP only", None, None, "z")]),
         table(spark, "gazetteer", [*places, ("z", 45.0, -68.0)]),
         pairs_per_point=pairs_per_point,
+        final_edges=final_edges,
     )
     assert_same_rows(found, expected)
