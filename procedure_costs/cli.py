@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from procedure_costs.operators.cleaning import clean_claims
 from procedure_costs.plans import deliveries, descriptions, dictionary, locations, outputs, prices, refresh, serving
 from procedure_costs.queries import all_queries
 from procedure_costs.schemas import InputError
 from procedure_costs.session import build_session
-from procedure_costs.sources.database import SETTINGS_PREFIX, configured_database
+from procedure_costs.sources.database import SETTINGS_PREFIX, Database, configured_database
 from procedure_costs.sources.inputs import read_input, stream_input
 from procedure_costs.sources.tables import Warehouse
 from procedure_costs.streaming import requests
@@ -86,6 +87,19 @@ def _describe(out: Warehouse, args: argparse.Namespace) -> dict:
     ).report
 
 
+def _complete(out: Warehouse, args: argparse.Namespace) -> dict:
+    """Ask the service again, round after round, for priced codes that still have no description."""
+    stored, catalog = out.table(outputs.PRICES), out.table(outputs.CATALOG).replace(_read(out, args, "code_catalog"))
+    earlier = _read(out, args, "description_replies") if args.description_replies else None
+    completed = descriptions.complete_descriptions(
+        out, stored.read(), catalog, args.service, args.rounds, earlier, max_calls=args.max_calls
+    )
+    generated = out.table(outputs.GENERATED).read()
+    merged = descriptions.store_merged(out, catalog, generated, replace=True, ignore_null_codes=True)
+    descriptions.update_stored_descriptions(stored, merged.rows)
+    return completed.report
+
+
 def _editions(out: Warehouse, args: argparse.Namespace) -> dict:
     """Load editions of the catalog and merge them into the history of descriptions."""
     editions = descriptions.load_catalog_editions(out, _read(out, args, "catalog_workbooks"))
@@ -110,6 +124,17 @@ def _geocode(out: Warehouse, args: argparse.Namespace) -> dict:
     return locations.geocode_providers(out, addresses, gazetteer).report
 
 
+def _directory(out: Warehouse, args: argparse.Namespace) -> dict:
+    """Publish one record per provider, with its stored location and its own prices."""
+    clean = clean_claims(_read(out, args, "claims"), _read(out, args, "code_list"))
+    return locations.publish_directory(out, clean, out.table(outputs.PROVIDER_LOCATIONS).read()).report
+
+
+def _from_raw(out: Warehouse, args: argparse.Namespace) -> dict:
+    """Go from a folder of raw CSV, XLSX, text and JSON files to a described price table."""
+    return refresh.publish_from_raw_folder(out, args.raw).report
+
+
 def _refresh(out: Warehouse, args: argparse.Namespace) -> dict:
     """Run all preparation jobs in order, resuming after a stop."""
     result = refresh.full_refresh(out, {kind: getattr(args, kind) for kind in refresh.INPUT_KINDS})
@@ -118,7 +143,11 @@ def _refresh(out: Warehouse, args: argparse.Namespace) -> dict:
 
 def _lookup(out: Warehouse, args: argparse.Namespace) -> None:
     """Print the stored amounts for one ZIP and code, one JSON object per line."""
-    for quote in serving.lookup_price(out, args.zip, args.code).toLocalIterator():
+    if args.in_database:
+        quotes = serving.lookup_price_in_database(_database(out), args.zip, args.code)
+    else:
+        quotes = serving.lookup_price(out, args.zip, args.code)
+    for quote in quotes.toLocalIterator():
         print(json.dumps(quote.asDict()))
 
 
@@ -129,10 +158,16 @@ def _answer(out: Warehouse, args: argparse.Namespace) -> dict:
 
 def _publish(out: Warehouse, args: argparse.Namespace) -> dict:
     """Replace the price table in the configured serving database."""
-    database = configured_database(out.spark)
-    if database is None:
-        raise InputError(f"Name the database in the Spark setting {SETTINGS_PREFIX}url")
-    return serving.publish_prices(database, out.table(outputs.PRICES).read()).report
+    return serving.publish_prices(_database(out), out.table(outputs.PRICES).read()).report
+
+
+def _publish_descriptions(out: Warehouse, args: argparse.Namespace) -> dict:
+    """Store the descriptions in the serving database and write them into its price table."""
+    database = _database(out)
+    serving.load_prices_if_absent(database, out.table(outputs.PRICES).read())
+    tables = (out.table(name).read() for name in (outputs.CATALOG, outputs.GENERATED, outputs.MERGED))
+    held = serving.publish_descriptions(database, *tables).rows
+    return dict(held.groupBy("table_name").sum("row_count").collect())
 
 
 def _stream_requests(out: Warehouse, args: argparse.Namespace) -> None:
@@ -153,8 +188,16 @@ def _stream_replies(out: Warehouse, args: argparse.Namespace) -> None:
 def _query(out: Warehouse, args: argparse.Namespace) -> dict:
     """Run any query over a folder of input tables and publish its result under its name."""
     table = out.table(args.name)
-    rows = table.replace(all_queries()[args.name](out.spark, args.data))
-    return {"rows": rows.count(), "folder": table.folder()}
+    with outputs.collecting_reports() as reports:
+        rows = table.replace(all_queries()[args.name](out.spark, args.data))
+    return {"rows": rows.count(), "folder": table.folder(), "jobs": reports}
+
+
+def _database(out: Warehouse) -> Database:
+    database = configured_database(out.spark)
+    if database is None:
+        raise InputError(f"Name the database in the Spark setting {SETTINGS_PREFIX}url")
+    return database
 
 
 def _read(out: Warehouse, args: argparse.Namespace, kind: str) -> DataFrame:
@@ -181,11 +224,16 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--out", required=True, metavar="PATH", help="location of the published outputs")
         return command
 
+    def add_service(command: argparse.ArgumentParser, options, required: bool) -> None:
+        options.add_argument(
+            "--service", type=pkgutil.resolve_name, required=required, metavar="MODULE:FUNCTION", help="service to ask"
+        )
+        command.add_argument("--max-calls", type=int, default=4, help="most simultaneous calls of the service")
+
     def add_table_or_service(command: argparse.ArgumentParser, kind: str) -> None:
         source = command.add_mutually_exclusive_group(required=True)
         add_input(source, kind, required=False)
-        source.add_argument("--service", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="service to ask")
-        command.add_argument("--max-calls", type=int, default=4, help="most simultaneous calls of the service")
+        add_service(command, source, required=False)
 
     def add_stream(run: Callable, *kinds: str) -> argparse.ArgumentParser:
         command = add(run, *kinds)
@@ -209,17 +257,27 @@ def _parser() -> argparse.ArgumentParser:
     add_table_or_service(command, "description_replies")
     command.add_argument("--ignore-null-codes", action="store_true", help="tolerate catalog rows without a code")
 
+    command = add(_complete, "code_catalog")
+    add_input(command, "description_replies", required=False)
+    add_service(command, command, required=True)
+    command.add_argument("--rounds", type=int, default=3, help="most times that one code is asked for")
+
     add(_editions, "catalog_workbooks")
     add(_dictionary, "code_lines", "abbreviations")
     add_table_or_service(add(_geocode, "provider_addresses"), "gazetteer")
+    add(_directory, "claims", "code_list")
+    raw_kinds = ", ".join(refresh.RAW_KINDS)
+    add(_from_raw).add_argument("--raw", required=True, metavar="PATH", help=f"folder that holds {raw_kinds}")
     add(_refresh, *refresh.INPUT_KINDS)
 
     command = add(_lookup)
     command.add_argument("--zip")
     command.add_argument("--code")
+    command.add_argument("--in-database", action="store_true", help="ask the serving database instead")
 
     add(_answer, "price_requests")
     add(_publish)
+    add(_publish_descriptions)
 
     command = add_stream(_stream_requests, "price_requests")
     command.add_argument("--keep", nargs="+", choices=_REQUEST_STREAMS, default=list(_REQUEST_STREAMS))
@@ -228,5 +286,5 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(_query)
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
-    command.add_argument("--data", required=True, metavar="PATH", help="folder with one <kind>.parquet per input")
+    command.add_argument("--data", required=True, metavar="PATH", help="folder with each input as <kind>.parquet or raw")
     return parser

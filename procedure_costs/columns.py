@@ -17,6 +17,8 @@ PAID = "avg_mdcr_pymt_amt"
 SHARE = "estimated_average_payment"
 PROVIDERS = "provider_count"
 PRICE_DESCRIPTION = "hcpcs_description"
+CATALOG_DESCRIPTION = "catalog_description"
+DICTIONARY_DESCRIPTION = "dictionary_description"
 
 # The columns taken from a claim file, with their types. ZIP and code are text because
 # they have leading zeros and letters.

@@ -33,10 +33,9 @@ def missing_code_batches(coverage: DataFrame, size: int = BATCH_SIZE) -> DataFra
     return code_batches(coverage.where(F.col("status") == "missing"), size)
 
 
-def undescribed_code_batches(prices: DataFrame, merged: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """`code_batches` of the priced codes that neither the catalog nor any reply so far describes."""
-    described = merged.where(F.col("descr").isNotNull())
-    return code_batches(prices.select(CODE).distinct().join(described, CODE, "left_anti"), size)
+def undescribed_codes(prices: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct priced codes that neither the catalog nor any reply so far describes."""
+    return prices.select(CODE).distinct().join(merged.where(F.col("descr").isNotNull()), CODE, "left_anti")
 
 
 def code_batches(codes: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
@@ -160,5 +159,10 @@ def description_history(wordings: DataFrame) -> DataFrame:
     )
 
 
+def current_wordings(history: DataFrame) -> DataFrame:
+    """Each code's description that no later edition has replaced."""
+    return history.where(F.col("valid_to").isNull()).select("hcpc", "description")
+
+
 def _wording() -> Column:
     return F.coalesce("long_description", "short_description")

@@ -7,12 +7,13 @@ that the table started with. File names sort in delivery order.
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import CLAIM_KEY, CODE, NPI, ORDER, PRICE_KEY, PROVIDERS
-from procedure_costs.distributed.joins import balanced_join, measured
+from procedure_costs.columns import CLAIM_KEY, CODE, NPI, ORDER, PRICE_KEY, PROVIDERS, STREET, ZIP
+from procedure_costs.distributed.joins import balanced_join, measured, narrowed
 from procedure_costs.distributed.scratch import materialize
+from procedure_costs.functions.text import pad_zip, stripped
 from procedure_costs.operators.cleaning import clean_claims
 from procedure_costs.operators.pricing import aggregate_prices, price_changes
 
@@ -54,10 +55,16 @@ def winning_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def touched_groups(before: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The streets and codes of the arriving claims and of the claims that they replace."""
-    replaced = balanced_join(before.select(ORDER, NPI, *PRICE_KEY), _keys(arrivals), CLAIM_KEY, "left_semi")
+    candidates = narrowed(before, NPI, arrivals).select(NPI, *PRICE_KEY)
+    replaced = balanced_join(candidates, _keys(arrivals), CLAIM_KEY, "left_semi")
     return materialize(replaced.select(*PRICE_KEY).union(arrivals.select(*PRICE_KEY)).dropna().distinct())
 
 
+def practices(claims: DataFrame) -> DataFrame:
+    """Who bills from each street line, and under which cleaned ZIP: where to look for its claims and prices."""
+    return claims.select(STREET, pad_zip(stripped(ZIP)).alias(ZIP), NPI).distinct()
+
+
 def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The claims or prices with one of these streets and codes."""
     return balanced_join(rows, groups, PRICE_KEY, "left_semi")
@@ -88,5 +95,31 @@ def preview_price_changes(before: DataFrame, delivered: DataFrame, code_list: Da
     return price_changes(*(price_stored_claims(in_groups(rows, groups), code_list) for rows in (before, after)))
 
 
+def file_effects(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per file of parsed lines: what applying the files in name order would insert, replace and lose again.
+
+    Rows are counted per key and file first, so a key's window holds one row per file.
+    """
+    loaded = F.col("outcome") == "loaded"
+    delivered = parsed.where(loaded).select(*CLAIM_KEY, "file_name")
+    held = delivered.unionByName(stored.select(*CLAIM_KEY), allowMissingColumns=True).where(~lacks_key())
+    in_turn, rows = Window.partitionBy(*CLAIM_KEY).orderBy("file_name"), F.col("count")
+    turns = held.groupBy(*CLAIM_KEY, "file_name").count()
+    turns = turns.withColumns({"before": F.lag(rows).over(in_turn), "after": F.lead(rows).over(in_turn)})
+    effects = turns.groupBy("file_name").agg(
+        F.sum(F.when(F.isnull("before"), rows)).alias("inserted_rows"),
+        F.sum(F.when(F.isnotnull("before"), rows)).alias("replacing_rows"),
+        F.sum("before").alias("replaced_rows"),
+        F.sum(F.when(F.isnotnull("after"), rows)).alias("lost_rows"),
+        F.sum(F.when(F.isnull("after"), rows)).alias("surviving_rows"),
+    )
+    files = parsed.groupBy("file_name").agg(
+        F.count_if(F.col("outcome") == "rejected").alias("rejected_lines"),
+        F.count_if(loaded).alias("loaded_rows"),
+        F.count_if(loaded & lacks_key()).alias("keyless_rows"),
+    )
+    return files.join(effects, "file_name", "left").fillna(0)
+
+
 def _keys(claims: DataFrame) -> DataFrame:
     return claims.select(*CLAIM_KEY).distinct()

@@ -1,12 +1,14 @@
 """Descriptions out of the raw replies of a language service."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import CODE
+from procedure_costs.columns import CLAIM_DESCRIPTION, CODE
 from procedure_costs.functions.evaluation import computed_once
 from procedure_costs.functions.replies import object_entries, repair_reply, values_are_strings
-from procedure_costs.functions.text import word_count
+from procedure_costs.functions.text import distinct_terms, word_count
 
 WORD_LIMIT = 15
 EXCERPT_LENGTH = 200
@@ -18,12 +20,22 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return repaired.select("*", computed_once(entries=object_entries(F.col("repaired"))))
 
 
+def without_full_texts(parsed: DataFrame) -> DataFrame:
+    """Parsed replies cut down to what `latest_descriptions` and `rejections` read."""
+    return parsed.drop("response_text").withColumn("repaired", F.substring("repaired", 1, EXCERPT_LENGTH))
+
+
 def generated_descriptions(replies: DataFrame) -> DataFrame:
     """Per code that an accepted reply names: the latest description, its batch and the number of replies.
 
     Codes that nobody asked for count too, and so does a null description. Works on streams.
     """
-    entries = _last_entry_per_key(parse_replies(replies)).select("batch_id", F.inline("entries"))
+    return latest_descriptions(parse_replies(replies))
+
+
+def latest_descriptions(parsed: DataFrame) -> DataFrame:
+    """`generated_descriptions` of replies that are parsed already."""
+    entries = _last_entry_per_key(parsed).select("batch_id", F.inline("entries"))
     return entries.groupBy(F.col("key").alias(CODE)).agg(
         F.max_by("value", "batch_id").alias("short_description"),
         F.max("batch_id").alias("batch_id"),
@@ -33,15 +45,16 @@ def generated_descriptions(replies: DataFrame) -> DataFrame:
 
 def rejected_replies(replies: DataFrame) -> DataFrame:
     """The calls that failed or whose reply cannot be parsed, with an excerpt to recognise it by."""
-    return (
-        parse_replies(replies)
-        .where(F.col("entries").isNull())
-        .select(
-            "batch_id",
-            F.when(F.col("response_text").isNull(), "call_failed").otherwise("unparsable").alias("reason"),
-            F.substring("repaired", 1, EXCERPT_LENGTH).alias("excerpt"),
-            F.size("requested_codes").cast("bigint").alias("requested_count"),
-        )
+    return rejections(parse_replies(replies))
+
+
+def rejections(parsed: DataFrame) -> DataFrame:
+    """`rejected_replies` of replies that are parsed already."""
+    return parsed.where(F.col("entries").isNull()).select(
+        "batch_id",
+        F.when(F.col("repaired").isNull(), "call_failed").otherwise("unparsable").alias("reason"),
+        F.substring("repaired", 1, EXCERPT_LENGTH).alias("excerpt"),
+        F.size("requested_codes").cast("bigint").alias("requested_count"),
     )
 
 
@@ -82,6 +95,45 @@ def outcomes_per_code(replies: DataFrame) -> DataFrame:
     )
 
 
+def last_outcomes(replies: DataFrame) -> DataFrame:
+    """For each code that was asked about: the number of `attempts`, and the outcome of the last one."""
+    last = F.max(F.struct(F.col("batch_id").alias("batch_no"), "status", "short_description")).alias("last")
+    per_code = outcomes_per_code(replies).groupBy(CODE).agg(F.count("*").alias("attempts"), last)
+    return per_code.select(CODE, "attempts", "last.*")
+
+
+def first_descriptions(*tables: DataFrame) -> DataFrame:
+    """Each code of any table, with its `short_description` in the first table where that is not null."""
+    ranked = (table.select(CODE, "short_description", F.lit(rank).alias("rank")) for rank, table in enumerate(tables))
+    first = F.min_by("short_description", F.when(F.isnotnull("short_description"), F.col("rank")))
+    return reduce(DataFrame.union, ranked).groupBy(CODE).agg(first.alias("short_description"))
+
+
+def check_against_claims(generated: DataFrame, claims: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Judge each generated description by the share of its words in the commonest wording on its code's claims."""
+    wordings = (
+        claims.where(F.col(CLAIM_DESCRIPTION).isNotNull())
+        .groupBy(CODE, CLAIM_DESCRIPTION)
+        .count()
+        .groupBy(CODE)
+        .agg(
+            F.min(F.struct(-F.col("count"), CLAIM_DESCRIPTION))[CLAIM_DESCRIPTION].alias("claim_description"),
+            F.sum("count").alias("claim_count"),
+        )
+    )
+    said, billed = (distinct_terms(text, "a-z0-9") for text in ("short_description", "claim_description"))
+    shared = F.size(F.array_intersect(said, billed)) / F.greatest(F.size(said), F.lit(1))
+    verdict = F.when(F.isnull("score"), "unchecked").when(F.col("score") < threshold, "doubtful").otherwise("supported")
+    return (
+        generated.select(CODE, "short_description")
+        .where(F.col("short_description").isNotNull())
+        .join(wordings, CODE, "left")
+        .fillna({"claim_count": 0})
+        .withColumn("score", F.when(F.col("claim_description").isNotNull(), shared))
+        .withColumn("verdict", verdict)
+    )
+
+
 def _last_entry_per_key(parsed: DataFrame) -> DataFrame:
     """Keep only the last of a reply's entries with one key, by sorting within the row."""
     placed = F.transform("entries.key", lambda key, place: F.struct(key.alias("key"), place.alias("place")))

@@ -1,7 +1,7 @@
 """Asking an outside service only what it has not answered before."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +11,39 @@ from procedure_costs.sources.tables import Table
 
 
 def ask_once(
-    log: Table, questions: DataFrame, key: str, ask: Callable[[DataFrame], DataFrame], calls_per_write: int | None
+    log: Table,
+    questions: DataFrame,
+    key: str,
+    ask: Callable[[DataFrame], DataFrame],
+    calls_per_write: int | None,
+    retry_failed: bool = True,
 ) -> DataFrame:
     """Put the questions without a stored answer to `ask`, and return all stored answers.
 
     `ask` adds the answer's columns and an `error`. Everything it returns is appended to `log`,
     about `calls_per_write` calls at a time, which bounds the calls that a stop or a lost executor
-    can waste. A failed call is logged too and is tried again by the next run. Later steps read the
-    log, so recomputing them never calls the service.
+    can waste. A failed call is logged too and, with `retry_failed`, is tried again by the next
+    run. Later steps read the log, so recomputing them never calls the service.
     """
 
     def answers() -> DataFrame:
         return log.read().where(F.col("error").isNull()).drop("error")
 
     started = log.exists()
-    pending = materialize(questions.join(answers(), key, "left_anti") if started else questions)
+    if started:
+        questions = questions.join(answers() if retry_failed else log.read(), key, "left_anti")
+    pending = materialize(questions)
     count = pending.count()
     if count or not started:
-        writes = max(math.ceil(count / calls_per_write), 1) if calls_per_write else 1
-        for write in range(writes):
-            log.append(ask(pending.where(F.pmod(F.xxhash64(key), writes) == write)))
+        for part in _slices(pending, key, math.ceil(count / calls_per_write) if calls_per_write else 1):
+            log.append(ask(part))
     return answers()
+
+
+def _slices(rows: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
+    """`rows` in `count` parts, each of which reads only files of its own."""
+    if count <= 1:
+        return iter([rows])
+    dealt = rows.withColumn("_slice", F.pmod(F.hash(key), count)).repartition("_slice")
+    stored = materialize(dealt, partition_by="_slice")
+    return (stored.where(F.col("_slice") == number).drop("_slice") for number in range(count))

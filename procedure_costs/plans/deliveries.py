@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import CLAIM_KEY, ORDER, PRICE_DESCRIPTION, PRICE_KEY
+from procedure_costs.columns import CLAIM_KEY, NPI, ORDER, PRICE_KEY, STREET, ZIP
 from procedure_costs.distributed.concurrency import together
-from procedure_costs.distributed.joins import balanced_join
+from procedure_costs.distributed.joins import balanced_join, narrowed
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import deliveries
-from procedure_costs.operators.catalog import update_descriptions
 from procedure_costs.plans import outputs
+from procedure_costs.plans.descriptions import with_stored_descriptions
 from procedure_costs.plans.outputs import JobResult, count_each, finished
 from procedure_costs.sources.claim_files import loaded_claims, parse_claim_lines, rejected_lines
 from procedure_costs.sources.inputs import read_input
@@ -19,17 +19,22 @@ from procedure_costs.sources.text_files import read_lines
 _EDITS = ("inserted", "updated", "deleted")
 
 
-def start_claims_table(out: Warehouse, claims_path: str) -> Table:
-    """The stored claims, started from `claims_path` unless they exist. Parquet files are not copied."""
+def start_claims_table(out: Warehouse, claims_path: str, in_place: bool = False) -> Table:
+    """The stored claims, started from `claims_path` unless they exist.
+
+    They are sorted by provider once, so that a delivery reads only its providers' claims. With
+    `in_place`, Parquet files are used where and as they lie.
+    """
     table = out.table(outputs.CLAIMS)
     if table.exists():
         return table
     claims = read_input(out.spark, "claims", claims_path)
     stored = deliveries.as_stored(claims)
-    if not Table(out.spark, claims_path).exists() and out.spark.read.parquet(claims_path).dtypes == claims.dtypes:
+    in_place = in_place and not Table(out.spark, claims_path).exists()
+    if in_place and out.spark.read.parquet(claims_path).dtypes == claims.dtypes:
         table.adopt(claims_path, stored.schema)
     else:
-        table.replace(stored)
+        table.replace(stored, sorted_by=[NPI, ORDER])
     return table
 
 
@@ -60,11 +65,12 @@ def apply_deliveries(out: Warehouse, lines: DataFrame) -> JobResult:
         parsed = materialize(parse_claim_lines(lines))
         delivered = loaded_claims(parsed)
         keyless = delivered.where(deliveries.lacks_key())
+        rivals = narrowed(claims.read(), NPI, delivered)
         together(
             out.spark,
             lambda: out.table(outputs.REJECTED_DELIVERY_LINES).upsert(rejected_lines(parsed), ["file_name"]),
             lambda: out.table(outputs.KEYLESS_DELIVERIES).upsert(keyless, ["file_name"]),
-            lambda: claims.upsert(deliveries.winning_rows(claims.read(), delivered), CLAIM_KEY),
+            lambda: claims.upsert(deliveries.winning_rows(rivals, delivered), CLAIM_KEY),
         )
         applied.append(new_files.withColumn("claims_version", F.lit(claims.version())))
     return finished("apply_deliveries", claims.read(), applied_files=file_count)
@@ -87,11 +93,26 @@ def refresh_prices(out: Warehouse, code_list: DataFrame) -> JobResult:
     arrivals = claims.upserts_between(priced, current)
     if arrivals is not None:
         groups = deliveries.touched_groups(claims.read(priced), arrivals)
-        old, affected = (deliveries.in_groups(rows, groups) for rows in (old, affected))
+        on_streets = materialize(narrowed(_current_practices(out), STREET, groups).join(groups, STREET, "left_semi"))
+        old = deliveries.in_groups(narrowed(old, ZIP, on_streets), groups)
+        affected = deliveries.in_groups(narrowed(affected, NPI, on_streets), groups)
     new = deliveries.price_stored_claims(affected, code_list, **notes.get("cleaning", {}))
-    if PRICE_DESCRIPTION in stored.columns:
-        new = update_descriptions(new, out.table(outputs.MERGED).read())
+    new = with_stored_descriptions(out, new, stored.columns)
     edits = materialize(deliveries.price_edits(old, new))
     changes = edits.withColumn(DELETED, F.col("edit") == "deleted").drop("edit")
     prices.upsert(changes, PRICE_KEY, notes | {"claims_version": current})
     return finished("refresh_prices", prices.read(), **count_each(edits, "edit", _EDITS))
+
+
+def _current_practices(out: Warehouse) -> DataFrame:
+    """The index from streets to providers and ZIPs, caught up with the claims. Outdated entries do no harm."""
+    claims, index = out.table(outputs.CLAIMS), out.table(outputs.PRACTICES)
+    indexed, notes = index.notes().get("claims_version"), {"claims_version": claims.version()}
+    if indexed != claims.version():
+        arrivals = claims.upserts_between(indexed, claims.version()) if indexed else None
+        if arrivals is not None:
+            index.append(deliveries.practices(arrivals), notes)
+        else:
+            priced = claims.read(out.table(outputs.PRICES).notes().get("claims_version", 1))
+            index.replace(deliveries.practices(priced.unionByName(claims.read())), notes, [STREET, NPI])
+    return index.read()

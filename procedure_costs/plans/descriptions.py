@@ -1,18 +1,18 @@
 """Giving every priced code a description, from the catalog or from a language service."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import CODE, PRICE_DESCRIPTION
+from procedure_costs.columns import CATALOG_DESCRIPTION, CODE, DICTIONARY_DESCRIPTION, PRICE_DESCRIPTION
 from procedure_costs.distributed.concurrency import together
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import catalog as catalog_ops
 from procedure_costs.operators import replies as reply_ops
-from procedure_costs.operators.services import DescriptionService, request_descriptions
+from procedure_costs.operators.services import DescriptionService
 from procedure_costs.plans import outputs
-from procedure_costs.plans.asking import ask_once
+from procedure_costs.plans.correspondence import Correspondence
 from procedure_costs.plans.outputs import JobResult, count_each, finished
 from procedure_costs.sources import workbooks
 from procedure_costs.sources.json_files import write_json_records
@@ -25,44 +25,72 @@ def check_coverage(out: Warehouse, prices: DataFrame, catalog: DataFrame) -> Job
     return finished("check_coverage", coverage, **count_each(coverage, "status", ("covered", "missing", "unused")))
 
 
-def collect_replies(
-    out: Warehouse, batches: DataFrame, service: DescriptionService, max_calls: int = 4, calls_per_write: int = 100
-) -> DataFrame:
-    """One reply per batch, null where the call failed. Only batches with no stored reply are asked.
-
-    A reply is filed under the codes asked for rather than the batch number, which means other
-    codes once the missing ones change.
-    """
-    requests = batches.select("requested_codes", "batch_no", "prompt")
-    ask = partial(request_descriptions, service=service, max_calls=max_calls)
-    stored = ask_once(out.table(outputs.SERVICE_REPLIES), requests, "requested_codes", ask, calls_per_write)
-    return requests.join(stored.select("requested_codes", "response_text"), "requested_codes", "left").select(
-        F.col("batch_no").alias("batch_id"), "requested_codes", "response_text"
-    )
-
-
 def generate_descriptions(
     out: Warehouse, prices: DataFrame, catalog: DataFrame, service: DescriptionService, **limits: int
 ) -> JobResult:
-    """Ask `service` about the codes that the catalog lacks; `limits` are those of `collect_replies`."""
-    batches = _list_batches(out, catalog_ops.code_coverage(prices, catalog))
-    replies = collect_replies(out, batches, service, **limits)
-    outcomes = reply_ops.outcomes_per_code(replies).withColumnRenamed("batch_id", "batch_no")
-    return finished("generate_descriptions", outcomes, **quarantine_replies(out, replies).report)
+    """Ask `service` once about each code that the catalog lacks; `limits` are those of `Correspondence`."""
+    missing = _codes_in(_list_batches(out, catalog_ops.code_coverage(prices, catalog)))
+    replies = Correspondence(out, service, **limits).replies_about(missing)
+    outcomes = reply_ops.last_outcomes(replies).drop("attempts").join(missing, CODE, "left_semi")
+    return finished("generate_descriptions", outcomes, **quarantine_replies(out, reply_ops.parse_replies(replies)).report)
+
 
+def complete_descriptions(
+    out: Warehouse,
+    prices: DataFrame,
+    catalog: DataFrame,
+    service: DescriptionService,
+    rounds: int = 3,
+    earlier_replies: DataFrame | None = None,
+    **limits: int,
+) -> JobResult:
+    """Ask up to `rounds` times for the priced codes that nothing describes yet, and store what comes back.
 
-def quarantine_replies(out: Warehouse, replies: DataFrame) -> JobResult:
-    """Publish the failed and unparsable replies."""
-    rejected = out.table(outputs.REJECTED_REPLIES).replace(reply_ops.rejected_replies(replies))
+    A code counts as described by the catalog, the stored generated descriptions, `earlier_replies`
+    or any reply that was ever paid for. The result says what became of each other code. A run that
+    was stopped is taken up with the same batches; one that finished is followed by a new one.
+    """
+    mail, runs = Correspondence(out, service, **limits), out.files(outputs.COMPLETION_RUNS)
+    if "first_batch" not in runs.notes():
+        runs.note({"first_batch": mail.next_batch_no()})
+    in_this_run = F.col("batch_no") >= runs.notes()["first_batch"]
+
+    def described_in(replies: DataFrame) -> DataFrame:
+        return reply_ops.last_outcomes(replies).where(F.col("status") == "described")
+
+    stored = [table.read() for table in [out.table(outputs.GENERATED)] if table.exists()]
+    given = [] if earlier_replies is None else [reply_ops.generated_descriptions(earlier_replies)]
+    known = materialize(reply_ops.first_descriptions(*stored, *given, described_in(mail.replies())))
+    priced = materialize(prices.select(CODE).distinct())
+    for round_no in range(rounds):
+        in_this_round = in_this_run & (F.col("round") == round_no)
+        if mail.batches().where(in_this_round).isEmpty():
+            merged = catalog_ops.merge_descriptions(catalog, known, ignore_null_codes=True)
+            mail.prepare(catalog_ops.undescribed_codes(priced, merged), round_no)
+        batches = mail.batches().where(in_this_round)
+        if batches.isEmpty():
+            break
+        known = materialize(reply_ops.first_descriptions(known, described_in(mail.send(batches, retry_failed=False))))
+
+    replies = mail.send(mail.batches().where(in_this_run), retry_failed=False)
+    outcomes = materialize(reply_ops.last_outcomes(replies))
+    rejected, generated = quarantine_replies(out, reply_ops.parse_replies(replies)), store_generated(out, known)
+    runs.note({})
+    codes = count_each(outcomes, "status", ("described", "left_out", "unparsable", "call_failed"))
+    return finished("complete_descriptions", outcomes, codes=codes, calls=rejected.report, **generated.report)
+
+
+def quarantine_replies(out: Warehouse, parsed: DataFrame) -> JobResult:
+    """Publish the failed and unparsable ones among `parsed` replies."""
+    rejected = out.table(outputs.REJECTED_REPLIES).replace(reply_ops.rejections(parsed))
     return finished("quarantine_replies", rejected, **count_each(rejected, "reason", ("call_failed", "unparsable")))
 
 
-def store_generated(out: Warehouse, replies: DataFrame) -> JobResult:
-    """Publish the latest generated description of each code, as a table and as JSON records."""
-    latest = reply_ops.generated_descriptions(replies).select(CODE, "short_description")
-    generated = out.table(outputs.GENERATED).replace(latest)
-    folder = write_json_records(generated, CODE, out.files(outputs.GENERATED_JSON))
-    return finished("store_generated", generated, generated_json=folder)
+def store_generated(out: Warehouse, descriptions: DataFrame) -> JobResult:
+    """Publish each code's generated description, as a table and as JSON records."""
+    generated = out.table(outputs.GENERATED).replace(descriptions.select(CODE, "short_description"))
+    document = write_json_records(generated, CODE, out.files(outputs.GENERATED_JSON))
+    return finished("store_generated", generated, generated_json=document)
 
 
 def store_merged(
@@ -74,10 +102,29 @@ def store_merged(
     return finished("store_merged", table.replace(merged) if replace else table.create(merged))
 
 
-def update_stored_descriptions(table: Table, merged: DataFrame, column: str = PRICE_DESCRIPTION) -> JobResult:
-    """Write the merged descriptions into `column` of a stored table, all or nothing."""
-    updated = catalog_ops.update_descriptions(table.read(), merged, column)
-    return finished("update_stored_descriptions", table.replace(updated, table.notes()))
+def update_stored_descriptions(
+    table: Table, merged: DataFrame, column: str = PRICE_DESCRIPTION, source: Table | None = None
+) -> JobResult:
+    """Write the merged descriptions into `column` of a stored table, all or nothing, keeping its layout.
+
+    With a `source`, that table's rows take the place of the stored ones.
+    """
+    source = source or table
+    updated = catalog_ops.update_descriptions(source.read(), merged, column)
+    return finished("update_stored_descriptions", table.replace(updated, source.notes(), source.sorted_by()))
+
+
+def with_stored_descriptions(out: Warehouse, prices: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add those of `columns` that hold descriptions, each from the published table that it comes from."""
+    sources = {
+        PRICE_DESCRIPTION: lambda: out.table(outputs.MERGED).read(),
+        CATALOG_DESCRIPTION: lambda: catalog_ops.current_wordings(out.table(outputs.CATALOG_HISTORY).read()),
+        DICTIONARY_DESCRIPTION: lambda: out.table(outputs.DICTIONARY).read(),
+    }
+    for column, source in sources.items():
+        if column in columns:
+            prices = catalog_ops.update_descriptions(prices, source().toDF(CODE, "descr"), column)
+    return prices
 
 
 def reconcile_descriptions(
@@ -85,16 +132,17 @@ def reconcile_descriptions(
     catalog: DataFrame,
     replies: DataFrame | DescriptionService,
     ignore_null_codes: bool = False,
+    staged_prices: Table | None = None,
     **limits: int,
 ) -> JobResult:
-    """Describe the codes of the stored price table.
+    """Describe the codes of the stored price table, or publish `staged_prices`, described, in its place.
 
     `replies` is a table of replies already received, or a service to ask about the missing codes
-    within the `limits` of `collect_replies`. Bad replies are quarantined and do not end the run.
+    within the `limits` of `Correspondence`. Bad replies are quarantined and do not end the run.
     The price table changes last, in one step.
     """
     prices = out.table(outputs.PRICES)
-    priced = prices.read()
+    priced = (staged_prices or prices).read()
     catalog = out.table(outputs.CATALOG).replace(catalog)
 
     def compare() -> JobResult:
@@ -102,8 +150,11 @@ def reconcile_descriptions(
         return JobResult(_list_batches(out, coverage.rows), coverage.report)
 
     def merge(received: DataFrame) -> JobResult:
+        parsed = materialize(reply_ops.without_full_texts(reply_ops.parse_replies(received)))
         rejected, generated = together(
-            out.spark, lambda: quarantine_replies(out, received), lambda: store_generated(out, received)
+            out.spark,
+            lambda: quarantine_replies(out, parsed),
+            lambda: store_generated(out, reply_ops.latest_descriptions(parsed)),
         )
         stored = store_merged(out, catalog, generated.rows, replace=True, ignore_null_codes=ignore_null_codes)
         return JobResult(stored.rows, rejected.report | generated.report)
@@ -111,9 +162,10 @@ def reconcile_descriptions(
     if isinstance(replies, DataFrame):
         batches, merged = together(out.spark, compare, lambda: merge(replies))
     else:
-        batches = compare()
-        merged = merge(collect_replies(out, batches.rows, replies, **limits))
-    described = update_stored_descriptions(prices, merged.rows)
+        batches, mail = compare(), Correspondence(out, replies, **limits)
+        failed = mail.replies_about(_codes_in(batches.rows)).where(F.isnull("response_text"))
+        merged = merge(mail.replies().union(failed))
+    described = update_stored_descriptions(prices, merged.rows, source=staged_prices)
     return finished("reconcile_descriptions", described.rows, **batches.report, **merged.report)
 
 
@@ -139,3 +191,7 @@ def merge_catalog_history(out: Warehouse, editions: DataFrame) -> JobResult:
 
 def _list_batches(out: Warehouse, coverage: DataFrame) -> DataFrame:
     return out.table(outputs.MISSING_BATCHES).replace(catalog_ops.missing_code_batches(coverage))
+
+
+def _codes_in(batches: DataFrame) -> DataFrame:
+    return batches.select(F.explode("requested_codes").alias(CODE))

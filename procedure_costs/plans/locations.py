@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions.geo import format_address
-from procedure_costs.operators import geocoding
+from procedure_costs.operators import directory, geocoding
 from procedure_costs.operators.services import GeocodingService, request_coordinates
 from procedure_costs.plans import outputs
 from procedure_costs.plans.asking import ask_once
@@ -42,6 +42,12 @@ def geocode_providers(out: Warehouse, addresses: DataFrame, gazetteer: DataFrame
     return finished("geocode_providers", located)
 
 
+def publish_directory(out: Warehouse, clean: DataFrame, located: DataFrame) -> JobResult:
+    """Replace the directory: one record per provider, with its location and its own prices."""
+    records = out.table(outputs.PROVIDER_DIRECTORY).replace(directory.provider_records(clean, located))
+    return finished("publish_directory", records, providers=records.count())
+
+
 def resolve_places(out: Warehouse, addresses: DataFrame, geocoder: Geocoder) -> JobResult:
     """Ask about each distinct address once, and about a ZIP only where an address in it fails.
 

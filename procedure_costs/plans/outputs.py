@@ -1,6 +1,8 @@
 """The names that jobs publish under, and what a job returns."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ PRICES_BY_ZIP = "prices_by_zip"
 NUMBERED_PRICES = "numbered_prices"
 
 CLAIMS = "claims"
+PRACTICES = "claim_practices"
+PARSED_LINES = "parsed_claim_lines"
 LOADED_CLAIMS = "loaded_claims"
 CLAIM_FILE_COUNTS = "claim_file_counts"
 APPLIED_DELIVERIES = "applied_deliveries"
@@ -20,6 +24,8 @@ EDITION_WORDINGS = "catalog_edition_wordings"
 CATALOG_HISTORY = "catalog_history"
 CODE_COVERAGE = "code_coverage"
 MISSING_BATCHES = "missing_code_batches"
+SERVICE_REQUESTS = "service_requests"
+COMPLETION_RUNS = "description_completion_runs"
 SERVICE_REPLIES = "service_replies"
 GENERATED = "hcpcs_generated"
 GENERATED_JSON = "hcpcs_generated_json"
@@ -31,6 +37,7 @@ DICTIONARY_JSON = "code_dictionary_json"
 PRUNED_DICTIONARY_JSON = "pruned_code_dictionary_json"
 
 PROVIDER_LOCATIONS = "provider_locations"
+PROVIDER_DIRECTORY = "provider_directory"
 GEOCODER_ANSWERS = "geocoder_answers"
 
 ANSWERS = "answers"
@@ -38,6 +45,7 @@ STREAMED_ANSWERS = "streamed_answers"
 LATEST_REQUESTS = "latest_requests"
 HOURLY_DEMAND = "hourly_demand"
 
+STAGING = "staging"
 REFRESH_JOURNAL = "refresh_journal"
 STREAM_CHECKPOINTS = "stream_checkpoints"
 
@@ -49,6 +57,7 @@ UNUSABLE_WORKBOOKS = "quarantine/workbooks"
 REJECTED_REPLIES = "quarantine/replies"
 
 _log = logging.getLogger("procedure_costs")
+_collectors: list[dict[str, dict]] = []
 
 
 @dataclass(frozen=True)
@@ -62,9 +71,21 @@ class JobResult:
 def finished(job: str, rows: DataFrame, **report: object) -> JobResult:
     """Log a job's report and return it with the job's rows."""
     _log.info("%s finished: %s", job, report)
+    for reports in _collectors:
+        reports[job] = report
     return JobResult(rows, report)
 
 
+@contextmanager
+def collecting_reports() -> Iterator[dict[str, dict]]:
+    """Gather, by name, the report of every job that finishes in the block."""
+    _collectors.append({})
+    try:
+        yield _collectors[-1]
+    finally:
+        _collectors.pop()
+
+
 def count_each(rows: DataFrame, column: str, values: tuple[str, ...]) -> dict[str, int]:
     """How many rows have each of the few `values` that `column` can take."""
     counts = dict(rows.groupBy(column).count().collect())

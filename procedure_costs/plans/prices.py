@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procedure_costs import filesystem
 from procedure_costs.columns import PROVIDERS, QUESTION
 from procedure_costs.distributed.concurrency import together
-from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import cleaning, pricing
 from procedure_costs.plans import outputs
 from procedure_costs.plans.outputs import JobResult, finished
@@ -14,22 +14,25 @@ from procedure_costs.sources.tables import Warehouse
 
 
 def load_claim_files(out: Warehouse, lines: DataFrame) -> JobResult:
-    """Publish the typed claims of CSV files, their bad lines, and both counts per file."""
-    parsed = materialize(claim_files.parse_claim_lines(lines))
-    loaded, rejected = claim_files.loaded_claims(parsed), claim_files.rejected_lines(parsed)
+    """Publish the typed claims of CSV files, their bad lines, and both counts per file.
 
-    def publish_counts() -> dict:
-        counts = out.table(outputs.CLAIM_FILE_COUNTS).replace(claim_files.counts_per_file(lines, loaded, rejected))
-        totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("loaded_lines", "rejected_lines"))
-        return counts.agg(F.count("*").alias("files"), *totals).first().asDict()
-
-    stored, _, report = together(
-        out.spark,
-        lambda: out.table(outputs.LOADED_CLAIMS).replace(loaded),
-        lambda: out.table(outputs.REJECTED_LINES).replace(rejected),
-        publish_counts,
-    )
-    return finished("load_claim_files", stored, **report)
+    The parsed lines are written once, in a folder per outcome, and the two tables point at those.
+    """
+    lazy = claim_files.parse_claim_lines(lines)
+    folder = out.files(outputs.PARSED_LINES).publish(lazy.write.partitionBy("outcome").parquet)
+    parsed = out.spark.read.schema(lazy.schema).parquet(folder)
+    for name, outcome, rows in (
+        (outputs.LOADED_CLAIMS, "loaded", claim_files.loaded_claims(parsed)),
+        (outputs.REJECTED_LINES, "rejected", claim_files.rejected_lines(parsed)),
+    ):
+        if filesystem.exists(out.spark, f"{folder}/outcome={outcome}"):
+            out.table(name).adopt(f"{folder}/outcome={outcome}", rows.schema)
+        else:
+            out.table(name).replace(rows)
+    counts = out.table(outputs.CLAIM_FILE_COUNTS).replace(claim_files.counts_per_file(parsed))
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("loaded_lines", "rejected_lines"))
+    report = counts.agg(F.count("*").alias("files"), *totals).first().asDict()
+    return finished("load_claim_files", out.table(outputs.LOADED_CLAIMS).read(), **report)
 
 
 def build_price_table(
@@ -42,13 +45,13 @@ def build_price_table(
 ) -> JobResult:
     """Replace the price table, or with the grain `"zip"` the table of prices by ZIP.
 
-    Each file is sorted by ZIP and code, so that a lookup skips all but a page or two of it.
+    Each file holds one sorted range of ZIPs and codes, so a lookup reads a page or two of one file.
     """
     rules = {"code_filter": code_filter, "strict_zip": strict_zip}
     clean = cleaning.clean_claims(claims, code_list, **rules)
-    prices = pricing.aggregate_prices(clean, grain).sortWithinPartitions(*QUESTION)
+    prices = pricing.aggregate_prices(clean, grain)
     table = out.table(outputs.PRICES if grain == "street" else outputs.PRICES_BY_ZIP)
-    stored, input_rows = together(out.spark, lambda: table.replace(prices, {"cleaning": rules}), claims.count)
+    stored, input_rows = together(out.spark, lambda: table.replace(prices, {"cleaning": rules}, QUESTION), claims.count)
     groups, backed = stored.agg(F.count("*"), F.count_if(F.col(PROVIDERS) >= pricing.WELL_BACKED)).first()
     return finished("build_price_table", stored, input_rows=input_rows, groups=groups, multi_provider_groups=backed)
 

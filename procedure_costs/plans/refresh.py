@@ -1,33 +1,65 @@
 """All preparation jobs in order, resumable."""
 
-import hashlib
-import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procedure_costs import filesystem
-from procedure_costs.columns import PRICE_DESCRIPTION
-from procedure_costs.plans import outputs
-from procedure_costs.plans.descriptions import reconcile_descriptions
+from procedure_costs.columns import CATALOG_DESCRIPTION, DICTIONARY_DESCRIPTION, PRICE_DESCRIPTION, QUESTION
+from procedure_costs.distributed.concurrency import together
+from procedure_costs.distributed.scratch import materialize
+from procedure_costs.operators.cleaning import clean_claims
+from procedure_costs.operators.pricing import aggregate_prices
+from procedure_costs.plans import descriptions, outputs
 from procedure_costs.plans.dictionary import build_code_dictionary
 from procedure_costs.plans.locations import geocode_providers
 from procedure_costs.plans.outputs import JobResult, finished
-from procedure_costs.plans.prices import build_price_table
+from procedure_costs.plans.prices import build_price_table, load_claim_files
 from procedure_costs.schemas import InputError
-from procedure_costs.sources.inputs import read_input
+from procedure_costs.sources.inputs import find_input, read_input
 from procedure_costs.sources.tables import Warehouse
+from procedure_costs.sources.text_files import raw_reader
 
-# The jobs in running order, each with the inputs that it takes.
-JOBS = (
-    (build_price_table, ("claims", "code_list")),
-    (reconcile_descriptions, ("code_catalog", "description_replies")),
-    (build_code_dictionary, ("code_lines", "abbreviations")),
-    (geocode_providers, ("provider_addresses", "gazetteer")),
-)
-INPUT_KINDS = tuple(kind for _, kinds in JOBS for kind in kinds)
+_STAGED_PRICES = f"{outputs.STAGING}/{outputs.PRICES}"
+
+
+@dataclass(frozen=True)
+class Job:
+    """A step of the refresh, the kinds of input that it takes, and the outputs that it reads or publishes."""
+
+    run: Callable[..., JobResult]
+    inputs: tuple[str, ...]
+    touches: tuple[str, ...]
+
+
+def _stage_prices(out: Warehouse, claims: DataFrame, code_list: DataFrame) -> JobResult:
+    return build_price_table(Warehouse(out.spark, f"{out.path}/{outputs.STAGING}"), claims, code_list)
+
+
+def _publish_described(out: Warehouse, catalog: DataFrame, replies: DataFrame) -> JobResult:
+    return descriptions.reconcile_descriptions(out, catalog, replies, staged_prices=out.table(_STAGED_PRICES))
+
+
+# The jobs in running order.
+JOBS = {
+    "build_price_table": Job(_stage_prices, ("claims", "code_list"), (_STAGED_PRICES,)),
+    "reconcile_descriptions": Job(
+        _publish_described,
+        ("code_catalog", "description_replies"),
+        (_STAGED_PRICES, outputs.PRICES, outputs.CATALOG, outputs.GENERATED, outputs.GENERATED_JSON, outputs.MERGED),
+    ),
+    "build_code_dictionary": Job(
+        build_code_dictionary,
+        ("code_lines", "abbreviations"),
+        (outputs.DICTIONARY, outputs.DICTIONARY_JSON, outputs.CORPUS),
+    ),
+    "geocode_providers": Job(geocode_providers, ("provider_addresses", "gazetteer"), (outputs.PROVIDER_LOCATIONS,)),
+}
+INPUT_KINDS = tuple(kind for job in JOBS.values() for kind in job.inputs)
+
+RAW_KINDS = ("claim_csv_lines", "code_list", "catalog_workbooks", "code_lines", "abbreviations")
 
 # The tables that a refresh lists, each with the column whose filled values are counted.
 PUBLISHED = {
@@ -43,21 +75,45 @@ PUBLISHED = {
 def full_refresh(out: Warehouse, paths: Mapping[str, str]) -> JobResult:
     """Run every job over the inputs at `paths`, and count what is then stored.
 
-    Finished jobs are ticked off in a journal. As long as the input files stay the same, another
-    run does only the remaining jobs; once any of them changes, it starts over.
+    A journal holds, for each finished job, a fingerprint of its input files and the versions of the
+    outputs it touched. A job is redone only if one of those has changed since. Prices are staged and
+    published once they are described, so readers never find the descriptions missing.
     """
-    inputs = _read_all(out.spark, paths)
-    journal = _open_journal(out, _fingerprint(out.spark, paths))
-    ran = []
-    for job, kinds in JOBS:
-        tick = f"{journal}/{job.__name__}.done"
-        if not filesystem.exists(out.spark, tick):
-            result = job(out, *(inputs[kind] for kind in kinds))
-            filesystem.write_marker(out.spark, tick, json.dumps(result.report))
-            ran.append(job.__name__)
+    inputs, ran = _read_all(out.spark, paths, INPUT_KINDS), []
+    for name, job in JOBS.items():
+        journal = out.files(f"{outputs.REFRESH_JOURNAL}/{name}")
+        fingerprint = _fingerprint(out.spark, [paths[kind] for kind in job.inputs])
+        if journal.notes() != {"inputs": fingerprint, "versions": _versions(out, job.touches)}:
+            job.run(out, *(inputs[kind] for kind in job.inputs))
+            journal.note({"inputs": fingerprint, "versions": _versions(out, job.touches)})
+            ran.append(name)
     return finished("full_refresh", published_counts(out), jobs_run=ran)
 
 
+def publish_from_raw_folder(out: Warehouse, folder: str) -> JobResult:
+    """Replace the price table, with catalog and spelled-out descriptions, from a folder of the `RAW_KINDS`.
+
+    Bad claim lines and unusable workbooks are quarantined and do not end the run.
+    """
+    paths = {kind: find_input(out.spark, folder, kind) for kind in RAW_KINDS}
+    lines, code_list, workbooks, code_lines, abbreviations = _read_all(out.spark, paths, RAW_KINDS).values()
+
+    def price() -> JobResult:
+        loaded = load_claim_files(out, lines)
+        return JobResult(materialize(aggregate_prices(clean_claims(loaded.rows, code_list))), loaded.report)
+
+    def catalogue() -> JobResult:
+        editions = descriptions.load_catalog_editions(out, workbooks)
+        return JobResult(descriptions.merge_catalog_history(out, editions.rows).rows, editions.report)
+
+    prices, history, dictionary = together(
+        out.spark, price, catalogue, lambda: build_code_dictionary(out, code_lines, abbreviations)
+    )
+    described = descriptions.with_stored_descriptions(out, prices.rows, [CATALOG_DESCRIPTION, DICTIONARY_DESCRIPTION])
+    stored = out.table(outputs.PRICES).replace(described, sorted_by=QUESTION)
+    return finished("publish_from_raw_folder", stored, **prices.report, **history.report, **dictionary.report)
+
+
 def published_counts(out: Warehouse) -> DataFrame:
     """Each published table's rows, and how many of them have their checked column filled."""
     counts = (
@@ -69,10 +125,10 @@ def published_counts(out: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _read_all(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+def _read_all(spark: SparkSession, paths: Mapping[str, str], kinds: Iterable[str]) -> dict[str, DataFrame]:
     """Open every input, and report all that are absent or lack columns at once."""
     inputs, problems = {}, []
-    for kind in INPUT_KINDS:
+    for kind in kinds:
         try:
             inputs[kind] = read_input(spark, kind, paths[kind])
         except InputError as problem:
@@ -82,17 +138,11 @@ def _read_all(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFr
     return inputs
 
 
-def _fingerprint(spark: SparkSession, paths: Mapping[str, str]) -> str:
-    """A digest of the names, sizes and modification times of all input files. No content is read."""
-    locations = [paths[kind] for kind in INPUT_KINDS]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(locations)
-    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(json.dumps([locations, *summary]).encode()).hexdigest()
+def _fingerprint(spark: SparkSession, locations: list[str]) -> list:
+    """The number of files and a digest of their names, sizes and modification times. No content is read."""
+    files = raw_reader(spark).format("binaryFile").load(locations)
+    return [*locations, *files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()]
 
 
-def _open_journal(out: Warehouse, fingerprint: str) -> str:
-    """The folder of the current journal if it is for these inputs, else that of a new one."""
-    journal = out.files(outputs.REFRESH_JOURNAL)
-    if journal.notes().get("inputs") == fingerprint:
-        return journal.folder()
-    return journal.publish(lambda folder: None, {"notes": {"inputs": fingerprint}})
+def _versions(out: Warehouse, names: Iterable[str]) -> dict[str, int]:
+    return {name: out.files(name).version() for name in names if out.files(name).exists()}

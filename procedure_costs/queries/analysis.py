@@ -55,3 +55,9 @@ def estimate_unpriced_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peer groups of providers, learned from the procedures they bill."""
     return peers.cluster_providers(Dataset(spark, data_dir).clean)
+
+
+def peer_charge_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's charges against what the others in its peer group charge for the same procedures."""
+    clean = Dataset(spark, data_dir).clean
+    return peers.compare_with_peers(clean, peers.cluster_providers(clean))

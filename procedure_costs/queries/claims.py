@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CODE, NPI, ORDER, SOURCE_COLUMNS, ZIP
+from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import quality
-from procedure_costs.operators.deliveries import DELIVERY_FILE, is_delivered
+from procedure_costs.operators.deliveries import DELIVERY_FILE, file_effects, is_delivered
 from procedure_costs.plans import deliveries, outputs, prices
 from procedure_costs.queries.dataset import Dataset
+from procedure_costs.sources.claim_files import parse_claim_lines
 
 
 def load_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,13 @@ def upsert_claim_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(is_delivered().alias("delivered"), ORDER, file_name, *SOURCE_COLUMNS)
 
 
+def delivery_file_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, the claims that it would insert, replace and lose to later files. Nothing is changed."""
+    data = Dataset(spark, data_dir)
+    parsed = parse_claim_lines(data.read("claim_csv_lines")).select("file_name", "outcome", NPI, CODE)
+    return file_effects(data.claims, materialize(parsed))
+
+
 def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that all prices rest on, with the patient's share."""
     return Dataset(spark, data_dir).clean

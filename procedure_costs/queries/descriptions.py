@@ -35,19 +35,19 @@ def undescribed_code_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     generated = replies.generated_descriptions(data.replies)
     known = catalog.merge_descriptions(data.catalog, generated, ignore_null_codes=True)
-    return catalog.undescribed_code_batches(data.prices, known).drop("requested_codes")
+    return catalog.code_batches(catalog.undescribed_codes(data.prices, known)).drop("requested_codes")
 
 
 def parse_description_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One generated description per code, from the service's raw replies."""
     data = Dataset(spark, data_dir)
-    return descriptions.store_generated(data.out, data.replies).rows
+    return descriptions.store_generated(data.out, replies.generated_descriptions(data.replies)).rows
 
 
 def rejected_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service calls that failed or whose reply cannot be parsed."""
     data = Dataset(spark, data_dir)
-    return descriptions.quarantine_replies(data.out, data.replies).rows
+    return descriptions.quarantine_replies(data.out, replies.parse_replies(data.replies)).rows
 
 
 def audit_description_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,12 @@ def audit_description_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.audit_replies(Dataset(spark, data_dir).replies)
 
 
+def check_descriptions_against_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each generated description beside the commonest wording on its code's claims, to catch made-up ones."""
+    data = Dataset(spark, data_dir)
+    return replies.check_against_claims(replies.generated_descriptions(data.replies), data.claims)
+
+
 def merge_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog and generated descriptions in one table, the catalog's wording preferred."""
     data = Dataset(spark, data_dir)
@@ -71,7 +77,7 @@ def update_claim_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored claims' descriptions after an update from the merged ones, and which rows it matched."""
     data = Dataset(spark, data_dir)
     merged = materialize(data.merged)
-    claims = start_claims_table(data.out, data.path("claims"))
+    claims = start_claims_table(data.out, data.path("claims"), in_place=True)
     stored = descriptions.update_stored_descriptions(claims, merged, CLAIM_DESCRIPTION).rows
     return catalog.flag_described(stored.select(ORDER, CODE, CLAIM_DESCRIPTION), merged)
 

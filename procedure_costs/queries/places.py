@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from procedure_costs.columns import NPI
-from procedure_costs.operators import networks, proximity
-from procedure_costs.operators.geocoding import geocode_prices
+from procedure_costs.operators import directory, geocoding, networks, proximity
 from procedure_costs.plans import locations
 from procedure_costs.queries.dataset import Dataset
 
@@ -16,6 +15,13 @@ def geocode_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("provider.address_id", f"provider.{NPI}", *located.drop("provider").columns)
 
 
+def provider_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's own price for each of its procedures, with its name and its place on the map."""
+    data = Dataset(spark, data_dir)
+    located = geocoding.geocode_providers(data.read("provider_addresses"), data.gazetteer)
+    return directory.offers(locations.publish_directory(data.out, data.clean, located).rows)
+
+
 def resolve_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address and fallback ZIP that a geocoder must be asked about, with the gazetteer's answer."""
     data = Dataset(spark, data_dir)
@@ -26,13 +32,14 @@ def resolve_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates for every price row."""
     data = Dataset(spark, data_dir)
-    return geocode_prices(data.prices, data.gazetteer)
+    return geocoding.geocode_prices(data.prices, data.gazetteer)
 
 
 def nearest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question, the three nearest places within 25 km that offer the procedure."""
     data = Dataset(spark, data_dir)
-    return proximity.nearest_offers(data.requests, geocode_prices(data.prices, data.gazetteer), data.gazetteer)
+    located = geocoding.geocode_prices(data.prices, data.gazetteer)
+    return proximity.nearest_offers(data.requests, located, data.gazetteer)
 
 
 def area_average_prices(spark: SparkSession, data_dir: str) -> DataFrame:

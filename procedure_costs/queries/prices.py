@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import networks, pricing
+from procedure_costs.operators.catalog import merge_descriptions
 from procedure_costs.operators.deliveries import as_stored, preview_price_changes
+from procedure_costs.operators.replies import generated_descriptions
 from procedure_costs.plans import deliveries, prices, refresh, serving
 from procedure_costs.queries.dataset import Dataset
 from procedure_costs.sources.claim_files import loaded_claims, parse_claim_lines
@@ -104,3 +106,13 @@ def query_database_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     with serving_database(spark) as database:
         return serving.database_codes(database, data.price_table, data.catalog).rows
+
+
+def publish_descriptions_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes and descriptions that each table of the serving database holds once all are published."""
+    data = Dataset(spark, data_dir)
+    generated = materialize(generated_descriptions(data.replies))
+    merged = materialize(merge_descriptions(data.catalog, generated))
+    with serving_database(spark) as database:
+        serving.load_prices_if_absent(database, data.price_table)
+        return serving.publish_descriptions(database, data.catalog, generated, merged).rows

@@ -35,16 +35,14 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 
 def parse_claim_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty data line with its typed source columns or, if it is bad, a `reason` and its text.
+    """Every line with its `outcome`: `loaded`, with typed source columns, or `rejected`, with a `reason` and its text.
 
-    Each line is joined to its file's layout and parsed where it lies, so one huge file is
-    spread over as many tasks as it has splits.
+    Headers and empty lines are `skipped`. Each line is joined to its file's layout and parsed
+    where it lies, so one huge file is spread over as many tasks as it has splits.
     """
-    data_lines = balanced_join(lines, materialize(file_layouts(lines)), "file_name").where(
-        (F.col(ORDER) != F.col("header_order")) & (F.col("line_text") != "")
-    )
+    laid_out = balanced_join(lines, materialize(file_layouts(lines)), "file_name")
     picked = F.transform("positions", lambda position: unquote(F.try_element_at("fields", position)))
-    split = data_lines.select("*", computed_once(fields=split_fields(F.col("line_text")))).select(
+    split = laid_out.select("*", computed_once(fields=split_fields(F.col("line_text")))).select(
         "*", computed_once(texts=F.transform(picked, null_if_missing))
     )
 
@@ -58,26 +56,22 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
     values = (F.col(name) if name in numbers else text.alias(name) for name, text in texts.items())
     judged = split.select("*", computed_once(**numbers)).withColumn("reason", reason)
     bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
-    return judged.select(ORDER, "file_name", *values, "reason", bad_text)
+    skipped = (F.col(ORDER) == F.col("header_order")) | (F.col("line_text") == "")
+    outcome = F.when(skipped, "skipped").when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+    return judged.select(ORDER, "file_name", *values, "reason", bad_text, outcome.alias("outcome"))
 
 
 def loaded_claims(parsed: DataFrame) -> DataFrame:
     """The good lines of `parse_claim_lines`, as claims."""
-    return parsed.where(F.col("reason").isNull()).select(ORDER, "file_name", *SOURCE_COLUMNS)
+    return parsed.where(F.col("outcome") == "loaded").select(ORDER, "file_name", *SOURCE_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines of `parse_claim_lines`, as they were delivered."""
-    return parsed.where(F.col("reason").isNotNull()).select(ORDER, "file_name", "reason", "line_text")
+    return parsed.where(F.col("outcome") == "rejected").select(ORDER, "file_name", "reason", "line_text")
 
 
-def counts_per_file(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The numbers of loaded and rejected lines of every file, also of one that has neither."""
-    outcomes = (
-        lines.select("file_name", F.lit("read").alias("outcome"))
-        .union(loaded.select("file_name", F.lit("loaded")))
-        .union(rejected.select("file_name", F.lit("rejected")))
-    )
-    return outcomes.groupBy("file_name").agg(
-        *(F.count_if(F.col("outcome") == kind).alias(f"{kind}_lines") for kind in ("read", "loaded", "rejected"))
-    )
+def counts_per_file(parsed: DataFrame) -> DataFrame:
+    """The numbers of read, loaded and rejected lines of every file."""
+    kinds = (F.count_if(F.col("outcome") == kind).alias(f"{kind}_lines") for kind in ("loaded", "rejected"))
+    return parsed.groupBy("file_name").agg(F.count("*").alias("read_lines"), *kinds)

@@ -7,7 +7,7 @@ environment variable PROCEDURE_COSTS_DB_PASSWORD.
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -32,11 +32,12 @@ class _Dialect:
     varchar_takes_null: bool
     # A text column with one character appended, in a form that compares by its exact characters.
     terminated_text: str
+    long_text: str
 
 
 _DIALECTS = {
-    "derby": _Dialect("RENAME TABLE {} TO {}", 32_672, False, "CAST({} || '.' AS VARCHAR(32672))"),
-    "postgresql": _Dialect("ALTER TABLE {} RENAME TO {}", 10_485_760, True, "({} || '.') COLLATE \"C\""),
+    "derby": _Dialect("RENAME TABLE {} TO {}", 32_672, False, "CAST({} || '.' AS VARCHAR(32672))", "CLOB"),
+    "postgresql": _Dialect("ALTER TABLE {} RENAME TO {}", 10_485_760, True, "({} || '.') COLLATE \"C\"", "TEXT"),
 }
 
 
@@ -68,30 +69,60 @@ class Database:
             return False
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Load `rows` into a new table, then swap it for `name` in one transaction.
+        """Load `rows` into a new table, then swap it for `name` in one transaction."""
+        self.transaction(self.replacing(name, rows))
 
-        Each task commits its rows once, but one that is lost just after its commit runs
-        again. The row count shows that, and the load is then repeated from the start.
-        """
-        staging = f"{name}_loading"
-        expected, text_types = self._measure(rows)
-        writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_TRIP)
-        if text_types:
-            writer = writer.option("createTableColumnTypes", text_types)
-        for _ in range(_LOAD_ATTEMPTS):
-            writer.jdbc(self.url, staging, "overwrite", self.options)
-            if self.query(f"SELECT COUNT(*) AS loaded FROM {staging}").first()[0] == expected:
-                break
-        else:
-            raise RuntimeError(f"{staging} did not get exactly {expected} rows; {name} is unchanged")
+    def replacing(self, name: str, rows: DataFrame) -> list[str]:
+        """Load `rows` into a new table, and return the statements that swap it for `name`."""
         drop = [f"DROP TABLE {name}"] if self.has_table(name) else []
-        self._transaction([*drop, self._dialect.rename.format(staging, name)])
+        return [*drop, self._dialect.rename.format(self._load(f"{name}_loading", rows), name)]
+
+    def setting_texts(self, name: str, key: str, column: str, texts: DataFrame) -> list[str]:
+        """Load `texts`, pairs of a unique key and a text, and return the statements that write them into `name`.
+
+        `column` is added if it is absent. Rows whose `key` is not exactly one of those keep their value.
+        """
+        # A flag stands in for null, which would force a long text type on the whole column.
+        pairs = texts.toDF("code", "wording").dropna(subset="code").withColumn("absent", F.isnull("wording"))
+        staging = self._load(f"{name}_texts", pairs.fillna({"wording": ""}))
+        ours, theirs = f'stored."{key}"', 'loaded."code"'
+        exactly = " = ".join(map(self._dialect.terminated_text.format, (ours, theirs)))
+        add = f'ALTER TABLE {name} ADD COLUMN "{column}" {self._dialect.long_text}'
+        return [
+            *([] if column in self.read(name).columns else [add]),
+            f"MERGE INTO {name} stored USING {staging} loaded ON {ours} = {theirs} AND {exactly} WHEN MATCHED "
+            f'THEN UPDATE SET "{column}" = CASE WHEN loaded."absent" THEN NULL ELSE loaded."wording" END',
+            f"DROP TABLE {staging}",
+        ]
+
+    def transaction(self, statements: Sequence[str]) -> None:
+        """Run all of the statements or none."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
-    def read(self, name: str, split_by: str) -> DataFrame:
-        """The whole table, fetched in parallel by ranges of the integer column `split_by`."""
+    def read(self, name: str, split_by: str | None = None) -> DataFrame:
+        """The whole table, fetched in parallel by ranges of the integer column `split_by` if it has one."""
+        reader = self._reader().option("dbtable", name)
+        if split_by is None:
+            return reader.load()
         low, high = self.query(f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}').first()
         ranges = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
-        return self._reader().options(dbtable=name, numPartitions=self.connections, **ranges).load()
+        return reader.options(numPartitions=self.connections, **ranges).load()
+
+    def rows_with(self, name: str, texts: Mapping[str, str]) -> DataFrame:
+        """The rows whose columns hold exactly these texts. Spark quotes the values and the database selects."""
+        terminated = self._dialect.terminated_text
+        exact = (terminated.format(f'"{column}"') + f' AS "{column}_terminated"' for column in texts)
+        rows = self.query(f"SELECT stored.*, {', '.join(exact)} FROM {name} stored")
+        for column, text in texts.items():
+            rows = rows.where((F.col(column) == text) & (F.col(f"{column}_terminated") == f"{text}."))
+        return rows.drop(*(f"{column}_terminated" for column in texts))
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
@@ -107,6 +138,22 @@ class Database:
         found = self.query(f'SELECT DISTINCT {terminated} AS "terminated" FROM {name}')
         return found.select(F.left("terminated", F.length("terminated") - 1).alias(column))
 
+    def _load(self, staging: str, rows: DataFrame) -> str:
+        """Fill a new table `staging` with exactly `rows`.
+
+        Each task commits its rows once, but one that is lost just after its commit runs
+        again. The row count shows that, and the load is then repeated from the start.
+        """
+        expected, text_types = self._measure(rows)
+        writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_TRIP)
+        if text_types:
+            writer = writer.option("createTableColumnTypes", text_types)
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.jdbc(self.url, staging, "overwrite", self.options)
+            if self.query(f"SELECT COUNT(*) AS loaded FROM {staging}").first()[0] == expected:
+                return staging
+        raise RuntimeError(f"{staging} did not get exactly {expected} rows; the served tables are unchanged")
+
     def _measure(self, rows: DataFrame) -> tuple[int, str]:
         """The row count, and VARCHAR types wide enough for the text columns that can have one."""
         texts = [name for name, type_ in rows.dtypes if type_ == "string"]
@@ -129,16 +176,6 @@ class Database:
             properties.setProperty(key, value)
         return jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
-    def _transaction(self, statements: list[str]) -> None:
-        with closing(self._connect()) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
 
 def configured_database(spark: SparkSession) -> Database | None:
     """The database that the session's settings name, if any."""

@@ -1,10 +1,11 @@
 """The serving database, played by an embedded one that only this process sees."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from procedure_costs.sources.database import PASSWORD_VARIABLE, SETTINGS_PREFIX, configured_database, serving_database
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows, rows_read, setting
 
 CODES = ["a", "a", "A", "a ", "a.", "", " ", "00501", "é\N{SLIGHTLY SMILING FACE}"]
 
@@ -31,6 +32,27 @@ def test_codes_that_differ_at_all_stay_distinct(spark, database, codes):
     assert_same_rows(database.distinct_texts("codes", "code"), [(code,) for code in set(codes)])
 
 
+def test_the_database_selects_by_exact_text(spark, database):
+    codes = [*CODES, "x' OR '1'='1", "%"]
+    database.replace("codes", spark.createDataFrame(enumerate(codes), "id long, code string"))
+    for wanted in ("a", "a ", "", "x' OR '1'='1", "%", "_"):
+        found = database.rows_with("codes", {"code": wanted})
+        assert_same_rows(found, [row for row in enumerate(codes) if row[1] == wanted])
+    assert rows_read(spark, database.rows_with("codes", {"code": "a"}).collect) == 2
+
+
+def test_texts_are_set_by_exact_key_all_or_nothing(spark, database):
+    def setting_texts(*pairs):
+        return database.setting_texts("codes", "code", "text", spark.createDataFrame(pairs, "key string, text string"))
+
+    database.replace("codes", spark.createDataFrame([("a",), ("a",), ("a ",), ("A",), ("b",)], "code string"))
+    database.transaction(setting_texts(("a", "x" * 40_000), ("A", ""), ("b", "old"), (None, "blank")))
+    database.transaction(setting_texts(("b", None)))
+    with pytest.raises(Py4JJavaError):
+        database.transaction([*setting_texts(("a", "never")), "DROP TABLE absent"])
+    assert_same_rows(database.read("codes"), [*[("a", "x" * 40_000)] * 2, ("a ", None), ("A", ""), ("b", None)])
+
+
 def test_rows_committed_twice_never_reach_the_table(spark, database, monkeypatch):
     jdbc, loads = DataFrameWriter.jdbc, []
 

@@ -1,12 +1,14 @@
 """Deliveries give the same claims and prices however they are batched, repeated or interrupted."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from procedure_costs.plans import outputs
 from procedure_costs.plans.deliveries import apply_deliveries, read_new_deliveries, refresh_prices, start_claims_table
 from procedure_costs.plans.descriptions import update_stored_descriptions
 from procedure_costs.plans.prices import build_price_table
-from tests.support import CLAIM_HEADER, assert_same_rows, claim, claim_line, stopping_before, table
+from procedure_costs.sources.tables import Warehouse
+from tests.support import CLAIM_HEADER, assert_same_rows, claim, claim_line, rows_read, setting, stopping_before, table
 
 CLAIMS = [
     claim(101, npi=1, street="Untouched"),
@@ -77,6 +79,33 @@ def test_files_may_land_one_at_a_time_in_any_order(out, tmp_path, code_list, arr
     assert_same_rows(applied, [(f"batch [x] {name}",) for name in FILES])
 
 
+def test_files_of_one_name_in_subfolders_each_keep_their_own_layout(out, tmp_path, code_list):
+    for day, (name, order) in enumerate([("1.csv", 1), ("2.csv", -1)]):
+        folder = tmp_path / "landing" / f"day={day}"
+        folder.mkdir(parents=True)
+        reordered = (",".join(line.split(",")[::order]) for line in [CLAIM_HEADER, *FILES[name]])
+        (folder / "claims.csv").write_text("\n".join(reordered))
+        assert apply_deliveries(out, read_new_deliveries(out, str(folder.parent))).report == {"applied_files": 1}
+    assert_final(refresh_prices(out, code_list).rows)
+
+
+def test_a_one_line_delivery_reads_a_small_part_of_the_claims(spark, tmp_path, code_list):
+    out, size, number = Warehouse(spark, str(tmp_path / "large")), 60_000, F.col("id") * 7_919 % 20_000
+    spread = {"src_order": F.col("id"), "rndrng_npi": number, "rndrng_prvdr_st1": F.md5(number.cast("string"))}
+    claims = table(spark, "claims", [claim(0)]).crossJoin(spark.range(size)).withColumns(spread)
+    claims.withColumn("rndrng_prvdr_zip5", number.cast("string")).drop("id").write.parquet(str(tmp_path / "many"))
+
+    def deliver(npi):
+        lines = [(2 * npi, f"{npi}.csv", CLAIM_HEADER), (2 * npi + 1, f"{npi}.csv", claim_line(npi=npi, street=npi))]
+        apply_deliveries(out, table(spark, "claim_csv_lines", lines))
+        assert refresh_prices(out, code_list).report == {"inserted": 1, "updated": 0, "deleted": 1}
+
+    with setting(spark, "parquet.page.row.count.limit", "500"):
+        build_price_table(out, start_claims_table(out, str(tmp_path / "many")).read(), code_list)
+        deliver(5)
+    assert rows_read(spark, lambda: deliver(12_345)) < size / 10
+
+
 def test_a_refresh_cleans_by_the_rules_that_the_table_was_built_with(spark, out, lines):
     listed = table(spark, "code_list", [(1, "X1", None)])
     build_price_table(out, out.table(outputs.CLAIMS).read(), listed, code_filter="keep")

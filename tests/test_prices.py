@@ -1,9 +1,11 @@
 """Cleaning, the price table and lookups, on examples worked out by hand."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from procedure_costs.operators.cleaning import clean_claims
 from procedure_costs.plans import outputs
+from procedure_costs.plans.descriptions import update_stored_descriptions
 from procedure_costs.plans.prices import build_price_table, load_claim_files, quarantine_dropped_claims
 from procedure_costs.plans.serving import lookup_price
 from procedure_costs.schemas import InputError
@@ -53,6 +55,15 @@ def test_a_lookup_reaches_the_scan(spark, out, claims, code_list):
     assert "rndrng_prvdr_city" not in plan and "Exchange" not in plan
 
 
+def test_each_price_file_holds_one_range_of_zips_also_once_described(spark, out, code_list, many_partitions):
+    claims = table(spark, "claims", [claim(n, street=f"{n} St", zip_code=str(n * 37 % 400)) for n in range(400)])
+    built = build_price_table(out, claims, code_list).rows
+    described = update_stored_descriptions(out.table(outputs.PRICES), spark.sql("SELECT 'X1' hcpcs_cd, 'A' descr")).rows
+    for stored in (built, described):
+        files = [pq.read_table(file)["rndrng_prvdr_zip5"].to_pylist() for file in sorted(stored.inputFiles())]
+        assert len(files) > 1 and sum(files, []) == [f"{number:05d}" for number in range(400)]
+
+
 @pytest.mark.parametrize("strict_zip", [False, True])
 def test_zip_rules(spark, code_list, strict_zip):
     kept = {"2139": "02139", " 501\t": "00501", "123456789": "123456789", "K1A": "00K1A", "-12": "-0012"}
@@ -85,3 +96,5 @@ def test_the_loader_counts_the_lines_of_every_file(spark, out):
     result = load_claim_files(out, table(spark, "claim_csv_lines", [(n, *line) for n, line in enumerate(lines)]))
     assert result.report == {"files": 2, "loaded_lines": 1, "rejected_lines": 1}
     assert_same_rows(out.table(outputs.CLAIM_FILE_COUNTS).read(), [("a", 4, 1, 1), ("b", 1, 0, 0)])
+    stored_once = result.rows.inputFiles() + out.table(outputs.REJECTED_LINES).read().inputFiles()
+    assert all(outputs.PARSED_LINES in file for file in stored_once)

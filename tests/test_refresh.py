@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from procedure_costs.plans import outputs
-from procedure_costs.plans.refresh import INPUT_KINDS, JOBS, full_refresh
+from procedure_costs.plans.prices import build_price_table
+from procedure_costs.plans.refresh import INPUT_KINDS, full_refresh
 from procedure_costs.schemas import InputError
-from tests.support import arrow_table, assert_same_rows, claim, stopping_before
+from tests.support import arrow_table, assert_same_rows, claim, stopping_before, table
 
 
 @pytest.fixture
@@ -33,5 +34,21 @@ def test_finished_jobs_are_redone_only_when_an_input_changes(out, paths):
 
     pq.write_table(arrow_table("claims", [claim(1)]), paths["claims"])
     renewed = full_refresh(out, paths)
-    assert len(renewed.report["jobs_run"]) == len(JOBS)
+    assert renewed.report == {"jobs_run": ["build_price_table", "reconcile_descriptions"]}
     assert (outputs.PRICES, 1, 0) in renewed.rows.collect()
+
+    pq.write_table(arrow_table("abbreviations", [(1, "w/o", "without")]), paths["abbreviations"])
+    assert full_refresh(out, paths).report == {"jobs_run": ["build_code_dictionary"]}
+
+
+def test_prices_stay_described_through_other_jobs_and_stops(spark, out, paths):
+    pq.write_table(arrow_table("claims", [claim(1)]), paths["claims"])
+    pq.write_table(arrow_table("code_catalog", [(1, "X1", "Visit", None)]), paths["code_catalog"])
+    first = full_refresh(out, paths).rows.collect()
+    build_price_table(out, table(spark, "claims", []), table(spark, "code_list", []))
+    assert_same_rows(full_refresh(out, paths).rows, first)
+
+    pq.write_table(arrow_table("claims", [claim(1), claim(2, street="2 Oak St")]), paths["claims"])
+    with stopping_before(outputs.MERGED):
+        full_refresh(out, paths)
+    assert_same_rows(out.table(outputs.PRICES).read().select("hcpcs_description"), [("Visit",)])

@@ -8,10 +8,11 @@ from collections import Counter
 import pytest
 
 from procedure_costs.plans import outputs
-from procedure_costs.plans.descriptions import generate_descriptions
+from procedure_costs.plans.asking import ask_once
+from procedure_costs.plans.descriptions import complete_descriptions, generate_descriptions
 from procedure_costs.plans.locations import Geocoder, resolve_places
 from procedure_costs.sources.tables import Table
-from tests.support import Stop, assert_same_rows, table
+from tests.support import Stop, assert_same_rows, rows_read, stopping_before, table
 
 
 class CallLog:
@@ -81,9 +82,10 @@ def test_replies_stored_before_a_stop_are_not_paid_for_again(out, prices, catalo
     service = log.around(lambda request: json.dumps(dict.fromkeys(request.codes, "text")), lambda r: r.batch_no)
     append = Table.append
 
-    def append_then_stop(*arguments):
-        append(*arguments)
-        raise Stop
+    def append_then_stop(stored, *arguments):
+        append(stored, *arguments)
+        if stored == out.table(outputs.SERVICE_REPLIES):
+            raise Stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, "append", append_then_stop)
@@ -94,6 +96,46 @@ def test_replies_stored_before_a_stop_are_not_paid_for_again(out, prices, catalo
     assert log.counts() == dict.fromkeys(range(5), 1)
 
 
+def test_one_new_code_costs_one_call(spark, out, prices, catalog, log):
+    service = log.around(lambda request: json.dumps(dict.fromkeys(request.codes, "text")), lambda r: len(r.codes))
+    generate_descriptions(out, prices, catalog, service)
+    result = generate_descriptions(out, prices.union(spark.sql("SELECT '!first'")), catalog, service)
+    assert result.rows.where("status = 'described'").count() == 451
+    assert log.counts() == {100: 4, 50: 1, 1: 1}
+
+
+def test_rounds_ask_only_for_what_is_still_undescribed_and_resume_after_a_stop(spark, out, log):
+    def forgetful(request):
+        if request.batch_no == 1:
+            raise TimeoutError("no reply")
+        return json.dumps({"A": None, request.codes[0]: f"About {request.codes[0]}"})
+
+    def complete(*codes, **options):
+        prices = spark.createDataFrame([(code,) for code in codes], "hcpcs_cd string")
+        return complete_descriptions(out, prices, catalog, service, **options).rows
+
+    service = log.around(forgetful, lambda request: f"{request.batch_no}:{''.join(request.codes)}")
+    catalog = table(spark, "code_catalog", [(1, "K", None, ""), (2, "B", None, None), (3, None, "blank", None)])
+    earlier = table(spark, "description_replies", [(7, ["A"], '{"A": "Old", "C": null, "Z": "Unpriced"}')])
+    with stopping_before(outputs.GENERATED_JSON):
+        complete(*"ABCDK", earlier_replies=earlier)
+    expected = [("B", 1, 0, "described", "About B"), ("C", 3, 2, "described", "About C"), ("D", 3, 2, "left_out", None)]
+    assert_same_rows(complete(*"ABCDK", earlier_replies=earlier), expected)
+    assert_same_rows(complete(*"ABCDKN", rounds=1), [("D", 1, 3, "described", "About D"), ("N", 1, 3, "left_out", None)])
+    assert log.counts() == {"0:BCD": 1, "1:CD": 1, "2:CD": 1, "3:DN": 1}
+    stored = [("A", "Old"), ("Z", "Unpriced"), *((code, f"About {code}") for code in "BCD")]
+    assert_same_rows(out.table(outputs.GENERATED).read(), stored)
+
+
+def test_each_slice_of_calls_reads_only_its_own_questions(spark, out):
+    def ask_all():
+        return ask_once(out.table("log"), spark.range(1_000), "id", lambda q: q.selectExpr("id", "string(NULL) error"), 100)
+
+    # One pass each to store, count, deal and ask, however many slices there are.
+    assert rows_read(spark, ask_all) == 4 * 1_000
+    assert_same_rows(ask_all(), spark.range(1_000))
+
+
 def test_each_place_is_asked_once_and_a_zip_only_after_a_miss(spark, out, log):
     known = {"1 Elm St, 10001": (1, 2), "10001": (9, 9), "20002": (3.5, 4.5), "3 Ash St, 30003": (95, 0)}
     places = [("1 Elm St", "10001")] * 2 + [("2 Oak St", "20002"), ("3 Ash St", "30003"), (None, "30003"), ("", None)]
