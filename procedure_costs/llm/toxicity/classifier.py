@@ -36,7 +36,7 @@ def fit_classifier(found: TermCounts, targets: np.ndarray) -> LinearClassifier:
     every score is one half.
     """
     lengths, everywhere = np.log1p(found.words_per_text), np.arange(len(targets))
-    usual_length = lengths.sum() / max(len(lengths), 1)
+    usual_length = float(lengths.sum()) / max(len(lengths), 1)
     by_term = np.argsort(found.terms, kind="stable")
     ends = np.searchsorted(found.terms[by_term], np.arange(len(found.vocabulary)), side="right")
     features = [(everywhere, np.ones(len(targets))), (everywhere, lengths - usual_length)]

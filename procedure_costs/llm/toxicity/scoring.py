@@ -20,8 +20,11 @@ from procedure_costs.llm.workers import text_slices
 SAMPLE_SIZE = 10_000
 VOCABULARY_SIZE = 2_000
 
-# Targets are summed in thousandths, since whole numbers add up alike in any order.
-_TARGET_UNITS = 1000
+# A text counts fully for a term that makes up this share of its words, and in proportion below that.
+_PROMINENT_SHARE = 0.01
+
+# Texts are counted in thousandths, since whole numbers add up alike in any order.
+_UNITS = 1000
 _ALL_TERMS_SLICE_BYTES = 1 << 20
 
 
@@ -59,7 +62,9 @@ def train_toxicity_model(
     with releasing_shuffles(docs.sparkSession), materialized(_sample(texts, known, sample_size)) as sample:
         labelled = sample.where(F.col("target").isNotNull())
         voters = Voters({**lexicons, **mine_lexicons(*_examples(labelled, _telling_terms(labelled)))}, patterns)
-        label_model = fit_label_model(*_tally_votes(texts, known, voters))
+        votes, given, counts = _tally_votes(texts, known, voters)
+        # Without these anchors the hidden label could come to mean one language or style of abuse.
+        label_model = fit_label_model(votes, np.where(np.isnan(given) & voters.are_emphatic(votes), 1, given), counts)
         with materialized(_with_posteriors(sample, voters, label_model)) as taught:
             vocabulary = list(dict.fromkeys(_telling_terms(taught) + voters.vocabulary.to_pylist()))
             return ToxicityModel(voters, label_model, fit_classifier(*_examples(taught, vocabulary)))
@@ -106,16 +111,18 @@ def _telling_terms(sample: DataFrame) -> list[str]:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _ALL_TERMS_SLICE_BYTES):
             found = count_terms(batch["text"])
-            units = np.bincount(found.terms, batch["units"].to_numpy()[found.texts]).astype(np.int64)
-            yield pa.record_batch({"term": found.vocabulary, "texts": np.bincount(found.terms), "units": units})
-
-    sample = sample.select("text", F.round(F.col("target") * _TARGET_UNITS).cast("bigint").alias("units"))
-    all_texts, all_units = sample.agg(F.count("*"), F.sum("units")).first()
-    usual = ((all_units or 0) / _TARGET_UNITS + 0.5) / (all_texts + 1)
-    rate = (F.sum("units") / _TARGET_UNITS + usual) / (F.sum("texts") + 1)
-    surprise = F.sum("texts") * (rate * F.log(rate / usual) + (1 - rate) * F.log((1 - rate) / (1 - usual)))
+            weights = np.minimum(found.shares / _PROMINENT_SHARE, 1) * _UNITS
+            toxic = weights * batch["target"].to_numpy()[found.texts]
+            sums = (np.bincount(found.terms, each).astype(np.int64) for each in (None, weights.round(), toxic.round()))
+            yield pa.record_batch([found.vocabulary, *sums], ["term", "texts", "weight", "toxic"])
+
+    all_texts, all_toxic = sample.agg(F.count("*"), F.sum(F.round(F.col("target") * _UNITS))).first()
+    usual = ((all_toxic or 0) / _UNITS + 0.5) / (all_texts + 1)
+    weight = F.sum("weight") / _UNITS
+    rate = (F.sum("toxic") / _UNITS + usual) / (weight + 1)
+    surprise = weight * (rate * F.log(rate / usual) + (1 - rate) * F.log((1 - rate) / (1 - usual)))
     ranked = (
-        sample.mapInArrow(tally, "term string, texts bigint, units bigint")
+        sample.mapInArrow(tally, "term string, texts bigint, weight bigint, toxic bigint")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), rate.alias("rate"), surprise.alias("surprise"))
         .where((F.col("texts") > 1) & (F.col("rate") > usual**0.5))

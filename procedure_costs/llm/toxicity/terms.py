@@ -18,6 +18,11 @@ class TermCounts(NamedTuple):
     vocabulary: pa.Array
     words_per_text: np.ndarray
 
+    @property
+    def shares(self) -> np.ndarray:
+        """Each count as a share of its text's words."""
+        return self.counts / self.words_per_text[self.texts]
+
     def weighted_sums(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of `values`, which has one number per entry of the matrix."""
         return np.bincount(self.texts, values, len(self.words_per_text))

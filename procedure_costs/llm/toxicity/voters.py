@@ -51,22 +51,29 @@ class Voters:
         votes += [pc.match_substring_regex(texts, pattern) for pattern in self._patterns]
         return np.column_stack(votes)
 
+    def are_emphatic(self, votes: np.ndarray) -> np.ndarray:
+        """For each row of votes, whether a lexicon is used insistently and another one is too, or a pattern fires."""
+        by_lexicon, by_pattern = np.split(votes, [2 * len(self._members)], axis=1)
+        return by_lexicon[:, 1::2].sum(axis=1) + by_pattern.any(axis=1) >= 2
+
 
 def mine_lexicons(found: TermCounts, labels: np.ndarray) -> dict[str, list[str]]:
     """A lexicon of whole words, and one per stem length, each a greedy cover of the texts labelled 1.
 
-    Covering passes over the many terms that merely happen to stand in texts already explained.
+    A term covers only texts in which it is more than a passing mention. Covering passes over
+    the many terms that merely happen to stand in texts already explained.
     """
     vocabulary, lexicons = found.vocabulary.to_pylist(), {}
     lengths = np.array([stem_length(term) for term in vocabulary])
+    texts, terms = (numbers[found.shares >= _INSISTENT_SHARE] for numbers in (found.texts, found.terms))
     for length in (0, *STEM_LENGTHS):
         lexicon, worth = [], 2 * labels - 1
         while vocabulary and len(lexicon) < _TERMS_PER_LEXICON:
-            gains = np.bincount(found.terms, worth[found.texts], len(vocabulary)) * (lengths == length)
+            gains = np.bincount(terms, worth[texts], len(vocabulary)) * (lengths == length)
             if gains.max() < _LEAST_GAIN:
                 break
             lexicon.append(vocabulary[gains.argmax()])
-            covered = found.texts[found.terms == gains.argmax()]
+            covered = texts[terms == gains.argmax()]
             worth[covered] = np.minimum(worth[covered], 0)
         lexicons[f"mined_stems_{length}" if length else "mined_words"] = lexicon
     return lexicons
