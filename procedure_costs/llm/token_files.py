@@ -7,16 +7,13 @@ a stopped job never leaves a corpus that reads as half written.
 """
 
 import json
-import re
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterator
 from itertools import batched, chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +88,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: in
 
 def _write_files(documents: Iterator[tuple], folder: str, id_type: str, most_tokens: int) -> Iterator[pa.RecordBatch]:
     """Write one task's documents under names that no other attempt uses, and describe each file."""
-    system, path = _locate(folder)
+    system, path = filesystem.for_workers(folder)
     system.create_dir(path)
     task = TaskContext.get().partitionId()
     for number, first in enumerate(documents):
@@ -117,7 +114,7 @@ def _write_files(documents: Iterator[tuple], folder: str, id_type: str, most_tok
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str, wanted: list[int] | None) -> Iterator[pa.RecordBatch]:
-    system, path = _locate(folder)
+    system, path = filesystem.for_workers(folder)
     for name, first_id, last_id, start in rows_of(batches):
         if wanted is None:
             with system.open_input_file(f"{path}/{name}") as stream:
@@ -140,8 +137,3 @@ def _read_documents(reader: SeekableReader, start: int, wanted: set[int] | None)
                 "ids": [np.frombuffer(reader.frame(frame), id_type).astype(ID_TYPE).tobytes() for frame in some],
             }
         )
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path, which has no escapes and may say s3a for s3."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
