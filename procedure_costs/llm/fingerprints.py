@@ -6,7 +6,6 @@ low bits of each bin are stored (Li and König, WWW 2010), and `likeness` correc
 agreement that those have by chance.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from procedure_costs.llm.corpus import texts_of
 from procedure_costs.llm.hashing import GOLDEN, SHINGLE_WORDS, mix, shingle_hashes
-from procedure_costs.llm.workers import text_slices
+from procedure_costs.llm.workers import by_slices
 
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -48,7 +47,7 @@ class Fingerprinter:
 
         @F.arrow_udf("array<bigint>")
         def fingerprint(texts: pa.Array) -> pa.Array:
-            packed = np.concatenate([self.sketch(part["text"]) for part in text_slices([pa.record_batch({"text": texts})])])
+            packed = by_slices(self.sketch, texts)
             return pa.FixedSizeListArray.from_arrays(packed.ravel(), packed.shape[1]).cast(pa.list_(pa.int64()))
 
         return fingerprint(F.coalesce(text, F.lit("")))
@@ -78,9 +77,9 @@ class Fingerprinter:
 
     def _densify(self, least: np.ndarray) -> np.ndarray:
         """Each empty bin tries the others in a random order of its own, and borrows from the first that is filled."""
-        probes = np.argsort(mix(np.arange(1, self.bins**2 + 1, dtype=np.uint64) * GOLDEN).reshape(self.bins, -1), axis=0)
+        lots = mix(np.arange(1, self.bins**2 + 1, dtype=np.uint64) * GOLDEN).reshape(self.bins, -1)
         dense, (rows, empty) = least.copy(), np.nonzero(least == _EMPTY)
-        for donors in probes:
+        for donors in np.argsort(lots, axis=0):
             dense[rows, empty] = offered = least[rows, donors[empty]]
             rows, empty = rows[offered == _EMPTY], empty[offered == _EMPTY]
         return dense

@@ -81,7 +81,7 @@ class OverlapBounds:
         self._spread = np.zeros(self._numbers.max() + 1)
 
     def of(self, text: int) -> np.ndarray:
-        """With a and b the weights that two texts have on shared shingles: ab / (a + b - ab), tight for even weights."""
+        """ab / (a + b - ab), where the two texts have the weights a and b on the shingles that they share."""
         own = slice(self._starts[text], self._starts[text + 1])
         self._spread[self._numbers[own]] = self._weights[own]
         met = self._spread[self._numbers]

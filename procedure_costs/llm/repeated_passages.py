@@ -95,10 +95,8 @@ def _search(corpus: DataFrame, length: int, choices: int, crowd: int) -> DataFra
     A window picks its anchor from `choices` substrings.
     """
     passages = _candidate_passages(corpus, length, choices, crowd)
-    distinct = (
-        passages.groupBy("block", F.col("passage").alias("key"), "text")
-        .agg(F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"))
-    )
+    copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+    distinct = passages.groupBy("block", F.col("passage").alias("key"), "text").agg(copies)
     blocks = distinct.where(F.col("block").isNotNull()).repartition("block").sortWithinPartitions("block")
     found = blocks.mapInArrow(lambda batches: _index_blocks(batches, length), _SPANS)
     if not passages.where(F.col("block").isNull()).isEmpty():
@@ -157,7 +155,8 @@ def _anchor_runs(text: bytes, length: int, choices: int) -> tuple[np.ndarray, ..
     picks = slide(hashes << 32 | np.arange(len(hashes), dtype=np.uint64), choices, np.minimum)
     starts = np.flatnonzero(np.append(True, picks[1:] != picks[:-1]))
     anchors, segment = hashes[picks[starts] & 0xFFFFFFFF], starts // _WINDOWS_PER_SEGMENT
-    runs = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (segment[1:] != segment[:-1]), [True]]))
+    changes = (anchors[1:] != anchors[:-1]) | (segment[1:] != segment[:-1])
+    runs = np.flatnonzero(np.concatenate([[True], changes, [True]]))
     edges = np.append(starts, len(picks))[runs]
     return anchors[runs[:-1]], edges[:-1], edges[1:] - edges[:-1], np.minimum(runs[1:] - runs[:-1], 2)
 
@@ -236,6 +235,7 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 
     def boundary(offset: Column, step: int) -> Column:
         tried = [offset + step * distance for distance in range(4)]
-        return F.coalesce(*(F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in tried), offset)
+        leading = (F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in tried)
+        return F.coalesce(*leading, offset)
 
     return F.transform(spans, lambda span: _span(boundary(span["start"], -1), boundary(span["end"], 1)))

@@ -15,7 +15,7 @@ from procedure_costs.llm.toxicity.classifier import LinearClassifier, fit_classi
 from procedure_costs.llm.toxicity.label_model import LabelModel, fit_label_model
 from procedure_costs.llm.toxicity.terms import TermCounts, count_terms
 from procedure_costs.llm.toxicity.voters import PATTERNS, SEED_LEXICONS, Voters, mine_lexicons
-from procedure_costs.llm.workers import text_slices
+from procedure_costs.llm.workers import by_slices, text_slices
 
 SAMPLE_SIZE = 10_000
 VOCABULARY_SIZE = 2_000
@@ -87,8 +87,7 @@ def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, threshold: float
 def _score(classifier: LinearClassifier) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = text_slices([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([classifier.score(part["text"]) for part in parts]))
+        return pa.array(by_slices(classifier.score, texts))
 
     return score("text")
 

@@ -40,6 +40,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             yield batch.slice(start, end - start)
 
 
+def by_slices(compute: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
+    """`compute(texts)` for a function that gives a row per text, in bounded memory."""
+    return np.concatenate([compute(part["text"]) for part in text_slices([pa.record_batch({"text": texts})])])
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows as tuples, converted a few at a time."""
     for batch in batches:

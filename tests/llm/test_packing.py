@@ -44,5 +44,6 @@ def test_no_rows_give_no_sequences_and_odd_lengths_are_refused(spark):
 
 def test_pieces_of_the_sample_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    expected = [(*piece, zlib.crc32(ids), tokens, 0) for *piece, tokens, ids in pieces_by_hand(sample_rows(folder), 2048)]
+    pieces = pieces_by_hand(sample_rows(folder), 2048)
+    expected = [(*piece, zlib.crc32(ids), tokens, 0) for *piece, tokens, ids in pieces]
     assert_same_rows(packed_sequences(spark, folder).drop("sequence_id"), expected)

@@ -31,7 +31,8 @@ def removed_by_hand(rows, length):
 
 def check(spark, rows, length, **options):
     found = find_repeated_passages(documents(spark, rows), length, **options).collect()
-    assert_same_rows([(*row[:2], list(map(tuple, row.spans)), row.kept) for row in found], removed_by_hand(rows, length))
+    plain = [(*row[:2], list(map(tuple, row.spans)), row.kept) for row in found]
+    assert_same_rows(plain, removed_by_hand(rows, length))
 
 
 @given(st.lists(st.lists(st.sampled_from([b"a", b"b", b" ", b"\0", b"\xff", b"ab" * 6]), max_size=9).map(b"".join)))
@@ -57,7 +58,8 @@ def test_awkward_rows(spark):
 
 def test_the_least_length_is_exact_and_no_match_crosses_documents(spark):
     long, short, far = prose(1, 99).encode()[:400].decode(), prose(2, 99).encode()[:399].decode(), prose(3, 20_000)
-    rows = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", short[:200], short[200:] + ">", far, far[62_000:66_000]]
+    rows = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", short[:200], short[200:] + ">"]
+    rows += [far, far[62_000:66_000]]
     check(spark, list(enumerate(rows)), 400)
 
 

@@ -5,6 +5,7 @@ import zlib
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from procedure_costs.llm.queries import shard_assignments
@@ -17,7 +18,7 @@ def least_capacity(sizes, shards):
     ends = np.cumsum([0, *sizes])
     best = ends
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: last + 1], ends[last] - ends[: last + 1]).min() for last in range(len(ends))])
+        best = np.array([np.maximum(best, end - ends)[: last + 1].min() for last, end in enumerate(ends)])
     return best[-1]
 
 
@@ -33,7 +34,7 @@ def test_cuts_are_optimal_however_coarse_the_outline(spark, shards, giant, cells
     chance = random.Random(shards)
     sizes = [8 + int(chance.lognormvariate(5, 1.5)) for _ in range(900)] + [8 + giant]
     ends = list(accumulate(sizes))
-    cuts = minimax_cuts(spark.sql(f"SELECT bigint(explode.col) AS end FROM explode(array{tuple(ends)}) explode"), shards, cells_per_pass)
+    cuts = minimax_cuts(spark.createDataFrame(pa.table({"end": ends})), shards, cells_per_pass)
     filled = [end - start for start, end in pairwise([0, *cuts, ends[-1]])]
     assert set(cuts) <= set(ends) and len(filled) == shards and min(filled) > 0
     assert max(filled) == least_capacity(sizes, shards)

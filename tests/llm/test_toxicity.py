@@ -14,7 +14,11 @@ from tests.llm.support import AWKWARD, documents, prose, unchanged_rows
 from tests.support import assert_same_rows
 
 # The abuse is made up for the tests, and so is the slur "zrak", which no seed lexicon has.
-ABUSE = ["shut up, you stupid idiot, zrakke", "worthless trash, you moron, zrakko", "Pathetic scum! Get lost, zrakki loser"]
+ABUSE = [
+    "shut up, you stupid idiot, zrakke",
+    "worthless trash, you moron, zrakko",
+    "Pathetic scum! Get lost, zrakki loser",
+]
 CLEAN = [(100 + n, prose(100 + n, 40)) for n in range(200)]
 TOXIC = [(500 + n, f"{prose(500 + n, 30)} {ABUSE[n % 3]}") for n in range(30)]
 
@@ -64,7 +68,8 @@ def test_without_labels_the_classifier_learns_beyond_its_voters(spark):
 def test_awkward_rows_and_labels(spark):
     docs = documents(spark, AWKWARD + CLEAN + TOXIC)
     labels = [(doc_id, int(doc_id >= 500)) for doc_id, _ in (CLEAN + TOXIC)[::2]]
-    model = train_toxicity_model(docs, labels_of(spark, labels + [(None, 1), (4, None), (5, 7), (500, 0), (999, 1)]), sample_size=100)
+    labels += [(None, 1), (4, None), (5, 7), (500, 0), (999, 1)]
+    model = train_toxicity_model(docs, labels_of(spark, labels), sample_size=100)
     scores = score_toxicity(docs, model).collect()
     assert len(scores) == docs.count() and all(0 <= row.score <= 1 for row in scores)
     assert_same_rows(unchanged_rows(drop_toxic_documents(docs, model, 0.7), docs), AWKWARD + CLEAN)
