@@ -4,10 +4,12 @@ Each stage is a function of `(spark, docs, sf_dir)`, and all but the last return
 their input. `sf_dir` holds `documents.parquet` and `labels.parquet`.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procedure_costs.distributed.scratch import materialize, releasing_shuffles
+from procedure_costs.distributed.scratch import materialize, materialized, releasing_shuffles
 from procedure_costs.llm.exact_duplicates import drop_exact_duplicates
 from procedure_costs.llm.near_duplicates import drop_near_duplicates
 from procedure_costs.llm.queries import TOXIC_FROM, pack_for_training, read_documents, toxicity_model
@@ -56,9 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, each to its predecessor's result as written to the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the documents, each to its predecessor's result as written to the shared folder.
+
+    A stage's table is removed as soon as the next one is written.
+    """
+    *filters, (_, last) = STAGES
+    docs, stored = read_documents(spark, sf_dir), ExitStack()
     with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        for _, stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        with stored:
+            return materialize(last(spark, docs, sf_dir))
