@@ -286,5 +286,5 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(_query)
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
-    command.add_argument("--data", required=True, metavar="PATH", help="folder with each input as <kind>.parquet or raw")
+    command.add_argument("--data", required=True, metavar="PATH", help="folder of inputs, each named after its kind")
     return parser

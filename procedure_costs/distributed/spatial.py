@@ -50,7 +50,8 @@ def cover_radius(
         edge /= _PARTS_PER_EDGE
         if _total(reached, "points") <= budget or edge < _FINEST_EDGE_KM:
             return whole, _measure(reached.drop("points", "inside"), points, on, edge, radius_km)
-        whole[edge], searched = (reached.where(F.col("inside") == is_in).drop("points", "inside") for is_in in (True, False))
+        whole[edge] = reached.where("inside").drop("points", "inside")
+        searched = reached.where("NOT inside").drop("points", "inside")
 
 
 def nearest_candidates(

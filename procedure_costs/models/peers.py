@@ -59,7 +59,8 @@ def compare_with_peers(clean: DataFrame, members: DataFrame) -> DataFrame:
     compared = (
         balanced_join(charges, materialize(totals), group, hot_keys=hot_keys)
         .groupBy(NPI)
-        .agg(F.count("*").alias("compared_codes"), F.avg(charge).alias("own_charge"), F.avg(others).alias("peer_charge"))
+        .agg(F.count("*"), F.avg(charge), F.avg(others))
+        .toDF(NPI, "compared_codes", "own_charge", "peer_charge")
     )
     return (
         members.join(compared, NPI, "left")

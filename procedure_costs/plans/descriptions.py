@@ -32,7 +32,8 @@ def generate_descriptions(
     missing = _codes_in(_list_batches(out, catalog_ops.code_coverage(prices, catalog)))
     replies = Correspondence(out, service, **limits).replies_about(missing)
     outcomes = reply_ops.last_outcomes(replies).drop("attempts").join(missing, CODE, "left_semi")
-    return finished("generate_descriptions", outcomes, **quarantine_replies(out, reply_ops.parse_replies(replies)).report)
+    rejected = quarantine_replies(out, reply_ops.parse_replies(replies))
+    return finished("generate_descriptions", outcomes, **rejected.report)
 
 
 def complete_descriptions(

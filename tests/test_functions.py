@@ -97,7 +97,10 @@ def test_replies_with_numbers_are_judged_as_strictly(spark, insides):
 
 def test_numbers_keep_their_digits_and_nothing_is_too_long(spark):
     key, number = "k" * 60_000, "9" * 1_200
-    texts = [f'{{"{key}": "long", "b": null}}', f'{{"a": 1e999, "b": {number}, "a": [0.10, {{"c 1": true}}], "d": "\\n5"}}']
+    texts = [
+        f'{{"{key}": "long", "b": null}}',
+        f'{{"a": 1e999, "b": {number}, "a": [0.10, {{"c 1": true}}], "d": "\\n5"}}',
+    ]
     assert evaluate(spark, object_entries, texts) == [
         [(key, "long"), ("b", None)],
         [("a", "1e999"), ("b", number), ("a", '[0.10,{"c 1":true}]'), ("d", "\n5")],

@@ -121,15 +121,19 @@ def test_rounds_ask_only_for_what_is_still_undescribed_and_resume_after_a_stop(s
         complete(*"ABCDK", earlier_replies=earlier)
     expected = [("B", 1, 0, "described", "About B"), ("C", 3, 2, "described", "About C"), ("D", 3, 2, "left_out", None)]
     assert_same_rows(complete(*"ABCDK", earlier_replies=earlier), expected)
-    assert_same_rows(complete(*"ABCDKN", rounds=1), [("D", 1, 3, "described", "About D"), ("N", 1, 3, "left_out", None)])
+    later = complete(*"ABCDKN", rounds=1)
+    assert_same_rows(later, [("D", 1, 3, "described", "About D"), ("N", 1, 3, "left_out", None)])
     assert log.counts() == {"0:BCD": 1, "1:CD": 1, "2:CD": 1, "3:DN": 1}
     stored = [("A", "Old"), ("Z", "Unpriced"), *((code, f"About {code}") for code in "BCD")]
     assert_same_rows(out.table(outputs.GENERATED).read(), stored)
 
 
 def test_each_slice_of_calls_reads_only_its_own_questions(spark, out):
+    def answer(questions):
+        return questions.selectExpr("id", "string(NULL) AS error")
+
     def ask_all():
-        return ask_once(out.table("log"), spark.range(1_000), "id", lambda q: q.selectExpr("id", "string(NULL) error"), 100)
+        return ask_once(out.table("log"), spark.range(1_000), "id", answer, calls_per_write=100)
 
     # One pass each to store, count, deal and ask, however many slices there are.
     assert rows_read(spark, ask_all) == 4 * 1_000

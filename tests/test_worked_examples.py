@@ -42,14 +42,15 @@ def test_spellings_join_through_chains_but_not_across_house_numbers_or_zips(spar
     streets = ["1 Elm St", "1 Elm St", "1  elm st.", "1 Elm Str", "1 Elms Str", "2 Elm St", "1 Oak St"]
     claims = claims_of(*({"street": street} for street in streets), {"street": "1 Elm Str", "zip_code": "20002"})
     expected = [("10001", street, streets.count(street), "1 Elm St", 4) for street in streets[1:5]]
-    expected += [("10001", street, 1, street, 1) for street in streets[5:]] + [("20002", "1 Elm Str", 1, "1 Elm Str", 1)]
+    expected += [("10001", street, 1, street, 1) for street in streets[5:]]
+    expected += [("20002", "1 Elm Str", 1, "1 Elm Str", 1)]
     assert_same_rows(unify_street_spellings(table(spark, "claims", claims), final_edges), expected)
 
 
 @pytest.mark.parametrize("final_edges", [1_000, 0])
 def test_networks_join_through_shared_addresses_but_not_blank_ones(spark, final_edges):
     sites = [(7, "A"), (3, "A"), (3, "B"), (9, "B"), (9, "C"), (8, "C"), (4, "a"), (5, " "), (6, " "), (None, "a")]
-    addresses = table(spark, "provider_addresses", numbered(*((npi, street, "Ayr", "QB", "1") for npi, street in sites)))
+    addresses = table(spark, "provider_addresses", numbered(*((*site, "Ayr", "QB", "1") for site in sites)))
     expected = [(npi, 3, 4) for npi in (3, 7, 8, 9)] + [(npi, npi, 1) for npi in (4, 5, 6)]
     assert_same_rows(practice_networks(addresses, final_edges), expected)
 
@@ -160,7 +161,8 @@ def test_generated_descriptions_against_the_commonest_wording(run):
         claims=claims_of(*({"code": code, "description": text} for code, text in wordings)),
         description_replies=[(1, [], reply)],
     )
-    expected = [("A", "Knee scan", 3, 0.5, "supported"), ("B", "a", 2, 0.0, "doubtful"), ("C", None, 0, None, "unchecked")]
+    expected = [("A", "Knee scan", 3, 0.5, "supported"), ("B", "a", 2, 0.0, "doubtful")]
+    expected += [("C", None, 0, None, "unchecked")]
     assert_same_rows(found.drop("short_description"), expected)
 
 
@@ -178,13 +180,15 @@ def test_the_directory_takes_the_best_placed_address(run):
 
 def test_what_each_delivered_file_inserts_replaces_and_loses(run):
     files = {"a": [1, 2, 2, None], "b": [2], "c": []}
-    lines = [(name, line) for name, npis in files.items() for line in [CLAIM_HEADER, *(claim_line(npi=n) for n in npis)]]
+    lines = [(name, CLAIM_HEADER) for name in files]
+    lines += [(name, claim_line(npi=npi)) for name, npis in files.items() for npi in npis]
     found = run("delivery_file_effects", claims=claims_of({}, {}, {}), claim_csv_lines=numbered(*lines, ("c", "cut")))
     assert_same_rows(found, [("a", 0, 4, 1, 2, 1, 3, 2, 1), ("b", 0, 1, 0, 0, 1, 2, 0, 1), ("c", 1, *[0] * 7)])
 
 
 def test_a_provider_is_not_its_own_peer_however_much_it_charges(spark):
-    billed = [(1, "A", 10.0), (1, "A", 30.0), (2, "A", 40.0), (3, "A", 1e30), (1, "B", 5.0), (2, "B", 0.0), (4, "A", 7.0)]
+    billed = [(1, "A", 10.0), (1, "A", 30.0), (2, "A", 40.0), (3, "A", 1e30), (4, "A", 7.0)]
+    billed += [(1, "B", 5.0), (2, "B", 0.0)]
     claims = table(spark, "claims", claims_of(*({"npi": n, "code": c, "submitted": s} for n, c, s in billed)))
     members = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "rndrng_npi bigint, peer_group bigint")
     expected = [(1, 0, 1, 20.0, 5e29, 4e-29), (2, 0, 1, 40.0, 5e29, 8e-29), (3, 0, 1, 1e30, 30.0, 1e30 / 30)]
