@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 1 << 21
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, a null text being empty."""
@@ -20,6 +22,17 @@ def row_key() -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All `rows` whose `key` is in `wanted`, and few others, without a shuffle. A join must finish the selection.
+
+    The keys set bits in a broadcast filter of at most 2 ** 21 words, whatever their number. It
+    spares the join most texts until there are about a hundred million keys.
+    """
+    word, bit = F.pmod(F.xxhash64("key"), _FILTER_WORDS), F.expr("shiftleft(1L, hash(key))")
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(words), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def sha256(value: Column | str) -> Column:
     """The SHA-256 of a text's UTF-8, as 32 bytes."""
     return F.unhex(F.sha2(value, 256))

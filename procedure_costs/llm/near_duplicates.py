@@ -25,7 +25,7 @@ from procedure_costs.distributed.components import with_component
 from procedure_costs.distributed.joins import balanced_join, with_group_totals
 from procedure_costs.distributed.ordering import top_rows
 from procedure_costs.distributed.scratch import materialize, materialized, releasing_shuffles
-from procedure_costs.llm.corpus import row_key, texts_of, texts_with_rows
+from procedure_costs.llm.corpus import possibly_among, row_key, texts_of, texts_with_rows
 from procedure_costs.llm.hashing import GOLDEN, SHINGLE_WORDS, mix
 from procedure_costs.llm.probminhash import OverlapBounds, probability_jaccard, signatures, weighted_shingles
 from procedure_costs.llm.workers import rows_of, text_slices
@@ -109,7 +109,8 @@ def _classify(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
         )
         neighbours = _neighbourhoods(nodes, similarity)
         candidates = materialize(nodes.join(neighbours, "node", "left_semi").select("first.key", "node"))
-        with materialized(keyed.join(candidates, "key").dropDuplicates(["key"]).select("node", "text")) as fetched:
+        with_texts = possibly_among(keyed, candidates).join(candidates, "key").dropDuplicates(["key"])
+        with materialized(with_texts.select("node", "text")) as fetched:
             links = _verified_links(neighbours, fetched, similarity)
         labelled = materialize(with_component(nodes.select("content", "first", "copies", "node"), "node", links))
         classes = with_group_totals(labelled, "component", winner=F.min("first"), class_size=F.sum("copies")).select(
