@@ -3,22 +3,16 @@
 1. Documents with equal weighted shingles become one node, however many they are.
 2. Signatures are cut into bands. Nodes that share a band's bucket gather around that bucket's
    most central node, their pivot, so no pairs are listed.
-3. Each pivot's neighbourhood is verified in blocks of bounded size, which give back only enough
-   links to connect what belongs together. Where it takes several blocks, the nodes that did
-   not reach the pivot in their own are checked against all the others. No bucket is capped.
+3. Each pivot's neighbourhood is verified exactly, in blocks of bounded size. No bucket is capped.
 4. The classes are the connected components of the links.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate, batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.distributed.components import with_component
@@ -26,50 +20,15 @@ from procedure_costs.distributed.joins import balanced_join, with_group_totals
 from procedure_costs.distributed.ordering import top_rows
 from procedure_costs.distributed.scratch import materialize, materialized, releasing_shuffles
 from procedure_costs.llm.corpus import possibly_among, row_key, texts_of, texts_with_rows
-from procedure_costs.llm.hashing import GOLDEN, SHINGLE_WORDS, mix
-from procedure_costs.llm.probminhash import OverlapBounds, probability_jaccard, signatures, weighted_shingles
-from procedure_costs.llm.workers import rows_of, text_slices
+from procedure_costs.llm.hashing import GOLDEN, mix
+from procedure_costs.llm.probminhash import Similarity, signatures, weighted_shingles
+from procedure_costs.llm.verification import verified_links
+from procedure_costs.llm.workers import text_slices
 
-# A node's part in a tile: it looks for partners, it is only there to be found, or it is known to reach the pivot.
-_SEEKING, _SOUGHT, _SETTLED = range(3)
-
-_ROUNDING = 1e-9
 _SKETCH_BYTES = 1 << 19
-
-# What a node counts for in a block besides its shingles, so that a block of tiny texts is bounded too.
-_NODE_LOAD = 64
-
 _SKETCHES = "doc_id bigint, key binary, content binary, shingles bigint, buckets array<bigint>"
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how such pairs are searched for.
-
-    A pair is linked if the probability Jaccard similarity of its shingles of `words` words is at
-    least `threshold`. Banding overlooks a pair at the threshold with a probability of at most
-    `miss_rate`, and a closer pair far more rarely. `block_shingles` only sets the size of tasks.
-    """
-
-    threshold: float = 0.8
-    words: int = SHINGLE_WORDS
-    bands: int = 48
-    registers_per_band: int = 4
-    miss_rate: float = 1e-4
-    block_shingles: int = 1 << 16
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shared_bands < 1:
-            raise ValueError("The threshold must lie in (0, 1], with enough short bands to keep to miss_rate")
-
-    @property
-    def shared_bands(self) -> int:
-        """The number of bands that a linked pair shares at least, but for `miss_rate`."""
-        agree = self.threshold**self.registers_per_band
-        chances = (math.comb(self.bands, n) * agree**n * (1 - agree) ** (self.bands - n) for n in range(self.bands))
-        return sum(missed <= self.miss_rate for missed in accumulate(chances))
-
-
 def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: doc_id, class_id (the least doc_id of its class), class_size and `kept`.
 
@@ -111,7 +70,7 @@ def _classify(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
         candidates = materialize(nodes.join(neighbours, "node", "left_semi").select("first.key", "node"))
         with_texts = possibly_among(keyed, candidates).join(candidates, "key").dropDuplicates(["key"])
         with materialized(with_texts.select("node", "text")) as fetched:
-            links = _verified_links(neighbours, fetched, similarity)
+            links = verified_links(neighbours, fetched, similarity)
         labelled = materialize(with_component(nodes.select("content", "first", "copies", "node"), "node", links))
         classes = with_group_totals(labelled, "component", winner=F.min("first"), class_size=F.sum("copies")).select(
             "content", F.col("winner.doc_id").alias("class_id"), "class_size", F.col("winner.key").alias("kept_key")
@@ -120,7 +79,7 @@ def _classify(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """(pivot, node, shingles, blocks) such that two nodes that share enough bands have a pivot in common.
+    """(pivot, node, shingles) such that two nodes that share enough bands have a pivot in common.
 
     Such nodes also share a bucket other than the `shared_bands - 1` fullest of either. Each node
     therefore stays out of those, which empties the buckets that only boilerplate fills.
@@ -140,46 +99,8 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    around = balanced_join(entered, materialize(pivots), "bucket").select("pivot", "node", "shingles").distinct()
-    return materialize(with_group_totals(materialize(around), "pivot", blocks=_block_count(similarity)))
-
-
-def _verified_links(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (node, root) that connect all that is linked within any neighbourhood."""
-
-    def own_block(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count))
-
-    def all_blocks(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
-    def seated(members: DataFrame, row: Column, column: Column, role: Column) -> DataFrame:
-        return members.select("pivot", row.alias("row"), column.alias("column"), "node", role.alias("role"))
-
-    def verified(seats: DataFrame) -> DataFrame:
-        tile = ["pivot", "row", "column"]
-        tiles = seats.join(texts, "node").select(*seats.columns, "text").repartition(*tile).sortWithinPartitions(*tile)
-        links = tiles.mapInArrow(lambda batches: _link_tiles(batches, similarity), "pivot long, node long, root long")
-        return materialize(links)
-
-    is_pivot = F.col("node") == F.col("pivot")
-    home = F.when(is_pivot, all_blocks("blocks")).otherwise(F.array(own_block("blocks")))
-    within = verified(seated(neighbours, F.lit(0), F.explode(home), F.lit(_SEEKING)))
-
-    reached = within.where(F.col("root") == F.col("pivot")).select("pivot", "node", F.lit(_SETTLED).alias("role"))
-    spread = materialize(neighbours.where((F.col("blocks") > 1) & ~is_pivot).join(reached, ["pivot", "node"], "left"))
-    stray_blocks = materialize(spread.where(F.isnull("role")).groupBy("pivot").agg(_block_count(similarity).alias("rows")))
-    if stray_blocks.isEmpty():
-        return within.select("node", "root")
-    spread = balanced_join(spread, stray_blocks, "pivot")
-    strays = seated(spread.where(F.isnull("role")), own_block("rows"), F.explode(all_blocks("blocks")), F.lit(_SEEKING))
-    others = seated(spread, F.explode(all_blocks("rows")), own_block("blocks"), F.coalesce("role", F.lit(_SOUGHT)))
-    return within.union(verified(strays.union(others))).select("node", "root")
-
-
-def _block_count(similarity: Similarity) -> Column:
-    """An aggregate: the number of blocks that a group of nodes fills."""
-    return F.least(F.ceil(F.sum(F.col("shingles") + _NODE_LOAD) / similarity.block_shingles), F.count("*"))
+    around = balanced_join(entered, materialize(pivots), "bucket")
+    return materialize(around.select("pivot", "node", "shingles").distinct())
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -197,33 +118,3 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
                 "buckets": pa.FixedSizeListArray.from_arrays(buckets, similarity.bands).cast(pa.list_(pa.int64())),
             }
         )
-
-
-def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    tiles = groupby(rows_of(batches), itemgetter(0, 1, 2))
-    links = (
-        (pivot, node, root)
-        for (pivot, _, _), seats in tiles
-        for node, root in _link_tile(pivot, [seat[3:] for seat in seats], similarity)
-    )
-    for some in batched(links, 1 << 14):
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], ["pivot", "node", "root"])
-
-
-def _link_tile(pivot: int, seats: list[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Each linked node of a tile of (node, role, text) with the root of its component, the pivot being a root.
-
-    The pivot seeks first. Whatever reaches it need not seek, since all that does not will.
-    """
-    nodes, roles, texts = zip(*sorted(seats, key=lambda seat: (seat[0] != pivot, seat[0])))
-    shingles = weighted_shingles(pa.array(texts, pa.large_string()), similarity.words)
-    bounds, least = OverlapBounds(shingles), similarity.threshold - _ROUNDING
-    roots = np.where(np.array(roles) == _SETTLED, pivot, nodes)
-    for seeker, (node, role) in enumerate(zip(nodes, roles)):
-        if role != _SEEKING or (roots[seeker] == pivot and node != pivot):
-            continue
-        for other in np.flatnonzero((bounds.of(seeker) >= least) & (roots != roots[seeker])).tolist():
-            if roots[other] != roots[seeker] and probability_jaccard(shingles[seeker], shingles[other]) >= least:
-                stays, goes = sorted((roots[seeker], roots[other]), key=lambda root: root != pivot)
-                roots[roots == goes] = stays
-    return ((node, root) for node, role, root in zip(nodes, roles, roots.tolist()) if root != node and role != _SETTLED)

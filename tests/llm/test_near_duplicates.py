@@ -8,6 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from procedure_costs.llm import verification
 from procedure_costs.llm.near_duplicates import Similarity, drop_near_duplicates, mark_near_duplicates
 from procedure_costs.llm.probminhash import OverlapBounds, probability_jaccard, signatures, weighted_shingles
 from procedure_costs.llm.queries import near_duplicate_classes
@@ -76,6 +77,16 @@ def test_chains_crowds_and_boilerplate_in_blocks_of_any_size(spark, nothing_fits
     assert classes_found(marks) == classes_by_hand(rows)
 
 
+def test_pages_from_one_template_are_not_compared_block_by_block(spark, monkeypatch):
+    pages = [(number, f"{prose(0, 104)} {prose(number, 16 + number % 9)}") for number in range(1, 1_501)]
+    seats, verify = [], verification._verify
+    monkeypatch.setattr(verification, "_verify", lambda rows, *rest: seats.append(rows.count()) or verify(rows, *rest))
+    docs = documents(spark, [*pages, (0, f"{pages[6][1]} again")])
+    marks = mark_near_duplicates(docs, Similarity(block_shingles=2_000))
+    assert [members for members in classes_found(marks) if len(members) > 1] == [[0, 7]]
+    assert sum(seats) < 15 * len(pages)
+
+
 def test_awkward_rows(spark):
     docs = documents(spark, AWKWARD + [(10, "ONE"), (11, AWKWARD[-2][1] + " and more")])
     shared = mark_near_duplicates(docs).where("class_size > 1").groupBy("class_id", "class_size").count()
