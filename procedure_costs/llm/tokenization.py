@@ -2,15 +2,19 @@
 
 import json
 import os
+import re
+from collections.abc import Iterable
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from procedure_costs.llm.token_ids import Memo, encode_pieces, pack_ids
+from procedure_costs.llm.token_ids import Memo, encode_pieces, pack_flat_ids, pack_ids, unpack_ids
 from procedure_costs.llm.workers import PerWorker
 
 # Normalisers that treat each word by itself.
@@ -20,26 +24,26 @@ _WORDWISE_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-# Pre-tokenizers that cut at all white space and drop it.
-_WORDWISE_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+# The pre-tokenizer that drops white space and parts letters from punctuation.
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+# A Latin-1 letter: one that no normaliser composes, splits or lowers to more than one letter.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 
 _STRINGS_PER_CALL = 1024
+_WORDS_PER_STRING = 64
 
 
 class TextEncoder:
     """The library's ids for whole texts, without added special tokens, truncation or padding.
 
-    Where a tokenizer's definition shows that a word's ids do not depend on its neighbours, the
-    library is asked once per distinct word. That gives the same ids several times faster.
+    Where a tokenizer's definition shows that a word's ids depend neither on its case nor on its
+    neighbours, the library is asked once per distinct word. That gives the same ids several times faster.
     """
 
     def __init__(self, suffix: str, definition: bytes):
@@ -54,20 +58,42 @@ class TextEncoder:
         model = tokenizers.Tokenizer.from_buffer(definition)
         model.no_truncation()
         model.no_padding()
-        self.largest_id = max(model.get_vocab().values())
+        vocabulary = model.get_vocab()
+        self.largest_id = max(vocabulary.values())
         self._ids_of = lambda texts: [found.ids for found in model.encode_batch_fast(texts, add_special_tokens=False)]
         if _encodes_word_by_word(json.loads(definition)):
-            self._memo = Memo(self._ask_library)
+            word_end = model.model.end_of_word_suffix
+            self._ends_word = np.zeros(self.largest_id + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(word_end)]] = True
+            self._memo = Memo(self._encode_new_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if self._memo is None:
-            return self._ask_library(texts)
-        return encode_pieces(pc.ascii_split_whitespace(texts), self._memo)
-
-    def _ask_library(self, texts: pa.Array) -> pa.Array:
-        calls = (texts.slice(start, _STRINGS_PER_CALL) for start in range(0, len(texts), _STRINGS_PER_CALL))
-        return pa.concat_arrays([pack_ids([]), *(pack_ids(self._ids_of(call.to_pylist())) for call in calls)])
+            return self._ask_library(texts.to_pylist())
+        return encode_pieces(pc.ascii_split_whitespace(texts), self._encode_spellings)
+
+    def _encode_spellings(self, spellings: pa.Array) -> pa.Array:
+        """Lower plain words and part them from the punctuation after them, so that they share a memo entry."""
+        plain = f"^({_PLAIN_LETTER}+)([[:punct:]]*)$"
+        parted = pc.utf8_lower(pc.replace_substring_regex(spellings, plain, r"\1 \2"))
+        simplified = pc.if_else(pc.match_substring_regex(spellings, plain), parted, spellings)
+        return encode_pieces(pc.split_pattern(simplified, " "), self._memo)
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        """A plain word has exactly one id that ends a word, so many can be encoded as one string and cut apart."""
+        is_plain = pc.match_substring_regex(words, f"^{_PLAIN_LETTER}+$")
+        plain, others = words.filter(is_plain).to_pylist(), words.filter(pc.invert(is_plain)).to_pylist()
+        ids = unpack_ids(self._ask_library(map(" ".join, batched(plain, _WORDS_PER_STRING)))).values.to_numpy()
+        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(offsets) != len(plain) + 1:
+            return self._ask_library(words.to_pylist())
+        encoded = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), is_plain, pack_flat_ids(ids, offsets))
+        return pc.replace_with_mask(encoded, pc.invert(is_plain), self._ask_library(others))
+
+    def _ask_library(self, texts: Iterable[str]) -> pa.Array:
+        calls = batched(texts, _STRINGS_PER_CALL)
+        return pa.concat_arrays([pack_ids([]), *(pack_ids(self._ids_of(list(call))) for call in calls)])
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> PerWorker[TextEncoder]:
@@ -93,11 +119,14 @@ def _encodes_word_by_word(definition: dict) -> bool:
     def steps(stage: dict | None, members: str) -> list[dict]:
         return stage.get(members, [stage]) if stage else []
 
+    normalisers = steps(definition.get("normalizer"), "normalizers")
     splitter, *later = steps(definition.get("pre_tokenizer"), "pretokenizers") or [None]
     return (
-        all(step in _WORDWISE_NORMALISERS for step in steps(definition.get("normalizer"), "normalizers"))
-        and splitter in _WORDWISE_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+        {"type": "Lowercase"} in normalisers
+        and all(step in _WORDWISE_NORMALISERS for step in normalisers)
+        and splitter == _WORD_SPLITTER
+        and all(step["type"] == "ByteLevel" and not step["use_regex"] for step in later)
+        and all(re.fullmatch(r"<\S*[a-z]\S*>", token["content"]) for token in definition.get("added_tokens", []))
+        and bool(definition["model"].get("end_of_word_suffix"))
         and not definition["model"].get("dropout")
     )

@@ -1,5 +1,7 @@
 """Ids equal the libraries' own, and counts come from the cache once they are in it."""
 
+import string
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -31,6 +33,12 @@ def test_ids_equal_those_of_whole_texts(spark, name):
     assert ignores_spacing(tokenizer_file(name)) == (name == WORD_TOKENIZER)
 
 
+def test_every_latin_letter_before_every_punctuation_mark(spark):
+    texts = [" ".join(f"A{chr(code)}{mark} {chr(code)}{mark}s" for mark in string.punctuation) for code in range(0x250)]
+    encoder = shared_encoder(spark, tokenizer_file(WORD_TOKENIZER)).get()
+    assert encoder.encode(pa.array(texts)).to_pylist() == [packed(library_ids(text)) for text in texts]
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_a_memo_stays_right_when_it_is_full_or_hashes_collide(monkeypatch, colliding):
     if colliding:
@@ -71,5 +79,6 @@ def test_no_rows_give_no_counts(spark, tmp_path):
 
 def test_counts_of_the_sample_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    expected = [(doc_id, len(text.encode()), n := len(library_ids(text)), n > 2048) for doc_id, text in sample_rows(folder)]
+    counted = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in sample_rows(folder)]
+    expected = [(*row, row[-1] > 2048) for row in counted]
     assert_same_rows(token_counts(spark, folder), expected)
