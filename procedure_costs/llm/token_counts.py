@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs import filesystem
@@ -35,14 +35,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str) -> Dat
     digest, n_bytes = sha256(_normalised(F.col("text"), tokenizer_file)), F.octet_length("text").cast("bigint")
     with releasing_shuffles(spark):
         digests = materialize(texts.select("doc_id", "key", n_bytes.alias("n_bytes"), digest.alias("digest")))
-        distinct = digests.groupBy("digest").agg(F.min("key").alias("key"))
-        misses = materialize(distinct.join(_entries(spark, cache), "digest", "left_anti"))
+        distinct = materialize(digests.groupBy("digest").agg(F.min("key").alias("key")))
+        misses = materialize(distinct.join(_stored_counts(cache, distinct), "digest", "left_anti"))
         if not misses.isEmpty():
             encoder = shared_encoder(spark, tokenizer_file)
             unseen = texts.join(misses, "key").dropDuplicates(["key"]).select("digest", "text")
             counted = unseen.mapInArrow(lambda batches: _count(batches, encoder.get()), _ENTRIES)
             counted.write.mode("append").parquet(cache)
-    return balanced_join(digests, _entries(spark, cache).distinct(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    return balanced_join(digests, _stored_counts(cache, distinct), "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def tokenizer_digest(tokenizer_file: str) -> str:
@@ -57,8 +57,11 @@ def _normalised(text: Column, tokenizer_file: str) -> Column:
     return F.trim(F.regexp_replace(text, r"[\t-\r ]{2,}|[\t-\r]", " "))
 
 
-def _entries(spark: SparkSession, cache: str) -> DataFrame:
-    return spark.read.schema(_ENTRIES).parquet(*([cache] if filesystem.exists(spark, cache) else []))
+def _stored_counts(cache: str, wanted: DataFrame) -> DataFrame:
+    """The entries of the wanted digests. A small batch filters a large cache where it is read."""
+    spark = wanted.sparkSession
+    entries = spark.read.schema(_ENTRIES).parquet(*([cache] if filesystem.exists(spark, cache) else []))
+    return entries.join(wanted, "digest", "left_semi").distinct()
 
 
 def _count(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[pa.RecordBatch]:
