@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
