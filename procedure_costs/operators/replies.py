@@ -1,8 +1,8 @@
 """Descriptions out of the raw replies of a language service."""
 
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CLAIM_DESCRIPTION, CODE
@@ -17,7 +17,7 @@ EXCERPT_LENGTH = 200
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Add the `repaired` text and its `entries`, which are null if the reply is not accepted."""
     repaired = replies.select("*", computed_once(repaired=repair_reply("response_text")))
-    return repaired.select("*", computed_once(entries=object_entries(F.col("repaired"))))
+    return repaired.select("*", _entries_of_repaired())
 
 
 def without_full_texts(parsed: DataFrame) -> DataFrame:
@@ -134,6 +134,12 @@ def check_against_claims(generated: DataFrame, claims: DataFrame, threshold: flo
     )
 
 
+@cache
+def _entries_of_repaired() -> Column:
+    """Built once, as the expression takes hundreds of calls into the JVM."""
+    return computed_once(entries=object_entries(F.col("repaired")))
+
+
 def _last_entry_per_key(parsed: DataFrame) -> DataFrame:
     """Keep only the last of a reply's entries with one key, by sorting within the row."""
     placed = F.transform("entries.key", lambda key, place: F.struct(key.alias("key"), place.alias("place")))

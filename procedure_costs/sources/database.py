@@ -85,13 +85,15 @@ class Database:
         # A flag stands in for null, which would force a long text type on the whole column.
         pairs = texts.toDF("code", "wording").dropna(subset="code").withColumn("absent", F.isnull("wording"))
         staging = self._load(f"{name}_texts", pairs.fillna({"wording": ""}))
-        ours, theirs = f'stored."{key}"', 'loaded."code"'
+        ours, theirs = f'{name}."{key}"', f'{staging}."code"'
         exactly = " = ".join(map(self._dialect.terminated_text.format, (ours, theirs)))
+        matching = f"FROM {staging} WHERE {ours} = {theirs} AND {exactly}"
+        wording = f'SELECT CASE WHEN "absent" THEN NULL ELSE "wording" END {matching}'
         add = f'ALTER TABLE {name} ADD COLUMN "{column}" {self._dialect.long_text}'
         return [
             *([] if column in self.read(name).columns else [add]),
-            f"MERGE INTO {name} stored USING {staging} loaded ON {ours} = {theirs} AND {exactly} WHEN MATCHED "
-            f'THEN UPDATE SET "{column}" = CASE WHEN loaded."absent" THEN NULL ELSE loaded."wording" END',
+            f'CREATE INDEX {staging}_code ON {staging} ("code")',
+            f'UPDATE {name} SET "{column}" = ({wording}) WHERE (SELECT COUNT(*) {matching}) > 0',
             f"DROP TABLE {staging}",
         ]
 
