@@ -22,15 +22,18 @@ def row_key() -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All `rows` whose `key` is in `wanted`, and few others, without a shuffle. A join must finish the selection.
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` may be in the stored table `wanted`, and those whose key surely is not.
 
-    The keys set bits in a broadcast filter of at most 2 ** 21 words, whatever their number. It
-    spares the join most texts until there are about a hundred million keys.
+    The keys set bits in a broadcast filter of at most 2 ** 21 words, so only the first part has
+    to be shuffled for a join. Keys enough to fill half the filter leave all rows in that part.
     """
+    if wanted.count() > 32 * _FILTER_WORDS:
+        return rows, rows.limit(0)
     word, bit = F.pmod(F.xxhash64("key"), _FILTER_WORDS), F.expr("shiftleft(1L, hash(key))")
-    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return rows.join(F.broadcast(words), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+    words = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
 
 
 def sha256(value: Column | str) -> Column:

@@ -19,7 +19,7 @@ from procedure_costs.distributed.components import with_component
 from procedure_costs.distributed.joins import balanced_join, with_group_totals
 from procedure_costs.distributed.ordering import top_rows
 from procedure_costs.distributed.scratch import materialize, materialized, releasing_shuffles
-from procedure_costs.llm.corpus import possibly_among, row_key, texts_of, texts_with_rows
+from procedure_costs.llm.corpus import row_key, split_by_keys, texts_of, texts_with_rows
 from procedure_costs.llm.hashing import GOLDEN, mix
 from procedure_costs.llm.probminhash import Similarity, signatures, weighted_shingles
 from procedure_costs.llm.verification import verified_links
@@ -38,21 +38,19 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     class. Long texts count whole. Repeated rows all count and get the same marks; of different
     texts under one doc_id, one is kept. Other columns are ignored, and no rows give no rows.
     """
-    members, classes = _classify(texts_of(docs), similarity)
-    kept = F.col("key") == F.col("kept_key")
-    return balanced_join(members, classes, "content").select("doc_id", "class_id", "class_size", kept.alias("kept"))
+    return _marks(texts_of(docs), similarity).drop("key")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one unchanged row of each class: the one that `mark_near_duplicates` keeps."""
-    _, classes = _classify(texts_of(docs), similarity)
-    keyed = texts_with_rows(docs).select(row_key().alias("key"), "row")
-    winners = keyed.join(classes.select(F.col("kept_key").alias("key")).distinct(), "key", "left_semi")
-    return top_rows(winners, ["key"], ["key"], 1, "place").select("row.*")
+    marks = _marks(texts_of(docs), similarity)
+    with_copies = materialize(marks.where(F.col("class_size") > 1).select("key", "kept").distinct())
+    likely, unique = split_by_keys(texts_with_rows(docs).select(row_key().alias("key"), "row"), with_copies)
+    winners = likely.join(with_copies.where(~F.col("kept")), "key", "left_anti")
+    return top_rows(winners, ["key"], ["key"], 1, "place").drop("place").union(unique).select("row.*")
 
 
-def _classify(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's (doc_id, key, content), and each content's (class_id, class_size, kept_key)."""
+def _marks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = texts.withColumn("key", row_key())
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     with releasing_shuffles(texts.sparkSession):
@@ -68,14 +66,15 @@ def _classify(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
         )
         neighbours = _neighbourhoods(nodes, similarity)
         candidates = materialize(nodes.join(neighbours, "node", "left_semi").select("first.key", "node"))
-        with_texts = possibly_among(keyed, candidates).join(candidates, "key").dropDuplicates(["key"])
-        with materialized(with_texts.select("node", "text")) as fetched:
+        likely, _ = split_by_keys(keyed, candidates)
+        with materialized(likely.join(candidates, "key").dropDuplicates(["key"]).select("node", "text")) as fetched:
             links = verified_links(neighbours, fetched, similarity)
         labelled = materialize(with_component(nodes.select("content", "first", "copies", "node"), "node", links))
         classes = with_group_totals(labelled, "component", winner=F.min("first"), class_size=F.sum("copies")).select(
             "content", F.col("winner.doc_id").alias("class_id"), "class_size", F.col("winner.key").alias("kept_key")
         )
-        return sketches.select("doc_id", "key", "content"), materialize(classes)
+        members = balanced_join(sketches.select("doc_id", "key", "content"), classes, "content")
+    return members.select("doc_id", "key", "class_id", "class_size", (F.col("key") == F.col("kept_key")).alias("kept"))
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -99,7 +98,7 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    around = balanced_join(entered, materialize(pivots), "bucket")
+    around = balanced_join(entered, pivots, "bucket")
     return materialize(around.select("pivot", "node", "shingles").distinct())
 
 

@@ -58,7 +58,7 @@ def _with_shared_weight(members: DataFrame, texts: DataFrame, similarity: Simila
     Where strays are many, as among pages made from one template, it is found by counting shingles.
     """
     stray_blocks = members.where(_is_stray()).groupBy("pivot").agg(_block_count(similarity).alias("count"))
-    crowded = materialize(stray_blocks.where(F.col("count") > _MANY_STRAY_BLOCKS))
+    crowded = stray_blocks.where(F.col("count") > _MANY_STRAY_BLOCKS)
     if crowded.isEmpty():
         return members.withColumn("shared", F.lit(1.0))
     in_crowds = balanced_join(members, crowded, "pivot", "left_semi").select("pivot", "node")
@@ -88,7 +88,7 @@ def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFram
         side.groupBy(sides).agg(_block_count(similarity).alias(name))
         for name, side in (("rows", seekers), ("columns", sought))
     )
-    grid = materialize(rows.join(columns, sides))
+    grid = rows.join(columns, sides)
     seekers, sought = (balanced_join(side, grid, sides) for side in (seekers, sought))
 
     def numbered(row: Column) -> Column:
