@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from procedure_costs.distributed.joins import balanced_join
 from procedure_costs.distributed.scratch import materialize, materialized, releasing_shuffles
 from procedure_costs.functions.evaluation import computed_once, let
-from procedure_costs.llm.corpus import row_key, texts_of, texts_with_rows
+from procedure_costs.llm.corpus import row_key, split_by_keys, texts_of, texts_with_rows
 from procedure_costs.llm.hashing import chain, eight_bytes_at, slide
 from procedure_costs.llm.run_length_index import RunLengthIndex
 from procedure_costs.llm.workers import rows_of, text_slices
@@ -86,7 +86,9 @@ def _with_spans(texts: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
         found = _search(corpus, min_bytes, min_bytes - max(min_bytes // 4, 16) + 1, crowd)
         per_text = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         spans = materialize(per_text.select("key", _maximal(F.col("spans")).alias("spans")))
-    return keyed.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    likely, clean = split_by_keys(keyed, spans)
+    marked = likely.join(spans, "key", "left").unionByName(clean, allowMissingColumns=True)
+    return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _search(corpus: DataFrame, length: int, choices: int, crowd: int) -> DataFrame:
@@ -102,11 +104,8 @@ def _search(corpus: DataFrame, length: int, choices: int, crowd: int) -> DataFra
     if not passages.where(F.col("block").isNull()).isEmpty():
         with materialized(distinct.where(F.col("block").isNull()).drop("block")) as crowded:
             found = found.union(_search(crowded, length, max(choices // _NARROWING, 1), crowd))
-    placed = balanced_join(
-        passages.select("passage", "key", F.col("start").alias("offset")),
-        materialize(found.withColumnRenamed("key", "passage")),
-        "passage",
-    )
+    origins = passages.select("passage", "key", F.col("start").alias("offset"))
+    placed = balanced_join(origins, found.withColumnRenamed("key", "passage"), "passage")
     return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
