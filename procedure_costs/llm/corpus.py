@@ -3,17 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark's batch sizes suit short rows. With whole documents they pin hundreds of megabytes per executor.
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
+
 _FILTER_WORDS = 1 << 21
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, a null text being empty."""
-    return docs.select(*_id_and_text())
+    """Only `doc_id` and `text`, a null text being empty. Sets small batch sizes where the session has none."""
+    return _in_small_batches(docs).select(*_id_and_text())
 
 
 def texts_with_rows(docs: DataFrame) -> DataFrame:
     """`texts_of`, and the whole input row in the struct `row`, where its column names clash with nothing."""
-    return docs.select(*_id_and_text(), F.struct("*").alias("row"))
+    return _in_small_batches(docs).select(*_id_and_text(), F.struct("*").alias("row"))
 
 
 def row_key() -> Column:
@@ -41,6 +47,14 @@ def sha256(value: Column | str) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    settings = docs.sparkSession.conf
+    for key, value in _BATCH_SETTINGS.items():
+        if settings.get(key, None) is None:
+            settings.set(key, value)
+    return docs
+
+
 def _id_and_text() -> tuple[Column, Column]:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")

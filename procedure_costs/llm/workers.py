@@ -34,10 +34,13 @@ class PerWorker[T]:
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about `max_bytes` of `text`. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
-        starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1)).tolist()
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
+        even_bytes = sizes.sum() // max(round(sizes.sum() / max_bytes), 1) + 1
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // even_bytes, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    # An idle worker would otherwise keep the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def by_slices(compute: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
