@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procedure_costs.columns import CATALOG_DESCRIPTION, CODE, DICTIONARY_DESCRIPTION, PRICE_DESCRIPTION
+from procedure_costs.columns import CATALOG_DESCRIPTION, CODE, DICTIONARY_DESCRIPTION, PRICE_DESCRIPTION, QUESTION
 from procedure_costs.distributed.concurrency import together
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import catalog as catalog_ops
@@ -103,16 +103,10 @@ def store_merged(
     return finished("store_merged", table.replace(merged) if replace else table.create(merged))
 
 
-def update_stored_descriptions(
-    table: Table, merged: DataFrame, column: str = PRICE_DESCRIPTION, source: Table | None = None
-) -> JobResult:
-    """Write the merged descriptions into `column` of a stored table, all or nothing, keeping its layout.
-
-    With a `source`, that table's rows take the place of the stored ones.
-    """
-    source = source or table
-    updated = catalog_ops.update_descriptions(source.read(), merged, column)
-    return finished("update_stored_descriptions", table.replace(updated, source.notes(), source.sorted_by()))
+def update_stored_descriptions(table: Table, merged: DataFrame, column: str = PRICE_DESCRIPTION) -> JobResult:
+    """Write the merged descriptions into `column` of a stored table, all or nothing, keeping its layout."""
+    updated = catalog_ops.update_descriptions(table.read(), merged, column)
+    return finished("update_stored_descriptions", table.replace(updated, table.notes(), table.sorted_by()))
 
 
 def with_stored_descriptions(out: Warehouse, prices: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -140,10 +134,11 @@ def reconcile_descriptions(
 
     `replies` is a table of replies already received, or a service to ask about the missing codes
     within the `limits` of `Correspondence`. Bad replies are quarantined and do not end the run.
-    The price table changes last, in one step.
+    The price table changes last, in one step, and is left in sorted ranges of ZIPs and codes.
     """
     prices = out.table(outputs.PRICES)
-    priced = (staged_prices or prices).read()
+    source = staged_prices or prices
+    priced = source.read()
     catalog = out.table(outputs.CATALOG).replace(catalog)
 
     def compare() -> JobResult:
@@ -166,8 +161,8 @@ def reconcile_descriptions(
         batches, mail = compare(), Correspondence(out, replies, **limits)
         failed = mail.replies_about(_codes_in(batches.rows)).where(F.isnull("response_text"))
         merged = merge(mail.replies().union(failed))
-    described = update_stored_descriptions(prices, merged.rows, source=staged_prices)
-    return finished("reconcile_descriptions", described.rows, **batches.report, **merged.report)
+    described = prices.replace(catalog_ops.update_descriptions(source.read(), merged.rows), source.notes(), QUESTION)
+    return finished("reconcile_descriptions", described, **batches.report, **merged.report)
 
 
 def load_catalog_editions(out: Warehouse, files: DataFrame) -> JobResult:

@@ -10,7 +10,7 @@ from procedure_costs.operators import cleaning, pricing
 from procedure_costs.plans import outputs
 from procedure_costs.plans.outputs import JobResult, finished
 from procedure_costs.sources import claim_files
-from procedure_costs.sources.tables import Warehouse
+from procedure_costs.sources.tables import Table, Warehouse
 
 
 def load_claim_files(out: Warehouse, lines: DataFrame) -> JobResult:
@@ -51,9 +51,16 @@ def build_price_table(
     clean = cleaning.clean_claims(claims, code_list, **rules)
     prices = pricing.aggregate_prices(clean, grain)
     table = out.table(outputs.PRICES if grain == "street" else outputs.PRICES_BY_ZIP)
-    stored, input_rows = together(out.spark, lambda: table.replace(prices, {"cleaning": rules}, QUESTION), claims.count)
-    groups, backed = stored.agg(F.count("*"), F.count_if(F.col(PROVIDERS) >= pricing.WELL_BACKED)).first()
-    return finished("build_price_table", stored, input_rows=input_rows, groups=groups, multi_provider_groups=backed)
+    stored = table.replace(prices, {"cleaning": rules}, QUESTION)
+    return finished("build_price_table", stored, **_price_counts(claims, stored))
+
+
+def store_prices_to_describe(table: Table, claims: DataFrame, code_list: DataFrame) -> JobResult:
+    """Replace `table` with the prices in no order, since `reconcile_descriptions` sorts them when it writes them."""
+    rules = {"code_filter": "exclude", "strict_zip": False}
+    prices = pricing.aggregate_prices(cleaning.clean_claims(claims, code_list, **rules))
+    stored = table.replace(prices, {"cleaning": rules})
+    return finished("store_prices_to_describe", stored, **_price_counts(claims, stored))
 
 
 def build_price_table_from_files(out: Warehouse, lines: DataFrame, code_list: DataFrame, **options) -> JobResult:
@@ -72,3 +79,9 @@ def quarantine_dropped_claims(out: Warehouse, claims: DataFrame, code_list: Data
     """Publish every claim that cleaning discards, whole and with the reason."""
     dropped = out.table(outputs.DROPPED_CLAIMS).replace(cleaning.dropped_claims(claims, code_list))
     return finished("quarantine_dropped_claims", dropped)
+
+
+def _price_counts(claims: DataFrame, stored: DataFrame) -> dict[str, int]:
+    counted = stored.agg(F.count("*"), F.count_if(F.col(PROVIDERS) >= pricing.WELL_BACKED))
+    input_rows, (groups, backed) = together(claims.sparkSession, claims.count, counted.first)
+    return {"input_rows": input_rows, "groups": groups, "multi_provider_groups": backed}

@@ -7,7 +7,7 @@ from procedure_costs.plans import outputs
 from procedure_costs.plans.prices import build_price_table
 from procedure_costs.plans.refresh import INPUT_KINDS, full_refresh
 from procedure_costs.schemas import InputError
-from tests.support import arrow_table, assert_same_rows, claim, stopping_before, table
+from tests.support import arrow_table, assert_same_rows, claim, stopping_before, table, written_plans
 
 
 @pytest.fixture
@@ -41,6 +41,17 @@ def test_finished_jobs_are_redone_only_when_an_input_changes(out, paths):
     assert full_refresh(out, paths).report == {"jobs_run": ["build_code_dictionary"]}
 
 
+def test_prices_are_sorted_once_and_published_in_ranges_of_zips(out, paths, many_partitions):
+    claims = [claim(n, street=f"{n} St", zip_code=str(n * 37 % 400)) for n in range(400)]
+    pq.write_table(arrow_table("claims", claims), paths["claims"])
+    with written_plans() as plans:
+        full_refresh(out, paths)
+    assert sum("rangepartitioning(rndrng_prvdr_zip5" in plan for plan in plans) == 1
+    files = sorted(out.table(outputs.PRICES).read().inputFiles())
+    zips = [pq.read_table(file)["rndrng_prvdr_zip5"].to_pylist() for file in files]
+    assert len(files) > 1 and sum(zips, []) == [f"{number:05d}" for number in range(400)]
+
+
 def test_prices_stay_described_through_other_jobs_and_stops(spark, out, paths):
     pq.write_table(arrow_table("claims", [claim(1)]), paths["claims"])
     pq.write_table(arrow_table("code_catalog", [(1, "X1", "Visit", None)]), paths["code_catalog"])
