@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from procedure_costs import filesystem
 from procedure_costs.distributed.joins import balanced_join
 from procedure_costs.distributed.scratch import materialize, releasing_shuffles
-from procedure_costs.llm.corpus import row_key, sha256, texts_of
+from procedure_costs.llm.corpus import row_key, sha256, split_by_keys, texts_of
 from procedure_costs.llm.token_ids import ID_BYTES
 from procedure_costs.llm.tokenization import TextEncoder, ignores_spacing, library_version, shared_encoder
 from procedure_costs.llm.workers import text_slices
@@ -35,13 +35,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str) -> Dat
     digest, n_bytes = sha256(_normalised(F.col("text"), tokenizer_file)), F.octet_length("text").cast("bigint")
     with releasing_shuffles(spark):
         digests = materialize(texts.select("doc_id", "key", n_bytes.alias("n_bytes"), digest.alias("digest")))
-        distinct = materialize(digests.groupBy("digest").agg(F.min("key").alias("key")))
+        distinct = materialize(digests.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("copies")))
         misses = materialize(distinct.join(_stored_counts(cache, distinct), "digest", "left_anti"))
         if not misses.isEmpty():
             encoder = shared_encoder(spark, tokenizer_file)
-            unseen = texts.join(misses, "key").dropDuplicates(["key"]).select("digest", "text")
-            counted = unseen.mapInArrow(lambda batches: _count(batches, encoder.get()), _ENTRIES)
-            counted.write.mode("append").parquet(cache)
+            unseen = _missed_texts(texts.select("key", "text"), digests, misses)
+            counted = unseen.mapInArrow(lambda batches: _count(batches, encoder.get()), "key binary, n_tokens bigint")
+            counted.join(misses, "key").select("digest", "n_tokens").write.mode("append").parquet(cache)
     return balanced_join(digests, _stored_counts(cache, distinct), "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
@@ -64,7 +64,22 @@ def _stored_counts(cache: str, wanted: DataFrame) -> DataFrame:
     return entries.join(wanted, "digest", "left_semi").distinct()
 
 
+def _missed_texts(texts: DataFrame, digests: DataFrame, misses: DataFrame) -> DataFrame:
+    """One row of `texts` for each of the `misses`, found by shuffling as few texts as a filter on keys allows.
+
+    If most rows are new and have no copy, the filter holds the other rows, and all that it rules
+    out is encoded where it is read. Otherwise it holds the misses, and the hits go no further.
+    """
+    single = misses.where(F.col("copies") == 1)
+    if 2 * single.count() > digests.count():
+        others = materialize(digests.select("key").subtract(single.select("key")))
+        doubtful, surely_new = split_by_keys(texts, others)
+    else:
+        doubtful, surely_new = split_by_keys(texts, misses)[0], texts.limit(0)
+    return doubtful.dropDuplicates(["key"]).join(misses, "key", "left_semi").unionByName(surely_new)
+
+
 def _count(batches: Iterator[pa.RecordBatch], encoder: TextEncoder) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         packed_bytes = pc.binary_length(encoder.encode(batch["text"])).cast(pa.int64())
-        yield pa.record_batch({"digest": batch["digest"], "n_tokens": pc.divide(packed_bytes, ID_BYTES)})
+        yield pa.record_batch({"key": batch["key"], "n_tokens": pc.divide(packed_bytes, ID_BYTES)})

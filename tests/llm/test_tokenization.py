@@ -73,6 +73,20 @@ def test_only_distinct_misses_are_encoded_and_stored_counts_are_used(spark, tmp_
     assert tuples(count_tokens(documents(spark, [(1, "a cat")]), pieces, str(forged.parent))) == [(1, 5, expected)]
 
 
+@pytest.mark.parametrize("filter_words", [1 << 21, 1])
+def test_each_text_is_stored_once_whether_most_or_few_are_new(
+    spark, tmp_path, monkeypatch, nothing_fits_broadcast, filter_words
+):
+    monkeypatch.setattr("procedure_costs.llm.corpus._FILTER_WORDS", filter_words)
+    words = tokenizer_file(WORD_TOKENIZER)
+    mostly_new = [(n, "cat " * n) for n in range(1, 61)] + [(1, "cat ")] * 3 + [(n, "cat") for n in range(61, 80)]
+    mostly_known = mostly_new + [(n, "dog " * n) for n in range(1, 41)] + [(None, "dog"), (None, "dog")]
+    for rows, entries in ((mostly_new, 60), (mostly_known, 100)):
+        counts = count_tokens(documents(spark, rows), words, str(tmp_path))
+        assert_same_rows(counts, [(doc_id, len(text), len(library_ids(text))) for doc_id, text in rows])
+        assert pq.read_table(tmp_path / f"tokenizer={tokenizer_digest(words)}").num_rows == entries
+
+
 def test_no_rows_give_no_counts(spark, tmp_path):
     assert count_tokens(documents(spark, []), tokenizer_file(WORD_TOKENIZER), str(tmp_path)).collect() == []
 
