@@ -55,12 +55,12 @@ def build_price_table(
     return finished("build_price_table", stored, **_price_counts(claims, stored))
 
 
-def store_prices_to_describe(table: Table, claims: DataFrame, code_list: DataFrame) -> JobResult:
-    """Replace `table` with the prices in no order, since `reconcile_descriptions` sorts them when it writes them."""
+def store_unsorted_prices(table: Table, claims: DataFrame, code_list: DataFrame) -> JobResult:
+    """Replace `table` with the prices in no order, which saves a shuffle where the next job reads them all."""
     rules = {"code_filter": "exclude", "strict_zip": False}
     prices = pricing.aggregate_prices(cleaning.clean_claims(claims, code_list, **rules))
     stored = table.replace(prices, {"cleaning": rules})
-    return finished("store_prices_to_describe", stored, **_price_counts(claims, stored))
+    return finished("store_unsorted_prices", stored, **_price_counts(claims, stored))
 
 
 def build_price_table_from_files(out: Warehouse, lines: DataFrame, code_list: DataFrame, **options) -> JobResult:

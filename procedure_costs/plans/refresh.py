@@ -16,7 +16,7 @@ from procedure_costs.plans import descriptions, outputs
 from procedure_costs.plans.dictionary import build_code_dictionary
 from procedure_costs.plans.locations import geocode_providers
 from procedure_costs.plans.outputs import JobResult, finished
-from procedure_costs.plans.prices import load_claim_files, store_prices_to_describe
+from procedure_costs.plans.prices import load_claim_files, store_unsorted_prices
 from procedure_costs.schemas import InputError
 from procedure_costs.sources.inputs import find_input, read_input
 from procedure_costs.sources.tables import Warehouse
@@ -35,7 +35,7 @@ class Job:
 
 
 def _stage_prices(out: Warehouse, claims: DataFrame, code_list: DataFrame) -> JobResult:
-    return store_prices_to_describe(out.table(_STAGED_PRICES), claims, code_list)
+    return store_unsorted_prices(out.table(_STAGED_PRICES), claims, code_list)
 
 
 def _publish_described(out: Warehouse, catalog: DataFrame, replies: DataFrame) -> JobResult:

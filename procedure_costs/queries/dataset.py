@@ -11,7 +11,8 @@ from procedure_costs.operators.cleaning import clean_claims
 from procedure_costs.operators.dictionary import build_code_dictionary
 from procedure_costs.operators.pricing import aggregate_prices, street_prices
 from procedure_costs.operators.replies import generated_descriptions
-from procedure_costs.plans.prices import build_price_table
+from procedure_costs.plans import outputs
+from procedure_costs.plans.prices import build_price_table, store_unsorted_prices
 from procedure_costs.sources.inputs import find_input, read_input, stream_input
 from procedure_costs.sources.tables import Warehouse
 
@@ -85,3 +86,7 @@ class Dataset:
     def publish_prices(self) -> DataFrame:
         """Store the price table in `out` and return it as read back."""
         return build_price_table(self.out, self.claims, self.code_list).rows
+
+    def publish_unsorted_prices(self) -> DataFrame:
+        """`publish_prices` for a query that reads every price, and so gains nothing from ranges of ZIPs."""
+        return store_unsorted_prices(self.out.table(outputs.PRICES), self.claims, self.code_list).rows

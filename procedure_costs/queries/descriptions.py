@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from procedure_costs.columns import CLAIM_DESCRIPTION, CODE, ORDER
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import catalog, replies
-from procedure_costs.plans import descriptions, outputs
-from procedure_costs.plans.prices import store_prices_to_describe
+from procedure_costs.plans import descriptions
 from procedure_costs.plans.deliveries import start_claims_table
 from procedure_costs.queries.dataset import Dataset
 from procedure_costs.sources.workbooks import catalog_rows, parse_workbooks
@@ -15,7 +14,7 @@ from procedure_costs.sources.workbooks import catalog_rows, parse_workbooks
 def reconcile_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price table with a catalog or generated description for each code."""
     data = Dataset(spark, data_dir)
-    store_prices_to_describe(data.out.table(outputs.PRICES), data.claims, data.code_list)
+    data.publish_unsorted_prices()
     return descriptions.reconcile_descriptions(data.out, data.catalog, data.replies).rows
 
 
