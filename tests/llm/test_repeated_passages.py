@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from procedure_costs.distributed.joins import balanced_join
 from procedure_costs.llm.queries import repeated_passages
 from procedure_costs.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from procedure_costs.llm.run_length_index import RunLengthIndex
@@ -73,6 +74,22 @@ def test_crowded_anchors_give_the_same_result(spark, nothing_fits_broadcast, len
     check(spark, list(enumerate(texts)), length, crowd=crowd)
 
 
+def test_a_copy_of_a_crowded_passage_gets_one_span_not_one_per_window(spark, monkeypatch):
+    spans_per_copy = []
+
+    def counting(left, right, on):
+        joined = balanced_join(left, right, on)
+        if on == "passage":
+            spans_per_copy.append(joined.count() / left.count())
+        return joined
+
+    monkeypatch.setattr("procedure_costs.llm.repeated_passages.balanced_join", counting)
+    common = prose(0, 150)
+    texts = [common] * 20 + [common[:at] + "#" + common[at + 1 :] for at in range(0, 800, 50)] * 2
+    check(spark, list(enumerate(texts)), 400, crowd=3)
+    assert max(spans_per_copy) == 1
+
+
 def test_removal_keeps_whole_characters_and_the_other_columns(spark):
     shared = prose(1, 30)
     docs = documents(spark, [(1, f"ü ä{shared}é x"), (2, f"Ĥ{shared}è"), (3, shared), (4, None), (5, ""), (6, "clean")])
