@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # `rows_read` looks up every stage of its jobs, and Spark forgets skipped stages first.
+            "spark.ui.retainedStages": "100000",
             "spark.log.level": "OFF",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
