@@ -4,6 +4,7 @@ Stored claims carry `delivery_file`, the file that delivered them, which is null
 that the table started with. File names sort in delivery order.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -11,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CLAIM_KEY, CODE, NPI, ORDER, PRICE_KEY, PROVIDERS, STREET, ZIP
-from procedure_costs.distributed.joins import balanced_join, measured, narrowed
+from procedure_costs.distributed.joins import HotKeys, balanced_join, fits_broadcast, measured, narrowed, sifted, sparse_join
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions.text import pad_zip, stripped
 from procedure_costs.operators.cleaning import clean_claims
-from procedure_costs.operators.pricing import aggregate_prices, price_changes
+from procedure_costs.operators.pricing import aggregate_prices, price_changes, price_many_claims
 
 DELIVERY_FILE = "delivery_file"
 
@@ -56,7 +57,7 @@ def winning_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def touched_groups(before: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The streets and codes of the arriving claims and of the claims that they replace."""
     candidates = narrowed(before, NPI, arrivals).select(NPI, *PRICE_KEY)
-    replaced = balanced_join(candidates, _keys(arrivals), CLAIM_KEY, "left_semi")
+    replaced = sparse_join(candidates, _keys(arrivals), CLAIM_KEY, "left_semi")
     return materialize(replaced.select(*PRICE_KEY).union(arrivals.select(*PRICE_KEY)).dropna().distinct())
 
 
@@ -67,12 +68,34 @@ def practices(claims: DataFrame) -> DataFrame:
 
 def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The claims or prices with one of these streets and codes."""
-    return balanced_join(rows, groups, PRICE_KEY, "left_semi")
+    return sparse_join(rows, groups, PRICE_KEY, "left_semi")
 
 
 def price_stored_claims(stored: DataFrame, code_list: DataFrame, **cleaning) -> DataFrame:
     """The price rows of stored claims. Delivered claims count as coming after all others."""
-    return aggregate_prices(clean_claims(stored, code_list, **cleaning), order=(is_delivered(), ORDER))
+    return aggregate_prices(clean_claims(stored, code_list, **cleaning), order=_claim_order())
+
+
+def price_groups(
+    stored: DataFrame,
+    groups: DataFrame,
+    code_list: DataFrame,
+    hot_streets: Callable[[], HotKeys] | None = None,
+    **cleaning,
+) -> DataFrame:
+    """`price_stored_claims` for these streets and codes only.
+
+    Groups too many to broadcast are picked roughly from the claims and exactly from their prices,
+    so no claim is shuffled just to be selected. With `hot_streets`, they go to `price_many_claims`.
+    """
+    if fits_broadcast(groups):
+        return price_stored_claims(in_groups(stored, groups), code_list, **cleaning)
+    likely, _ = sifted(stored, groups, PRICE_KEY)
+    if hot_streets:
+        prices = price_many_claims(clean_claims(likely, code_list, **cleaning), "street", _claim_order(), hot_streets)
+    else:
+        prices = price_stored_claims(likely, code_list, **cleaning)
+    return prices.join(groups, list(PRICE_KEY), "left_semi")
 
 
 def price_edits(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -121,5 +144,9 @@ def file_effects(stored: DataFrame, parsed: DataFrame) -> DataFrame:
     return files.join(effects, "file_name", "left").fillna(0)
 
 
+def _claim_order() -> tuple[Column, str]:
+    return is_delivered(), ORDER
+
+
 def _keys(claims: DataFrame) -> DataFrame:
-    return claims.select(*CLAIM_KEY).distinct()
+    return measured(claims.select(*CLAIM_KEY).distinct())

@@ -5,7 +5,7 @@ combined before its shuffle; that is also how Spark plans `count_distinct`. So a
 spread by provider, and no task ever holds a group's providers in memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +26,7 @@ from procedure_costs.columns import (
     STREET,
     ZIP,
 )
-from procedure_costs.distributed.joins import balanced_join, measured
+from procedure_costs.distributed.joins import HotKeys, balanced_join, fits_broadcast, measured
 from procedure_costs.distributed.ordering import number_rows
 from procedure_costs.operators.cleaning import clean_claims, listed_codes
 
@@ -70,6 +70,27 @@ def aggregate_prices(clean: DataFrame, grain: Grain = "street", order: Sequence[
     )
 
 
+def price_many_claims(
+    clean: DataFrame,
+    grain: Grain = "street",
+    order: Sequence[Column | str] = (ORDER,),
+    hot_places: Callable[[], HotKeys] | None = None,
+) -> DataFrame:
+    """`aggregate_prices` for a large table of claims, which is read more often so that it is shuffled less.
+
+    A provider seldom has a code twice, so combining by provider leaves nearly every claim to a second
+    shuffle. Only hot places go that way. The claims of any other place are gathered once and priced there.
+    Finding the hot places takes a pass over `clean`, unless `hot_places` tells them.
+    """
+    if fits_broadcast(clean):
+        return aggregate_prices(clean, grain, order)
+    place = _GRAIN_COLUMNS[grain]
+    hot = hot_places() if hot_places else HotKeys.of(clean, [place])
+    is_hot = hot.piece_count([place]) > 1 if hot.pieces else F.lit(False)
+    gathered, spread = clean.where(~is_hot).repartition(place), clean.where(is_hot)
+    return aggregate_prices(gathered, grain, order).union(aggregate_prices(spread, grain, order))
+
+
 def street_prices(clean: DataFrame, *more: Column) -> DataFrame:
     """The price table with the aggregates `more` in place of the provider count.
 

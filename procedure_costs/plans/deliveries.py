@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from procedure_costs.columns import CLAIM_KEY, NPI, ORDER, PRICE_KEY, STREET, ZIP
 from procedure_costs.distributed.concurrency import together
-from procedure_costs.distributed.joins import balanced_join, narrowed
+from procedure_costs.distributed.joins import HotKeys, balanced_join, narrowed
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import deliveries
 from procedure_costs.plans import outputs
@@ -89,14 +89,17 @@ def refresh_prices(out: Warehouse, code_list: DataFrame) -> JobResult:
     if priced == current:
         return finished("refresh_prices", stored, **dict.fromkeys(_EDITS, 0))
 
-    old, affected = stored, claims.read(current)
+    latest, cleaning = claims.read(current), notes.get("cleaning", {})
     arrivals = claims.upserts_between(priced, current)
-    if arrivals is not None:
-        groups = deliveries.touched_groups(claims.read(priced), arrivals)
+    if arrivals is None:
+        old, new = stored, deliveries.price_stored_claims(latest, code_list, **cleaning)
+    else:
+        before = claims.read(priced)
+        groups = deliveries.touched_groups(before, arrivals)
         on_streets = materialize(narrowed(_current_practices(out), STREET, groups).join(groups, STREET, "left_semi"))
-        old = deliveries.in_groups(narrowed(old, ZIP, on_streets), groups)
-        affected = deliveries.in_groups(narrowed(affected, NPI, on_streets), groups)
-    new = deliveries.price_stored_claims(affected, code_list, **notes.get("cleaning", {}))
+        old = deliveries.in_groups(narrowed(stored, ZIP, on_streets), groups)
+        nearby, streets = narrowed(latest, NPI, on_streets), before.select(STREET).union(arrivals.select(STREET))
+        new = deliveries.price_groups(nearby, groups, code_list, lambda: HotKeys.of(streets, [STREET]), **cleaning)
     new = with_stored_descriptions(out, new, stored.columns)
     edits = materialize(deliveries.price_edits(old, new))
     changes = edits.withColumn(DELETED, F.col("edit") == "deleted").drop("edit")
@@ -113,6 +116,8 @@ def _current_practices(out: Warehouse) -> DataFrame:
         if arrivals is not None:
             index.append(deliveries.practices(arrivals), notes)
         else:
-            priced = claims.read(out.table(outputs.PRICES).notes().get("claims_version", 1))
-            index.replace(deliveries.practices(priced.unionByName(claims.read())), notes, [STREET, NPI])
+            priced = out.table(outputs.PRICES).notes().get("claims_version", 1)
+            since = claims.upserts_between(priced, claims.version())
+            billed = claims.read(priced).unionByName(claims.read() if since is None else since.drop(DELETED))
+            index.replace(deliveries.practices(billed), notes, [STREET, NPI])
     return index.read()

@@ -49,7 +49,7 @@ def build_price_table(
     """
     rules = {"code_filter": code_filter, "strict_zip": strict_zip}
     clean = cleaning.clean_claims(claims, code_list, **rules)
-    prices = pricing.aggregate_prices(clean, grain)
+    prices = pricing.price_many_claims(clean, grain)
     table = out.table(outputs.PRICES if grain == "street" else outputs.PRICES_BY_ZIP)
     stored = table.replace(prices, {"cleaning": rules}, QUESTION)
     return finished("build_price_table", stored, **_price_counts(claims, stored))
@@ -58,7 +58,7 @@ def build_price_table(
 def store_unsorted_prices(table: Table, claims: DataFrame, code_list: DataFrame) -> JobResult:
     """Replace `table` with the prices in no order, which saves a shuffle where the next job reads them all."""
     rules = {"code_filter": "exclude", "strict_zip": False}
-    prices = pricing.aggregate_prices(cleaning.clean_claims(claims, code_list, **rules))
+    prices = pricing.price_many_claims(cleaning.clean_claims(claims, code_list, **rules))
     stored = table.replace(prices, {"cleaning": rules})
     return finished("store_unsorted_prices", stored, **_price_counts(claims, stored))
 

@@ -9,10 +9,12 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from procedure_costs import filesystem
 from procedure_costs.columns import SOURCE_COLUMNS
+from procedure_costs.distributed.scratch import materialize
 from procedure_costs.schemas import INPUTS, schema_of
 
 _ARROW_TYPES = {
@@ -67,6 +69,14 @@ def table(spark, kind: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(kind, rows), schema_of(kind))
 
 
+def many_claims(spark, size: int, streets: int) -> DataFrame:
+    """A stored table with one ordinary claim per provider. Provider n bills from the street named n % `streets`."""
+    number = F.col("id")
+    varied = {"src_order": number, "rndrng_npi": number, "rndrng_prvdr_st1": (number % streets).cast("string")}
+    copies = spark.range(size).crossJoin(F.broadcast(table(spark, "claims", [claim(0)])))
+    return materialize(copies.withColumns(varied).drop("id"))
+
+
 def tuples(rows) -> list[tuple]:
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
@@ -121,6 +131,15 @@ def written_plans():
 
 def rows_read(spark, action) -> int:
     """How many rows the Spark jobs of `action` take from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark, action) -> int:
+    """How many rows the Spark jobs of `action` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -130,7 +149,7 @@ def rows_read(spark, action) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager

@@ -8,7 +8,18 @@ from procedure_costs.plans.deliveries import apply_deliveries, read_new_deliveri
 from procedure_costs.plans.descriptions import update_stored_descriptions
 from procedure_costs.plans.prices import build_price_table
 from procedure_costs.sources.tables import Warehouse
-from tests.support import CLAIM_HEADER, assert_same_rows, claim, claim_line, rows_read, setting, stopping_before, table
+from tests.support import (
+    CLAIM_HEADER,
+    assert_same_rows,
+    claim,
+    claim_line,
+    many_claims,
+    rows_read,
+    rows_shuffled,
+    setting,
+    stopping_before,
+    table,
+)
 
 CLAIMS = [
     claim(101, npi=1, street="Untouched"),
@@ -134,3 +145,22 @@ def test_descriptions_written_between_deliveries_do_not_disturb_a_refresh(spark,
     prices = refresh_prices(out, code_list).rows
     assert_final(prices)
     assert_same_rows(prices.select("hcpcs_description").distinct(), [("Check-up",)])
+
+
+def test_many_claims_are_priced_and_refreshed_with_few_shuffles(spark, tmp_path, code_list, nothing_fits_broadcast):
+    out, size, results = Warehouse(spark, str(tmp_path / "large")), 40_000, []
+    street = F.when(F.col("rndrng_npi") >= 36_000, "Campus").otherwise(F.col("rndrng_prvdr_st1"))
+    many_claims(spark, size, 4_000).withColumn("rndrng_prvdr_st1", street).write.parquet(str(tmp_path / "many"))
+    claims = start_claims_table(out, str(tmp_path / "many")).read()
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert rows_shuffled(spark, lambda: build_price_table(out, claims, code_list)) < 1.25 * size
+
+    lines = [(1, "1.csv", CLAIM_HEADER), (2, "1.csv", claim_line(npi=5, street="6", name="Late", paid=35))]
+    apply_deliveries(out, table(spark, "claim_csv_lines", lines))
+    # The first refresh builds the index of practices, which takes two shuffles of one row per provider.
+    assert rows_shuffled(spark, lambda: results.append(refresh_prices(out, code_list))) < 2.25 * size
+    assert results[0].report == {"inserted": 0, "updated": 2, "deleted": 0}
+    expected = {str(number): (15.0, 9) for number in range(4_000)}
+    expected |= {"5": (15.0, 8), "6": (16.0, 10), "Campus": (15.0, 4_000)}
+    columns = "rndrng_prvdr_st1", "estimated_average_payment", "provider_count", "rndrng_prvdr_last_org_name"
+    assert_same_rows(results[0].rows.select(*columns), [(name, *rest, "Ash") for name, rest in expected.items()])
