@@ -114,8 +114,8 @@ def preview_price_changes(before: DataFrame, delivered: DataFrame, code_list: Da
     """How prices would change if the deliveries were applied. Only touched groups are priced."""
     arrivals = materialize(winning_rows(before, delivered))
     groups = touched_groups(before, arrivals)
-    after = balanced_join(before, _keys(arrivals), CLAIM_KEY, "left_anti").unionByName(arrivals)
-    return price_changes(*(price_stored_claims(in_groups(rows, groups), code_list) for rows in (before, after)))
+    after = sparse_join(before, _keys(arrivals), CLAIM_KEY, "left_anti").unionByName(arrivals)
+    return price_changes(*(price_groups(rows, groups, code_list) for rows in (before, after)))
 
 
 def file_effects(stored: DataFrame, parsed: DataFrame) -> DataFrame:
