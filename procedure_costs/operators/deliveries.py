@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CLAIM_KEY, CODE, NPI, ORDER, PRICE_KEY, PROVIDERS, STREET, ZIP
-from procedure_costs.distributed.joins import HotKeys, balanced_join, fits_broadcast, measured, narrowed, sifted, sparse_join
+from procedure_costs.distributed.joins import HotKeys, fits_broadcast, measured, narrowed, sifted, sparse_join
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions.text import pad_zip, stripped
 from procedure_costs.operators.cleaning import clean_claims
@@ -39,19 +39,22 @@ def winning_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered claims that take effect: per provider and code, all those of the latest file.
 
     This is what applying the files one by one would leave, in a single pass. A file that comes
-    late, or again, loses to the stored rows of any file that does not sort before it.
+    late, or again, loses to the stored rows of any file that does not sort before it. Only
+    the rows of keys that several files offer are joined.
     """
     rows = delivered.where(~lacks_key()).withColumnRenamed("file_name", DELIVERY_FILE).select(stored.columns)
     offers = rows.select(*CLAIM_KEY, DELIVERY_FILE, F.lit(False).alias("stored")).union(
         stored.where(is_delivered()).select(*CLAIM_KEY, DELIVERY_FILE, F.lit(True))
     )
-    winners = (
+    offer, latest = F.struct(DELIVERY_FILE, "stored"), F.col("latest")
+    contested = (
         offers.groupBy(*CLAIM_KEY)
-        .agg(F.max(F.struct(DELIVERY_FILE, "stored")).alias("latest"))
-        .where(~F.col("latest.stored"))
-        .select(*CLAIM_KEY, f"latest.{DELIVERY_FILE}")
+        .agg(F.min(offer).alias("earliest"), F.max(offer).alias("latest"))
+        .where(F.col("earliest") != latest)
+        .drop("earliest")
     )
-    return balanced_join(rows, measured(winners), [*CLAIM_KEY, DELIVERY_FILE], "left_semi").select(stored.columns)
+    wins = latest.isNull() | (~latest["stored"] & (latest[DELIVERY_FILE] == F.col(DELIVERY_FILE)))
+    return sparse_join(rows, measured(contested), CLAIM_KEY, "left").where(wins).select(stored.columns)
 
 
 def touched_groups(before: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from procedure_costs import filesystem
-from procedure_costs.distributed.joins import balanced_join
+from procedure_costs.distributed.joins import balanced_join, sifted
 
 # A true value in this optional column of an upsert removes the row's key from the table.
 DELETED = "_deleted"
@@ -154,9 +154,11 @@ class Table(Output):
         rows, changes = self.read(base), self._merged(marker, pending)
         if not marker["key"]:
             return rows.unionByName(changes)
-        # Both sides are plain scans, so adaptive execution can split a hot key and filters reach the files.
         changed_keys = self._stacked(marker, pending).select(marker["key"])
-        return rows.join(changed_keys, marker["key"], "left_anti").unionByName(_surviving(changes)).select(rows.columns)
+        likely, untouched = sifted(rows, changed_keys, marker["key"])
+        # Neither side is salted or aggregated, so adaptive execution can split a hot key and filters reach the files.
+        kept = likely.join(changed_keys, marker["key"], "left_anti").unionByName(untouched)
+        return kept.unionByName(_surviving(changes)).select(rows.columns)
 
     def upserts_between(self, earlier: int, later: int) -> DataFrame | None:
         """All rows upserted after version `earlier` up to `later`; None if they are not all that changed, or gone."""

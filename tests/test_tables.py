@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from procedure_costs import filesystem
 from procedure_costs.sources import tables
-from tests.support import assert_same_rows, part_files, stopping_before
+from tests.support import assert_same_rows, part_files, rows_shuffled, stopping_before
 
 
 @pytest.fixture
@@ -113,3 +113,11 @@ def test_adopted_files_are_read_in_place_and_never_changed(out, rows, tmp_path):
     stored.upsert(rows((2, "c")), ["key"])
     assert_same_rows(stored.read(), [(1, "a"), (2, "c")])
     assert part_files(source) == files and not part_files(stored.folder(1))
+
+
+def test_reading_after_an_upsert_leaves_untouched_rows_unshuffled(spark, out, nothing_fits_broadcast):
+    stored, size, found = out.table("t"), 20_000, []
+    stored.replace(spark.range(size).selectExpr("nullif(id, 1) AS key", "'old' AS value"))
+    stored.upsert(spark.range(0, size, 100).selectExpr("id AS key", "'new' AS value"), ["key"])
+    assert rows_shuffled(spark, lambda: found.extend(stored.read().collect())) < size / 10
+    assert_same_rows(found, [(None if key == 1 else key, "old" if key % 100 else "new") for key in range(size)])
