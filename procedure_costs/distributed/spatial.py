@@ -41,7 +41,7 @@ def cover_radius(
     budget, reach = pairs_per_point * (origins.count() + points.count()), geo.chord_km(radius_km)
     origin, box = geo.point_box(F.col("origin")), F.col("box")
     edge = _search_edge(radius_km)
-    searched, whole = _cells_to_search(origins, edge), {}
+    searched, whole = _cells_to_search(origins, points, radius_km), {}
     while True:
         boxes = balanced_join(searched, _split_cells(points, edge, on), [on, "cell"])
         inside = (geo.greatest_chord(origin, box) <= reach).alias("inside")
@@ -69,7 +69,7 @@ def nearest_candidates(
     """
     budget = pairs_per_point * (origins.count() + points.count())
     edge = _search_edge(radius_km)
-    searched = _cells_to_search(origins, edge)
+    searched = _cells_to_search(origins, points, radius_km)
     while True:
         boxes = balanced_join(searched, _split_cells(points, edge, on), [on, "cell"])
         kept = _boxes_in_contention(boxes, key, radius_km, count)
@@ -123,9 +123,16 @@ def _with_cell(points: DataFrame, edge: float) -> DataFrame:
     return points.withColumn("cell", geo.grid_cell(F.col("point"), edge))
 
 
-def _cells_to_search(origins: DataFrame, edge: float) -> DataFrame:
-    """Each origin with the cells around it. Written out, since the planner does not see rows multiply."""
-    return materialize(origins.withColumn("cell", F.explode(geo.cells_around(F.col("origin"), edge))))
+def _cells_to_search(origins: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
+    """Each origin with the cells around it that may hold a point within `radius_km`.
+
+    Written out, since the planner does not see rows multiply.
+    """
+    edge, origin = _search_edge(radius_km), F.col("origin")
+    occupied = materialize(_boxes(points, edge).select(F.col("part").alias("cell"), "box"))
+    around = balanced_join(origins.withColumn("cell", F.explode(geo.cells_around(origin, edge))), occupied, "cell")
+    reached = around.where(geo.least_chord(geo.point_box(origin), F.col("box")) <= geo.chord_km(radius_km))
+    return materialize(reached.select(*origins.columns, "cell"))
 
 
 def _measure(searched: DataFrame, points: DataFrame, on: str, edge: float, radius_km: float) -> DataFrame:

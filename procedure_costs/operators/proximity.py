@@ -1,6 +1,6 @@
 """Prices and practices by distance."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import AMOUNTS, CODE, NPI, PROVIDERS, QUESTION, SHARE, STREET, ZIP
@@ -42,18 +42,16 @@ def area_average_prices(
 ) -> DataFrame:
     """For each question, average prices over the claims of all ZIPs within `radius_km` of its own.
 
-    Where ZIPs lie densely, a grid cell that is wholly within the radius is added as one total.
+    Claims are summed per ZIP and code before they get coordinates. Where ZIPs lie densely, a grid
+    cell that is wholly within the radius is added as one total.
     """
-    sums = (F.sum(amount).alias(amount) for amount in AMOUNTS)
-    billed = clean.groupBy(NPI, *QUESTION).agg(F.count("*").alias("claims"), *sums)
-    located = with_zip_centre(billed, ZIP, gazetteer).withColumn("point", point()).drop("latitude", "longitude")
-    practices = materialize(located.withColumn("all_zips", F.count("*").over(Window.partitionBy(NPI, CODE))))
-    at_points = materialize(_totals(practices, "point"))
+    centres = materialize(with_zip_centre(clean.select(ZIP).distinct(), ZIP, gazetteer))
+    located = balanced_join(clean.select(NPI, *QUESTION, *AMOUNTS), centres.select(ZIP), ZIP, "left_semi")
+    at_points = materialize(_zip_totals(located).join(centres.select(ZIP, point().alias("point")), ZIP).drop(ZIP))
     questions = _positioned_questions(requests, gazetteer)
     cells, nearby = spatial.cover_radius(questions, at_points, CODE, radius_km, pairs_per_point)
     for edge, inside in cells.items():
-        in_cells = _totals(practices.withColumn("cell", grid_cell(F.col("point"), edge)), "cell")
-        whole = balanced_join(inside, materialize(in_cells), [CODE, "cell"], many_to_many=True)
+        whole = balanced_join(inside, materialize(_cell_totals(at_points, edge)), [CODE, "cell"], many_to_many=True)
         nearby = nearby.unionByName(whole, allowMissingColumns=True)
     areas = nearby.groupBy(*QUESTION).agg(
         F.sum("claims").alias("claim_count"),
@@ -125,16 +123,39 @@ def _positioned_questions(requests: DataFrame, gazetteer: DataFrame) -> DataFram
     return materialize(positioned.select(*QUESTION, point().alias("origin")))
 
 
-def _totals(practices: DataFrame, place: str) -> DataFrame:
-    """Claims summed per `place` and code in a form that can be added up over any places that do not overlap.
+def _zip_totals(clean: DataFrame) -> DataFrame:
+    """Claims summed per ZIP and code in a form that can be added up over any ZIPs.
 
-    Providers who bill a code from a single place cannot be counted twice, so they are just a number.
-    Each of the others gets a row of its own beside the totals, with nothing but its `roaming_npi`.
+    Providers who bill a code from a single ZIP cannot be counted twice, so they are just a number.
+    Each of the others gets a row of its own beside the totals, with its `roaming_npi` and the
+    number of `all_zips` that it bills the code from.
     """
-    providers = practices.groupBy(place, CODE, NPI).agg((F.count("*") < F.max("all_zips")).alias("roams"))
-    counted = providers.groupBy(place, CODE, F.when(F.col("roams"), F.col(NPI)).alias("roaming_npi")).agg(
-        F.count_if(~F.col("roams")).alias("local_providers")
+    roams = F.size("billed_from") > 1
+    providers = clean.groupBy(NPI, CODE).agg(F.collect_set(ZIP).alias("billed_from"))
+    practices = providers.select(
+        CODE,
+        F.when(roams, F.col(NPI)).alias("roaming_npi"),
+        F.when(roams, F.size("billed_from")).alias("all_zips"),
+        (~roams).cast("bigint").alias("local_providers"),
+        F.explode("billed_from").alias(ZIP),
     )
-    sums = [F.sum(name).alias(name) for name in ("local_providers", "claims", *AMOUNTS)]
-    both = counted.unionByName(practices.select(place, CODE, ZIP, "claims", *AMOUNTS), allowMissingColumns=True)
-    return both.groupBy(place, CODE, "roaming_npi").agg(F.count_distinct(ZIP).alias("zips"), *sums)
+    both = practices.unionByName(clean.select(*QUESTION, F.lit(1).alias("claims"), *AMOUNTS), allowMissingColumns=True)
+    totals = both.groupBy(*QUESTION, "roaming_npi", "all_zips").agg(*_sums("local_providers", "claims", *AMOUNTS))
+    return totals.withColumn("zips", F.isnull("roaming_npi").cast("bigint"))
+
+
+def _cell_totals(at_points: DataFrame, edge: float) -> DataFrame:
+    """Placed `_zip_totals` added up per grid cell. A provider with all its ZIPs in one cell is local to it."""
+    sums = _sums("zips", "local_providers", "claims", *AMOUNTS)
+    in_cells = at_points.groupBy(grid_cell(F.col("point"), edge).alias("cell"), CODE, "roaming_npi").agg(
+        F.count("*").eqNullSafe(F.max("all_zips")).alias("settled"), *sums
+    )
+    as_local = {
+        "roaming_npi": F.when(~F.col("settled"), F.col("roaming_npi")),
+        "local_providers": F.col("local_providers") + F.col("settled").cast("bigint"),
+    }
+    return in_cells.withColumns(as_local).groupBy("cell", CODE, "roaming_npi").agg(*sums)
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

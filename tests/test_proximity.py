@@ -11,7 +11,7 @@ from procedure_costs.distributed.spatial import cover_radius
 from procedure_costs.functions import geo
 from procedure_costs.operators.cleaning import usable_claims
 from procedure_costs.operators.proximity import area_average_prices, care_hubs, nearest_offers
-from tests.support import assert_same_rows, claim, groups_by_hand, table
+from tests.support import assert_same_rows, claim, groups_by_hand, many_claims, rows_shuffled, table
 
 OFFERS = (
     "rndrng_prvdr_st1 string, hcpcs_cd string, rndrng_prvdr_zip5 string, estimated_average_payment double, "
@@ -83,6 +83,15 @@ def test_area_averages(spark, pairs_per_point):
     assert_same_rows(found.select(*columns), expected)
 
 
+def test_area_averages_shuffle_a_provider_only_once(spark):
+    size, found = 20_000, []
+    requests = spark.sql("SELECT '10001' AS rndrng_prvdr_zip5, 'X1' AS hcpcs_cd")
+    clean, gazetteer = usable_claims(many_claims(spark, size, 10)), table(spark, "gazetteer", [("10001", 45.0, -68.0)])
+    moved = rows_shuffled(spark, lambda: found.extend(area_average_prices(requests, clean, gazetteer).collect()))
+    assert_same_rows(found, [("10001", "X1", size, size, 1, 100.0, 60.0, 45.0, 15.0)])
+    assert moved < 1.1 * size
+
+
 def test_a_dense_town_is_covered_by_cells_rather_than_pairs(spark):
     def rows_per_origin(size):
         town = spark.range(size).selectExpr("id", "'A' code", "45 + rand(1) / 20 latitude", "rand(2) / 20 longitude")
