@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CLAIM_KEY, CODE, NPI, ORDER, PRICE_KEY, PROVIDERS, STREET, ZIP
-from procedure_costs.distributed.joins import HotKeys, fits_broadcast, measured, narrowed, sifted, sparse_join
+from procedure_costs.distributed.joins import (
+    MOST_PUSHED_VALUES,
+    HotKeys,
+    fits_broadcast,
+    measured,
+    narrowed,
+    sifted,
+    sparse_join,
+)
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions.text import pad_zip, stripped
 from procedure_costs.operators.cleaning import clean_claims
@@ -57,10 +65,13 @@ def winning_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return sparse_join(rows, measured(contested), CLAIM_KEY, "left").where(wins).select(stored.columns)
 
 
-def touched_groups(before: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The streets and codes of the arriving claims and of the claims that they replace."""
+def touched_groups(before: DataFrame, arrivals: DataFrame, hot_keys: Callable[[], HotKeys] | None = None) -> DataFrame:
+    """The streets and codes of the arriving claims and of the claims that they replace.
+
+    `hot_keys` tells the hot pairs of provider and code, which saves a pass over `before`.
+    """
     candidates = narrowed(before, NPI, arrivals).select(NPI, *PRICE_KEY)
-    replaced = sparse_join(candidates, _keys(arrivals), CLAIM_KEY, "left_semi")
+    replaced = sparse_join(candidates, _keys(arrivals), CLAIM_KEY, "left_semi", hot_keys)
     return materialize(replaced.select(*PRICE_KEY).union(arrivals.select(*PRICE_KEY)).dropna().distinct())
 
 
@@ -69,9 +80,15 @@ def practices(claims: DataFrame) -> DataFrame:
     return claims.select(STREET, pad_zip(stripped(ZIP)).alias(ZIP), NPI).distinct()
 
 
-def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def are_widespread(claims: DataFrame) -> bool:
+    """Whether the claims name so many providers and so many ZIPs that a scan is not `narrowed` to either."""
+    counts = claims.agg(F.approx_count_distinct(NPI), F.approx_count_distinct(pad_zip(stripped(ZIP)))).first()
+    return min(counts) > MOST_PUSHED_VALUES
+
+
+def in_groups(rows: DataFrame, groups: DataFrame, hot_keys: Callable[[], HotKeys] | None = None) -> DataFrame:
     """The claims or prices with one of these streets and codes."""
-    return sparse_join(rows, groups, PRICE_KEY, "left_semi")
+    return sparse_join(rows, groups, PRICE_KEY, "left_semi", hot_keys)
 
 
 def price_stored_claims(stored: DataFrame, code_list: DataFrame, **cleaning) -> DataFrame:

@@ -1,11 +1,13 @@
 """Keeping stored claims and prices current as deliveries arrive."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs.columns import CLAIM_KEY, NPI, ORDER, PRICE_KEY, STREET, ZIP
 from procedure_costs.distributed.concurrency import together
-from procedure_costs.distributed.joins import HotKeys, balanced_join, narrowed
+from procedure_costs.distributed.joins import HotKeys, balanced_join, narrowed, stored_sample
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.operators import deliveries
 from procedure_costs.plans import outputs
@@ -95,11 +97,20 @@ def refresh_prices(out: Warehouse, code_list: DataFrame) -> JobResult:
         old, new = stored, deliveries.price_stored_claims(latest, code_list, **cleaning)
     else:
         before = claims.read(priced)
-        groups = deliveries.touched_groups(before, arrivals)
-        on_streets = materialize(narrowed(_current_practices(out), STREET, groups).join(groups, STREET, "left_semi"))
-        old = deliveries.in_groups(narrowed(stored, ZIP, on_streets), groups)
-        nearby, streets = narrowed(latest, NPI, on_streets), before.select(STREET).union(arrivals.select(STREET))
-        new = deliveries.price_groups(nearby, groups, code_list, lambda: HotKeys.of(streets, [STREET]), **cleaning)
+        # Drawn only if a join asks for hot keys, which those of a small delivery never do.
+        sample = cache(lambda: stored_sample(before.select(NPI, *PRICE_KEY).union(arrivals.select(NPI, *PRICE_KEY))))
+        groups = deliveries.touched_groups(before, arrivals, lambda: HotKeys.of_sample(sample(), CLAIM_KEY))
+        near_prices, near_claims = stored, latest
+        # The index would rule out nothing for a widespread delivery. It catches up when one needs it.
+        if not deliveries.are_widespread(arrivals):
+            index = narrowed(_current_practices(out), STREET, groups)
+            on_streets = materialize(index.join(groups, STREET, "left_semi"))
+            near_prices, near_claims = narrowed(stored, ZIP, on_streets), narrowed(latest, NPI, on_streets)
+        # The price table has one row per group, so none is hot.
+        old = deliveries.in_groups(near_prices, groups, lambda: HotKeys({}))
+        new = deliveries.price_groups(
+            near_claims, groups, code_list, lambda: HotKeys.of_sample(sample(), [STREET]), **cleaning
+        )
     new = with_stored_descriptions(out, new, stored.columns)
     edits = materialize(deliveries.price_edits(old, new))
     changes = edits.withColumn(DELETED, F.col("edit") == "deleted").drop("edit")

@@ -164,3 +164,41 @@ def test_many_claims_are_priced_and_refreshed_with_few_shuffles(spark, tmp_path,
     expected |= {"5": (15.0, 8), "6": (16.0, 10), "Campus": (15.0, 4_000)}
     columns = "rndrng_prvdr_st1", "estimated_average_payment", "provider_count", "rndrng_prvdr_last_org_name"
     assert_same_rows(results[0].rows.select(*columns), [(name, *rest, "Ash") for name, rest in expected.items()])
+
+
+def deliver_file(out, number, texts):
+    lines = [(10_000 * number + place, f"{number}.csv", text) for place, text in enumerate([CLAIM_HEADER, *texts])]
+    apply_deliveries(out, table(out.spark, "claim_csv_lines", lines))
+
+
+def test_a_widespread_delivery_takes_few_passes_over_the_tables(spark, tmp_path, code_list):
+    out, size, results = Warehouse(spark, str(tmp_path / "large")), 30_000, []
+    odd = [claim(-1, npi=None, street="6"), claim(-2, npi=7, street=None), claim(-3, npi=5, street="5")]
+    many_claims(spark, size, size).union(table(spark, "claims", odd)).write.parquet(str(tmp_path / "many"))
+    build_price_table(out, start_claims_table(out, str(tmp_path / "many")).read(), code_list)
+    moved = [claim_line(npi=number, street=number, zip_code=number) for number in range(10, 1_510)]
+    deliver_file(out, 1, [*moved, *[claim_line(npi=5, street="6", paid=30)] * 2, claim_line(npi=7, street=None)])
+
+    # Four passes over the claims, one over the prices, and some over the delivery.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        assert rows_read(spark, lambda: results.append(refresh_prices(out, code_list))) < 6.5 * size
+    assert results[0].report == {"inserted": 0, "updated": 1_501, "deleted": 2}
+    prices = results[0].rows.select("rndrng_prvdr_st1", "estimated_average_payment", "provider_count")
+    assert_same_rows(prices.where("rndrng_prvdr_st1 IN ('5', '6', '7', '8')"), [("6", 25.0, 2), ("8", 15.0, 1)])
+
+
+@pytest.mark.parametrize("indexed_before", [False, True])
+def test_a_small_delivery_finds_the_claims_and_prices_of_a_widespread_one(out, code_list, indexed_before):
+    if indexed_before:
+        deliver_file(out, 1, [claim_line(npi=9)])
+        refresh_prices(out, code_list)
+    index_versions = out.table(outputs.PRACTICES).versions()
+    deliver_file(out, 2, [claim_line(npi=number, street=number // 2, zip_code=number) for number in range(10, 1_510)])
+    assert refresh_prices(out, code_list).report == {"inserted": 750, "updated": 0, "deleted": 0}
+    assert out.table(outputs.PRACTICES).versions() == index_versions
+
+    deliver_file(out, 3, [claim_line(npi=10, street="5", paid=25)])
+    result = refresh_prices(out, code_list)
+    assert result.report == {"inserted": 0, "updated": 1, "deleted": 0}
+    columns = "estimated_average_payment", "provider_count", "rndrng_prvdr_zip5"
+    assert_same_rows(result.rows.where("rndrng_prvdr_st1 = '5'").select(*columns), [(25.0, 2, "00011")])
