full_refresh: clean and sort the claims once when building prices

Symptom: Building the price table read the claims three times, cleaned them twice and sorted them twice in each task.
Evidence: On 3 million claims, cleaning 13 columns just to sample streets took 7.5 CPU seconds, the row count was a scan of its own, and the two sorts held 151 MB in a task.
Fix: One pass over the street column gives both the hot streets and the row count, and both price aggregates share one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1430 -> 738 s, shuffle 2.89 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.76 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 5376 -> 3101 s, shuffle 17.02 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 19.37 -> 16.41 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 738 -> 371 MB; with hot keys, at 1 GB of input CPU 1468 -> 729 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.72 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -49,6 +49,19 @@ class HotKeys:
         per_piece = max(sampled.pop(None, 0) / all_pieces, _LEAST_SAMPLED_PER_PIECE)
         return cls({digest: math.ceil(count / per_piece) for digest, count in sampled.items() if count > per_piece})
 
+    @classmethod
+    def with_row_count(cls, rows: DataFrame, key: str) -> tuple["HotKeys", int]:
+        """The hot non-null values of `key` and the exact number of `rows`, from one pass over them."""
+        all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        drawn = (F.rand(0) < SAMPLE_FRACTION) & F.isnotnull(key)
+        counts = rows.select(F.when(drawn, F.xxhash64(key)).alias("digest")).rollup("digest").count()
+        # Two counts have no digest: that of all rows, which is the largest, and that of the rows not drawn.
+        largest = counts.orderBy(F.desc("count")).take(all_pieces + 2)
+        total = largest[0]["count"] if largest else 0
+        per_piece = max(total * SAMPLE_FRACTION / all_pieces, _LEAST_SAMPLED_PER_PIECE)
+        hot = {digest: count for digest, count in largest if digest is not None and count > per_piece}
+        return cls({digest: math.ceil(count / per_piece) for digest, count in hot.items()}), total
+
     def piece_count(self, keys: Sequence[str]) -> Column:
         digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
         listed = ", ".join(f"{key}L" for key in self.pieces)

@@ -49,16 +49,21 @@ def provider_count() -> Column:
     return F.count_distinct(NPI).alias(PROVIDERS)
 
 
-def aggregate_prices(clean: DataFrame, grain: Grain = "street", order: Sequence[Column | str] = (ORDER,)) -> DataFrame:
+def aggregate_prices(
+    clean: DataFrame, grain: Grain = "street", order: Sequence[Column | str] = (ORDER,), *, by_place: bool = False
+) -> DataFrame:
     """The price table: one row per street, or per ZIP, and code.
 
     The rest of the address and the name are those of the group's first claim in `order`, which
-    must have no ties. A street line that occurs in several towns is one group.
+    must have no ties. A street line that occurs in several towns is one group. Pass `by_place`
+    if the claims are partitioned by their street or ZIP.
     """
     place = _GRAIN_COLUMNS[grain]
     details = [name for name in PLACE_COLUMNS if name != place]
-    # The provider leads the key because this aggregate sorts, and claim files come in provider order.
-    per_provider = clean.groupBy(NPI, place, CODE).agg(
+    # Both aggregates sort. With no shuffle between them, one sort serves both if the provider ends the key.
+    # Otherwise the provider leads it, because claim files come in provider order.
+    key = (place, CODE, NPI) if by_place else (NPI, place, CODE)
+    per_provider = clean.groupBy(*key).agg(
         F.count("*").alias("claims"),
         *(F.sum(amount).alias(amount) for amount in AMOUNTS),
         F.min(F.struct(*order, *details)).alias("first"),
@@ -88,7 +93,7 @@ def price_many_claims(
     hot = hot_places() if hot_places else HotKeys.of(clean, [place])
     is_hot = hot.piece_count([place]) > 1 if hot.pieces else F.lit(False)
     gathered, spread = clean.where(~is_hot).repartition(place), clean.where(is_hot)
-    return aggregate_prices(gathered, grain, order).union(aggregate_prices(spread, grain, order))
+    return aggregate_prices(gathered, grain, order, by_place=True).union(aggregate_prices(spread, grain, order))
 
 
 def street_prices(clean: DataFrame, *more: Column) -> DataFrame:

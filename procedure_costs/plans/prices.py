@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procedure_costs import filesystem
-from procedure_costs.columns import PROVIDERS, QUESTION
-from procedure_costs.distributed.concurrency import together
+from procedure_costs.columns import PROVIDERS, QUESTION, STREET
+from procedure_costs.distributed.joins import HotKeys
 from procedure_costs.operators import cleaning, pricing
 from procedure_costs.plans import outputs
 from procedure_costs.plans.outputs import JobResult, finished
@@ -48,19 +48,18 @@ def build_price_table(
     Each file holds one sorted range of ZIPs and codes, so a lookup reads a page or two of one file.
     """
     rules = {"code_filter": code_filter, "strict_zip": strict_zip}
-    clean = cleaning.clean_claims(claims, code_list, **rules)
-    prices = pricing.price_many_claims(clean, grain)
+    prices, input_rows = _price_and_count(claims, code_list, grain, rules)
     table = out.table(outputs.PRICES if grain == "street" else outputs.PRICES_BY_ZIP)
     stored = table.replace(prices, {"cleaning": rules}, QUESTION)
-    return finished("build_price_table", stored, **_price_counts(claims, stored))
+    return finished("build_price_table", stored, input_rows=input_rows, **_price_counts(stored))
 
 
 def store_unsorted_prices(table: Table, claims: DataFrame, code_list: DataFrame) -> JobResult:
     """Replace `table` with the prices in no order, which saves a shuffle where the next job reads them all."""
     rules = {"code_filter": "exclude", "strict_zip": False}
-    prices = pricing.price_many_claims(cleaning.clean_claims(claims, code_list, **rules))
+    prices, input_rows = _price_and_count(claims, code_list, "street", rules)
     stored = table.replace(prices, {"cleaning": rules})
-    return finished("store_unsorted_prices", stored, **_price_counts(claims, stored))
+    return finished("store_unsorted_prices", stored, input_rows=input_rows, **_price_counts(stored))
 
 
 def build_price_table_from_files(out: Warehouse, lines: DataFrame, code_list: DataFrame, **options) -> JobResult:
@@ -81,7 +80,18 @@ def quarantine_dropped_claims(out: Warehouse, claims: DataFrame, code_list: Data
     return finished("quarantine_dropped_claims", dropped)
 
 
-def _price_counts(claims: DataFrame, stored: DataFrame) -> dict[str, int]:
-    counted = stored.agg(F.count("*"), F.count_if(F.col(PROVIDERS) >= pricing.WELL_BACKED))
-    input_rows, (groups, backed) = together(claims.sparkSession, claims.count, counted.first)
-    return {"input_rows": input_rows, "groups": groups, "multi_provider_groups": backed}
+def _price_and_count(
+    claims: DataFrame, code_list: DataFrame, grain: pricing.Grain, rules: dict
+) -> tuple[DataFrame, int]:
+    """The prices of the claims that cleaning by `rules` keeps, and the number of all claims."""
+    clean = cleaning.clean_claims(claims, code_list, **rules)
+    if grain == "zip" or rules["code_filter"] == "keep":
+        return pricing.price_many_claims(clean, grain), claims.count()
+    # Here cleaning keeps most claims and changes no street, so the raw column shows the hot ones.
+    hot_streets, input_rows = HotKeys.with_row_count(claims, STREET)
+    return pricing.price_many_claims(clean, grain, hot_places=lambda: hot_streets), input_rows
+
+
+def _price_counts(stored: DataFrame) -> dict[str, int]:
+    groups, backed = stored.agg(F.count("*"), F.count_if(F.col(PROVIDERS) >= pricing.WELL_BACKED)).first()
+    return {"groups": groups, "multi_provider_groups": backed}

@@ -2,14 +2,32 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from procedure_costs.distributed.joins import HotKeys
 from procedure_costs.operators.cleaning import clean_claims
 from procedure_costs.plans import outputs
 from procedure_costs.plans.descriptions import update_stored_descriptions
-from procedure_costs.plans.prices import build_price_table, load_claim_files, quarantine_dropped_claims
+from procedure_costs.plans.prices import (
+    build_price_table,
+    load_claim_files,
+    quarantine_dropped_claims,
+    store_unsorted_prices,
+)
 from procedure_costs.plans.serving import lookup_price
 from procedure_costs.schemas import InputError
-from tests.support import CLAIM_HEADER, assert_same_rows, claim, claim_line, plan_of, setting, table
+from tests.support import (
+    CLAIM_HEADER,
+    assert_same_rows,
+    claim,
+    claim_line,
+    many_claims,
+    plan_of,
+    rows_read,
+    setting,
+    table,
+    written_plans,
+)
 
 
 @pytest.fixture
@@ -98,3 +116,24 @@ def test_the_loader_counts_the_lines_of_every_file(spark, out):
     assert_same_rows(out.table(outputs.CLAIM_FILE_COUNTS).read(), [("a", 4, 1, 1), ("b", 1, 0, 0)])
     stored_once = result.rows.inputFiles() + out.table(outputs.REJECTED_LINES).read().inputFiles()
     assert all(outputs.PARSED_LINES in file for file in stored_once)
+
+
+def test_many_claims_are_read_twice_and_sorted_once(spark, out, code_list):
+    size, results = 20_000, []
+    odd = [claim(-1, npi=None, street="0"), claim(-2, street=None), *[claim(-3, npi=0, street="", paid=30)] * 2]
+    claims = out.table("many").replace(many_claims(spark, size, 2_000).union(table(spark, "claims", odd)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"), written_plans() as plans:
+        read = rows_read(spark, lambda: results.append(store_unsorted_prices(out.table("t"), claims, code_list)))
+    assert results[0].report == {"input_rows": size + 4, "groups": 2_001, "multi_provider_groups": 2_000}
+    prices = results[0].rows.select("rndrng_prvdr_st1", "estimated_average_payment", "provider_count")
+    assert_same_rows(prices, [("", 30.0, 1), *((str(number), 15.0, 10) for number in range(2_000))])
+    assert (round(read / size), plans[0].count("Sort [")) == (2, 1)
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_counting_claims_finds_the_hot_streets_too(spark, size):
+    street = F.when(F.col("id") % 5 == 0, "Campus").when(F.col("id") % 5 > 1, F.col("id").cast("string"))
+    rows = spark.range(size).select(street.alias("street"))
+    hot, count = HotKeys.with_row_count(rows, "street")
+    campus = spark.sql("SELECT xxhash64('Campus')").first()[0]
+    assert (list(hot.pieces), count) == ([campus] if size > 1 else [], size)
