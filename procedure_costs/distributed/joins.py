area_average_prices: work out what is near once per ZIP

Symptom: The claims were cleaned three times, and the search for nearby cells was redone for every code of every ZIP.
Evidence: On 3 million claims, one full scan only listed the ZIPs, and choosing cells per code shuffled 115 MB for fewer than 900 distinct positions.
Fix: The ZIPs come from the stored totals, cells are chosen per position, and totals and questions meet only in the last join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 869 -> 669 s, shuffle 3.53 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.83 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 303 MB; at 6 GB of input CPU 3200 -> 2890 s, shuffle 22.08 -> 13.18 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 11.16 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 436 -> 405 MB; with hot keys, at 1 GB of input CPU 801 -> 868 s, shuffle 3.38 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 1.82 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 386 -> 336 MB.

@@ -134,6 +134,16 @@ def balanced_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def extended(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """The stored `rows` with the few `details` of each one's key, to be joined further.
+
+    Large `rows` are not copied if the `details` can be broadcast to every pass over them. Any other
+    result is `measured`, so that no shuffle is repeated and a small one can be broadcast in turn.
+    """
+    joined = balanced_join(rows, details, on)
+    return joined if fits_broadcast(details) and not fits_broadcast(rows) else measured(joined)
+
+
 def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """At least those `rows` whose non-null `column` occurs in `wanted`, for a join to finish the selection.
 

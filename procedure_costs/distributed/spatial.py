@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procedure_costs.distributed.joins import balanced_join
+from procedure_costs.distributed.joins import balanced_join, extended
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions import geo
 
@@ -31,27 +31,46 @@ _NODE_PAIR = ["node_a", "node_b"]
 
 
 def cover_radius(
-    origins: DataFrame, points: DataFrame, on: str, radius_km: float, pairs_per_point: float = PAIRS_PER_POINT
+    origins: DataFrame,
+    points: DataFrame,
+    on: str,
+    radius_km: float,
+    pairs_per_point: float = PAIRS_PER_POINT,
+    sites: DataFrame | None = None,
 ) -> tuple[dict[float, DataFrame], DataFrame]:
     """Everything within `radius_km` of each origin that has the same value in `on`, each point exactly once.
 
     First, by the edge of their grid, origins with each `cell` whose points are all within reach.
     Second, origins with each of the remaining points, which lie near the border.
+
+    Cells are chosen once per position, for all values of `on` together. If `points` lie at few
+    `sites`, pass each one's `point` and the `count` of its rows, which are then searched in their place.
     """
-    budget, reach = pairs_per_point * (origins.count() + points.count()), geo.chord_km(radius_km)
+    starts = materialize(origins.groupBy("origin").count())
+    if sites is None:
+        sites = points.select("point", F.lit(1).alias("count"))
+
+    def with_origins(cells: DataFrame) -> DataFrame:
+        return extended(origins, cells.select("origin", "cell"), "origin")
+
+    budget = pairs_per_point * _total(starts.select("count").union(sites.select("count")), "count")
     origin, box = geo.point_box(F.col("origin")), F.col("box")
-    edge = _search_edge(radius_km)
-    searched, whole = _cells_to_search(origins, points, radius_km), {}
+    edge, reach = _search_edge(radius_km), geo.chord_km(radius_km)
+    searched, whole = _cells_to_search(starts, sites, radius_km), {}
     while True:
-        boxes = balanced_join(searched, _split_cells(points, edge, on), [on, "cell"])
+        boxes = balanced_join(searched, _split_cells(sites, edge), "cell")
+        boxes = boxes.withColumn("pairs", F.col("count") * F.col("points"))
+        # An origin is copied to each of its cells, so the coarsest grid within the budget is the cheapest.
+        if _total(boxes, "pairs") <= budget:
+            return whole, _measure(with_origins(searched), points, on, edge, radius_km)
         inside = (geo.greatest_chord(origin, box) <= reach).alias("inside")
         reached = boxes.where(geo.least_chord(origin, box) <= reach)
-        reached = materialize(reached.select(*origins.columns, F.col("part").alias("cell"), "points", inside))
+        reached = materialize(reached.select(*starts.columns, F.col("part").alias("cell"), "pairs", inside))
         edge /= _PARTS_PER_EDGE
-        if _total(reached, "points") <= budget or edge < _FINEST_EDGE_KM:
-            return whole, _measure(reached.drop("points", "inside"), points, on, edge, radius_km)
-        whole[edge] = reached.where("inside").drop("points", "inside")
-        searched = reached.where("NOT inside").drop("points", "inside")
+        if _total(reached, "pairs") <= budget or edge < _FINEST_EDGE_KM:
+            return whole, _measure(with_origins(reached), points, on, edge, radius_km)
+        whole[edge] = with_origins(reached.where("inside"))
+        searched = reached.where("NOT inside").drop("pairs", "inside")
 
 
 def nearest_candidates(

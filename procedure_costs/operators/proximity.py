@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from procedure_costs.columns import AMOUNTS, CODE, NPI, PROVIDERS, QUESTION, SHARE, STREET, ZIP
 from procedure_costs.distributed import spatial
 from procedure_costs.distributed.components import FINAL_EDGES, with_component
-from procedure_costs.distributed.joins import balanced_join, with_group_totals
+from procedure_costs.distributed.joins import balanced_join, extended, measured, with_group_totals
 from procedure_costs.distributed.ordering import top_rows
 from procedure_costs.distributed.scratch import materialize
 from procedure_costs.functions.geo import format_address, grid_cell, point
-from procedure_costs.operators.geocoding import ADDRESS_PARTS, with_coordinates, with_zip_centre
+from procedure_costs.functions.text import ZIP_LENGTH
+from procedure_costs.operators.geocoding import ADDRESS_PARTS, usable_places, with_coordinates, with_zip_centre
 from procedure_costs.operators.lookup import distinct_questions
 
 
@@ -42,14 +43,15 @@ def area_average_prices(
 ) -> DataFrame:
     """For each question, average prices over the claims of all ZIPs within `radius_km` of its own.
 
-    Claims are summed per ZIP and code before they get coordinates. Where ZIPs lie densely, a grid
-    cell that is wholly within the radius is added as one total.
+    Claims are summed per ZIP and code before they get coordinates, and what is near is worked out
+    once per ZIP. Where ZIPs lie densely, a grid cell that is wholly within the radius is added as one total.
     """
-    centres = materialize(with_zip_centre(clean.select(ZIP).distinct(), ZIP, gazetteer))
-    located = balanced_join(clean.select(NPI, *QUESTION, *AMOUNTS), centres.select(ZIP), ZIP, "left_semi")
-    at_points = materialize(_zip_totals(located).join(centres.select(ZIP, point().alias("point")), ZIP).drop(ZIP))
+    totals = materialize(_zip_totals(_likely_placed(clean.select(NPI, *QUESTION, *AMOUNTS), gazetteer)))
+    billed = with_zip_centre(totals.groupBy(ZIP).count(), ZIP, gazetteer)
+    centres = materialize(billed.select(ZIP, point().alias("point"), "count"))
+    at_points = extended(totals, centres.drop("count"), ZIP).drop(ZIP)
     questions = _positioned_questions(requests, gazetteer)
-    cells, nearby = spatial.cover_radius(questions, at_points, CODE, radius_km, pairs_per_point)
+    cells, nearby = spatial.cover_radius(questions, at_points, CODE, radius_km, pairs_per_point, centres)
     for edge, inside in cells.items():
         whole = balanced_join(inside, materialize(_cell_totals(at_points, edge)), [CODE, "cell"], many_to_many=True)
         nearby = nearby.unionByName(whole, allowMissingColumns=True)
@@ -123,6 +125,19 @@ def _positioned_questions(requests: DataFrame, gazetteer: DataFrame) -> DataFram
     return materialize(positioned.select(*QUESTION, point().alias("origin")))
 
 
+def _likely_placed(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """At least those `rows` whose ZIP the gazetteer places, without a pass over them to list their ZIPs.
+
+    Only texts of a ZIP's usual length are told apart, so the keys stay few however many addresses it holds.
+    """
+
+    def key(text: str) -> Column:
+        return F.when(F.length(text) == ZIP_LENGTH, F.col(text)).otherwise("").alias("_zip")
+
+    known = measured(usable_places(gazetteer).select(key("place")).distinct())
+    return balanced_join(rows.select("*", key(ZIP)), known, "_zip", "left_semi").drop("_zip")
+
+
 def _zip_totals(clean: DataFrame) -> DataFrame:
     """Claims summed per ZIP and code in a form that can be added up over any ZIPs.
 

@@ -11,7 +11,7 @@ from procedure_costs.distributed.spatial import cover_radius
 from procedure_costs.functions import geo
 from procedure_costs.operators.cleaning import usable_claims
 from procedure_costs.operators.proximity import area_average_prices, care_hubs, nearest_offers
-from tests.support import assert_same_rows, claim, groups_by_hand, many_claims, rows_shuffled, table
+from tests.support import assert_same_rows, claim, groups_by_hand, many_claims, rows_read, rows_shuffled, setting, table
 
 OFFERS = (
     "rndrng_prvdr_st1 string, hcpcs_cd string, rndrng_prvdr_zip5 string, estimated_average_payment double, "
@@ -92,6 +92,47 @@ def test_area_averages_shuffle_a_provider_only_once(spark):
     assert moved < 1.1 * size
 
 
+def test_area_averages_read_the_claims_twice(spark):
+    size, found = 20_000, []
+    requests = spark.sql("SELECT '10001' AS rndrng_prvdr_zip5, 'X1' AS hcpcs_cd")
+    clean, gazetteer = usable_claims(many_claims(spark, size, 10)), table(spark, "gazetteer", [("10001", 45.0, -68.0)])
+    read = rows_read(spark, lambda: found.extend(area_average_prices(requests, clean, gazetteer).collect()))
+    assert [row.claim_count for row in found] == [size]
+    assert read < 2.1 * size
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_area_averages_of_odd_rows(spark, broadcast_limit):
+    places = [("10001", 0.0, -0.0), ("10002", -0.0, 0.0), ("100031234", 0.01, 0.0), ("10004", None, 0.0)]
+    billed = [(1, "10001"), (1, "10001"), (1, "10004"), (2, "100031234"), (2, "200001234"), (None, "10001"), (3, None)]
+    asked = [(zip_code, code) for zip_code, *_ in [*places, ("200001234",), (None,)] for code in ("X1", "X2", None)]
+    requests = spark.createDataFrame(asked * 2, "rndrng_prvdr_zip5 string, hcpcs_cd string")
+    clean = usable_claims(table(spark, "claims", [claim(0, npi=npi, zip_code=zip_code) for npi, zip_code in billed]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        found = area_average_prices(requests, clean, table(spark, "gazetteer", places)).collect()
+    areas = [("X1", 3, 2, 2, 100.0, 60.0, 45.0, 15.0), ("X2", 0, 0, 0, None, None, None, None)]
+    assert_same_rows(found, [(zip_code, *area) for zip_code in ("10001", "10002", "100031234") for area in areas])
+
+
+def test_area_averages_without_claims(spark):
+    requests = spark.sql("SELECT '10001' AS rndrng_prvdr_zip5, 'X1' AS hcpcs_cd")
+    gazetteer = table(spark, "gazetteer", [("10001", 45.0, -68.0)])
+    found = area_average_prices(requests, usable_claims(table(spark, "claims", [])), gazetteer)
+    assert_same_rows(found, [("10001", "X1", 0, 0, 0, None, None, None, None)])
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("32k", 0), ("-1", 1)])
+def test_cells_are_chosen_once_for_all_codes_of_a_position(spark, broadcast_limit, shuffles):
+    size = 20_000
+    town = spark.range(size).selectExpr("id DIV 4 code", "45 + id % 4 / 100 latitude", "0D longitude")
+    points = materialize(town.select("code", geo.point().alias("point")))
+    origins, sites = points.withColumnRenamed("point", "origin"), materialize(points.groupBy("point").count())
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        moved = rows_shuffled(spark, lambda: cover_radius(origins, points, "code", 15.0, sites=sites))
+    # Origins move only to meet a list of cells that cannot be broadcast.
+    assert moved < (shuffles + 0.1) * size
+
+
 def test_a_dense_town_is_covered_by_cells_rather_than_pairs(spark):
     def rows_per_origin(size):
         town = spark.range(size).selectExpr("id", "'A' code", "45 + rand(1) / 20 latitude", "rand(2) / 20 longitude")
